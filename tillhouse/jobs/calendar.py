@@ -1,0 +1,10 @@
+"""The default dates of the jobs, for the business year from April 2024 to March 2025."""
+
+from datetime import UTC, date, datetime
+
+FIRST_DAY = date(2024, 4, 1)
+# Backfills load what came before this time first and the rest in a second run. Models learn up to it.
+NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
+# When the last load of the business year runs.
+YEAR_CLOSE = datetime(2025, 4, 2, tzinfo=UTC)
+REPORTING_YEAR = 2025
