@@ -11,12 +11,10 @@ from tillhouse.plans import export
 from tillhouse.plans.lakehouse import Lakehouse, control
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources import csv
-from tillhouse.sources.datasets import read_table, read_tables
+from tillhouse.sources.datasets import SHOP_TABLES, read_table, read_tables
 from tillhouse.sources.replay import deliver_csv, deliver_parquet, split_at
 from tillhouse.sources.scratch import scratch_folder
 
-SHOP = ("shop_orders", "shop_products", "shop_locations", "shop_customers")
-
 
 def export_transactions_csv(
     spark: SparkSession,
@@ -27,7 +25,7 @@ def export_transactions_csv(
     single_file: bool = False,
 ) -> DataFrame:
     """Export the shop's orders as wide CSV transactions, and return what the files hold."""
-    rows = csv.as_text_columns(export.wide_transactions(*read_tables(spark, data_dir, *SHOP)))
+    rows = csv.as_text_columns(export.wide_transactions(*read_tables(spark, data_dir, *SHOP_TABLES)))
     folder = export.export_folder(output_dir or scratch_folder(spark, "export"), start_date)
     csv.write_csv(rows, folder, single_file)
     return csv.read_csv(spark, folder, rows.schema)

@@ -38,6 +38,7 @@ TABLE_SCHEMAS = {
     "customer_feed": CUSTOMER.feed_schema,
     "product_feed": PRODUCT.feed_schema,
 }
+SHOP_TABLES = ("shop_orders", "shop_products", "shop_locations", "shop_customers")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
