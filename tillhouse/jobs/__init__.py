@@ -1 +1,45 @@
-"""Jobs."""
+"""Ready-to-run jobs. Each takes a session and a folder of Parquet tables and returns a DataFrame.
+
+A job only reads its tables, chooses default dates and calls ``plans`` or ``streaming``. Jobs that store
+tables do so in fresh scratch space, so they can be run any number of times. Where a job's result can be
+stated in plain SQL, ``sql/<job>.sql`` states it for DuckDB, and the tests hold the job to that.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "ingestion",
+    "star",
+    "lakehouse",
+    "incremental",
+    "history",
+    "streams",
+    "quality",
+    "reports",
+    "matching",
+    "estimates",
+    "models",
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the modules in ``TOPICS``."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def equivalent_sql(job: str) -> str | None:
+    """DuckDB SQL over the input tables that gives the job's result with its defaults, if there is any."""
+    statement = resources.files(__name__) / "sql" / f"{job}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.calendar import FIRST_DAY, NEW_YEAR
+from tillhouse.jobs.defaults import FIRST_DAY, NEW_YEAR
 from tillhouse.plans import export
 from tillhouse.plans.lakehouse import Lakehouse, control
 from tillhouse.schemas import TRANSACTION

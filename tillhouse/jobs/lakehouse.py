@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.calendar import NEW_YEAR, YEAR_CLOSE
+from tillhouse.jobs.defaults import NEW_YEAR, YEAR_CLOSE
 from tillhouse.plans.lakehouse import Lakehouse, control, run_lakehouse
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources.datasets import read_table

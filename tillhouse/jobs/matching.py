@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.matching import customers
+from tillhouse.plans.matching import customers, places
 from tillhouse.sources.datasets import read_table
 
 
@@ -21,3 +21,8 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers who are connected through locations they use repeatedly."""
     return customers.address_sharing_groups(read_table(spark, data_dir, "shop_orders"))
+
+
+def match_address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge geography rows that are one place: abbreviated, mistyped, incomplete or with delivery notes."""
+    return places.merge_variants(read_table(spark, data_dir, "transactions_raw"))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.calendar import REPORTING_YEAR
+from tillhouse.jobs.defaults import REPORTING_YEAR
 from tillhouse.plans.lakehouse import Lakehouse, dimensions, fact, views
 from tillhouse.plans.reports import checkouts, customers, products, sales
 from tillhouse.sources.datasets import read_table, read_tables

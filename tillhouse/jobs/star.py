@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MICROSECOND, utc_date
-from tillhouse.jobs.calendar import NEW_YEAR, REPORTING_YEAR
+from tillhouse.jobs.defaults import NEW_YEAR, REPORTING_YEAR
 from tillhouse.operators.changes import newest_upserts
 from tillhouse.operators.keys import greatest_key
 from tillhouse.plans.lakehouse import Lakehouse, bronze, dimensions, fact, silver

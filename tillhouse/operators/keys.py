@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.merge import unseen_rows
 from tillhouse.schemas import BIGINT, columns
 from tillhouse.sources.datasets import small_frame
 from tillhouse.sources.scratch import materialize
@@ -58,17 +58,21 @@ def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
     return fill_keys(rows.select(F.lit(None).cast("bigint").alias(key), "*"), key, after)
 
 
-def key_members(members: DataFrame, key: str, key_map: DataFrame) -> DataFrame:
-    """Distinct ``members`` with their keys: the one in ``key_map`` if known, otherwise a new one.
+def key_members(mentions: DataFrame, key: str, key_map: DataFrame) -> DataFrame:
+    """The distinct rows of ``mentions`` with their keys: the one in ``key_map`` if known, else a new one.
 
-    ``key_map`` holds ``key`` and the members' columns, one row per member. Null equals null.
+    ``key_map`` holds ``key`` and the columns of ``mentions``. Null equals null.
     """
-    known = key_map.select(key, *members.columns)
-    matched = join_on(members, known, members.columns, "left", null_safe=True)
-    return fill_keys(matched.select(known.columns), key, greatest_key(known, key))
+    members = (
+        mentions.unionByName(key_map.select(*mentions.columns, key), allowMissingColumns=True)
+        .groupBy(*mentions.columns)
+        .agg(F.min(key).alias("_known_key"), F.bool_or(F.col(key).isNull()).alias("_is_mentioned"))
+        .where("_is_mentioned")
+        .select(F.col("_known_key").alias(key), *mentions.columns)
+    )
+    return fill_keys(members, key, greatest_key(key_map, key))
 
 
-def key_new_members(members: DataFrame, key: str, key_map: DataFrame) -> DataFrame:
-    """Those of the distinct ``members`` that ``key_map`` lacks, with the next free keys."""
-    unseen = join_on(members, key_map.select(members.columns), members.columns, "left_anti", null_safe=True)
-    return number_rows(unseen, key, greatest_key(key_map, key))
+def key_new_members(mentions: DataFrame, key: str, key_map: DataFrame) -> DataFrame:
+    """The distinct rows of ``mentions`` that ``key_map`` lacks, with the next free keys."""
+    return number_rows(unseen_rows(key_map, mentions), key, greatest_key(key_map, key))

@@ -1,4 +1,8 @@
-"""Upserts as DataFrame transformations: update the rows that match, insert the others, delete none."""
+"""Upserts as DataFrame transformations: update the rows that match, insert the others, delete none.
+
+Stored and incoming rows meet in one aggregation over their union and not in a join. That takes a single
+shuffle, lets each task combine the repeats of a hot key first, and treats a null in a key as a value.
+"""
 
 from __future__ import annotations
 
@@ -7,86 +11,97 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.joins import fits_broadcast, join_on
 
 AMBIGUOUS_SOURCE = "upsert source has different rows for the key"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that is greatest in ``order``, with nulls lowest.
-
-    This is an aggregate and not a window, so each task reduces a hot key to one row before the shuffle.
-    """
+    """The row of each key that is greatest in ``order``, with nulls lowest."""
     values = [name for name in rows.columns if name not in key]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_row"))
-    return latest.select(*key, "_row.*").select(rows.columns)
+    return latest.select(*[name if name in key else f"_row.{name}" for name in rows.columns])
 
 
-def one_row_per_key(source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop repeated rows, and fail the job that reads the result if a key has two different rows."""
-    row = F.struct(*[name for name in source.columns if name not in key])
-    extremes = source.groupBy(*key).agg(F.min(row).alias("_row"), F.max(row).alias("_greatest"))
-    complaint = F.concat(F.lit(f"{AMBIGUOUS_SOURCE} "), F.to_json(F.struct(*key)))
-    checked = extremes.where(F.assert_true(F.col("_row") == F.col("_greatest"), complaint).isNull())
-    return checked.select(*key, "_row.*").select(source.columns)
+def narrow_to(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of ``target`` whose key occurs in ``source``.
 
-
-def rows_with_keys(target: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``target`` whose key occurs in ``keys``.
-
-    When ``keys`` is small, Spark filters the target while scanning it instead of shuffling it.
+    If the source's keys are small enough to broadcast, the other rows are dropped during the scan, so a
+    small upsert does not shuffle a large table. Otherwise filtering would cost the shuffle it should save.
     """
-    return join_on(target, keys.select(*key), key, "left_semi", null_safe=True)
+    keys = source.select(*key)
+    return join_on(target, F.broadcast(keys), key, "left_semi", null_safe=True) if fits_broadcast(keys) else target
 
 
 def overlay(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``target`` with ``rows``, whole and one per key, put in the place of the rows of their keys."""
     untouched = join_on(target, rows.select(*key), key, "left_anti", null_safe=True)
-    return untouched.unionByName(rows.select(target.columns))
+    return untouched.union(rows.select(target.columns))
 
 
-def match(
-    target: DataFrame, source: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()
-) -> DataFrame:
+def match(target: DataFrame, source: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
     """What an upsert does to each key of ``source``, as two structs of the target's columns.
 
     ``before`` is the stored row, or null for a new key. ``after`` takes the columns that the source has,
-    nulls included, except that a stored row keeps its ``insert_only`` columns.
+    nulls included, except that a stored row keeps its ``insert_only`` columns. Repeated source rows count
+    once; two different ones for a key fail the job that reads the result.
     """
-    stored = rows_with_keys(target, source, key).select(*key, F.struct("*").alias("before"))
-    paired = join_on(one_row_per_key(source, key), stored, key, "left", null_safe=True)
+    incoming = source.select(*key, F.struct("*").alias("row"))
+    stored = narrow_to(target, source, key).select(*key, F.struct("*").alias("before"))
+    complaint = F.concat(F.lit(f"{AMBIGUOUS_SOURCE} "), F.to_json(F.struct(*key)))
+    only_row = F.when(F.min("row") != F.max("row"), F.raise_error(complaint)).otherwise(F.min("row"))
+    paired = (
+        incoming.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(only_row.alias("row"), F.any_value("before", True).alias("before"))
+        .where(F.col("row").isNotNull())
+    )
+    given = source.columns
 
     def merged(name: str) -> Column:
-        kept = F.col("before")[name]
-        if name not in source.columns:
+        kept, new = F.col(f"before.{name}"), F.col(f"row.{name}")
+        if name not in given:
             return kept
-        if name in insert_only:
-            return F.when(F.col("before").isNull(), F.col(name)).otherwise(kept)
-        return F.col(name)
+        return F.when(F.col("before").isNull(), new).otherwise(kept).alias(name) if name in insert_only else new
 
-    after = F.struct(*[merged(name).alias(name) for name in target.columns])
-    return paired.select("before", after.alias("after"))
+    return paired.select("before", F.struct(*map(merged, target.columns)).alias("after"))
 
 
 def differs(names: Sequence[str]) -> Column:
     """On the result of ``match``: true for a new key and where one of the named columns changes."""
-    before, after = (F.struct(*[F.col(side)[name].alias(name) for name in names]) for side in ("before", "after"))
+    before, after = (F.struct(*[f"{side}.{name}" for name in names]) for side in ("before", "after"))
     return F.col("before").isNull() | (before != after)
 
 
-def upsert(
-    target: DataFrame, source: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
     """``target`` after ``source`` has been merged into it, as ``match`` describes."""
     return overlay(target, match(target, source, key, insert_only).select("after.*"), key)
 
 
-def newer_rows(target: DataFrame, source: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def newer_rows(target: DataFrame, source: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's greatest row of ``source`` in ``order``, if it beats the row that ``target`` holds.
 
     Upserting only these makes the outcome independent of the order and the repetition of sources.
     """
-    rank = F.struct(*order)
-    stored = rows_with_keys(target, source, key).select(*key, rank.alias("_stored"))
-    paired = join_on(latest_per_key(source, key, order), stored, key, "left", null_safe=True)
-    return paired.where(F.col("_stored").isNull() | (rank > F.col("_stored"))).drop("_stored")
+    winners = latest_per_key(beside_stored(target, source, key), key, [*order, "_is_stored"])
+    return winners.where(~F.col("_is_stored")).drop("_is_stored")
+
+
+def combined_rows(target: DataFrame, source: DataFrame, key: Sequence[str], combine: Sequence[Column]) -> DataFrame:
+    """For each key of ``source``, its rows and the one in ``target`` folded by the aggregates in ``combine``."""
+    folded = beside_stored(target, source, key).groupBy(*key).agg(*combine, F.every("_is_stored").alias("_is_stored"))
+    return folded.where(~F.col("_is_stored")).drop("_is_stored")
+
+
+def beside_stored(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``source`` and at least those of ``target`` with their keys, told apart by ``_is_stored``."""
+    stored = narrow_to(target, source, key).withColumn("_is_stored", F.lit(True))
+    return stored.unionByName(source.withColumn("_is_stored", F.lit(False)))
+
+
+def unseen_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The distinct rows of ``arrived`` that ``stored`` lacks. Null equals null."""
+    names = arrived.columns
+    both = stored.select(*names, F.lit(True).alias("_is_stored")).union(arrived.select(*names, F.lit(False)))
+    seen = both.groupBy(*names).agg(F.bool_or("_is_stored").alias("_is_stored"))
+    return seen.where(~F.col("_is_stored")).drop("_is_stored")

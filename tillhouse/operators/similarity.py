@@ -46,7 +46,8 @@ def close_pairs(rows: DataFrame, text: str, group_by: Sequence[str]) -> DataFram
     entries = materialize(lookup(signed, shared, ["signature"]))
 
     crowded = entries.where("is_crowded").select(*group_by, "text").distinct()
-    entries = entries.where(~F.col("is_crowded")).drop("is_crowded").unionByName(_deletion_signatures(crowded, group_by))
+    uncrowded = entries.where(~F.col("is_crowded")).drop("is_crowded")
+    entries = uncrowded.unionByName(_deletion_signatures(crowded, group_by))
     owners = entries.where("is_own").select(*group_by, "signature", F.col("text").alias("other"))
     candidates = entries.join(owners, [*group_by, "signature"]).where(F.col("text") != F.col("other"))
     measured = candidates.select(

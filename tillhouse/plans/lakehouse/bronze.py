@@ -13,21 +13,17 @@ from tillhouse.schemas import Entity
 from tillhouse.tables import KeyedTable
 
 
-def members(transactions: DataFrame, entity: Entity) -> DataFrame:
-    """The distinct members of ``entity`` that the transactions mention."""
-    return transactions.select(entity.attributes).distinct()
-
-
 def extract(transactions: DataFrame, entity: Entity, key_map: DataFrame | None = None) -> DataFrame:
     """The distinct members with surrogate keys. Those found in ``key_map`` keep the key they have there."""
+    mentions = transactions.select(entity.attributes)
     if key_map is None:
-        return number_rows(members(transactions, entity), entity.key)
-    return key_members(members(transactions, entity), entity.key, key_map)
+        return number_rows(mentions.distinct(), entity.key)
+    return key_members(mentions, entity.key, key_map)
 
 
 def extend_key_map(key_map: KeyedTable, transactions: DataFrame, entity: Entity) -> None:
     """Add the members that a stored key map lacks. No issued key changes, and no stored row is rewritten."""
-    key_map.upsert(key_new_members(members(transactions, entity), entity.key, key_map.read()))
+    key_map.upsert(key_new_members(transactions.select(entity.attributes), entity.key, key_map.read()))
 
 
 def latest_product_per_code(transactions: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents, sum_cents
+from tillhouse.functions.money import from_cents
+from tillhouse.functions.orders import revenue_cents
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.tables.appended import LOAD_ID
 
@@ -26,7 +27,7 @@ def row_counts(lake: Lakehouse) -> DataFrame:
 def ingest_totals(transactions: DataFrame, runs: Sequence[int]) -> DataFrame:
     """What each of the ingest ``runs`` added to bronze, and its size afterwards. An idle run shows zeros."""
     load = F.col(LOAD_ID)
-    per_load = transactions.groupBy(load).agg(F.count("*").alias("rows"), sum_cents().alias("cents"))
+    per_load = transactions.groupBy(load).agg(F.count("*").alias("rows"), revenue_cents())
 
     def total(measure: str, loads: Column) -> Column:
         return F.coalesce(F.sum(F.when(loads, F.col(measure))), F.lit(0))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, cents_per_unit, from_cents
+from tillhouse.functions.orders import sums
 from tillhouse.functions.people import age_group, age_in, name_word
 from tillhouse.operators.changes import high_watermark, newest_upserts
 from tillhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS
@@ -72,8 +73,7 @@ def product_sales(orders: DataFrame, product: str = "product_id") -> DataFrame:
 
 def add_product_sales(totals: KeyedTable, facts: DataFrame, version: int) -> None:
     """Add one load's facts to the stored sales per product, so that prices never need the whole fact."""
-    sums = [F.sum("cents").alias("cents"), F.sum("units").alias("units")]
-    totals.accumulate(product_sales(facts, "product_key"), sums, version)
+    totals.accumulate(product_sales(facts, "product_key"), sums("cents", "units"), version)
 
 
 def average_price(whole_cents: str = "cents", units: str = "units") -> Column:

@@ -7,16 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import (
-    CUSTOMER,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    ENTITIES,
-    FACT_ORDER,
-    GEO,
-    PRODUCT,
-    PRODUCT_SALES,
-)
+from tillhouse.schemas import CUSTOMER, DIM_CUSTOMERS, DIM_PRODUCTS, ENTITIES, FACT_ORDER, GEO, PRODUCT, PRODUCT_SALES
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.ingest import TransactionIngest

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import any_null
+from tillhouse.functions.orders import order_count, order_month, revenue
 from tillhouse.operators.joins import lookup_all
-from tillhouse.plans.reports.common import order_count, order_month, revenue
 from tillhouse.schemas import ENTITIES
 
 

@@ -1,32 +1,12 @@
-"""What most reports start from."""
+"""What the reports by country start from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import utc_date, utc_month
-from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.operators.joins import lookup
 
 
 def with_country(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """The orders whose location is known, each with its ``country``."""
     return lookup(orders, locations.select("location_id", "country"), ["location_id"])
-
-
-def order_date() -> Column:
-    return utc_date("order_datetime").alias("order_date")
-
-
-def order_month() -> Column:
-    return utc_month("order_datetime").alias("month")
-
-
-def order_count() -> Column:
-    return F.count("*").alias("order_count")
-
-
-def revenue() -> Column:
-    """Aggregate: the amounts summed exactly, with nulls as 0."""
-    return from_cents(sum_cents()).alias("revenue")

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents, sum_cents
+from tillhouse.functions.orders import cents_as_revenue, order_count, order_date, order_month, revenue_cents, sums
 from tillhouse.functions.people import age_group, age_in
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import fill_gaps
 from tillhouse.operators.ranking import running_sums
-from tillhouse.plans.reports.common import order_count, order_date, order_month, with_country
+from tillhouse.plans.reports.common import with_country
 from tillhouse.sources.scratch import materialize
 
 SCORE_LEVELS = 5
@@ -44,7 +44,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
     activity = (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", order_month())
-        .agg(sum_cents().alias("cents"))
+        .agg(revenue_cents())
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
@@ -56,7 +56,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
         "cohort_size",
         "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
-        from_cents("cents").alias("revenue"),
+        cents_as_revenue(),
     )
 
 
@@ -97,33 +97,31 @@ def demographic_cube(orders: DataFrame, products: DataFrame, customers: DataFram
     purchases = (
         lookup(orders, products.select("product_id", "category"), ["product_id"])
         .groupingSets([("customer_id", "category"), ("customer_id",)], "customer_id", "category")
-        .agg((F.grouping("category") == 0).alias("by_category"), order_count(), sum_cents().alias("cents"))
+        .agg((F.grouping("category") == 0).alias("by_category"), order_count(), revenue_cents())
     )
     people = customers.select("customer_id", age_group(age_in(year)).alias("age_group"), "gender")
-    sums = [F.sum("order_count").alias("order_count"), F.sum("cents").alias("cents")]
     demographics = [("age_group", "gender"), ("age_group",), ("gender",), ()]
     dimensions = ["category", "age_group", "gender"]
     cube = (
         purchases.join(people, "customer_id")
         .groupBy("by_category", *dimensions)
-        .agg(F.count("*").alias("customer_count"), *sums)
+        .agg(F.count("*").alias("customer_count"), *sums("order_count", "cents"))
         .groupingSets([("by_category", "category", *kept) for kept in demographics], "by_category", *dimensions)
         .agg(
             (F.grouping("age_group") == 0).alias("by_age_group"),
             (F.grouping("gender") == 0).alias("by_gender"),
-            F.sum("customer_count").alias("customer_count"),
-            *sums,
+            *sums("order_count", "customer_count", "cents"),
         )
     )
     flags = [f"by_{name}" for name in dimensions]
-    return cube.select(*flags, *dimensions, "order_count", "customer_count", from_cents("cents").alias("revenue"))
+    return cube.select(*flags, *dimensions, "order_count", "customer_count", cents_as_revenue())
 
 
 def recency_frequency_spend(orders: DataFrame) -> DataFrame:
     """``recency_days``, ``order_count`` and ``cents`` per customer. Recency counts to the last order of all."""
     totals = materialize(
         orders.groupBy("customer_id").agg(
-            F.max(order_date()).alias("last_date"), order_count(), sum_cents().alias("cents")
+            F.max(order_date()).alias("last_date"), order_count(), revenue_cents()
         )
     )
     today = F.lit(totals.agg(F.max("last_date")).first()[0]).cast("date")
@@ -157,5 +155,5 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
         return F.array_max(F.array(F.lit(1), *earned)).alias(measure)
 
     return customers.select(
-        "customer_id", "recency_days", "order_count", from_cents("cents").alias("revenue"), *map(score, merits)
+        "customer_id", "recency_days", "order_count", cents_as_revenue(), *map(score, merits)
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents_per_unit, cents_sql, from_cents, percent, sum_cents
+from tillhouse.functions.money import cents_per_unit, cents_sql, from_cents, percent
+from tillhouse.functions.orders import cents_as_revenue, order_count, order_month, revenue, revenue_cents, sums
 from tillhouse.operators.changes import join_as_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import lower_median, running_sums, top_k
-from tillhouse.plans.reports.common import order_count, order_month, revenue, with_country
+from tillhouse.plans.reports.common import with_country
 from tillhouse.sources.scratch import materialize
 
 # A product is in a class if the products ahead of it hold less than this percentage of all revenue.
@@ -22,12 +23,12 @@ def best_sellers(orders: DataFrame, products: DataFrame, locations: DataFrame, t
     sales = (
         with_country(orders, locations)
         .groupBy("country", order_month(), "product_id")
-        .agg(order_count(), sum_cents().alias("cents"))
+        .agg(order_count(), revenue_cents())
         .join(products.select("product_id", "name"), "product_id")
     )
     ranked = top_k(sales, ["country", "month"], [F.desc("cents"), "product_id"], top, "sales_rank")
     return ranked.select(
-        "country", "month", "sales_rank", "product_id", "name", "order_count", from_cents("cents").alias("revenue")
+        "country", "month", "sales_rank", "product_id", "name", "order_count", cents_as_revenue()
     )
 
 
@@ -35,14 +36,10 @@ def brand_shares(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each brand's products, orders, revenue and share of its category's revenue."""
     brands = materialize(
         orders.groupBy("product_id")
-        .agg(order_count(), sum_cents().alias("cents"))
+        .agg(order_count(), revenue_cents())
         .join(products, "product_id")
         .groupBy("category", "brand")
-        .agg(
-            F.count("*").alias("product_count"),
-            F.sum("order_count").alias("order_count"),
-            F.sum("cents").alias("cents"),
-        )
+        .agg(F.count("*").alias("product_count"), *sums("order_count", "cents"))
     )
     categories = brands.groupBy("category").agg(F.sum("cents").alias("category_cents"))
     return lookup(brands, categories, ["category"], null_safe=True).select(
@@ -50,7 +47,7 @@ def brand_shares(orders: DataFrame, products: DataFrame) -> DataFrame:
         "brand",
         "product_count",
         "order_count",
-        from_cents("cents").alias("revenue"),
+        cents_as_revenue(),
         percent("cents", "category_cents").alias("revenue_pct_share"),
     )
 
@@ -70,7 +67,7 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     earning = (
         orders.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(sum_cents().alias("cents"), F.lit(1).alias("products"))
+        .agg(revenue_cents(), F.lit(1).alias("products"))
         .where(F.col("cents") > 0)
     )
     ranked = running_sums(earning, [F.desc("cents"), "product_id"], ["cents", "products"])
@@ -78,7 +75,7 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     classes = [F.when(ahead * 100 < total * limit, name) for name, limit in ABC_LIMITS]
     return ranked.select(
         "product_id",
-        from_cents("cents").alias("revenue"),
+        cents_as_revenue(),
         (F.col("products_before") + 1).alias("sales_rank"),
         ((F.col("cents_before") + F.col("cents")) / F.col("cents_total")).alias("cumulative_share"),
         F.coalesce(*classes, F.lit(LAST_ABC_CLASS)).alias("abc_class"),

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, from_cents, percent, sum_cents
+from tillhouse.functions.money import cents, from_cents, percent
+from tillhouse.functions.orders import cents_as_revenue, order_count, order_date, order_month, revenue, revenue_cents
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import fill_gaps
-from tillhouse.plans.reports.common import order_count, order_date, order_month, revenue, with_country
+from tillhouse.plans.reports.common import with_country
 
 
 def country_totals(orders: DataFrame, locations: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def geo_rollup(orders: DataFrame, locations: DataFrame) -> DataFrame:
 def month_on_month(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Each country's revenue against the true previous calendar month, with empty months as zeros."""
     months = (
-        with_country(orders, locations).groupBy("country", order_month()).agg(order_count(), sum_cents().alias("cents"))
+        with_country(orders, locations).groupBy("country", order_month()).agg(order_count(), revenue_cents())
     )
     compared = fill_gaps(months, ["country"], "month", "month").withColumn(
         "previous", F.lag("cents").over(Window.partitionBy("country").orderBy("month"))
@@ -65,14 +66,14 @@ def month_on_month(orders: DataFrame, locations: DataFrame) -> DataFrame:
         "country",
         "month",
         "order_count",
-        from_cents("cents").alias("revenue"),
+        cents_as_revenue(),
         percent("cents - previous", "previous").alias("growth_pct"),
     )
 
 
 def daily_cents(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue in ``cents`` for each country and date with orders."""
-    return with_country(orders, locations).groupBy("country", order_date()).agg(sum_cents().alias("cents"))
+    return with_country(orders, locations).groupBy("country", order_date()).agg(revenue_cents())
 
 
 def daily_trend(orders: DataFrame, locations: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def daily_trend(orders: DataFrame, locations: DataFrame) -> DataFrame:
     return days.select(
         "country",
         "order_date",
-        from_cents("cents").alias("revenue"),
+        cents_as_revenue(),
         from_cents(F.sum("cents").over(last_week)).alias("revenue_7d"),
         from_cents(F.sum("cents").over(month_so_far)).alias("month_to_date"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.schemas import BIGINT, columns, concat
 from tillhouse.sources import files
-from tillhouse.sources.datasets import small_frame
+from tillhouse.sources.parquet import read_folders, write_typed
 from tillhouse.tables import catalog
 
 LOAD_ID = "load_id"
@@ -48,9 +48,7 @@ class AppendedTable:
         if load_ids is None and self.name:
             return self.spark.table(self.name).select(self.stored_schema.fieldNames())
         folders = [self._load_folder(number) for number in (self.load_ids() if load_ids is None else load_ids)]
-        if not folders:
-            return small_frame(self.spark, [], self.stored_schema)
-        stored = self.spark.read.schema(self.stored_schema).option("basePath", self.folder).parquet(*folders)
+        stored = read_folders(self.spark, folders, self.stored_schema, basePath=self.folder)
         return stored.select(self.stored_schema.fieldNames())
 
     def append(self, rows: DataFrame, load_id: int) -> None:
@@ -58,9 +56,7 @@ class AppendedTable:
         if self.has_load(load_id):
             return
         with files.publishing(self.spark, self._load_folder(load_id)) as draft:
-            rows.select(self.schema.fieldNames()).to(self.schema).write.parquet(
-                draft, partitionBy=list(self.partition_by)
-            )
+            write_typed(rows, draft, self.schema, self.partition_by)
         if self.name:
             self.create()
 

@@ -44,9 +44,12 @@ def create_table(
     )
 
 
-def point_table(spark: SparkSession, name: str, folder: str) -> None:
-    """Make a table read another folder from now on."""
-    spark.sql(f"ALTER TABLE {checked_name(name)} SET {_location(spark, folder)}")
+def point_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
+    """Make a table read ``folder`` from now on, creating it if absent."""
+    if spark.catalog.tableExists(checked_name(name)):
+        spark.sql(f"ALTER TABLE {name} SET {_location(spark, folder)}")
+    else:
+        create_table(spark, name, schema, folder)
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:

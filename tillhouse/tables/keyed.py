@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.changes import PREIMAGE
-from tillhouse.operators.merge import latest_per_key, overlay, rows_with_keys
+from tillhouse.operators.changes import upserts_since
+from tillhouse.operators.merge import combined_rows, latest_per_key, overlay
 from tillhouse.schemas import CHANGE_COLUMNS, concat
 from tillhouse.sources import files
-from tillhouse.sources.datasets import small_frame
+from tillhouse.sources.parquet import read_folders, write_typed
 from tillhouse.sources.scratch import materialize
 from tillhouse.tables import catalog
 
@@ -25,9 +25,9 @@ SNAPSHOT_INTERVAL = 10
 class KeyedTable:
     """Parquet folders ``version=1``, ``version=2`` and so on; version 0 is the empty table.
 
-    An upsert stores only what it touched, under ``changes``. A ``snapshot`` of the whole table goes
-    beside it with every version if the table has a catalog ``name``, so that SQL readers scan plain files,
-    and only now and then otherwise, so that frequent small upserts do not rewrite a large table.
+    An upsert stores the rows it touched under ``upserts``. A ``snapshot`` of the whole table goes beside
+    them every time if the table has a catalog ``name``, so that SQL readers scan plain files, and only now
+    and then otherwise, so that frequent small upserts do not rewrite a large table.
 
     Every write takes an optional ``version`` and does nothing if the table has reached it already.
     """
@@ -47,60 +47,66 @@ class KeyedTable:
 
     def create(self) -> KeyedTable:
         """Put the table into the catalog if absent, and point the name at the newest version."""
-        current = self._part(self.version, "snapshot")
-        catalog.create_table(self.spark, self.name, self.schema, current)
-        catalog.point_table(self.spark, self.name, current)
+        catalog.point_table(self.spark, self.name, self.schema, self._part(self.version, "snapshot"))
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was at ``version``. Later writes do not affect the result."""
         base, later = self._snapshot_and_later(version)
-        rows = self._scan([self._part(base, "snapshot")] if base else [], self.schema)
+        rows = read_folders(self.spark, [self._part(base, "snapshot")] if base else [], self.schema)
         if not later:
             return rows
-        written_in = F.regexp_extract("_metadata.file_path", r"version=(\d+)/changes/[^/]*$", 1).cast("bigint")
-        recent = self._upserted([self._part(number, "changes") for number in later])
+        recent = read_folders(self.spark, [self._part(number, "upserts") for number in later], self.schema)
         if len(later) > 1:
+            written_in = F.regexp_extract("_metadata.file_path", r"version=(\d+)/upserts/[^/]*$", 1).cast("bigint")
             recent = latest_per_key(recent.withColumn("_version", written_in), self.key, ["_version"])
         return overlay(rows, recent, self.key)
 
     def feed(self, after_version: int = 0) -> DataFrame:
         """The change rows that ``apply_changes`` has recorded in the versions after ``after_version``."""
-        folders = [self._part(number, "changes") for number in self.versions() if number > after_version]
-        recorded = [folder for folder in folders if files.exists(self.spark, folder)]
-        return self._scan(recorded, concat(self.schema, CHANGE_COLUMNS)).where("change_type IS NOT NULL")
+        folders = self._existing("feed", [number for number in self.versions() if number > after_version])
+        return read_folders(self.spark, folders, concat(self.schema, CHANGE_COLUMNS))
 
     def superseded_snapshots(self) -> list[str]:
         """Folders that only readers of old versions need. The library leaves removing them to its user."""
         base, _ = self._snapshot_and_later(None)
-        older = [self._part(number, "snapshot") for number in self.versions() if number < base]
-        return [folder for folder in older if files.exists(self.spark, folder)]
+        return self._existing("snapshot", [number for number in self.versions() if number < base])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(version, lambda draft: self._write(rows, f"{draft}/snapshot", self.schema))
+        self._commit(version, lambda draft: write_typed(rows, f"{draft}/snapshot", self.schema))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows``, whole and one per key, in the place of the stored rows of their keys."""
-        if self.version == 0:
-            self.replace(rows, version)
+        base, later = self._snapshot_and_later(None)
+
+        def write(draft: str) -> None:
+            write_typed(rows, f"{draft}/upserts", self.schema)
+            if self.name or len(later) + 1 >= SNAPSHOT_INTERVAL:
+                self._write_snapshot(read_folders(self.spark, [f"{draft}/upserts"], self.schema), draft)
+
+        if base:
+            self._commit(version, write)
         else:
-            self._commit(version, lambda draft: self._write_changes(rows, draft, self.schema))
+            self.replace(rows, version)
 
     def apply_changes(self, change_rows: DataFrame, version: int | None = None) -> None:
-        """Record one commit's feed rows and upsert their outcome. Table and feed advance together."""
-        schema = concat(self.schema, CHANGE_COLUMNS)
-        self._commit(version, lambda draft: self._write_changes(change_rows, draft, schema))
+        """Record one commit's feed rows and upsert their outcome. Table and feed advance in one step."""
+        feed_schema = concat(self.schema, CHANGE_COLUMNS)
+
+        def write(draft: str) -> None:
+            write_typed(change_rows, f"{draft}/feed", feed_schema)
+            self._write_snapshot(upserts_since(read_folders(self.spark, [f"{draft}/feed"], feed_schema)), draft)
+
+        self._commit(version, write)
 
     def accumulate(self, increments: DataFrame, combine: Sequence[Column], version: int | None = None) -> None:
-        """Fold ``increments`` into the stored rows of the same keys with the aggregates in ``combine``."""
+        """Fold ``increments``, one per key, into the stored rows of their keys by the aggregates in ``combine``."""
         reached = self.version
-        if version is not None and version <= reached:
-            return
-        if reached:
-            increments = materialize(increments)
-            increments = increments.unionByName(rows_with_keys(self.read(), increments, self.key))
-        self.upsert(increments.groupBy(*self.key).agg(*combine), version)
+        if reached == 0:
+            self.replace(increments, version)
+        elif version is None or version > reached:
+            self.upsert(combined_rows(self.read(), materialize(increments), self.key, combine), version)
 
     def _commit(self, version: int | None, write: Callable[[str], None]) -> None:
         reached = self.version
@@ -111,12 +117,8 @@ class KeyedTable:
         if self.name:
             self.create()
 
-    def _write_changes(self, rows: DataFrame, draft: str, schema: StructType) -> None:
-        self._write(rows, f"{draft}/changes", schema)
-        _, later = self._snapshot_and_later(None)
-        if self.name or len(later) + 1 >= SNAPSHOT_INTERVAL:
-            whole = overlay(self.read(), self._upserted([f"{draft}/changes"]), self.key)
-            self._write(whole, f"{draft}/snapshot", self.schema)
+    def _write_snapshot(self, upserted: DataFrame, draft: str) -> None:
+        write_typed(overlay(self.read(), upserted, self.key), f"{draft}/snapshot", self.schema)
 
     def _snapshot_and_later(self, version: int | None) -> tuple[int, list[int]]:
         """The newest version up to ``version`` that has a snapshot, and the versions that follow it."""
@@ -129,17 +131,9 @@ class KeyedTable:
             later.append(number)
         return 0, later
 
-    def _upserted(self, folders: Sequence[str]) -> DataFrame:
-        """The rows that the changes in ``folders`` leave in the table: all but a feed's pre-images."""
-        changes = self._scan(folders, concat(self.schema, CHANGE_COLUMNS))
-        return changes.where(~F.col("change_type").eqNullSafe(PREIMAGE))
+    def _existing(self, part: str, versions: Sequence[int]) -> list[str]:
+        folders = (self._part(number, part) for number in versions)
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _part(self, version: int, part: str) -> str:
         return f"{self.folder}/version={version}/{part}"
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
-
-    @staticmethod
-    def _write(rows: DataFrame, folder: str, schema: StructType) -> None:
-        rows.select(schema.fieldNames()).to(schema).write.parquet(folder)
