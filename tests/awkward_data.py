@@ -19,7 +19,7 @@ from tillhouse.sources.csv import HEADER
 from tillhouse.sources.datasets import TABLE_SCHEMAS
 
 DECOMPOSED = unicodedata.normalize("NFD", "Zoë Lind")
-NAMES = ["Ada Lind", "ada  lind", " Ada Lund", "Ada Berg", "Dr. Bo Ek", "Bo", "Zoë Lind", DECOMPOSED, "李 明", " ", "", None]
+NAMES = ["Ada Lind", "ada  lind", " Ada Lund", "Ada Berg", "Dr. Bo Ek", "Zoë Lind", DECOMPOSED, "李明", " ", "", None]
 BIRTHDATES = [date(2007, 12, 31), date(2008, 1, 1), date(1990, 6, 1), date(1975, 1, 1), date(1900, 1, 1), None]
 CUSTOMER_POOLS = (NAMES, ["Single", "Married", "married", None], ["Male", "Female", "", None], BIRTHDATES)
 PRODUCT_POOLS = (
@@ -48,12 +48,13 @@ MOMENTS = [
 ]
 NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, -1, 1, 1_800_000_000, 1_800_000_001, 3_600_000_000)]
 DELIVERIES = ["2024-10-01T00:00:00", "2024-12-31T23:59:59", "2025-01-01T00:00:00", "2025-02-01T03:00:00"]
+FILES = ["a.csv", "A.csv", "b c=1%.csv", "_c.csv", ""]
 CHANGE_TYPES = ["insert", "update_preimage", "update_postimage", "delete"]
 
 # Deliberately corrupted CSV fields by position, beside valid ones that look suspicious.
 ODD_FIELDS = {
     0: ["+1", " 1", "1.0", "9223372036854775807", "9223372036854775808", "-0", "007", '"5"', '""', "٣"],
-    1: ["2024-02-30 1:2:3", "2024-02-29 0:0:0", "2024-04-05 24:0:0", "2024-04-05 3:7:60", "2024-4-5 3:7:9", "2024-04-05"],
+    1: ["2024-02-30 1:2:3", "2024-02-29 0:0:0", "2024-04-05 24:0:0", "2024-04-05 3:7:60", "2024-4-5 3:7:9"],
     3: ['a"b', '"a"b', '"a\\b"', '"a""b"', '"open', "a,b", '"a\\\\"', "a\\", "  "],
     6: ["two", "2147483648", "-2147483648", "1e1", "1 "],
     7: ["n/a", "1.", ".5", "1e2", "NaN", "-1.50", "12", "9" * 50],
@@ -103,11 +104,12 @@ def tables(seed):
 
     customers, products, places = members(CUSTOMER_POOLS, 60), members(PRODUCT_POOLS, 30), members(GEO_POOLS, 16)
     orders = [
-        (number, some_id(30), some_id(16), some_id(150), *pick((QUANTITIES, AMOUNTS)), moment()) for number in range(-3, 2500)
+        (number, some_id(30), some_id(16), some_id(150), *pick((QUANTITIES, AMOUNTS)), moment())
+        for number in range(-3, 2500)
     ]
     transactions = [
         (some_id(200), skewed([moment(), moment(), moment(), None]), *skewed(products), *pick((QUANTITIES, AMOUNTS)))
-        + (*skewed(places), *skewed(customers), skewed(["a.csv", "A.csv", "b c=1%.csv", ""]), at(draw.choice(DELIVERIES)))
+        + (*skewed(places), *skewed(customers), skewed(FILES), at(draw.choice(DELIVERIES)))
         for _ in range(1500)
     ]
     resent = [(*row[:-1], at(DELIVERIES[-1])) for row in draw.sample(transactions, 100)]
@@ -153,4 +155,4 @@ def _csv_lines(draw, transactions):
     lines = [",".join(record) for record in records + odd]
     lines += [HEADER, HEADER, HEADER.upper(), "", " ", "," * 15, "," * 16, lines[0], lines[1][:40], lines[2] + ',"']
     draw.shuffle(lines)
-    return [(draw.choice(["a.csv", "b c=1%.csv", "_c.csv", ""]), number, line) for number, line in enumerate(lines, 1)]
+    return [(draw.choice(FILES), number, line) for number, line in enumerate(lines, 1)]

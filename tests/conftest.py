@@ -60,3 +60,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_data.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

@@ -45,7 +45,8 @@ def plain_address(address: Column) -> Column:
 
     Beside a house number and street, a part with no number in it, such as a building's name, is dropped too.
     """
-    lower = F.lower(address)
+    # A word that has run into the number before it gets its space back; "12a" and "3rd" stay whole.
+    lower = F.regexp_replace(F.lower(address), r"(?<=\d)(?=\p{L}{3})", " ")
     has_street = lower.rlike(r"(\A|,)\s*\d\S*\s+\p{L}")
 
     def identifies(part: Column) -> Column:

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.defaults import NEW_YEAR
 from tillhouse.operators import changes
 from tillhouse.plans.reports.products import category_revenue_as_ordered
 from tillhouse.schemas import CUSTOMER, PRODUCT
@@ -33,6 +34,18 @@ def products_as_of(
     return products.select(*PRODUCT.audited_schema.fieldNames(), "commit_version")
 
 
+def product_net_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = datetime(2024, 10, 1, tzinfo=UTC),
+    end: datetime = NEW_YEAR,
+) -> DataFrame:
+    """List the products that were added, removed or changed between two times, with old and new values."""
+    feed = read_table(spark, data_dir, "product_feed")
+    return changes.net_changes(feed, PRODUCT.key, PRODUCT.attributes, start, end)
+
+
 def revenue_by_category_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each order to the category that its product had when it was ordered, and total by month."""
     return category_revenue_as_ordered(*read_tables(spark, data_dir, "shop_orders", "product_feed"))

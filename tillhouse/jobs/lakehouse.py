@@ -6,10 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.defaults import NEW_YEAR, YEAR_CLOSE
+from tillhouse.jobs.defaults import FIRST_DAY, NEW_YEAR, YEAR_CLOSE
+from tillhouse.plans import export
 from tillhouse.plans.lakehouse import Lakehouse, control, run_lakehouse
 from tillhouse.schemas import TRANSACTION
-from tillhouse.sources.datasets import read_table
+from tillhouse.sources import csv
+from tillhouse.sources.datasets import SHOP_TABLES, read_table, read_tables
 from tillhouse.sources.replay import deliver_csv, deliver_parquet, split_at
 
 
@@ -49,3 +51,12 @@ def lakehouse_resume_after_stop(
     reopened = Lakehouse(spark, stopped.root, stopped.name)
     run_lakehouse(reopened, clock)
     return spark.table(reopened.demographic_view)
+
+
+def lakehouse_reconciliation(spark: SparkSession, data_dir: str, *, clock: datetime = YEAR_CLOSE) -> DataFrame:
+    """Export the shop's orders as CSV, load them through all layers, and total what arrives at each step."""
+    lake = Lakehouse.temporary(spark)
+    transactions = export.wide_transactions(*read_tables(spark, data_dir, *SHOP_TABLES))
+    csv.write_csv(csv.as_text_columns(transactions), export.export_folder(lake.raw_folder, FIRST_DAY))
+    run_lakehouse(lake, clock)
+    return control.layer_totals(lake)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.plans.quality import deliveries, dimensions, integrity
 from tillhouse.schemas import CUSTOMER, ENTITIES, TRANSACTION
@@ -47,6 +48,13 @@ def key_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.members_with_several_keys(read_table(spark, data_dir, "customer_extracts"), CUSTOMER)
 
 
+def restated_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the orders and revenue that later customer upserts have moved to other attribute values."""
+    orders, extracts = read_tables(spark, data_dir, "shop_orders", "customer_extracts")
+    keyed = orders.select(F.col("customer_id").alias(CUSTOMER.key), "order_datetime", "total_amount")
+    return dimensions.restated_orders(keyed, extracts, CUSTOMER)
+
+
 def change_feed_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the places where the customer feed has lost rows or contradicts itself."""
     return dimensions.feed_breaks(read_table(spark, data_dir, "customer_feed"), CUSTOMER)

@@ -92,6 +92,11 @@ def new_customers_first_purchase(spark: SparkSession, data_dir: str) -> DataFram
     return customers.new_and_returning(*_orders_and_locations(spark, data_dir))
 
 
+def first_of_month_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whom the monthly summary counts as new, and in how many months they buy."""
+    return customers.first_of_month_starters(read_table(spark, data_dir, "shop_orders"))
+
+
 def demographic_category_cube(spark: SparkSession, data_dir: str, *, year: int = REPORTING_YEAR) -> DataFrame:
     """Total sales for every combination of category, age group and gender, with all subtotals."""
     tables = read_tables(spark, data_dir, "shop_orders", "shop_products", "shop_customers")

@@ -88,10 +88,32 @@ def table_as_of(feed: DataFrame, key: str, time: datetime) -> DataFrame:
     return latest_per_key(visible, [key], ["commit_version", change_rank()]).where(~is_change(DELETE))
 
 
+def net_changes(feed: DataFrame, key: str, attributes: Sequence[str], start: datetime, end: datetime) -> DataFrame:
+    """The keys that are ``added``, ``removed`` or ``changed`` at ``end`` compared with ``start``.
+
+    Each comes with its attributes at both times, as ``old_<name>`` and ``new_<name>``. Changes that cancel
+    out in between do not show. One aggregation finds both states.
+    """
+
+    def state_at(time: datetime) -> Column:
+        return F.max(F.when(F.col("commit_timestamp") <= F.lit(time), _ranked_state(attributes)))["state"]
+
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    values = [F.col(side)[name].alias(f"{side}_{name}") for name in attributes for side in ("old", "new")]
+    return (
+        feed.where(~is_change(PREIMAGE) & (F.col("commit_timestamp") <= F.lit(max(start, end))))
+        .groupBy(key)
+        .agg(state_at(start).alias("old"), state_at(end).alias("new"))
+        .where(~old.eqNullSafe(new))
+        .select(key, outcome.alias("net_change"), *values)
+    )
+
+
 def history_intervals(feed: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """A slowly changing dimension: one row for each stretch in which a key's attributes stood still."""
     by_commit = Window.partitionBy(key).orderBy("commit_version")
-    state = F.when(~is_change(DELETE), F.struct(*attributes))
+    state = _state(attributes)
     turning_points = (
         commit_outcomes(feed.select(key, *attributes, "change_type", "commit_version", "commit_timestamp"), key)
         .withColumn("_turns", ~state.eqNullSafe(F.lag(state).over(by_commit)))
@@ -115,13 +137,11 @@ def join_as_of(rows: DataFrame, feed: DataFrame, key: str, time: str, attributes
     intervals that do not overlap, so each row meets at most one. The highest version committed so far
     decides, even if commit times run backwards.
     """
-    state = F.when(~is_change(DELETE), F.struct(*attributes))
-    candidate = F.struct("commit_version", change_rank().alias("rank"), state.alias("state"))
     by_time = Window.partitionBy(key).orderBy("_from")
     intervals = (
         feed.where(~is_change(PREIMAGE))
         .groupBy(key, F.col("commit_timestamp").alias("_from"))
-        .agg(F.max(candidate).alias("_candidate"))
+        .agg(F.max(_ranked_state(attributes)).alias("_candidate"))
         .withColumn("_state", F.max("_candidate").over(by_time)["state"])
         .withColumn("_turns", ~F.col("_state").eqNullSafe(F.lag("_state").over(by_time)))
         .where("_turns")
@@ -132,3 +152,13 @@ def join_as_of(rows: DataFrame, feed: DataFrame, key: str, time: str, attributes
     return lookup(rows, intervals, [key], "left", condition=inside).select(
         *rows.columns, F.col("_state").isNotNull().alias("matched"), "_state.*"
     )
+
+
+def _state(attributes: Sequence[str]) -> Column:
+    """What a feed row leaves of its key: the attributes, or null after a delete."""
+    return F.when(~is_change(DELETE), F.struct(*attributes))
+
+
+def _ranked_state(attributes: Sequence[str]) -> Column:
+    """The ``state`` in a struct that is greatest for the row that decides."""
+    return F.struct("commit_version", change_rank().alias("rank"), _state(attributes).alias("state"))

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents
-from tillhouse.functions.orders import revenue_cents
+from tillhouse.functions.money import from_cents, sum_cents
+from tillhouse.functions.orders import cents_as_revenue, order_count, revenue_cents
 from tillhouse.plans.lakehouse.layout import Lakehouse
+from tillhouse.schemas import TRANSACTION
+from tillhouse.sources.parquet import read_folders
 from tillhouse.tables.appended import LOAD_ID
 
 
@@ -24,6 +26,32 @@ def row_counts(lake: Lakehouse) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def layer_totals(lake: Lakehouse) -> DataFrame:
+    """The orders and revenue at each step from the landing folder to the views.
+
+    The first three steps must agree. The views may hold less: they leave out orders without a place, and
+    the demographic one those without a customer too.
+    """
+    from_orders = [order_count(), revenue_cents()]
+    from_report = [
+        F.coalesce(F.sum("order_count"), F.lit(0)).alias("order_count"),
+        sum_cents("total_revenue").alias("cents"),
+    ]
+    landed = read_folders(lake.spark, [lake.landing_folder], TRANSACTION, recursiveFileLookup="true")
+    steps = {
+        "landing": landed.agg(*from_orders),
+        "bronze": lake.transactions.read().agg(*from_orders),
+        "fact": lake.fact_order.read().agg(*from_orders),
+        "monthly_view": lake.spark.table(lake.monthly_view).agg(*from_report),
+        "demographic_view": lake.spark.table(lake.demographic_view).agg(*from_report),
+    }
+    labelled = [
+        totals.select(F.lit(number).alias("step_no"), F.lit(step).alias("step"), "order_count", cents_as_revenue())
+        for number, (step, totals) in enumerate(steps.items(), start=1)
+    ]
+    return reduce(DataFrame.union, labelled)
+
+
 def ingest_totals(transactions: DataFrame, runs: Sequence[int]) -> DataFrame:
     """What each of the ingest ``runs`` added to bronze, and its size afterwards. An idle run shows zeros."""
     load = F.col(LOAD_ID)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.addresses import door_numbers, has_garbled_number, plain_address, plain_words
-from tillhouse.functions.logic import any_null
 from tillhouse.functions.orders import order_count
 from tillhouse.operators.graph import label_components
 from tillhouse.operators.joins import lookup
@@ -31,7 +30,7 @@ def merge_variants(transactions: DataFrame) -> DataFrame:
 
     Rows are merged if they read the same without case, accents, punctuation, abbreviations and delivery
     notes; if one is a rare slip of one character away from the other; or if one lacks its city, state or
-    country and fits exactly one complete place. Different house or unit numbers are never merged.
+    country and fits exactly one fuller place. Different house or unit numbers are never merged.
 
     Each row gets a ``place_key``, the number of ``variants`` of its place, and the place's most complete and
     most used spelling as ``place_address``, ``place_city``, ``place_state`` and ``place_country``.
@@ -86,15 +85,14 @@ def _typing_mistakes(forms: DataFrame) -> DataFrame:
 
 
 def _completions(forms: DataFrame) -> DataFrame:
-    """``(form, completed)``: the incomplete forms that can only be one complete place with parts left out."""
-    address, *region = map(F.col, _PARTS)
-    with_gaps = [_form([address, *parts]) for parts in product(*[(F.lit(None), part) for part in region])][:-1]
-    return (
-        forms.where(~any_null(_PARTS))
-        .select(F.explode(F.array(*with_gaps)).alias("form"), "place")
-        .groupBy("form")
-        .agg(F.when(F.min("place") == F.max("place"), F.min("place")).alias("completed"))
-    )
+    """``(form, completed)``: the forms that can only be one fuller place with parts left out."""
+    regions = product(*[(F.lit(None), F.col(part)) for part in _PARTS[1:]])
+    with_gaps = F.explode(F.array(*[_form(["plain_address", *region]) for region in regions]))
+    shortened = forms.select("form", "place", with_gaps.alias("shorter")).where(F.col("shorter") != F.col("form"))
+    # Only the fullest forms name a place; one that is itself short of another would count that place twice.
+    fullest = shortened.join(shortened.select(F.col("shorter").alias("form")).distinct(), "form", "left_anti")
+    only_place = F.when(F.min("place") == F.max("place"), F.min("place"))
+    return fullest.groupBy(F.col("shorter").alias("form")).agg(only_place.alias("completed"))
 
 
 def _name_places(variants: DataFrame) -> DataFrame:

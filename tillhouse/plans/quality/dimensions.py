@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE, is_change
+from tillhouse.functions.orders import cents_as_revenue, order_count, order_month, revenue_cents, sums
+from tillhouse.operators.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE, is_change, join_as_of
 from tillhouse.schemas import Entity
 
 
@@ -53,6 +54,36 @@ def members_with_several_keys(extracts: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def restated_orders(orders: DataFrame, extracts: DataFrame, entity: Entity) -> DataFrame:
+    """Per month and attribute: the orders whose key now stands for another value than when they were placed.
+
+    An upserted dimension keeps only the latest attributes, so reports restate these orders. ``orders``
+    carry the entity's key; those from before the key's first extract cannot be compared and are left out.
+    """
+    as_feed = extracts.withColumns(
+        {
+            "change_type": F.lit(POSTIMAGE),
+            "commit_version": F.unix_micros("extracted_at"),
+            "commit_timestamp": F.col("extracted_at"),
+        }
+    )
+    at_order_time = (
+        join_as_of(orders, as_feed, entity.key, "order_datetime", entity.attributes)
+        .where("matched")
+        .groupBy(entity.key, order_month(), *entity.attributes)
+        .agg(order_count(), revenue_cents())
+    )
+    latest = extracts.groupBy(entity.key).agg(F.max_by(F.struct(*entity.attributes), "extracted_at").alias("latest"))
+    restated = [F.when(~F.col(name).eqNullSafe(F.col("latest")[name]), name) for name in entity.attributes]
+    return (
+        at_order_time.join(latest, entity.key)
+        .withColumn("attribute", F.explode(F.array_compact(F.array(*restated))))
+        .groupBy("month", "attribute")
+        .agg(*sums("order_count", "cents"))
+        .select("month", "attribute", "order_count", cents_as_revenue())
+    )
+
+
 def feed_breaks(feed: DataFrame, entity: Entity) -> DataFrame:
     """The commits in which a key's feed has lost a row or contradicts what came before; none if it is sound."""
 

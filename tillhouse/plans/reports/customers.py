@@ -39,6 +39,19 @@ def new_and_returning(orders: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def first_of_month_starters(orders: DataFrame) -> DataFrame:
+    """The customers whose earliest order fell on a month's first day, and the number of months they bought in.
+
+    These are the customers that the monthly view counts as new, in every one of those months.
+    """
+    return (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(order_date()).alias("first_order_date"), F.count_distinct(order_month()).alias("active_months"))
+        .where(F.dayofmonth("first_order_date") == 1)
+    )
+
+
 def cohorts(orders: DataFrame) -> DataFrame:
     """How many of each month's first-time buyers order in each later month, and for how much."""
     activity = (
