@@ -1,5 +1,6 @@
 """CSV export and landing. The records are made up for the tests, and some are corrupted on purpose."""
 
+import re
 from datetime import date
 from itertools import product
 
@@ -71,4 +72,24 @@ def test_each_file_is_landed_once_and_bad_lines_keep_their_file_name(spark, tmp_
 
 
 def test_a_line_is_split_only_once(spark, sample_dir):
-    assert final_plan(csv_rejects(spark, sample_dir)).count("regexp_extract_all") == 1
+    assert final_plan(csv_rejects(spark, sample_dir)).count("from_csv") == 1
+
+
+def read_field(field):
+    """Whether a field is well quoted, and its value."""
+    if re.fullmatch(r'"([^"\\]|\\["\\])*"', field):
+        return True, re.sub(r"\\(.)", r"\1", field[1:-1]) or None
+    return not set(field) & set(',"'), field
+
+
+def test_every_short_field_is_read_or_refused_as_the_format_says(spark):
+    fields = texts_of('a,"\\ ', 6) + texts_of('"\\\t\r\n\0#\ufeff', 4)
+    lines = frame(spark, [(field, GOOD.replace("Lamp", field)) for field in fields], "field string, line_text string")
+    readings = ((field, *read_field(field)) for field in fields)
+    expected = [(field, value, None) if is_sound else (field, None, "shape") for field, is_sound, value in readings]
+    assert bag(csv.parse_lines(lines).select("field", "name", "reason")) == bag(expected)
+
+
+def test_a_line_is_never_cut_short_silently(spark):
+    lines = frame(spark, [(GOOD + "\uffffrest",), (GOOD.replace("Lamp", '"a\uffffb"'),)], "line_text string")
+    assert bag(csv.parse_lines(lines).select("name", "reason")) == bag([(None, "shape"), ("a\uffffb", None)])

@@ -55,8 +55,9 @@ def test_small_upserts_are_folded_into_a_snapshot_now_and_then(spark, tmp_path):
 
     for version in (0, 1, 2, SNAPSHOT_INTERVAL, SNAPSHOT_INTERVAL + 1, SNAPSHOT_INTERVAL + 2):
         assert bag(table.read(version)) == bag(list(history[version].items()))
-    assert {path.parent.name for path in tmp_path.glob("*/snapshot")} == {"version=1", f"version={SNAPSHOT_INTERVAL + 1}"}
-    assert table.superseded_snapshots() == [f"{tmp_path}/version=1/snapshot"]
+    with_snapshot = {path.parent.name for path in tmp_path.glob("*/part=snapshot")}
+    assert with_snapshot == {"version=1", f"version={SNAPSHOT_INTERVAL + 1}"}
+    assert table.superseded_snapshots() == [f"{tmp_path}/version=1/part=snapshot"]
 
 
 def test_a_version_is_written_once(spark, tmp_path):

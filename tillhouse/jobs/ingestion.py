@@ -11,7 +11,7 @@ from tillhouse.plans import export
 from tillhouse.plans.lakehouse import Lakehouse, control
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources import csv
-from tillhouse.sources.datasets import SHOP_TABLES, read_table, read_tables
+from tillhouse.sources.datasets import SHOP_TABLES, existing_table, read_table, read_tables
 from tillhouse.sources.replay import deliver_csv, deliver_parquet, split_at
 from tillhouse.sources.scratch import scratch_folder
 
@@ -46,11 +46,9 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all landed files into an empty bronze table in one run, and return the table."""
+    """Stream the landed transaction files into an empty bronze table in one run, and return the table."""
     lake = Lakehouse.temporary(spark)
-    archive = read_table(spark, data_dir, "transactions_raw")
-    deliver_parquet(archive.select(TRANSACTION.fieldNames()), lake.landing_folder)
-    lake.transactions.create().run(lake.landing_folder)
+    lake.transactions.create().run(landing=existing_table(spark, data_dir, "transactions_raw"))
     return lake.transactions.read().select(TRANSACTION.fieldNames())
 
 

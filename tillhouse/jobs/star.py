@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import MICROSECOND, utc_date
 from tillhouse.jobs.defaults import NEW_YEAR, REPORTING_YEAR
 from tillhouse.operators.changes import newest_upserts
@@ -28,6 +31,11 @@ def _rebuild_extract(lake: Lakehouse, transactions: DataFrame, entity: Entity) -
     return table.read()
 
 
+def _for_each_entity(spark: SparkSession, step: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
+    results = side_by_side(spark, [partial(step, entity) for entity in ENTITIES])
+    return {entity.name: result for entity, result in zip(ENTITIES, results)}
+
+
 def extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the bronze table of distinct customers, each with a surrogate key."""
     return _rebuild_extract(Lakehouse.temporary(spark), read_table(spark, data_dir, "transactions_raw"), CUSTOMER)
@@ -98,7 +106,7 @@ def load_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the transactions' keys, append them to the date-partitioned fact, and return it with labels."""
     lake = Lakehouse.temporary(spark)
     transactions = read_table(spark, data_dir, "transactions_raw").select(TRANSACTION.fieldNames())
-    key_maps = {entity.name: _rebuild_extract(lake, transactions, entity) for entity in ENTITIES}
+    key_maps = _for_each_entity(spark, partial(_rebuild_extract, lake, transactions))
     fact.append_orders(lake.fact_order.create(), fact.resolve_keys(transactions, key_maps), load_id=1)
     return fact.describe(lake.fact_order.read().select(FACT_ORDER.fieldNames()), key_maps, LABELS)
 
@@ -106,7 +114,7 @@ def load_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_order_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a fact in which every transaction gets all three keys and stays traceable to its source."""
     transactions = read_table(spark, data_dir, "transactions_raw").drop("landed_at")
-    key_maps = {entity.name: bronze.extract(transactions, entity) for entity in ENTITIES}
+    key_maps = _for_each_entity(spark, partial(bronze.extract, transactions))
     facts = fact.resolve_keys(transactions, key_maps, null_safe=True).select(
         "source_file",
         F.col("order_id").alias("source_order_id"),

@@ -1,76 +1,65 @@
-"""Jobs that keep tables current from file streams.
+"""Jobs that read an input table as a stream of files and keep a stored table current from it.
 
-Each backfills an archived table in two deliveries, with the stream stopped and started again in between.
+Each keeps its tables and its checkpoint in ``state_dir``. Run again with the same folder, after a stop or a
+crash, it carries on with the files that it has not finished. Without one it starts afresh in scratch space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.defaults import NEW_YEAR
 from tillhouse.schemas import PRODUCT, TRANSACTION
-from tillhouse.sources.datasets import read_table, read_tables
-from tillhouse.sources.replay import deliver_parquet, split_at
+from tillhouse.sources.datasets import read_table
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming import totals
 from tillhouse.streaming.lateness import divert_late_orders
 from tillhouse.streaming.repeats import keep_first_copies
 from tillhouse.streaming.replica import replicate
-from tillhouse.streaming.runner import parquet_stream
+from tillhouse.streaming.runner import table_stream
 from tillhouse.streaming.sessions import shopping_sessions
 
 
-def _backfill(archive: DataFrame, time: str, update: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Stream the rows whose ``time`` is before the new year through ``update``, then the rest."""
-    spark = archive.sparkSession
-    folder = scratch_folder(spark, "stream")
-
-    def deliver_and_run(rows: DataFrame) -> DataFrame:
-        deliver_parquet(rows, f"{folder}/inbox")
-        return update(parquet_stream(spark, f"{folder}/inbox", archive.schema), f"{folder}/state")
-
-    early, rest = split_at(archive, time, NEW_YEAR)
-    deliver_and_run(early)
-    return deliver_and_run(rest)
+def _state(spark: SparkSession, state_dir: str | None) -> str:
+    return state_dir or scratch_folder(spark, "stream")
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Ingest the transaction stream while dropping rows that were already delivered."""
-    stored = _backfill(read_table(spark, data_dir, "transactions_raw"), "landed_at", keep_first_copies)
+    stored = keep_first_copies(table_stream(spark, data_dir, "transactions_raw"), _state(spark, state_dir))
     return stored.select("source_file", *TRANSACTION.fieldNames())
 
 
-def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_country_revenue(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Keep daily orders and revenue per country current from the transaction stream, late orders included."""
-    return _backfill(read_table(spark, data_dir, "transactions_raw"), "landed_at", totals.daily_country_revenue)
+    return totals.daily_country_revenue(table_stream(spark, data_dir, "transactions_raw"), _state(spark, state_dir))
 
 
-def stream_divert_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_divert_late_orders(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Total streamed orders per day while diverting those that arrive too late."""
-    return _backfill(read_table(spark, data_dir, "transactions_raw"), "landed_at", divert_late_orders)
+    # The table's files need not be in delivery order, so a run must not cut them into several batches.
+    transactions = table_stream(spark, data_dir, "transactions_raw", max_bytes_per_batch=None)
+    return divert_late_orders(transactions, _state(spark, state_dir))
 
 
-def stream_sliding_category_sales(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
+def stream_sliding_category_sales(
+    spark: SparkSession, data_dir: str, *, days: int = 7, state_dir: str | None = None
+) -> DataFrame:
     """Total streamed orders by their product's category over sliding windows."""
-    orders, products = read_tables(spark, data_dir, "shop_orders", "shop_products")
-    return _backfill(orders, "order_datetime", partial(totals.sliding_category_sales, products=products, days=days))
+    orders, products = table_stream(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "shop_products")
+    return totals.sliding_category_sales(orders, _state(spark, state_dir), products, days)
 
 
-def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_totals(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Keep a running profile of every customer from the order stream."""
-    return _backfill(read_table(spark, data_dir, "shop_orders"), "order_datetime", totals.customer_profiles)
+    return totals.customer_profiles(table_stream(spark, data_dir, "shop_orders"), _state(spark, state_dir))
 
 
-def stream_product_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_replica(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Keep a copy of the product table current from its streamed feed, including deletes and late changes."""
-    feed = read_table(spark, data_dir, "product_feed")
-    replica = _backfill(feed, "commit_timestamp", partial(replicate, key=PRODUCT.key))
+    replica = replicate(table_stream(spark, data_dir, "product_feed"), _state(spark, state_dir), PRODUCT.key)
     return replica.select(PRODUCT.key, *PRODUCT.attributes, "updated_at", "commit_version")
 
 
-def stream_shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shopping_sessions(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Group each customer's streamed orders into shopping sessions."""
-    return _backfill(read_table(spark, data_dir, "shop_orders"), "order_datetime", shopping_sessions)
+    return shopping_sessions(table_stream(spark, data_dir, "shop_orders"), _state(spark, state_dir))

@@ -11,14 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import KeySpread, lookup
+from tillhouse.operators.keys import unique_key
 from tillhouse.sources.scratch import materialize
 
 
 def sized_baskets(rows: DataFrame) -> DataFrame:
-    """The distinct ``(basket, item)`` of ``rows``, each with the ``size`` of its basket, ready for rereading."""
-    contents = materialize(rows.select("basket", "item").distinct())
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(lookup(contents, sizes, ["basket"]))
+    """Distinct ``(basket, item, size)``, ready for rereading, from an ``item`` and the columns that name its basket.
+
+    Baskets are numbered from the smallest to the largest, so the largest of several has the greatest number.
+    """
+    identity = [name for name in rows.columns if name != "item"]
+    contents = materialize(rows.distinct())
+    sizes = contents.groupBy(*identity).agg(F.count("*").alias("size"))
+    numbered = materialize(sizes.orderBy("size", *identity).withColumn("_number", unique_key()))
+    return materialize(lookup(contents, numbered, identity).select(F.col("_number").alias("basket"), "item", "size"))
 
 
 def repeated_pairs(baskets: DataFrame) -> DataFrame:
@@ -29,15 +35,10 @@ def repeated_pairs(baskets: DataFrame) -> DataFrame:
     """
     shared = baskets.where(F.col("size") > 1)
     visits = materialize(_away_from_home(shared, _homes(shared)))
-    first, second = (
-        visits.select("basket", F.col("item").alias(f"item_{side}"), F.col("home").alias(f"home_{side}"))
-        for side in "ab"
-    )
+    first, second = (visits.toDF("basket", f"item_{side}", f"home_{side}") for side in "ab")
     met = lookup(first, second, ["basket"], condition=F.col("item_a") < F.col("item_b"))
     guest = F.when(F.col("home_a") <= F.col("home_b"), F.col("item_b")).otherwise(F.col("item_a"))
-    counted = met.groupBy(
-        "item_a", "item_b", F.least("home_a", "home_b")["basket"].alias("basket"), guest.alias("item")
-    ).count()
+    counted = met.groupBy("item_a", "item_b", F.least("home_a", "home_b").alias("basket"), guest.alias("item")).count()
     checked = lookup(materialize(counted), shared, ["basket", "item"], "left")
     together = F.col("count") + F.col("size").isNotNull().cast("bigint")
     return checked.select("item_a", "item_b", together.alias("together")).where(F.col("together") >= 2)
@@ -52,16 +53,16 @@ def neighbour_counts(baskets: DataFrame) -> DataFrame:
     homes = materialize(_homes(shared))
     others = shared.select("basket", F.col("item").alias("other"))
     met = lookup(_away_from_home(shared, homes), others, ["basket"], spread=KeySpread(shared, ["basket"]))
-    met = materialize(met.select("item", F.col("home.basket"), "other").distinct())
+    met = materialize(met.select("item", F.col("home").alias("basket"), "other").distinct())
     strangers = lookup(met, others, ["basket", "other"], "left_anti").select("item", F.lit(1).alias("count"))
-    at_home = homes.select("item", (F.col("home.size") - 1).alias("count"))
+    at_home = homes.select("item", (F.col("home_size") - 1).alias("count"))
     return at_home.union(strangers).groupBy("item").agg(F.sum("count").alias("neighbours"))
 
 
 def _homes(baskets: DataFrame) -> DataFrame:
-    return baskets.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("home"))
+    return baskets.groupBy("item").agg(F.max("basket").alias("home"), F.max_by("size", "basket").alias("home_size"))
 
 
 def _away_from_home(baskets: DataFrame, homes: DataFrame) -> DataFrame:
-    away = lookup(baskets, homes, ["item"], condition=F.col("basket") != F.col("home.basket"))
+    away = lookup(baskets, homes, ["item"], condition=F.col("basket") != F.col("home"))
     return away.select("basket", "item", "home")

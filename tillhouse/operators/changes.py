@@ -33,15 +33,21 @@ def change_rank() -> Column:
     return F.when(is_change(DELETE), 2).when(is_change(POSTIMAGE), 1).otherwise(0)
 
 
-def to_change_rows(matched: DataFrame, version: int, committed_at: datetime) -> DataFrame:
-    """The feed rows of one commit, from the ``before`` and ``after`` pairs of ``merge.match``."""
+def table_and_feed_rows(matched: DataFrame, version: int, committed_at: datetime) -> DataFrame:
+    """Everything that one commit writes, from the ``before`` and ``after`` pairs of ``merge.match``.
 
-    def image(side: str, change_type: str) -> Column:
-        return F.struct(F.col(side).alias("row"), F.lit(change_type).alias("change_type"))
+    These are its feed rows and, with a null ``change_type``, the rows of the table that it leaves behind.
+    """
+
+    def image(side: str, change_type: str | None = None) -> Column:
+        return F.struct(F.col(side).alias("row"), F.lit(change_type).cast("string").alias("change_type"))
 
-    inserted = F.array(image("after", INSERT))
-    updated = F.array(image("before", PREIMAGE), image("after", POSTIMAGE))
-    return matched.select(F.inline(F.when(F.col("before").isNull(), inserted).otherwise(updated))).select(
+    images = (
+        F.when(F.col("after").isNull(), F.array(image("before")))
+        .when(F.col("before").isNull(), F.array(image("after"), image("after", INSERT)))
+        .otherwise(F.array(image("after"), image("before", PREIMAGE), image("after", POSTIMAGE)))
+    )
+    return matched.select(F.inline(images)).select(
         "row.*",
         "change_type",
         F.lit(version).cast("bigint").alias("commit_version"),

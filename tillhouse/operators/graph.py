@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import KeySpread, lookup
+from tillhouse.operators.keys import unique_key
 from tillhouse.sources.scratch import materialize
 
+# PageRank stores its scores once in this many iterations. Those in between share their reads of the graph.
+ITERATIONS_PER_CHECKPOINT = 4
+
 
 def link_members(memberships: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
     """Edges ``(node, parent)`` from every member of a group to its least member."""
@@ -69,24 +73,28 @@ def _are_stars(links: DataFrame) -> bool:
 def page_rank(memberships: DataFrame, node: str, group: str, iterations: int, damping: float) -> DataFrame:
     """``(node, score)``: PageRank in which two nodes are linked as often as they share a group.
 
-    ``memberships`` are distinct, cheap to scan again, and carry the ``size`` of their group, which is 2 or
-    more. A node offers ``score / degree`` per link. Each group adds up the offers of its members and hands
-    the sum to all of them, and each node then takes its own offers back out.
+    ``memberships`` are distinct and cheap to scan again. Their ``group`` is a positive number, and its
+    ``size`` is 2 or more. A node offers ``score / degree`` per link. Each group adds up the offers of its
+    members and hands the sum to all of them. That returns a node's own offers to it, so every node also
+    has a group to itself, whose negative ``weight`` takes them out again.
     """
-    degrees = materialize(
-        memberships.groupBy(node).agg(F.sum(F.col("size") - 1).alias("degree"), F.count("*").alias("groups"))
+    own_groups = materialize(
+        memberships.groupBy(node)
+        .agg(F.sum(F.col("size") - 1).alias("degree"), (-F.count("*")).alias("weight"))
+        .withColumn(group, -unique_key())
     )
-    share = 1 / max(degrees.count(), 1)
-    members = memberships.select(node, group)
-    by_node, by_group = KeySpread(members, [node]), KeySpread(members, [group])
-    offer = F.col("score") / F.col("degree")
-
-    state = degrees.withColumn("score", F.lit(share))
-    for _ in range(iterations):
-        offers = lookup(members, state.select(node, offer.alias("offer")), [node], spread=by_node)
-        pools = offers.groupBy(group).agg(F.sum("offer").alias("pool"))
-        gathered = lookup(members, pools, [group], spread=by_group).groupBy(node).agg(F.sum("pool").alias("pooled"))
-        received = F.col("pooled") - F.col("groups") * offer
-        scored = state.join(gathered, node).withColumn("score", (1 - damping) * share + damping * received)
-        state = materialize(scored.drop("pooled"))
-    return state.select(node, "score")
+    real_groups = lookup(memberships.select(node, group), own_groups.select(node, "degree"), [node])
+    members = materialize(real_groups.withColumn("weight", F.lit(1)).unionByName(own_groups))
+    givers, takers = members.drop("weight"), members.drop("degree")
+    by_node, by_group = KeySpread(givers, [node]), KeySpread(takers, [group])
+
+    share = 1 / max(own_groups.count(), 1)
+    offered = F.sum(F.col("score") / F.col("degree")).alias("offered")
+    score = ((1 - damping) * share + damping * F.sum(F.col("offered") * F.col("weight"))).alias("score")
+    scores = own_groups.select(node, F.lit(share).alias("score"))
+    for iteration in range(1, iterations + 1):
+        offers = lookup(givers, scores, [node], spread=by_node).groupBy(group).agg(offered)
+        scores = lookup(takers, offers, [group], spread=by_group).groupBy(node).agg(score)
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return scores

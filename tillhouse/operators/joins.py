@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import all_of
+from tillhouse.operators.sizes import fits_broadcast, shuffle_partitions
 from tillhouse.sources.datasets import small_frame
 
 # Share of the rows that is counted to find hot keys. It decides where rows are joined, never which.
@@ -19,17 +20,6 @@ MIN_PROBE_HITS = 10
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle starts out with."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate for ``table`` is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def join_on(
     rows: DataFrame,
     table: DataFrame,
@@ -75,9 +65,13 @@ class KeySpread:
         found = hot.collect()
         return small_frame(spark, found, hot.schema) if found else None
 
-    @property
-    def is_even(self) -> bool:
-        return self._hot_keys is None
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self._rows)
+
+    def needs_salt(self, table: DataFrame) -> bool:
+        """Whether a join to ``table`` would shuffle a hot key. Keys are only counted if both sides are large."""
+        return not self._is_small and not fits_broadcast(table) and self._hot_keys is not None
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give every row one ``_salt`` of its key.
@@ -114,17 +108,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` without letting a hot key of ``rows`` pile up in one task.
 
-    A table within the session's broadcast limit is broadcast. A larger one is shuffled: the rows of each
-    hot key are then dealt over as many tasks as its share calls for, and only the table rows of those
-    keys are copied. Pass a ``spread`` to measure the keys on a frame that is cheaper to scan than
-    ``rows``, or to measure them once for several joins.
+    With a side within the session's broadcast limit this is a plain join. Two larger sides are shuffled:
+    the rows of each hot key are then dealt over as many tasks as its share calls for, and only the table
+    rows of those keys are copied. Pass a ``spread`` to measure the keys on a frame that is cheaper to scan
+    than ``rows``, or to measure them once for several joins.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"a lookup is one of {JOIN_TYPES}, not {how!r}")
     spread = spread or KeySpread(rows, on)
-    if fits_broadcast(table):
-        table = F.broadcast(table)
-    elif not spread.is_even:
+    if spread.needs_salt(table):
         rows, table, on = spread.scatter(rows), spread.replicate(table), [*on, "_salt"]
     return join_on(rows, table, on, how, null_safe=null_safe, condition=condition).drop("_salt")
 

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, join_on
+from tillhouse.functions.logic import all_of
+from tillhouse.operators.joins import join_on
+from tillhouse.operators.sizes import fits_broadcast
 
 AMBIGUOUS_SOURCE = "upsert source has different rows for the key"
 
@@ -23,14 +25,23 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return latest.select(*[name if name in key else f"_row.{name}" for name in rows.columns])
 
 
-def narrow_to(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those rows of ``target`` whose key occurs in ``source``.
+def split_target(target: DataFrame, source: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``target`` in two parts, of which only the first holds keys of ``source``.
 
-    If the source's keys are small enough to broadcast, the other rows are dropped during the scan, so a
-    small upsert does not shuffle a large table. Otherwise filtering would cost the shuffle it should save.
+    If a large target meets a source whose keys are small enough to broadcast, the parts are told apart
+    during the scan, so a small upsert does not shuffle a large table. Otherwise splitting would cost the
+    shuffle that it should save, and the first part is the whole target.
     """
-    keys = source.select(*key)
-    return join_on(target, F.broadcast(keys), key, "left_semi", null_safe=True) if fits_broadcast(keys) else target
+    keys = source.select(*key).distinct()
+    if fits_broadcast(target) or not fits_broadcast(keys):
+        return target, target.limit(0)
+    touched, untouched = (join_on(target, keys, key, how, null_safe=True) for how in ("left_semi", "left_anti"))
+    return touched, untouched
+
+
+def narrow_to(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of ``target`` whose key occurs in ``source``."""
+    return split_target(target, source, key)[0]
 
 
 def overlay(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -39,43 +50,54 @@ def overlay(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame
     return untouched.union(rows.select(target.columns))
 
 
-def match(target: DataFrame, source: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
-    """What an upsert does to each key of ``source``, as two structs of the target's columns.
+def match(
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    insert_only: Sequence[str] = (),
+    unless_equal: Sequence[str] = (),
+) -> DataFrame:
+    """What an upsert does to every key, as two structs of the target's columns.
 
     ``before`` is the stored row, or null for a new key. ``after`` takes the columns that the source has,
-    nulls included, except that a stored row keeps its ``insert_only`` columns. Repeated source rows count
-    once; two different ones for a key fail the job that reads the result.
+    nulls included, except that a stored row keeps its ``insert_only`` columns. It is null for a key that is
+    left alone: one that the source lacks, or whose ``unless_equal`` columns, if any are named, would all stay
+    as they are. Repeated source rows count once; two different ones for a key fail the job.
     """
-    incoming = source.select(*key, F.struct("*").alias("row"))
-    stored = narrow_to(target, source, key).select(*key, F.struct("*").alias("before"))
+    touched, untouched = split_target(target, source, key)
+    before, incoming = F.col("before"), F.col("incoming")
     complaint = F.concat(F.lit(f"{AMBIGUOUS_SOURCE} "), F.to_json(F.struct(*key)))
-    only_row = F.when(F.min("row") != F.max("row"), F.raise_error(complaint)).otherwise(F.min("row"))
     paired = (
-        incoming.unionByName(stored, allowMissingColumns=True)
+        source.select(*key, F.struct("*").alias("row"))
+        .unionByName(touched.select(*key, F.struct("*").alias("before")), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(only_row.alias("row"), F.any_value("before", True).alias("before"))
-        .where(F.col("row").isNotNull())
+        .agg(F.min("row").alias("incoming"), F.max("row").alias("rival"), F.any_value(before, True).alias("before"))
+        .where(F.assert_true(incoming.eqNullSafe(F.col("rival")), complaint).isNull())
     )
-    given = source.columns
 
     def merged(name: str) -> Column:
-        kept, new = F.col(f"before.{name}"), F.col(f"row.{name}")
-        if name not in given:
-            return kept
-        return F.when(F.col("before").isNull(), new).otherwise(kept).alias(name) if name in insert_only else new
+        if name not in source.columns:
+            return before[name]
+        if name in insert_only:
+            return F.when(before.isNull(), incoming[name]).otherwise(before[name])
+        return incoming[name]
 
-    return paired.select("before", F.struct(*map(merged, target.columns)).alias("after"))
+    is_written = incoming.isNotNull()
+    if unless_equal:
+        is_written &= before.isNull() | ~all_of(before[name].eqNullSafe(incoming[name]) for name in unless_equal)
+    after = F.when(is_written, F.struct(*[merged(name).alias(name) for name in target.columns]))
+    left_alone = untouched.select(F.struct("*").alias("before"))
+    return paired.select(before, after.alias("after")).unionByName(left_alone, allowMissingColumns=True)
 
 
-def differs(names: Sequence[str]) -> Column:
-    """On the result of ``match``: true for a new key and where one of the named columns changes."""
-    before, after = (F.struct(*[f"{side}.{name}" for name in names]) for side in ("before", "after"))
-    return F.col("before").isNull() | (before != after)
+def merged_rows(matched: DataFrame) -> DataFrame:
+    """The whole table that the result of ``match`` leaves behind."""
+    return matched.select(F.inline(F.array(F.coalesce("after", "before"))))
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
     """``target`` after ``source`` has been merged into it, as ``match`` describes."""
-    return overlay(target, match(target, source, key, insert_only).select("after.*"), key)
+    return merged_rows(match(target, source, key, insert_only))
 
 
 def newer_rows(target: DataFrame, source: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.orders import cents_as_revenue, order_count, order_month, revenue_cents, sums
 from tillhouse.operators.merge import newer_rows, unseen_rows
-from tillhouse.schemas import BIGINT, CUSTOMER, DATE, DELIVERED_TRANSACTION, STRING, TIMESTAMP, columns, concat
+from tillhouse.schemas import (
+    BIGINT,
+    CUSTOMER,
+    DATE,
+    DELIVERED_TRANSACTION,
+    MEASURES,
+    STRING,
+    TIMESTAMP,
+    columns,
+    concat,
+)
 from tillhouse.tables import AppendedTable, KeyedTable
 
 
@@ -15,22 +28,31 @@ class OrderBook:
     """One row per order, in its latest delivered version. An order is an ``order_id`` within a ``source_file``."""
 
     KEY = ("source_file", "order_id")
+    # Which of an order's rows wins. These are all the other stored columns, so the order of rows never decides.
     PRECEDENCE = ("landed_at", "order_datetime", "total_amount", "total_quantity", "product_code")
+    ORDER = concat(
+        columns(source_file=STRING, order_id=BIGINT, order_datetime=TIMESTAMP, product_code=STRING),
+        MEASURES,
+        columns(landed_at=TIMESTAMP),
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.orders = KeyedTable(spark, f"{folder}/orders", DELIVERED_TRANSACTION, self.KEY)
+        self.orders = KeyedTable(spark, f"{folder}/orders", self.ORDER, self.KEY)
         self.quarantine = AppendedTable(spark, f"{folder}/quarantine", DELIVERED_TRANSACTION)
 
     def load(self, transactions: DataFrame) -> None:
         """Upsert the orders that are new or newer, and set aside the rows that have no ``order_id``."""
         has_id = F.col("order_id").isNotNull()
-        unidentified = unseen_rows(self.quarantine.read(), transactions.where(~has_id))
-        self.quarantine.append(unidentified, max(self.quarantine.load_ids(), default=0) + 1)
+        orders, others = transactions.where(has_id), transactions.where(~has_id)
+        side_by_side(transactions.sparkSession, [partial(self._upsert, orders), partial(self._set_aside, others)])
+
+    def _upsert(self, transactions: DataFrame) -> None:
+        orders = transactions.select(self.ORDER.fieldNames())
+        self.orders.upsert(newer_rows(self.orders.read(), orders, self.KEY, self.PRECEDENCE))
 
-        # The remaining columns settle the last ties, so that the winner never depends on the order of rows.
-        others = [name for name in DELIVERED_TRANSACTION.fieldNames() if name not in self.KEY + self.PRECEDENCE]
-        newer = newer_rows(self.orders.read(), transactions.where(has_id), self.KEY, [*self.PRECEDENCE, *others])
-        self.orders.upsert(newer)
+    def _set_aside(self, transactions: DataFrame) -> None:
+        unseen = unseen_rows(self.quarantine.read(), transactions)
+        self.quarantine.append(unseen, max(self.quarantine.load_ids(), default=0) + 1)
 
 
 class MonthlyTotals:

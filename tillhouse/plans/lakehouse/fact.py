@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.joins import KeySpread, lookup, lookup_all
 from tillhouse.operators.keys import greatest_key, unique_key
+from tillhouse.operators.sizes import has_small_input
 from tillhouse.schemas import ENTITIES
 from tillhouse.tables import AppendedTable
 
@@ -46,7 +47,13 @@ def from_keyed_orders(orders: DataFrame) -> DataFrame:
 
 
 def cluster_by_date(facts: DataFrame) -> DataFrame:
-    """Arrange facts for writing: few files per date, and a busy date split over many tasks."""
+    """Arrange facts for writing: few files per date, and a busy date split over many tasks.
+
+    Rebalancing sizes tasks by bytes. A small load costs by its number of files instead, so its dates are
+    dealt over all cores.
+    """
+    if has_small_input(facts):
+        return facts.repartition(facts.sparkSession.sparkContext.defaultParallelism, "order_date")
     return facts.hint("rebalance", "order_date")
 
 

@@ -7,31 +7,32 @@ A step whose table already has the load is skipped, so a stopped run is resumed
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.operators.changes import newest_upserts
 from tillhouse.plans.lakehouse import bronze, dimensions, fact, silver, views
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.schemas import CUSTOMER, ENTITIES, GEO, PRODUCT, Entity
 from tillhouse.sources import files
+from tillhouse.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
-STAGES = ("extracts", "silver", "fact", "dimensions")
+# The stages of a load in dependency order. Those of one wave do not need each other and run together.
+WAVES = (("extracts",), ("silver", "fact"), ("dimensions",))
+STAGES = tuple(stage for wave in WAVES for stage in wave)
 
 
 def set_up(lake: Lakehouse) -> None:
     """Create the schemas, tables and views that are absent, and bring the catalog up to date with storage."""
     lake.create_schemas()
-    for table in lake.tables:
-        table.create()
+    side_by_side(lake.spark, [table.create for table in lake.tables])
     views.create_views(lake)
 
 
@@ -49,54 +50,60 @@ def run_lakehouse(lake: Lakehouse, clock: datetime | None = None, stop_after: st
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"stop_after is one of {STAGES}, not {stop_after!r}")
+    stages = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
     clock = (clock or datetime.now(UTC)).astimezone(UTC)
 
     set_up(lake)
     if files.exists(lake.spark, lake.raw_folder):
         lake.csv_landing.run(lake.raw_folder)
-    lake.transactions.run(lake.landing_folder)
+    lake.transactions.run(lake.landing_folder, _next_load_number(lake))
 
-    finished: list[int] = []
-    for load_id in pending_loads(lake):
-        load = _Load(lake, load_id, lake.transactions.read_load(load_id), clock)
-        for stage, step in zip(STAGES, (load.extracts, load.silver, load.fact, load.dimensions)):
-            log.info("%s: load %d, stage %s", lake.name, load_id, stage)
-            step()
-            if stage == stop_after != STAGES[-1]:
-                return finished
-        finished.append(load_id)
-    return finished
+    pending = pending_loads(lake)
+    for load_id in pending:
+        _Load(lake, load_id, lake.transactions.read_load(load_id), clock).run(stages)
+        if stages != STAGES:
+            return []
+    return pending
+
+
+def _next_load_number(lake: Lakehouse) -> int:
+    """A number above every load and table version, so that a correction between loads is not taken for one."""
+    versions = [table.version for table in lake.tables if isinstance(table, KeyedTable)]
+    return max(versions + lake.transactions.load_ids()) + 1
 
 
 @dataclass(frozen=True)
 class _Load:
-    """The stages of one load. They read that load's transactions only, never the whole bronze table."""
+    """The steps of one load. They read that load's transactions only, never the whole bronze table."""
 
     lake: Lakehouse
     number: int
     transactions: DataFrame
     clock: datetime
 
-    def extracts(self) -> None:
-        self._side_by_side(*[partial(self._extract, entity) for entity in ENTITIES])
+    def run(self, stages: Sequence[str]) -> None:
+        steps: dict[str, list[Callable[[], None]]] = {
+            "extracts": [partial(self._extract, entity) for entity in ENTITIES],
+            "silver": [partial(self._merge, CUSTOMER), partial(self._merge, PRODUCT)],
+            "fact": [self._fact],
+            "dimensions": [partial(self._merge, GEO, record_feed=False), self._customers, self._products],
+        }
+        for wave in WAVES:
+            if due := [stage for stage in wave if stage in stages]:
+                log.info("%s: load %d, %s", self.lake.name, self.number, " and ".join(due))
+                side_by_side(self.lake.spark, [step for stage in due for step in steps[stage]])
 
-    def silver(self) -> None:
-        self._side_by_side(partial(self._merge, CUSTOMER), partial(self._merge, PRODUCT))
+    def _extract(self, entity: Entity) -> None:
+        table, key_map = self.lake.extracts[entity.name], self.lake.key_maps[entity.name]
+        if table.version < self.number:
+            known = key_map.read() if key_map.version else None
+            table.replace(bronze.extract(self.transactions, entity, known), self.number)
 
-    def fact(self) -> None:
+    def _fact(self) -> None:
         if not self.lake.fact_order.has_load(self.number):
             key_maps = {name: table.read() for name, table in self.lake.extracts.items()}
             fact.append_orders(self.lake.fact_order, fact.resolve_keys(self.transactions, key_maps), self.number)
 
-    def dimensions(self) -> None:
-        self._side_by_side(partial(self._merge, GEO, record_feed=False), self._customers, self._products)
-
-    def _extract(self, entity: Entity) -> None:
-        table = self.lake.extracts[entity.name]
-        if table.version < self.number:
-            key_map = self.lake.key_maps[entity.name].read()
-            table.replace(bronze.extract(self.transactions, entity, key_map), self.number)
-
     def _merge(self, entity: Entity, record_feed: bool = True) -> None:
         table, extract = self.lake.key_maps[entity.name], self.lake.extracts[entity.name].read()
         silver.upsert_extract(table, extract, self.clock, version=self.number, record_feed=record_feed)
@@ -112,9 +119,3 @@ class _Load:
         dimensions.add_product_sales(sales, self.lake.fact_order.read([self.number]), self.number)
         changed = newest_upserts(self.lake.silver_products.feed(after_version=table.version), PRODUCT.key)
         table.upsert(dimensions.product_rows(changed, sales.read()), self.number)
-
-    def _side_by_side(self, *steps: Callable[[], None]) -> None:
-        """Run steps that write different tables at the same time, so that one fills the other's idle slots."""
-        with ThreadPoolExecutor(len(steps)) as pool:
-            for running in [pool.submit(inheritable_thread_target(self.lake.spark)(step)) for step in steps]:
-                running.result()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import merge
-from tillhouse.operators.changes import to_change_rows
 from tillhouse.sources.replay import in_time_order
 from tillhouse.tables import KeyedTable
 
@@ -30,13 +29,12 @@ def upsert_extract(
     """
     version = table.version + 1 if version is None else version
     stamped = extract.withColumns({"created_at": F.lit(clock), "updated_at": F.lit(clock)})
-    matched = merge.match(table.read(), stamped, table.key, insert_only=["created_at"])
-    if only_changed:
-        matched = matched.where(merge.differs(extract.columns))
+    compared = extract.columns if only_changed else []
+    matched = merge.match(table.read(), stamped, table.key, insert_only=["created_at"], unless_equal=compared)
     if record_feed:
-        table.apply_changes(to_change_rows(matched, version, clock), version)
+        table.apply_changes(matched, clock, version)
     else:
-        table.upsert(matched.select("after.*"), version)
+        table.replace(merge.merged_rows(matched), version)
 
 
 def upsert_archive(

@@ -23,6 +23,7 @@ ESTABLISHED_ORDERS = 3
 ESTABLISHED_SHARE = 0.05
 
 _PARTS = [f"plain_{name}" for name in GEO.attributes]
+_PART_SEPARATOR = "|"
 
 
 def merge_variants(transactions: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def merge_variants(transactions: DataFrame) -> DataFrame:
 
 
 def _form(parts: Iterable[Column | str]) -> Column:
-    return F.array_join(F.array(*parts), "|", null_replacement="")
+    return F.array_join(F.array(*parts), _PART_SEPARATOR, null_replacement="")
 
 
 def _typing_mistakes(forms: DataFrame) -> DataFrame:
@@ -58,29 +59,27 @@ def _typing_mistakes(forms: DataFrame) -> DataFrame:
     Forms one slip apart become equal when at most one character is deleted from each. Every such remainder
     elects its most used form, so forms are compared with that one only and never with each other.
     """
-    described = forms.select(
-        "form",
-        "orders",
-        door_numbers(F.col("plain_address")).alias("door"),
-        has_garbled_number(F.col("plain_address")).alias("is_garbled"),
-    )
-    remainders = described.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("form")))).select(
-        *described.columns, F.xxhash64(without_character(F.col("form"), F.col("position"))).alias("remainder")
+    position = F.explode(F.sequence(F.lit(0), F.length("form")))
+    remainders = forms.select("form", "orders", position.alias("position")).select(
+        "form", "orders", F.xxhash64(without_character(F.col("form"), F.col("position"))).alias("remainder")
     )
+    # Nearly every remainder has one form only. Those are weeded out on hashes, before any text is shuffled.
+    form_hash = F.xxhash64("form")
+    sharing = remainders.groupBy("remainder").agg((F.min(form_hash) != F.max(form_hash)).alias("is_shared"))
+    shared = materialize(sharing.where("is_shared").select("remainder"))
+    contenders = materialize(lookup(remainders, shared, ["remainder"], "left_semi"))
+
+    address = F.substring_index("form", _PART_SEPARATOR, 1)
+    contenders = contenders.withColumns({"door": door_numbers(address), "is_garbled": has_garbled_number(address)})
     sound_door = F.when(~F.col("is_garbled"), F.col("door"))
-    leaders = (
-        remainders.groupBy("remainder")
-        .agg(
-            F.max(F.struct(~F.col("is_garbled"), "orders", "form", "door")).alias("leader"),
-            (F.min(sound_door) == F.max(sound_door)).alias("has_one_door"),
-            (F.min("form") != F.max("form")).alias("is_shared"),
-        )
-        .where("is_shared")
+    leaders = contenders.groupBy("remainder").agg(
+        F.max(F.struct(~F.col("is_garbled"), "orders", "form", "door")).alias("leader"),
+        (F.min(sound_door) == F.max(sound_door)).alias("has_one_door"),
     )
     same_door = (F.col("door") == F.col("leader.door")) | (F.col("is_garbled") & F.col("has_one_door"))
     is_rare = F.col("orders") < F.greatest(F.lit(ESTABLISHED_ORDERS), F.col("leader.orders") * ESTABLISHED_SHARE)
     is_close = F.levenshtein("form", "leader.form", 2) > 0
-    mistakes = lookup(remainders, materialize(leaders), ["remainder"], condition=is_rare & same_door & is_close)
+    mistakes = lookup(contenders, leaders, ["remainder"], condition=is_rare & same_door & is_close)
     return mistakes.groupBy("form").agg(F.max("leader")["form"].alias("meant"))
 
 

@@ -6,7 +6,7 @@ best products of their group that they have not bought. Every step is linear in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import KeySpread, lookup
@@ -44,14 +44,16 @@ def taste_groups(bought: DataFrame, popularity: DataFrame) -> DataFrame:
     tastes = [f"taste_{number}" for number in range(len(seeds))]
     by_product, by_customer = KeySpread(bought, ["product_id"]), KeySpread(bought, ["customer_id"])
 
+    def means(imagined_rows: int) -> list[Column]:
+        """One count serves all tastes, where ``avg`` would keep one for each."""
+        return [F.expr(f"sum({taste}) / (count(*) + {imagined_rows}) AS {taste}") for taste in tastes]
+
     def to_customers(products: DataFrame) -> DataFrame:
-        reached = lookup(bought, products, ["product_id"], spread=by_product)
-        return reached.groupBy("customer_id").agg(*[F.avg(taste).alias(taste) for taste in tastes])
+        return lookup(bought, products, ["product_id"], spread=by_product).groupBy("customer_id").agg(*means(0))
 
     def to_products(customers: DataFrame) -> DataFrame:
         reached = lookup(bought, customers, ["customer_id"], spread=by_customer)
-        weight = F.count("*") + NEUTRAL_BUYERS
-        return reached.groupBy("product_id").agg(*[(F.sum(taste) / weight).alias(taste) for taste in tastes])
+        return reached.groupBy("product_id").agg(*means(NEUTRAL_BUYERS))
 
     seeded = [F.when(F.col("product_id") == seed.product_id, 1 / seed.buyers).otherwise(0.0) for seed in seeds]
     products = popularity.select("product_id", *[value.alias(taste) for value, taste in zip(seeded, tastes)])

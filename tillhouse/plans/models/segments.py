@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.money import from_cents
 from tillhouse.functions.orders import cents_as_revenue
 from tillhouse.plans.reports.customers import recency_frequency_spend
@@ -26,5 +29,6 @@ def segment_customers(orders: DataFrame, segments: int = 5, starts: int = 3) ->
     measures = (F.col("recency_days"), F.col("order_count"), F.greatest(from_cents("cents"), F.lit(0.0)))
     logged = customers.withColumn("measures", array_to_vector(F.array(*map(F.log1p, measures))))
     points = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(logged).transform(logged)
-    fits = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points) for seed in range(starts)]
+    attempts = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)]
+    fits = side_by_side(orders.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).select(*shown, "segment")

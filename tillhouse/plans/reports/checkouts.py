@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.operators.baskets import neighbour_counts, repeated_pairs, sized_baskets
 from tillhouse.operators.graph import page_rank
-from tillhouse.operators.joins import lookup, lookup_all, shuffle_partitions
+from tillhouse.operators.joins import lookup, lookup_all
+from tillhouse.operators.sizes import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 
 def checkouts(orders: DataFrame) -> DataFrame:
     """The checkouts as ``sized_baskets``."""
     identified = orders.dropna(subset=["customer_id", "product_id"])
-    return sized_baskets(
-        identified.select(F.struct("customer_id", "order_datetime").alias("basket"), F.col("product_id").alias("item"))
-    )
+    return sized_baskets(identified.select("customer_id", "order_datetime", F.col("product_id").alias("item")))
 
 
 def product_pairs(orders: DataFrame) -> DataFrame:
@@ -37,8 +38,10 @@ def product_pairs(orders: DataFrame) -> DataFrame:
 def product_centrality(orders: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank and the number of neighbours of every product that is ever bought with another."""
     baskets = checkouts(orders)
-    scores = page_rank(baskets.where(F.col("size") > 1), "item", "basket", iterations, damping)
-    return neighbour_counts(baskets).join(scores, "item").withColumnRenamed("item", "product_id")
+    count_neighbours = partial(neighbour_counts, baskets)
+    rank = partial(page_rank, baskets.where(F.col("size") > 1), "item", "basket", iterations, damping)
+    neighbours, scores = side_by_side(orders.sparkSession, [count_neighbours, rank])
+    return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
 
 
 def category_sets(orders: DataFrame, products: DataFrame, min_percent: int = 5) -> DataFrame:

@@ -15,9 +15,11 @@ from tillhouse.schemas import BIGINT, DATE, FLOAT, INT, STRING, TIMESTAMP, TRANS
 
 HEADER = ",".join(TRANSACTION.fieldNames())
 
-# Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
-_FIELD = r'"(?:[^"\\]++|\\["\\])*+"|[^,"]*+'
-_NEXT_FIELD = rf"\G({_FIELD}),"
+# Possessive quantifiers keep matching linear, and off the call stack, however long a field is. Spark's
+# parser would end a record at an unquoted U+FFFF, which is no character, so such a line is not let through.
+FIELD = r'(?:"(?:[^"\\]++|\\["\\])*+"|[^,"\uFFFF]*+)'
+_RECORD = rf"\A{FIELD}(?:,{FIELD}){{{len(TRANSACTION) - 1}}}\z"
+_TEXT_COLUMNS = ", ".join(f"{name} STRING" for name in TRANSACTION.fieldNames())
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -35,6 +37,7 @@ def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     ``single_file`` is for a receiver that cannot take more: the rows are still computed in parallel, but
     one task writes them all.
     """
+    rows = rows.withColumns({field.name: _plain_number(field.name) for field in rows.schema if field.dataType == FLOAT})
     (rows.repartition(1) if single_file else rows).write.csv(
         folder,
         mode="overwrite",
@@ -56,22 +59,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Empty lines and header lines are dropped, wherever they stand. ``reason`` is null for a good line,
     ``shape`` for one that is not exactly 16 well-quoted fields, and otherwise the name of the first field
-    that does not fit its type. Spark's CSV reader is too forgiving for this: it accepts stray quotes and
-    padded or exponent numbers, and cannot tell which field failed.
+    that does not fit its type. Spark's CSV parser only splits the lines that have passed the shape check: on
+    its own it accepts stray quotes and padded or exponent numbers, and cannot tell which field failed.
     """
     # Each step ends in a generator, which the optimizer cannot inline into the filters and columns that
-    # follow, so that every regular expression runs once per line.
-    names = TRANSACTION.fieldNames()
+    # follow, so that every line is parsed once.
     line = F.col("line_text")
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    split = lines.where(~line.isin("", HEADER)).select("*", F.explode(F.array(tokens)).alias("_fields"))
-
-    well_formed = (F.size("_fields") == len(names)) & (F.array_join("_fields", ",") == line)
-    texts = [_unquote(F.get("_fields", position)).alias(name) for position, name in enumerate(names)]
-    unquoted = split.select(*lines.columns, F.explode(F.array(F.when(well_formed, F.struct(*texts)))).alias("_text"))
+    fields = F.when(line.rlike(_RECORD), F.from_csv(line, _TEXT_COLUMNS))
+    split = lines.where(~line.isin("", HEADER)).select("*", F.explode(F.array(fields)).alias("_text"))
 
     values = [_typed(F.col("_text")[field.name], field.dataType).alias(field.name) for field in TRANSACTION]
-    typed = unquoted.select("*", F.inline(F.array(F.struct(*values))))
+    typed = split.select("*", F.inline(F.array(F.struct(*values))))
 
     misfits = [
         F.when(F.col("_text")[field.name].isNotNull() & F.col(field.name).isNull(), field.name)
@@ -92,10 +90,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop(*TRANSACTION.fieldNames())
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.when(field.contains("\\"), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(inner)
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unescaped).otherwise(field)
+def _plain_number(name: str) -> Column:
+    """A float column in its shortest digits, but without the exponent that Spark writes from ten million on."""
+    text = F.col(name).cast("string")
+    in_full = F.call_function("format_number", text.cast("double"), F.lit("0." + "#" * 50))
+    return F.when(text.contains("E"), in_full).otherwise(text)
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

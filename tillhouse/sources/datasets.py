@@ -20,6 +20,7 @@ from tillhouse.schemas import (
     columns,
     concat,
 )
+from tillhouse.sources import files
 
 TABLE_SCHEMAS = {
     "shop_customers": concat(columns(customer_id=BIGINT), CUSTOMER.attribute_schema),
@@ -41,9 +42,22 @@ TABLE_SCHEMAS = {
 SHOP_TABLES = ("shop_orders", "shop_products", "shop_locations", "shop_customers")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def existing_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The ``table_path`` for a stream, which would take a missing table for one that is still empty."""
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

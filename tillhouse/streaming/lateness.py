@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MICROSECOND
-from tillhouse.functions.money import cents
-from tillhouse.functions.orders import cents_as_revenue, order_date, sums
+from tillhouse.functions.money import sum_cents
+from tillhouse.functions.orders import cents_as_revenue, order_count, order_date, revenue_cents, sums
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import BIGINT, DATE, TIMESTAMP, columns
 from tillhouse.streaming.runner import run_batches
 from tillhouse.tables import AppendedTable, KeyedTable
 
-DAILY_TOTALS = columns(order_date=DATE, on_time_rows=BIGINT, late_rows=BIGINT, cents=BIGINT)
-DELIVERY_MARK = columns(landed_at=TIMESTAMP, newest_order=TIMESTAMP)
+DAILY_TOTALS = columns(order_date=DATE, order_count=BIGINT, late_rows=BIGINT, cents=BIGINT)
+ARRIVALS = columns(landed_at=TIMESTAMP, order_date=DATE, order_count=BIGINT, cents=BIGINT, newest_order=TIMESTAMP)
 
 
 def divert_late_orders(transactions: DataFrame, folder: str, allowance: timedelta = timedelta(days=45)) -> DataFrame:
@@ -27,25 +27,36 @@ def divert_late_orders(transactions: DataFrame, folder: str, allowance: timedelt
     ``landed_at``, so a batch may hold several deliveries or part of one, as long as they come in order.
     """
     spark = transactions.sparkSession
-    marks = AppendedTable(spark, f"{folder}/marks", DELIVERY_MARK)
+    arrivals = AppendedTable(spark, f"{folder}/arrivals", ARRIVALS)
     late_orders = AppendedTable(spark, f"{folder}/late", transactions.schema)
     totals = KeyedTable(spark, f"{folder}/totals", DAILY_TOTALS, ["order_date"])
 
-    earlier_deliveries = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    watermark = F.unix_micros(F.max(F.max("newest_order")).over(earlier_deliveries)) - allowance // MICROSECOND
-    is_late = F.coalesce(F.unix_micros("order_datetime") < F.col("watermark"), F.lit(False))
-
     def take(batch: DataFrame, number: int) -> None:
-        marks.append(batch.groupBy("landed_at").agg(F.max("order_datetime").alias("newest_order")), number)
-        watermarks = marks.read().groupBy("landed_at").agg(watermark.alias("watermark"))
-        timed = lookup(batch, watermarks, ["landed_at"])
-        late_orders.append(timed.where(is_late).hint("rebalance"), number)
-        increments = timed.groupBy(order_date()).agg(
-            F.count_if(~is_late).alias("on_time_rows"),
-            F.count_if(is_late).alias("late_rows"),
-            F.coalesce(F.sum(F.when(~is_late, cents())), F.lit(0)).alias("cents"),
-        )
-        totals.accumulate(increments, sums("on_time_rows", "late_rows", "cents"), number)
+        newest_order = F.max("order_datetime").alias("newest_order")
+        summary = batch.groupBy("landed_at", order_date()).agg(order_count(), revenue_cents(), newest_order)
+        arrivals.append(summary, number)
+        is_late = F.unix_micros("order_datetime") < F.col("watermark")
+        late = lookup(batch, _watermarks(arrivals.read(), allowance), ["landed_at"], "left_semi", condition=is_late)
+        late_orders.append(late.hint("rebalance"), number)
+        increments = _daily_totals(arrivals.read([number]), late_orders.read([number]))
+        totals.accumulate(increments, sums("order_count", "late_rows", "cents"), number)
 
     run_batches(transactions.where(F.col("order_datetime").isNotNull()), f"{folder}/checkpoint", take)
-    return totals.read().select("order_date", "on_time_rows", "late_rows", cents_as_revenue())
+    on_time = F.col("order_count") - F.col("late_rows")
+    return totals.read().select("order_date", on_time.alias("on_time_rows"), "late_rows", cents_as_revenue())
+
+
+def _watermarks(arrivals: DataFrame, allowance: timedelta) -> DataFrame:
+    """For each delivery, the time in microseconds before which its orders are late; null for the first."""
+    earlier_deliveries = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    newest_so_far = F.unix_micros(F.max(F.max("newest_order")).over(earlier_deliveries))
+    return arrivals.groupBy("landed_at").agg((newest_so_far - allowance // MICROSECOND).alias("watermark"))
+
+
+def _daily_totals(arrivals: DataFrame, late_orders: DataFrame) -> DataFrame:
+    """All orders and the late ones per day, with the revenue of the late ones taken back out."""
+    arrived = arrivals.select("order_date", "order_count", F.lit(0).alias("late_rows"), "cents")
+    diverted = late_orders.groupBy(order_date()).agg(
+        F.lit(0).alias("order_count"), F.count("*").alias("late_rows"), (-sum_cents()).alias("cents")
+    )
+    return arrived.unionByName(diverted).groupBy("order_date").agg(*sums("order_count", "late_rows", "cents"))

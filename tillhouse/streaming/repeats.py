@@ -25,13 +25,15 @@ def keep_first_copies(transactions: DataFrame, folder: str) -> DataFrame:
     table = AppendedTable(spark, f"{folder}/rows", rows.schema)
     file_index = AppendedTable(spark, f"{folder}/files", rows.select("source_file").schema)
 
+    def stored_rows_of_same_files(load_id: int) -> DataFrame:
+        arrived_files = file_index.read([load_id]).select("source_file")
+        earlier = file_index.read([number for number in file_index.load_ids() if number < load_id])
+        related = earlier.join(arrived_files, "source_file", "left_semi").select(LOAD_ID).distinct().collect()
+        return lookup(table.read([number for (number,) in related]), arrived_files, ["source_file"], "left_semi")
+
     def take(batch: DataFrame, load_id: int) -> None:
         file_index.append(batch.select("source_file").distinct(), load_id)
-        arrived_files = file_index.read([load_id]).select("source_file")
-        earlier = file_index.read().where(F.col(LOAD_ID) < load_id).join(arrived_files, "source_file", "left_semi")
-        related_loads = [row[LOAD_ID] for row in earlier.select(LOAD_ID).distinct().collect()]
-        stored = lookup(table.read(related_loads), arrived_files, ["source_file"], "left_semi")
-        table.append(unseen_rows(stored, batch), load_id)
+        table.append(unseen_rows(stored_rows_of_same_files(load_id), batch), load_id)
 
     run_batches(rows, f"{folder}/checkpoint", take)
     return table.read().drop(LOAD_ID)

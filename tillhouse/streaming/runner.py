@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +10,46 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
+from tillhouse.sources.datasets import TABLE_SCHEMAS, existing_table
 
 # A backlog is worked off in batches of about this size, so that a failure costs one batch and not the run.
 MAX_BYTES_PER_BATCH = 1 << 40
+# By default Spark silently skips files that are a week older than the newest it has seen, as copied ones can be.
+MAX_FILE_AGE = "36500d"
 
 
-def watch(spark: SparkSession, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataStreamReader:
-    """A stream reader for the files that arrive anywhere below ``folder``."""
+def watch(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH) -> DataStreamReader:
+    """A stream reader for the files that arrive anywhere below ``folder``, which is created if absent."""
     files.make_folder(spark, folder)
-    return spark.readStream.options(path=folder, recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
+    return _reader(spark, folder, max_bytes_per_batch)
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+    spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive below ``folder``, as a stream with a declared schema."""
-    return watch(spark, folder, max_bytes_per_batch).schema(schema).format("parquet").load()
+    """One Parquet file, or those that arrive below a folder, as a stream with a declared schema.
+
+    Without ``max_bytes_per_batch``, a run takes all the files that it finds in one batch.
+    """
+    if files.is_file(spark, path):
+        # Spark only streams from folders and patterns, so the file is named by a pattern that matches it alone.
+        folder, name = posixpath.split(path)
+        reader = _reader(spark, posixpath.join(folder, "{" + name + "}"), max_bytes_per_batch)
+    else:
+        reader = watch(spark, path, max_bytes_per_batch)
+    return reader.schema(schema).format("parquet").load()
+
+
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """An input table as a stream of its files, read where they lie."""
+    return parquet_stream(spark, existing_table(spark, data_dir, name), TABLE_SCHEMAS[name], max_bytes_per_batch)
+
+
+def _reader(spark: SparkSession, path: str, max_bytes_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(path=path, recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
 def catching_up(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
@@ -38,7 +63,8 @@ def run_batches(
     """Pass every new micro-batch and its number, from 1, to ``handle``; return when none is left.
 
     After a failure the last batch comes again with the same rows and number. Handlers use the number as
-    the version or load they write, which makes that second delivery harmless.
+    the version or load they write, which makes that second delivery harmless. A handler's filters and column
+    choices do not reach the files, so ``stream`` should be narrowed beforehand.
     """
     writer = catching_up(stream, checkpoint).outputMode(output_mode)
     writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1)).start().awaitTermination()

@@ -24,7 +24,7 @@ def shopping_sessions(orders: DataFrame, folder: str, gap: timedelta = timedelta
     Here every session is visible at once, and a late order can still extend one or join two.
     """
     gap_micros = gap // MICROSECOND
-    identified = orders.where(F.col("customer_id").isNotNull())
+    identified = orders.select("customer_id", "order_datetime", "total_amount").dropna(subset=["customer_id"])
     table = KeyedTable(orders.sparkSession, f"{folder}/sessions", _bursts(identified, gap_micros).schema, SESSION_KEY)
 
     def live_sessions() -> DataFrame:

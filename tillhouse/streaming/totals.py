@@ -61,7 +61,8 @@ def sliding_category_sales(orders: DataFrame, folder: str, products: DataFrame,
         )
 
     key = ["window_start", "window_end", "category"]
-    totals = _accumulate(orders, folder, window_totals, key, sums("order_count", "cents"))
+    sales = orders.select("product_id", "order_datetime", "total_amount")
+    totals = _accumulate(sales, folder, window_totals, key, sums("order_count", "cents"))
     return totals.select(*key, "order_count", cents_as_revenue())
 
 
@@ -72,23 +73,20 @@ def customer_profiles(orders: DataFrame, folder: str) -> DataFrame:
     """
 
     def profiles(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(
-                F.min("order_datetime").alias("first_order_at"),
-                F.max(F.struct("order_datetime", "order_id", "location_id")).alias("latest"),
-                order_count(),
-                revenue_cents(),
-            )
+        return batch.groupBy("customer_id").agg(
+            F.min("order_datetime").alias("first_order_at"),
+            F.max(F.struct("order_datetime", "order_id", "location_id")).alias("latest"),
+            order_count(),
+            revenue_cents(),
         )
 
+    identified = orders.where(F.col("customer_id").isNotNull()).drop("product_id", "total_quantity")
     combine = [
         F.min("first_order_at").alias("first_order_at"),
         F.max("latest").alias("latest"),
         *sums("order_count", "cents"),
     ]
-    return _accumulate(orders, folder, profiles, ["customer_id"], combine).select(
+    return _accumulate(identified, folder, profiles, ["customer_id"], combine).select(
         "customer_id",
         "first_order_at",
         F.col("latest.order_datetime").alias("last_order_at"),

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.changes import upserts_since
+from tillhouse.operators.changes import table_and_feed_rows
 from tillhouse.operators.merge import combined_rows, latest_per_key, overlay
-from tillhouse.schemas import CHANGE_COLUMNS, concat
+from tillhouse.schemas import CHANGE_COLUMNS, STRING, columns, concat
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_folders, write_typed
 from tillhouse.sources.scratch import materialize
@@ -19,6 +20,8 @@ from tillhouse.tables import catalog
 
 # An unnamed table is written out in full once in this many versions.
 SNAPSHOT_INTERVAL = 10
+# What a version can hold, each in a folder ``part=<name>``.
+SNAPSHOT, UPSERTS, FEED = "snapshot", "upserts", "feed"
 
 
 @dataclass(frozen=True)
@@ -47,56 +50,59 @@ class KeyedTable:
 
     def create(self) -> KeyedTable:
         """Put the table into the catalog if absent, and point the name at the newest version."""
-        catalog.point_table(self.spark, self.name, self.schema, self._part(self.version, "snapshot"))
+        catalog.point_table(self.spark, self.name, self.schema, self._stored(self.version, SNAPSHOT))
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was at ``version``. Later writes do not affect the result."""
         base, later = self._snapshot_and_later(version)
-        rows = read_folders(self.spark, [self._part(base, "snapshot")] if base else [], self.schema)
+        rows = read_folders(self.spark, [self._stored(base, SNAPSHOT)] if base else [], self.schema)
         if not later:
             return rows
-        recent = read_folders(self.spark, [self._part(number, "upserts") for number in later], self.schema)
+        recent = read_folders(self.spark, [self._stored(number, UPSERTS) for number in later], self.schema)
         if len(later) > 1:
-            written_in = F.regexp_extract("_metadata.file_path", r"version=(\d+)/upserts/[^/]*$", 1).cast("bigint")
+            written_in = F.regexp_extract("_metadata.file_path", r"version=(\d+)/[^/]*/[^/]*$", 1).cast("bigint")
             recent = latest_per_key(recent.withColumn("_version", written_in), self.key, ["_version"])
         return overlay(rows, recent, self.key)
 
     def feed(self, after_version: int = 0) -> DataFrame:
         """The change rows that ``apply_changes`` has recorded in the versions after ``after_version``."""
-        folders = self._existing("feed", [number for number in self.versions() if number > after_version])
+        folders = self._existing(FEED, [number for number in self.versions() if number > after_version])
         return read_folders(self.spark, folders, concat(self.schema, CHANGE_COLUMNS))
 
     def superseded_snapshots(self) -> list[str]:
         """Folders that only readers of old versions need. The library leaves removing them to its user."""
         base, _ = self._snapshot_and_later(None)
-        return self._existing("snapshot", [number for number in self.versions() if number < base])
+        return self._existing(SNAPSHOT, [number for number in self.versions() if number < base])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(version, lambda draft: write_typed(rows, f"{draft}/snapshot", self.schema))
+        self._commit(version, lambda draft: write_typed(rows, _part(draft, SNAPSHOT), self.schema))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows``, whole and one per key, in the place of the stored rows of their keys."""
         base, later = self._snapshot_and_later(None)
 
         def write(draft: str) -> None:
-            write_typed(rows, f"{draft}/upserts", self.schema)
+            write_typed(rows, _part(draft, UPSERTS), self.schema)
             if self.name or len(later) + 1 >= SNAPSHOT_INTERVAL:
-                self._write_snapshot(read_folders(self.spark, [f"{draft}/upserts"], self.schema), draft)
+                upserted = read_folders(self.spark, [_part(draft, UPSERTS)], self.schema)
+                write_typed(overlay(self.read(), upserted, self.key), _part(draft, SNAPSHOT), self.schema)
 
         if base:
             self._commit(version, write)
         else:
             self.replace(rows, version)
 
-    def apply_changes(self, change_rows: DataFrame, version: int | None = None) -> None:
-        """Record one commit's feed rows and upsert their outcome. Table and feed advance in one step."""
-        feed_schema = concat(self.schema, CHANGE_COLUMNS)
+    def apply_changes(self, matched: DataFrame, committed_at: datetime, version: int) -> None:
+        """Store the outcome of ``merge.match`` with its feed rows. One write holds both, so they stay in step."""
+        rows = table_and_feed_rows(matched, version, committed_at)
+        parted = rows.withColumn("part", F.when(F.col("change_type").isNull(), SNAPSHOT).otherwise(FEED))
 
         def write(draft: str) -> None:
-            write_typed(change_rows, f"{draft}/feed", feed_schema)
-            self._write_snapshot(upserts_since(read_folders(self.spark, [f"{draft}/feed"], feed_schema)), draft)
+            write_typed(parted, draft, concat(self.schema, CHANGE_COLUMNS, columns(part=STRING)), ["part"])
+            # A partitioned write makes no folder for a part without rows.
+            files.make_folder(self.spark, _part(draft, SNAPSHOT))
 
         self._commit(version, write)
 
@@ -117,23 +123,24 @@ class KeyedTable:
         if self.name:
             self.create()
 
-    def _write_snapshot(self, upserted: DataFrame, draft: str) -> None:
-        write_typed(overlay(self.read(), upserted, self.key), f"{draft}/snapshot", self.schema)
-
     def _snapshot_and_later(self, version: int | None) -> tuple[int, list[int]]:
         """The newest version up to ``version`` that has a snapshot, and the versions that follow it."""
         later: list[int] = []
         for number in reversed(self.versions()):
             if version is not None and number > version:
                 continue
-            if files.exists(self.spark, self._part(number, "snapshot")):
+            if files.exists(self.spark, self._stored(number, SNAPSHOT)):
                 return number, later
             later.append(number)
         return 0, later
 
     def _existing(self, part: str, versions: Sequence[int]) -> list[str]:
-        folders = (self._part(number, part) for number in versions)
+        folders = (self._stored(number, part) for number in versions)
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _part(self, version: int, part: str) -> str:
-        return f"{self.folder}/version={version}/{part}"
+    def _stored(self, version: int, part: str) -> str:
+        return _part(f"{self.folder}/version={version}", part)
+
+
+def _part(version_folder: str, part: str) -> str:
+    return f"{version_folder}/part={part}"
