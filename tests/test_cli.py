@@ -1,27 +1,55 @@
 """The command line, from a dropped CSV file to a report. The record is made up for the test."""
 
 import uuid
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
 from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
+from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.lakehouse.analyses import ANALYSES, Star
 
 RECORD = "1,2024-04-01 3:7:9,aBc-01234,Lamp,Acme,Toys,2,40.5,1 Elm St,Alby,North,Avia,Ada Lind,Single,Other,1990-02-03"
 
 
-def test_load_then_report(spark, tmp_path, capsys):
-    (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "april.csv").write_text(f"{RECORD}\nbroken\n")
-    lake = [str(tmp_path), "--name", f"cli_{uuid.uuid4().hex}"]
+@pytest.fixture(scope="module")
+def lake(spark, tmp_path_factory):
+    """The arguments that name a lakehouse, which has loaded one good line and one bad one."""
+    root = tmp_path_factory.mktemp("lake")
+    (root / "raw").mkdir()
+    (root / "raw" / "april.csv").write_text(f"{RECORD}\nbroken\n")
+    arguments = [str(root), "--name", f"cli_{uuid.uuid4().hex}"]
+    with redirect_stdout(StringIO()) as printed:
+        main(["load", *arguments, "--clock", "2025-01-05"])
+    assert "finished loads: 1" in printed.getvalue()
+    return arguments
 
-    main(["load", *lake, "--clock", "2025-01-05"])
+
+def test_a_load_reaches_the_reports_and_the_quarantine(lake, capsys):
     main(["report", *lake, "demographic"])
     main(["report", *lake, "quarantine"])
+    main(["report", *lake, "brand-shares"])
     printed = capsys.readouterr().out.replace(" ", "")
-    assert "finishedloads:1" in printed
     assert "|Avia|Middle-AgedAdults|Other|1|1|40.5|100.0|" in printed
     assert "|shape|broken|" in printed
+    assert "|Toys|Acme|1|1|40.5|100.0|" in printed
+
+
+def test_every_analysis_runs_on_the_gold_tables(spark, lake):
+    star = Star.of(Lakehouse(spark, root=lake[0], name=lake[2]))
+    empty = {name for name, analysis in ANALYSES.items() if not analysis(star).collect()}
+    assert empty == {"price-outliers", "product-pairs"}
+
+
+def test_new_ages_show_in_the_status(spark, lake, capsys):
+    main(["refresh-ages", *lake, "--year", "2030"])
+    main(["status", *lake])
+    printed = capsys.readouterr().out
+    assert spark.table(f"{lake[2]}_gold.dim_customers").first().age == 40
+    assert "unfinished loads: none" in printed
+    assert "dim_customers: version 2\n    superseded: " in printed
 
 
 def test_a_report_does_not_create_a_lakehouse(spark, tmp_path):

@@ -41,7 +41,9 @@ def test_cumulative_customers(hostile_spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    in_order = "SELECT category, list_sort(list(total_amount)) FROM transactions_raw WHERE total_amount NOT NULL GROUP BY 1"
+    in_order = (
+        "SELECT category, list_sort(list(total_amount)) FROM transactions_raw WHERE total_amount NOT NULL GROUP BY 1"
+    )
     amounts = dict(tuples(duck(data_dir, in_order)))
     result = tuples(estimates.approx_amount_quantiles(spark, data_dir))
     assert bag([row[:2] for row in result]) == bag([(category, len(values)) for category, values in amounts.items()])
@@ -55,7 +57,8 @@ def test_amount_quantiles(spark, data_dir):
 def test_the_sample_is_sized_weighted_and_representative(spark, large_dir):
     sample = estimates.stratified_order_sample(spark, large_dir)
     lists = "list(order_id), list(epoch(order_datetime)), list(coalesce(total_amount, 'inf'))"
-    population = {row[0]: row[1:] for row in tuples(duck(large_dir, f"SELECT country, {lists} FROM {PLACED} GROUP BY 1"))}
+    all_orders = tuples(duck(large_dir, f"SELECT country, {lists} FROM {PLACED} GROUP BY 1"))
+    population = {row[0]: row[1:] for row in all_orders}
     drawn = tuples(duck(large_dir, f"SELECT country, weight, list(sample_no), {lists} FROM s GROUP BY 1, 2", s=sample))
 
     assert len(drawn) == len(population)

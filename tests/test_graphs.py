@@ -51,7 +51,8 @@ def test_a_giant_basket_is_not_paired_up(spark):
     giant = spark.range(200_000).select(F.lit(0).cast("bigint").alias("basket"), F.col("id").alias("item"))
     baskets = sized_baskets(giant.union(frame(spark, [(1, 5), (1, 6), (1, -1)], giant.schema)))
     assert tuples(repeated_pairs(baskets)) == [(5, 6, 2)]
-    assert bag(neighbour_counts(baskets).groupBy("neighbours").count()) == bag([(2, 1), (199_999, 199_998), (200_000, 2)])
+    items_per_count = neighbour_counts(baskets).groupBy("neighbours").count()
+    assert bag(items_per_count) == bag([(2, 1), (199_999, 199_998), (200_000, 2)])
 
 
 def test_copurchase_rank_equals_page_rank_on_the_listed_links(spark, data_dir):

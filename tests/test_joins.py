@@ -10,7 +10,8 @@ from tillhouse.operators.joins import join_on, lookup
 def skewed_rows(spark, copies=False):
     """A third of the rows have key 7, a third a null key."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 900)
-    return spark.range(30_000, numPartitions=32).select(key.alias("key"), (F.lit(0) if copies else F.col("id")).alias("row"))
+    row = F.lit(0) if copies else F.col("id")
+    return spark.range(30_000, numPartitions=32).select(key.alias("key"), row.alias("row"))
 
 
 def table(spark):
@@ -41,6 +42,16 @@ def test_a_small_table_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("exploded_side", ["rows", "table"])
+def test_an_exploded_side_is_not_taken_for_small(spark, exploded_side):
+    exploded = spark.range(3).select(F.explode(F.sequence(F.col("id"), F.lit(20_000))).alias("key"))
+    large = spark.range(20_000).withColumnRenamed("id", "key")
+    sides = {"rows": large, "table": large} | {exploded_side: exploded}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert "BroadcastHashJoin" in final_plan(join_on(**sides, on=["key"]))
+        assert "BroadcastHashJoin" not in final_plan(lookup(**sides, on=["key"]))
+
+
 def test_keys_that_would_hash_differently_are_refused(hostile_spark):
     narrow = table(hostile_spark).withColumn("key", F.col("key").cast("int"))
     with pytest.raises(TypeError):

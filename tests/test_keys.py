@@ -72,7 +72,8 @@ def test_the_fact_holds_every_transaction_under_a_new_id(hostile_spark, data_dir
         f"CASE WHEN {' AND '.join(f'{name} IS NOT NULL' for name in entity.attributes)} THEN {entity.attributes[0]} END"
         for entity in ENTITIES
     )
-    expected = f"SELECT order_datetime, order_datetime::DATE, total_quantity, total_amount, {labels} FROM transactions_raw"
+    copied = "order_datetime, order_datetime::DATE, total_quantity, total_amount"
+    expected = f"SELECT {copied}, {labels} FROM transactions_raw"
     assert bag(facts.drop("order_id", *[entity.key for entity in ENTITIES])) == bag(duck(data_dir, expected))
 
     ids = [order_id for (order_id,) in tuples(facts.select("order_id"))]

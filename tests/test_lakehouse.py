@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_table, at, bag, duck, final_plan, frame, settings, tuples
 from tillhouse.jobs import equivalent_sql, reports
 from tillhouse.plans.incremental import MonthlyTotals, OrderBook
-from tillhouse.plans.lakehouse import STAGES, Lakehouse, fact, run_lakehouse, views
-from tillhouse.schemas import FACT_ORDER, TRANSACTION
+from tillhouse.plans.lakehouse import STAGES, Lakehouse, bronze, control, fact, run_lakehouse, silver, views
+from tillhouse.plans.lakehouse.run import refresh_ages
+from tillhouse.schemas import CUSTOMER, ENTITIES, FACT_ORDER, TRANSACTION
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.replay import deliver_parquet
 
@@ -68,6 +69,58 @@ def test_a_load_survives_a_stop_after_every_stage(spark):
     ]
 
 
+def test_corrections_between_loads_cost_no_load(spark):
+    lake = Lakehouse.temporary(spark)
+    deliver(lake, ("2024-04-01", "abc-1", "Ada Lind", 10.0), ("2024-04-02", "abc-1", "Bo Ek", 10.0))
+    run_lakehouse(lake, at("2024-05-01"))
+
+    renamed = lake.extracts[CUSTOMER.name].read().where("full_name = 'Bo Ek'").replace("Bo Ek", "Bo Eklund")
+    silver.upsert_extract(lake.silver_customers, renamed, at("2025-01-01"))
+    refresh_ages(lake, 2025)
+    deliver(lake, ("2025-01-02", "abc-1", "Cy Berg", 10.0))
+    run_lakehouse(lake, at("2025-02-01"), stop_after="extracts")
+    with pytest.raises(RuntimeError, match="finished first"):
+        refresh_ages(lake, 2026)
+    run_lakehouse(lake, at("2025-02-01"))
+
+    customers = spark.table(lake.dim_customers.name).select("last_name", "age")
+    assert sorted(tuples(customers)) == [("Berg", 35), ("Eklund", 35), ("Lind", 35)]
+
+
+def test_only_fingerprints_are_shuffled_to_resolve_keys(hostile_spark, awkward_dir):
+    transactions = read_table(hostile_spark, awkward_dir, "transactions_raw").select(TRANSACTION.fieldNames())
+    key_maps = {entity.name: bronze.extract(transactions, entity) for entity in ENTITIES}
+    joins = re.findall(r"SortMergeJoin.*", final_plan(fact.resolve_keys(transactions, key_maps)))
+    assert len(joins) == len(ENTITIES)
+    assert not any(entity.label in join for join in joins for entity in ENTITIES)
+
+    doubled = key_maps | {CUSTOMER.name: key_maps[CUSTOMER.name].union(key_maps[CUSTOMER.name])}
+    with pytest.raises(Exception, match=fact.AMBIGUOUS_KEY_MAP):
+        fact.resolve_keys(transactions, doubled).collect()
+
+
+def test_a_large_load_splits_a_busy_date_over_several_files(spark):
+    orders = spark.range(40_000, numPartitions=8).selectExpr(
+        "timestamp_seconds(if(id % 3 = 0, 0, id * 100)) AS order_datetime",
+        *[f"id AS {name}_id" for name in ("product", "customer", "location")],
+        "1 AS total_quantity",
+        "float(id) AS total_amount",
+    )
+    table = Lakehouse.temporary(spark).fact_order
+    scaled_down = {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}
+    with settings(spark, scaled_down):
+        fact.append_orders(table, fact.from_keyed_orders(orders), load_id=1)
+    busiest = control.partition_sizes(table).orderBy(F.desc("order_count")).first()
+    assert busiest.order_date == date(1970, 1, 1) and busiest.file_count > 1
+    assert table.read().select("order_id").distinct().count() == 40_000
+
+
+def test_a_small_load_has_one_file_per_date(spark, awkward_dir):
+    sizes = reports.fact_partition_sizes(spark, awkward_dir)
+    expected = duck(awkward_dir, "SELECT order_datetime::DATE, 1, 1, count(*) FROM shop_orders GROUP BY 1")
+    assert bag(sizes.where("bytes > 0").drop("bytes")) == bag(expected)
+
+
 def test_order_ids_are_never_reused(spark):
     table = Lakehouse.temporary(spark).fact_order
     facts = frame(spark, [{"order_date": date(2024, 4, day)} for day in (1, 1, 2)] + [{}], FACT_ORDER)
@@ -113,7 +166,10 @@ def test_a_date_range_prunes_the_other_partitions(spark, awkward_dir):
 def test_spark_splits_a_hot_place_in_the_views(hostile_spark):
     ids = hostile_spark.range(60_000, numPartitions=8)
     facts = ids.selectExpr(
-        "if(id % 3 > 0, 1, id) AS geo_key", "id AS customer_key", "DATE '2024-04-01' AS order_date", "float(id) AS total_amount"
+        "if(id % 3 > 0, 1, id) AS geo_key",
+        "id AS customer_key",
+        "DATE '2024-04-01' AS order_date",
+        "float(id) AS total_amount",
     )
     places = ids.selectExpr("id AS geo_key", "string(id % 40) AS country")
     customers = ids.selectExpr("id AS customer_id", "'Teens' AS age_group", "'Other' AS gender")

@@ -44,7 +44,8 @@ def test_close_pairs_finds_exactly_what_brute_force_finds(spark):
     groups["short"] = ["".join(letters) for length in range(5) for letters in product("a李😀", repeat=length)]
     groups["crowded"] = [mistyped(draw, f"lind {number:03}") for number in range(250)]
 
-    rows = frame(spark, [(group, text) for group, texts in groups.items() for text in texts], "team string, word string")
+    members = [(group, text) for group, texts in groups.items() for text in texts]
+    rows = frame(spark, members, "team string, word string")
     assert bag(close_pairs(rows, "word", ["team"])) == bag(brute_force_pairs(groups.items()))
 
 
@@ -71,9 +72,13 @@ PLACES = {
         (("125Elm Street Apartment 3, 100000", *HOME[1:]), 1),
         (("1y5 Elm Street, Apartment 3, 10000", *HOME[1:]), 1),
         ((HOME[0], "Albyy", "North", "Avia"), 2),
+        ((HOME[0], "New Alby", "North", "Avia"), 25),
+        ((HOME[0], "Alby", "South", "Bolia"), 25),
         ((HOME[0], None, "North", "Avia"), 50),
         ((HOME[0], None, "", None), 1),
     ],
+    "one of two countries": [(("7 Oak Road, 20000", "Alby", "North", "Avia"), 5)],
+    "other of two countries": [(("7 Oak Road, 20000", "Cove", "North", "Celia"), 5)],
     "next house": [(("126 Elm Street, Apartment 3, 10000", *HOME[1:]), 1)],
     "shorter number": [(("12 Elm Street, Apartment 3, 10000", *HOME[1:]), 1)],
     "next apartment": [(("125 Elm Street, Apartment 4, 10000", *HOME[1:]), 1)],
@@ -109,16 +114,27 @@ def test_address_variants_of_the_sample_data(spark, sample_dir):
     spellings = duck(sample_dir, f"SELECT {attributes}, count(*) FROM transactions_raw GROUP BY ALL")
     assert bag(merged.select(*GEO.attributes, "order_count")) == bag(spellings)
 
+    # A spelling that the shop lacks stands for one that it has if they have the same numbers or nearly the same
+    # address. Without such a counterpart it is a place of its own, and there is nothing to merge it with.
     figures = f"""
-        WITH rows AS (SELECT * FROM merged LEFT JOIN shop_locations USING ({attributes}) WHERE address <> '')
-        SELECT max(known), sum(others) FILTER (known > 0) / sum(others) FILTER (known > 0 OR orders <= 2)
-        FROM (
-            SELECT count(DISTINCT regexp_extract_all(address, '[0-9]+')) FILTER (location_id IS NOT NULL) AS known,
-                count(*) FILTER (location_id IS NULL) AS others, sum(order_count) AS orders
-            FROM rows
-            GROUP BY place_key
+        WITH rows AS (
+            SELECT *, regexp_extract_all(address, '[0-9]+') AS numbers
+            FROM merged LEFT JOIN shop_locations USING ({attributes})
+            WHERE address <> ''
+        ),
+        known AS (FROM rows WHERE location_id IS NOT NULL),
+        strays AS (
+            SELECT bool_or(stray.place_key = known.place_key) AS is_home
+            FROM rows AS stray
+            JOIN known ON stray.numbers = known.numbers OR levenshtein(stray.address, known.address) <= 2
+            WHERE stray.location_id IS NULL
+            GROUP BY stray.address, stray.city, stray.state, stray.country
         )
+        SELECT (SELECT max(doors) FROM (SELECT count(DISTINCT numbers) AS doors FROM known GROUP BY place_key)),
+            count(*), avg(is_home::INT)
+        FROM strays
     """
-    ((most_doors_in_one_place, strays_brought_home),) = tuples(duck(sample_dir, figures, merged=merged))
+    ((most_doors_in_one_place, strays, strays_brought_home),) = tuples(duck(sample_dir, figures, merged=merged))
     assert most_doors_in_one_place == 1
+    assert strays > 100
     assert strays_brought_home > 0.9

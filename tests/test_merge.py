@@ -49,3 +49,20 @@ def test_a_small_upsert_filters_the_target_during_its_scan(spark):
     narrowed = merge.narrow_to(target, source, ["key"])
     assert tuples(narrowed) == [(17, "old")]
     assert "hashpartitioning" not in final_plan(narrowed)
+
+
+def test_a_large_target_keeps_the_rows_that_a_small_upsert_passes_by(spark):
+    target = spark.range(2_000_000).select(F.col("id").alias("key"), F.lit("old").alias("value"))
+    source = frame(spark, [(17, "new"), (17, "new"), (None, "new")], "key bigint, value string")
+    merged = merge.upsert(target, source, ["key"]).groupBy("value").count()
+    assert sorted(tuples(merged)) == [("new", 2), ("old", 1_999_999)]
+    assert "LeftAnti" in final_plan(merged)
+
+
+def test_rows_that_would_stay_equal_can_be_left_alone(spark):
+    target = frame(spark, [(1, None, "stored"), (2, None, "stored"), (3, "a", "stored")], SCHEMA)
+    source = frame(spark, [(1, None, "incoming"), (2, "", "incoming"), (4, None, "incoming")], SCHEMA)
+    matched = merge.match(target, source, ["key"], unless_equal=["value"])
+    assert bag(matched.select("before.key", "after.key").toDF("before", "after")) == bag(
+        [(1, None), (2, 2), (3, None), (None, 4)]
+    )

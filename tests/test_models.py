@@ -139,7 +139,8 @@ def test_the_forecast_covers_every_day_and_ignores_what_it_predicts(hostile_spar
     orders, locations = read_tables(hostile_spark, data_dir, "shop_orders", "shop_locations")
     result = forecast_revenue(orders, locations, date(2025, 3, 1))
     actual = """
-        SELECT country, day, coalesce(sum(round(total_amount::DOUBLE * 100)) FILTER (order_datetime::DATE = day), 0) / 100
+        SELECT country, day,
+            coalesce(sum(round(total_amount::DOUBLE * 100)) FILTER (order_datetime::DATE = day), 0) / 100
         FROM (SELECT *, DATE '2025-03-01' + unnest(range(28))::INT AS day FROM shop_orders)
         JOIN shop_locations USING (location_id)
         WHERE country IS NOT NULL
@@ -148,7 +149,8 @@ def test_the_forecast_covers_every_day_and_ignores_what_it_predicts(hostile_spar
     """
     assert bag(result.drop("forecast")) == bag(duck(data_dir, actual))
 
-    blind = forecast_revenue(orders.where(F.col("order_datetime") < F.lit(at("2025-03-01"))), locations, date(2025, 3, 1))
+    earlier = orders.where(F.col("order_datetime") < F.lit(at("2025-03-01")))
+    blind = forecast_revenue(earlier, locations, date(2025, 3, 1))
     assert bag(result.drop("revenue")) == bag(blind.drop("revenue"))
     assert np.isfinite(result.toPandas().forecast).all()
 

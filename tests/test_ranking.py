@@ -41,7 +41,8 @@ def test_top_k_limits_groups_before_every_shuffle(hostile_spark):
         for team in {row[0] for row in ROWS}
         for place, row in enumerate(sorted((r for r in ROWS if r[0] == team), key=lambda r: (-r[2], r[1]))[:4], 1)
     ]
-    result = top_k(frame(hostile_spark, ROWS, SCHEMA).repartition(7, "id"), ["team"], [F.desc("value"), "id"], 4, "place")
+    rows = frame(hostile_spark, ROWS, SCHEMA).repartition(7, "id")
+    result = top_k(rows, ["team"], [F.desc("value"), "id"], 4, "place")
     assert bag(result) == bag(expected)
     assert final_plan(result).count("row_number(), 4, Partial") == 2
 

@@ -116,8 +116,9 @@ def test_a_late_order_joins_two_sessions(spark, deliver):
 
 def test_an_old_update_does_not_revive_a_deleted_key(spark, deliver):
     def replica_after(change_type, version):
-        change = frame(spark, [{PRODUCT.key: 1, "change_type": change_type, "commit_version": version}], PRODUCT.feed_schema)
-        return tuples(deliver(partial(replicate, key=PRODUCT.key), PRODUCT.feed_schema, change).select("commit_version"))
+        change = {PRODUCT.key: 1, "change_type": change_type, "commit_version": version}
+        feed = frame(spark, [change], PRODUCT.feed_schema)
+        return tuples(deliver(partial(replicate, key=PRODUCT.key), feed.schema, feed).select("commit_version"))
 
     assert replica_after("delete", 3) == []
     assert replica_after("update_postimage", 2) == []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime
 from typing import get_type_hints
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import all_jobs
 from tillhouse.plans.lakehouse import STAGES, Lakehouse, control, run_lakehouse
-from tillhouse.plans.lakehouse.run import set_up
+from tillhouse.plans.lakehouse.analyses import ANALYSES, Star
+from tillhouse.plans.lakehouse.run import pending_loads, refresh_ages, set_up
 from tillhouse.session import build_session
 from tillhouse.sources import files
 
@@ -22,6 +23,7 @@ REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "demographic": lambda lake: lake.spark.table(lake.demographic_view),
     "row-counts": control.row_counts,
     "layer-totals": control.layer_totals,
+    "partitions": lambda lake: control.partition_sizes(lake.fact_order),
     "quarantine": lambda lake: lake.csv_landing.quarantined.read(),
 }
 
@@ -52,9 +54,16 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(run=_load)
 
     report = commands.add_parser("report", parents=[lake, result, session], help="read a lakehouse's reports")
-    report.add_argument("report", choices=REPORTS)
+    report.add_argument("report", choices=[*REPORTS, *ANALYSES])
     report.set_defaults(run=_report)
 
+    status = commands.add_parser("status", parents=[lake, session], help="show loads, versions and spare folders")
+    status.set_defaults(run=_status)
+
+    ages = commands.add_parser("refresh-ages", parents=[lake, session], help="re-age all customers in a new year")
+    ages.add_argument("--year", type=int, default=datetime.now(UTC).year, help="the year of the ages (default: this)")
+    ages.set_defaults(run=_refresh_ages)
+
     job = commands.add_parser("job", parents=[result, session], help="run one job over a folder of tables")
     job.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that the command 'jobs' lists")
     job.add_argument("data_dir", help="the folder that holds the input tables")
@@ -68,15 +77,27 @@ def _parser() -> argparse.ArgumentParser:
 def _load(arguments: argparse.Namespace) -> None:
     lake = Lakehouse(_session(arguments), arguments.root, arguments.name)
     finished = run_lakehouse(lake, arguments.clock, arguments.stop_after)
-    print(f"finished loads: {', '.join(map(str, finished)) or 'none'}")
+    print(f"finished loads: {_listed(finished)}")
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    lake = Lakehouse(_session(arguments), arguments.root, arguments.name)
-    if not files.exists(lake.spark, lake.transactions.folder):
-        raise SystemExit(f"there is no lakehouse at {lake.root}")
+    lake, name = _existing_lakehouse(arguments), arguments.report
     set_up(lake)
-    _emit(REPORTS[arguments.report](lake), arguments)
+    _emit(REPORTS[name](lake) if name in REPORTS else ANALYSES[name](Star.of(lake)), arguments)
+
+
+def _status(arguments: argparse.Namespace) -> None:
+    lake = _existing_lakehouse(arguments)
+    print(f"ingested loads: {_listed(lake.transactions.load_ids())}")
+    print(f"unfinished loads: {_listed(pending_loads(lake))}")
+    for table in lake.keyed_tables:
+        print(f"{table.name}: version {table.version}")
+        for folder in table.superseded_snapshots():
+            print(f"    superseded: {folder}")
+
+
+def _refresh_ages(arguments: argparse.Namespace) -> None:
+    refresh_ages(_existing_lakehouse(arguments), arguments.year)
 
 
 def _job(arguments: argparse.Namespace) -> None:
@@ -95,6 +116,17 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.local)
 
 
+def _existing_lakehouse(arguments: argparse.Namespace) -> Lakehouse:
+    lake = Lakehouse(_session(arguments), arguments.root, arguments.name)
+    if not files.exists(lake.spark, lake.transactions.folder):
+        raise SystemExit(f"there is no lakehouse at {lake.root}")
+    return lake
+
+
+def _listed(items: Iterable[object]) -> str:
+    return ", ".join(map(str, items)) or "none"
+
+
 def _emit(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -110,7 +142,7 @@ def _parse_options(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in known:
-            raise SystemExit(f"{job.__name__} has no option {name!r}; it has: {', '.join(known) or 'none'}")
+            raise SystemExit(f"{job.__name__} has no option {name!r}; it has: {_listed(known)}")
         try:
             options[name] = parsers.get(types[name], str)(text)
         except ValueError as error:

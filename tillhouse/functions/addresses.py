@@ -32,6 +32,10 @@ _LATIN_LETTERS = filter(str.islower, map(chr, range(0xC0, 0x250)))
 _ACCENTED = "".join(letter for letter in _LATIN_LETTERS if not unicodedata.is_normalized("NFD", letter))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
+# A postcode is a last word of four or more characters with a digit, which follows a number and names no unit.
+_NOT_AFTER_UNIT_WORD = "".join(f"(?<!{word})" for word in UNIT_WORDS)
+_ENDS_IN_POSTCODE = rf"\A(\D*+\d.*){_NOT_AFTER_UNIT_WORD} (?=\S*\d)\S{{4,}}\z"
+
 
 def plain_words(text: Column) -> Column:
     """Lower-case words without accents or punctuation, between single spaces; null if there are none."""
@@ -58,10 +62,14 @@ def plain_address(address: Column) -> Column:
     return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(written_out, word), word)), " ")
 
 
+def has_postcode(plain: Column) -> Column:
+    """Whether a ``plain_address`` has a house number and ends in a postcode."""
+    return plain.rlike(_ENDS_IN_POSTCODE)
+
+
 def door_numbers(plain: Column) -> Column:
     """The house and unit numbers and letters of a ``plain_address``. A postcode at its end is not one."""
-    after_unit = "".join(f"(?<!{word})" for word in UNIT_WORDS)
-    without_postcode = F.regexp_replace(plain, rf"\A(\D*+\d.*){after_unit} (?=\S*\d)\S{{4,}}\z", "$1")
+    without_postcode = F.regexp_replace(plain, _ENDS_IN_POSTCODE, "$1")
     return F.regexp_extract_all(without_postcode, F.lit(r"(?<!\S)(\S*\d\S*|\S)(?!\S)"), 1)
 
 

@@ -1,20 +1,24 @@
-"""Conditions over several columns at once."""
+"""Conditions, hashes and aggregates that have to be careful about nulls."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def any_null(names: Iterable[str]) -> Column:
     """True where at least one of the named columns is null."""
-    return ~all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
+
+
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the named columns. Spark's own skips nulls; here ``("a", null)`` is not ``(null, "a")``."""
+    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)
+    return F.expr(f"xxhash64({seed}, {parts})")
+
+
+def only_value(name: str) -> Column:
+    """Aggregate: the value of the column if the group has just one, nulls aside; otherwise null."""
+    return F.when(F.min(name) == F.max(name), F.min(name))

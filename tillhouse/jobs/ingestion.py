@@ -45,9 +45,12 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_lines.select("source_file", "line_no", "reason", "line_text")
 
 
-def ingest_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed transaction files into an empty bronze table in one run, and return the table."""
-    lake = Lakehouse.temporary(spark)
+def ingest_transactions_stream(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Stream the landed transaction files into the bronze table in one run, and return the table.
+
+    Given a ``root``, the table and the stream's progress are kept there, and a later run takes new files only.
+    """
+    lake = Lakehouse.at(spark, root)
     lake.transactions.create().run(landing=existing_table(spark, data_dir, "transactions_raw"))
     return lake.transactions.read().select(TRANSACTION.fieldNames())
 

@@ -1,11 +1,11 @@
-"""Jobs that check deliveries, extracts and feeds."""
+"""Jobs that check deliveries, extracts and feeds, and repair what can be repaired safely."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.quality import deliveries, dimensions, integrity
+from tillhouse.plans.quality import deliveries, dimensions, integrity, repairs
 from tillhouse.schemas import CUSTOMER, ENTITIES, TRANSACTION
 from tillhouse.sources.datasets import SHOP_TABLES, read_table, read_tables
 
@@ -26,16 +26,36 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_deliveries(read_table(spark, data_dir, "transactions_raw"))
 
 
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each delivery changes the revenue of months that were already reported."""
+    return deliveries.restatements(read_table(spark, data_dir, "transactions_raw"))
+
+
+def repair_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the rejected CSV lines whose fault is clear, so that they can be landed after all."""
+    return repairs.mend_lines(read_table(spark, data_dir, "transaction_csv"))
+
+
 def unresolved_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the orders and revenue that get no product, customer or place key."""
     return integrity.unresolved_keys(read_table(spark, data_dir, "transactions_raw"))
 
 
+def fill_missing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in a transaction's missing attributes where only one known member fits, so that it gets its keys."""
+    return repairs.fill_attributes(read_table(spark, data_dir, "transactions_raw"))
+
+
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose product, location or customer cannot be found."""
     return integrity.orphans(*read_tables(spark, data_dir, *SHOP_TABLES))
 
 
+def missing_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the product, location and customer ids that orders use and the tables lack."""
+    return integrity.missing_members(*read_tables(spark, data_dir, *SHOP_TABLES))
+
+
 def merge_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every dimension upsert the keys it inserts, changes, rewrites unchanged and leaves alone."""
     return dimensions.upsert_counts(

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.defaults import REPORTING_YEAR
-from tillhouse.plans.lakehouse import Lakehouse, dimensions, fact, views
+from tillhouse.plans.lakehouse import Lakehouse, control, dimensions, fact, views
 from tillhouse.plans.reports import checkouts, customers, products, sales
 from tillhouse.sources.datasets import read_table, read_tables
+from tillhouse.tables import AppendedTable
 
 
 def _orders_and_locations(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -22,6 +23,12 @@ def _fact_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return fact.from_keyed_orders(orders), locations.withColumnRenamed("location_id", "geo_key")
 
 
+def _stored_by_date(facts: DataFrame) -> AppendedTable:
+    stored = Lakehouse.temporary(facts.sparkSession).fact_order
+    stored.append(fact.cluster_by_date(facts), load_id=1)
+    return stored
+
+
 def customer_demographic_report(spark: SparkSession, data_dir: str, *, year: int = REPORTING_YEAR) -> DataFrame:
     """Publish customers, orders, revenue and share of country revenue by country, age group and gender."""
     people = dimensions.with_age(read_table(spark, data_dir, "shop_customers"), year)
@@ -52,9 +59,12 @@ def date_range_sales(
 ) -> DataFrame:
     """Store the orders by date, and total a range of dates per country without reading the other dates."""
     facts, places = _fact_and_places(spark, data_dir)
-    stored = Lakehouse.temporary(spark).fact_order
-    stored.append(fact.cluster_by_date(facts), load_id=1)
-    return sales.sales_between(stored.read(), places, first_day, last_day)
+    return sales.sales_between(_stored_by_date(facts).read(), places, first_day, last_day)
+
+
+def fact_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders by date, and measure each date's files, bytes and orders."""
+    return control.partition_sizes(_stored_by_date(fact.from_keyed_orders(read_table(spark, data_dir, "shop_orders"))))
 
 
 def geo_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that build the star schema one table at a time: keys, silver tables, the fact and the dimensions."""
+"""Jobs that build the star schema one table at a time: keys, silver tables, the fact and the dimensions.
+
+Given a ``root``, a job keeps its tables in that folder and a later run carries on from them. Without one it
+starts from empty tables in scratch space.
+"""
 
 from __future__ import annotations
 
@@ -21,13 +25,12 @@ from tillhouse.sources.replay import split_at
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.tables import KeyedTable
 
-# One telling attribute of each entity, shown beside a fact's keys.
-LABELS = ["product_code", "full_name", "address"]
+LABELS = [entity.label for entity in ENTITIES]
 
 
-def _rebuild_extract(lake: Lakehouse, transactions: DataFrame, entity: Entity) -> DataFrame:
-    table = lake.extracts[entity.name]
-    table.replace(bronze.extract(transactions, entity))
+def _rebuild_extract(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> DataFrame:
+    table = Lakehouse.at(spark, root).extracts[entity.name]
+    table.replace(bronze.extract(read_table(spark, data_dir, "transactions_raw"), entity))
     return table.read()
 
 
@@ -36,19 +39,19 @@ def _for_each_entity(spark: SparkSession, step: Callable[[Entity], DataFrame]) -
     return {entity.name: result for entity, result in zip(ENTITIES, results)}
 
 
-def extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_customers(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Rebuild the bronze table of distinct customers, each with a surrogate key."""
-    return _rebuild_extract(Lakehouse.temporary(spark), read_table(spark, data_dir, "transactions_raw"), CUSTOMER)
+    return _rebuild_extract(spark, data_dir, root, CUSTOMER)
 
 
-def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_products(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Rebuild the bronze table of distinct products, each with a surrogate key."""
-    return _rebuild_extract(Lakehouse.temporary(spark), read_table(spark, data_dir, "transactions_raw"), PRODUCT)
+    return _rebuild_extract(spark, data_dir, root, PRODUCT)
 
 
-def extract_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_geo(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Rebuild the bronze table of distinct places, each with a surrogate key."""
-    return _rebuild_extract(Lakehouse.temporary(spark), read_table(spark, data_dir, "transactions_raw"), GEO)
+    return _rebuild_extract(spark, data_dir, root, GEO)
 
 
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,48 +70,54 @@ def products_by_code_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.latest_product_per_code(read_table(spark, data_dir, "transactions_raw"))
 
 
-def merge_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_silver_customers(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every customer extract into the silver table, with audit stamps and a change feed."""
-    table = Lakehouse.temporary(spark).silver_customers.create()
+    table = Lakehouse.at(spark, root).silver_customers.create()
     silver.upsert_archive(table, read_table(spark, data_dir, "customer_extracts"))
     return table.read()
 
 
-def merge_silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_silver_products(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every product extract into the silver table, with audit stamps and a change feed."""
-    table = Lakehouse.temporary(spark).silver_products.create()
+    table = Lakehouse.at(spark, root).silver_products.create()
     silver.upsert_archive(table, read_table(spark, data_dir, "product_extracts"))
     return table.read()
 
 
-def merge_dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_geo(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every place extract straight into the gold geography dimension, with audit stamps."""
-    table = Lakehouse.temporary(spark).dim_geo.create()
+    table = Lakehouse.at(spark, root).dim_geo.create()
     silver.upsert_archive(table, read_table(spark, data_dir, "geo_extracts"), record_feed=False)
     return table.read()
 
 
-def emit_customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def emit_customer_change_feed(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every customer extract, and return the feed: inserts, and the row before and after updates."""
-    table = Lakehouse.temporary(spark).silver_customers.create()
+    table = Lakehouse.at(spark, root).silver_customers.create()
     silver.upsert_archive(table, read_table(spark, data_dir, "customer_extracts"))
     return table.feed()
 
 
-def emit_product_real_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def emit_product_real_changes(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every product extract, touching only rows that differ, and return the feed of real changes."""
-    table = Lakehouse.temporary(spark).silver_products.create()
+    table = Lakehouse.at(spark, root).silver_products.create()
     silver.upsert_archive(table, read_table(spark, data_dir, "product_extracts"), only_changed=True)
     return table.feed()
 
 
-def load_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_order(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Resolve the transactions' keys, append them to the date-partitioned fact, and return it with labels."""
-    lake = Lakehouse.temporary(spark)
+    lake = Lakehouse.at(spark, root)
     transactions = read_table(spark, data_dir, "transactions_raw").select(TRANSACTION.fieldNames())
-    key_maps = _for_each_entity(spark, partial(_rebuild_extract, lake, transactions))
-    fact.append_orders(lake.fact_order.create(), fact.resolve_keys(transactions, key_maps), load_id=1)
-    return fact.describe(lake.fact_order.read().select(FACT_ORDER.fieldNames()), key_maps, LABELS)
+
+    def extended_key_map(entity: Entity) -> DataFrame:
+        bronze.extend_key_map(lake.extracts[entity.name], transactions, entity)
+        return lake.extracts[entity.name].read()
+
+    key_maps = _for_each_entity(spark, extended_key_map)
+    table = lake.fact_order.create()
+    fact.append_orders(table, fact.resolve_keys(transactions, key_maps), table.next_load_id())
+    return fact.describe(table.read().select(FACT_ORDER.fieldNames()), key_maps, LABELS)
 
 
 def fact_order_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,21 +38,15 @@ def table_and_feed_rows(matched: DataFrame, version: int, committed_at: datetime
 
     These are its feed rows and, with a null ``change_type``, the rows of the table that it leaves behind.
     """
-
-    def image(side: str, change_type: str | None = None) -> Column:
-        return F.struct(F.col(side).alias("row"), F.lit(change_type).cast("string").alias("change_type"))
-
-    images = (
-        F.when(F.col("after").isNull(), F.array(image("before")))
-        .when(F.col("before").isNull(), F.array(image("after"), image("after", INSERT)))
-        .otherwise(F.array(image("after"), image("before", PREIMAGE), image("after", POSTIMAGE)))
-    )
-    return matched.select(F.inline(images)).select(
-        "row.*",
-        "change_type",
-        F.lit(version).cast("bigint").alias("commit_version"),
-        F.lit(committed_at).alias("commit_timestamp"),
-    )
+    images = f"""
+        stack(3,
+            coalesce(after, before), string(NULL),
+            if(after IS NULL, NULL, before), '{PREIMAGE}',
+            after, if(before IS NULL, '{INSERT}', '{POSTIMAGE}')
+        ) AS (image, change_type)
+    """
+    commit = [F.lit(version).cast("bigint").alias("commit_version"), F.lit(committed_at).alias("commit_timestamp")]
+    return matched.selectExpr(images).where("image IS NOT NULL").select("image.*", "change_type", *commit)
 
 
 def high_watermark(rows: DataFrame, column: str = "updated_at") -> datetime | None:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.logic import all_of
-from tillhouse.operators.sizes import fits_broadcast, shuffle_partitions
+from tillhouse.operators.sizes import fits_broadcast, is_exploded, shuffle_partitions
 from tillhouse.sources.datasets import small_frame
 
 # Share of the rows that is counted to find hot keys. It decides where rows are joined, never which.
 PROBE_FRACTION = 0.02
 # A key seen fewer times than this in the probe says nothing about skew.
 MIN_PROBE_HITS = 10
+# A hot key is cut into this many pieces per average task, so that pieces which land together do no harm.
+PIECES_PER_TASK = 8
 # Join types that can be salted: they never emit a table row on its own, so copying one is harmless.
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -28,16 +29,20 @@ def join_on(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Join on equally named columns and keep them once. With ``null_safe``, null matches null."""
+    """Join on equally named columns and keep them once.
+
+    With ``null_safe``, null matches null. ``strategy`` is the name of one of Spark's join hints.
+    """
     renamed = {name: f"_other_{name}" for name in on}
-    tests = [
-        F.col(name).eqNullSafe(F.col(other)) if null_safe else F.col(name) == F.col(other)
-        for name, other in renamed.items()
-    ]
-    if condition is not None:
-        tests.append(condition)
-    return rows.join(table.withColumnsRenamed(renamed), all_of(tests), how).drop(*renamed.values())
+    equals = "<=>" if null_safe else "="
+    same_key = F.expr(" AND ".join(f"`{name}` {equals} `{other}`" for name, other in renamed.items()))
+    other_side = table.withColumnsRenamed(renamed)
+    if strategy:
+        other_side = other_side.hint(strategy)
+    joined = rows.join(other_side, same_key if condition is None else same_key & condition, how)
+    return joined.drop(*renamed.values())
 
 
 class KeySpread:
@@ -56,22 +61,22 @@ class KeySpread:
         spark = self._rows.sparkSession
         probe = self._rows.select(F.xxhash64(*self._on).alias("_key_hash")).sample(PROBE_FRACTION, seed=0)
         hits = probe.groupBy("_key_hash").count()
-        share = F.col("count") / hits.agg(F.sum("count")).scalar()
-        hot = (
-            hits.where(F.col("count") >= MIN_PROBE_HITS)
-            .select("_key_hash", F.ceil(share * 2 * shuffle_partitions(spark)).alias("_salts"))
-            .where(F.col("_salts") > 1)
+        tasks_filled = F.col("count") / hits.agg(F.sum("count")).scalar() * shuffle_partitions(spark)
+        hot = hits.where((F.col("count") >= MIN_PROBE_HITS) & (tasks_filled > 0.5)).select(
+            "_key_hash", F.ceil(tasks_filled * PIECES_PER_TASK).alias("_salts")
         )
         found = hot.collect()
         return small_frame(spark, found, hot.schema) if found else None
 
     @cached_property
-    def _is_small(self) -> bool:
+    def is_small(self) -> bool:
+        """Whether the frame is so small that no key of it can overload a task."""
         return fits_broadcast(self._rows)
 
-    def needs_salt(self, table: DataFrame) -> bool:
-        """Whether a join to ``table`` would shuffle a hot key. Keys are only counted if both sides are large."""
-        return not self._is_small and not fits_broadcast(table) and self._hot_keys is not None
+    @property
+    def is_even(self) -> bool:
+        """Whether the frame has no hot key."""
+        return self._hot_keys is None
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give every row one ``_salt`` of its key.
@@ -116,9 +121,17 @@ def lookup(
     if how not in JOIN_TYPES:
         raise ValueError(f"a lookup is one of {JOIN_TYPES}, not {how!r}")
     spread = spread or KeySpread(rows, on)
-    if spread.needs_salt(table):
-        rows, table, on = spread.scatter(rows), spread.replicate(table), [*on, "_salt"]
-    return join_on(rows, table, on, how, null_safe=null_safe, condition=condition).drop("_salt")
+    join = partial(join_on, how=how, null_safe=null_safe, condition=condition)
+    if spread.is_small and not is_exploded(table):
+        return join(rows, table, on)
+    if fits_broadcast(table):
+        return join(rows, F.broadcast(table), on)
+    if is_exploded(rows) or is_exploded(table):
+        # Spark would take an exploded side for as small as its input, and might broadcast it.
+        join = partial(join, strategy="merge")
+    if spread.is_small or spread.is_even:
+        return join(rows, table, on)
+    return join(spread.scatter(rows), spread.replicate(table), [*on, "_salt"]).drop("_salt")
 
 
 def lookup_all(

@@ -7,11 +7,11 @@ shuffle, lets each task combine the repeats of a hot key first, and treats a nul
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.logic import all_of
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.sizes import fits_broadcast
 
@@ -35,8 +35,8 @@ def split_target(target: DataFrame, source: DataFrame, key: Sequence[str]) -> tu
     keys = source.select(*key).distinct()
     if fits_broadcast(target) or not fits_broadcast(keys):
         return target, target.limit(0)
-    touched, untouched = (join_on(target, keys, key, how, null_safe=True) for how in ("left_semi", "left_anti"))
-    return touched, untouched
+    part = partial(join_on, target, F.broadcast(keys), key, null_safe=True)
+    return part("left_semi"), part("left_anti")
 
 
 def narrow_to(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -65,29 +65,25 @@ def match(
     as they are. Repeated source rows count once; two different ones for a key fail the job.
     """
     touched, untouched = split_target(target, source, key)
-    before, incoming = F.col("before"), F.col("incoming")
     complaint = F.concat(F.lit(f"{AMBIGUOUS_SOURCE} "), F.to_json(F.struct(*key)))
     paired = (
-        source.select(*key, F.struct("*").alias("row"))
-        .unionByName(touched.select(*key, F.struct("*").alias("before")), allowMissingColumns=True)
+        source.selectExpr(*key, "struct(*) AS row")
+        .unionByName(touched.selectExpr(*key, "struct(*) AS before"), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.min("row").alias("incoming"), F.max("row").alias("rival"), F.any_value(before, True).alias("before"))
-        .where(F.assert_true(incoming.eqNullSafe(F.col("rival")), complaint).isNull())
+        .agg(F.min("row").alias("incoming"), F.max("row").alias("rival"), F.any_value("before", True).alias("before"))
+        .where(F.assert_true(F.expr("incoming <=> rival"), complaint).isNull())
     )
 
-    def merged(name: str) -> Column:
+    def merged(name: str) -> str:
         if name not in source.columns:
-            return before[name]
-        if name in insert_only:
-            return F.when(before.isNull(), incoming[name]).otherwise(before[name])
-        return incoming[name]
-
-    is_written = incoming.isNotNull()
-    if unless_equal:
-        is_written &= before.isNull() | ~all_of(before[name].eqNullSafe(incoming[name]) for name in unless_equal)
-    after = F.when(is_written, F.struct(*[merged(name).alias(name) for name in target.columns]))
-    left_alone = untouched.select(F.struct("*").alias("before"))
-    return paired.select(before, after.alias("after")).unionByName(left_alone, allowMissingColumns=True)
+            return f"before.{name}"
+        return f"if(before IS NULL, incoming.{name}, before.{name})" if name in insert_only else f"incoming.{name}"
+
+    stays = " AND ".join(f"before.{name} <=> incoming.{name}" for name in unless_equal) or "false"
+    new_row = ", ".join(f"{merged(name)} AS {name}" for name in target.columns)
+    after = f"if(incoming IS NULL OR (before IS NOT NULL AND {stays}), NULL, struct({new_row})) AS after"
+    left_alone = untouched.selectExpr("struct(*) AS before")
+    return paired.selectExpr("before", after).unionByName(left_alone, allowMissingColumns=True)
 
 
 def merged_rows(matched: DataFrame) -> DataFrame:

@@ -47,9 +47,11 @@ def close_pairs(rows: DataFrame, text: str, group_by: Sequence[str]) -> DataFram
 
     crowded = entries.where("is_crowded").select(*group_by, "text").distinct()
     uncrowded = entries.where(~F.col("is_crowded")).drop("is_crowded")
-    entries = uncrowded.unionByName(_deletion_signatures(crowded, group_by))
+    entries = materialize(uncrowded.unionByName(_deletion_signatures(crowded, group_by)))
     owners = entries.where("is_own").select(*group_by, "signature", F.col("text").alias("other"))
-    candidates = entries.join(owners, [*group_by, "signature"]).where(F.col("text") != F.col("other"))
+    # Two owners of a signature meet in both orders, of which one is enough.
+    is_first_meeting = ~F.col("is_own") | (F.col("text") < F.col("other"))
+    candidates = entries.join(owners.hint("merge"), [*group_by, "signature"]).where(is_first_meeting)
     measured = candidates.select(
         *group_by,
         F.least("text", "other").alias("text_a"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,8 +13,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate for ``rows`` is within the session's broadcast limit."""
-    return _estimated_bytes(_plan(rows)) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    """Whether ``rows`` has a size estimate that can be trusted and is within the session's broadcast limit."""
+    limit = _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    return _estimated_bytes(_plan(rows)) <= limit and not is_exploded(rows)
+
+
+def is_exploded(rows: DataFrame) -> bool:
+    """Whether ``rows`` comes from a generator, whose output the optimizer takes to be no longer than its input."""
+    steps = rows._jdf.queryExecution().analyzed().treeString()
+    return re.search(r"^[ :+-]*Generate ", steps, re.MULTILINE) is not None
 
 
 def has_small_input(rows: DataFrame) -> bool:

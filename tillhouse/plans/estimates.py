@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tillhouse.functions.logic import row_hash
 from tillhouse.functions.orders import order_count, order_month, sums
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.ranking import top_k
@@ -48,16 +49,15 @@ class CustomerGrowth:
 
     def load(self, transactions: DataFrame, load_id: int) -> None:
         """Summarise the deliveries of load number ``load_id``, unless that has been done already."""
-        # The hash skips nulls, so their positions are hashed too: ("a", null) is not (null, "a").
-        customer = F.xxhash64(*CUSTOMER.attributes, *map(F.isnull, CUSTOMER.attributes))
         summaries = transactions.groupBy("landed_at").agg(
-            F.count("*").alias("row_count"), _distinct_sketch(customer).alias("customers")
+            F.count("*").alias("row_count"), _distinct_sketch(row_hash(CUSTOMER.attributes)).alias("customers")
         )
         combine = [*sums("row_count"), F.hll_union_agg("customers").alias("customers")]
         self.summaries.accumulate(summaries, combine, load_id)
 
     def read(self) -> DataFrame:
         """Each delivery's rows, its distinct customers, and those of all deliveries up to it."""
+        # The window sees one summary per delivery, never a transaction.
         so_far = F.hll_union_agg("customers").over(Window.orderBy("landed_at"))
         return self.summaries.read().select(
             "landed_at",

@@ -52,7 +52,7 @@ class OrderBook:
 
     def _set_aside(self, transactions: DataFrame) -> None:
         unseen = unseen_rows(self.quarantine.read(), transactions)
-        self.quarantine.append(unseen, max(self.quarantine.load_ids(), default=0) + 1)
+        self.quarantine.append(unseen, self.quarantine.next_load_id())
 
 
 class MonthlyTotals:

@@ -22,8 +22,11 @@ def extract(transactions: DataFrame, entity: Entity, key_map: DataFrame | None =
 
 
 def extend_key_map(key_map: KeyedTable, transactions: DataFrame, entity: Entity) -> None:
-    """Add the members that a stored key map lacks. No issued key changes, and no stored row is rewritten."""
-    key_map.upsert(key_new_members(transactions.select(entity.attributes), entity.key, key_map.read()))
+    """Add the members that a stored key map lacks. No issued key changes."""
+    if key_map.version == 0:
+        key_map.replace(extract(transactions, entity))
+    else:
+        key_map.upsert(key_new_members(transactions.select(entity.attributes), entity.key, key_map.read()))
 
 
 def latest_product_per_code(transactions: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, sum_cents
-from tillhouse.functions.orders import cents_as_revenue, order_count, revenue_cents
+from tillhouse.functions.orders import cents_as_revenue, order_count, revenue_cents, sums
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources.parquet import read_folders
-from tillhouse.tables.appended import LOAD_ID
+from tillhouse.tables.appended import LOAD_ID, AppendedTable
 
 
 def row_counts(lake: Lakehouse) -> DataFrame:
@@ -52,6 +52,23 @@ def layer_totals(lake: Lakehouse) -> DataFrame:
     return reduce(DataFrame.union, labelled)
 
 
+def partition_sizes(fact: AppendedTable) -> DataFrame:
+    """The loads, files, bytes and orders of each stored date. Late orders show as many small files per date."""
+    stored = fact.spark.read.schema(fact.stored_schema).parquet(fact.folder)
+    per_file = stored.select("order_date", LOAD_ID, "_metadata.file_name", "_metadata.file_size")
+    return (
+        per_file.groupBy(*per_file.columns)
+        .agg(order_count())
+        .groupBy("order_date")
+        .agg(
+            F.count_distinct(LOAD_ID).alias("load_count"),
+            F.count("*").alias("file_count"),
+            F.sum("file_size").alias("bytes"),
+            *sums("order_count"),
+        )
+    )
+
+
 def ingest_totals(transactions: DataFrame, runs: Sequence[int]) -> DataFrame:
     """What each of the ingest ``runs`` added to bronze, and its size afterwards. An idle run shows zeros."""
     load = F.col(LOAD_ID)

@@ -4,30 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.operators.joins import KeySpread, lookup, lookup_all
+from tillhouse.functions.logic import any_null, row_hash
+from tillhouse.operators.joins import lookup_all
 from tillhouse.operators.keys import greatest_key, unique_key
 from tillhouse.operators.sizes import has_small_input
-from tillhouse.schemas import ENTITIES
+from tillhouse.schemas import ENTITIES, Entity
 from tillhouse.tables import AppendedTable
 
+AMBIGUOUS_KEY_MAP = "a key map has two members that cannot be told apart"
+
+_KEY_OF_ID = {"product_id": "product_key", "customer_id": "customer_key", "location_id": "geo_key"}
+
 
 def resolve_keys(transactions: DataFrame, key_maps: Mapping[str, DataFrame], null_safe: bool = False) -> DataFrame:
     """Replace each entity's attributes by its key, and add ``order_date``. Every row is kept.
 
-    ``key_maps`` holds each entity's keyed members under its name. A null attribute leaves that key null
-    unless ``null_safe`` is set. Attributes are dropped as soon as they are resolved, so that each join
-    moves narrower rows than the one before.
+    ``key_maps`` holds, under each entity's name, all the members that occur in ``transactions``. A null
+    attribute leaves that key null unless ``null_safe`` is set.
+
+    With key maps too large to broadcast, the transactions are shuffled three times. They therefore trade their
+    twelve attributes for three 128-bit fingerprints during the scan. The match stays exact: the job fails
+    if two members of a key map share a fingerprint.
     """
-    facts = transactions
-    for entity in ENTITIES:
-        key_map = key_maps[entity.name].select(entity.key, *entity.attributes)
-        spread = KeySpread(transactions, entity.attributes)
-        facts = lookup(facts, key_map, entity.attributes, "left", null_safe=null_safe, spread=spread)
-        facts = facts.drop(*entity.attributes)
-    return facts.withColumn("order_date", utc_date("order_datetime"))
+    fingerprints = {name: half for entity in ENTITIES for name, half in _fingerprint(entity).items()}
+    attributes = [name for entity in ENTITIES for name in entity.attributes]
+    narrow = transactions.withColumns(fingerprints).drop(*attributes)
+    tables = [
+        (_keys_by_fingerprint(key_maps[entity.name], entity, null_safe), list(_fingerprint(entity)))
+        for entity in ENTITIES
+    ]
+    return lookup_all(narrow, tables, "left").drop(*fingerprints).withColumn("order_date", utc_date("order_datetime"))
+
+
+def _fingerprint(entity: Entity) -> dict[str, Column]:
+    return {f"_{entity.name}_hash_{seed}": row_hash(entity.attributes, seed) for seed in (1, 2)}
+
+
+def _keys_by_fingerprint(key_map: DataFrame, entity: Entity, null_safe: bool) -> DataFrame:
+    fingerprint = _fingerprint(entity)
+    key = F.col(entity.key) if null_safe else F.when(~any_null(entity.attributes), F.col(entity.key))
+    only_key = F.when(F.count("*") == 1, F.min(key)).otherwise(F.raise_error(f"{AMBIGUOUS_KEY_MAP}: {entity.name}"))
+    return key_map.withColumns(fingerprint).groupBy(*fingerprint).agg(only_key.alias(entity.key))
 
 
 def describe(facts: DataFrame, key_maps: Mapping[str, DataFrame], attributes: list[str]) -> DataFrame:
@@ -42,8 +63,12 @@ def describe(facts: DataFrame, key_maps: Mapping[str, DataFrame], attributes: li
 
 def from_keyed_orders(orders: DataFrame) -> DataFrame:
     """Orders that already carry ids, in the shape of the fact."""
-    keys = {"product_id": "product_key", "customer_id": "customer_key", "location_id": "geo_key"}
-    return orders.withColumnsRenamed(keys).withColumn("order_date", utc_date("order_datetime"))
+    return orders.withColumnsRenamed(_KEY_OF_ID).withColumn("order_date", utc_date("order_datetime"))
+
+
+def as_keyed_orders(facts: DataFrame) -> DataFrame:
+    """Facts in the shape of the shop's orders."""
+    return facts.withColumnsRenamed({key: id_column for id_column, key in _KEY_OF_ID.items()})
 
 
 def cluster_by_date(facts: DataFrame) -> DataFrame:

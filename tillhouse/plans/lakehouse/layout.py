@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -55,12 +55,19 @@ class Lakehouse:
         self.demographic_view = f"{self.schema('gold')}.view_customer_demographic"
         self.monthly_view = f"{self.schema('gold')}.view_monthly_sales_summary"
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Lakehouse:
+        """The lakehouse at ``root``, or a temporary one, with its schemas created under a name of its own."""
+        root = files.qualified(spark, root or scratch_folder(spark, "lakehouse"))
+        return cls(spark, root, f"lake_{hashlib.sha256(root.encode()).hexdigest()[:12]}").create_schemas()
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
-        """Empty schemas under a name of their own, in scratch space that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "lakehouse"), f"lake_{uuid.uuid4().hex[:12]}").create_schemas()
+        """An empty lakehouse in scratch space that lasts as long as the application."""
+        return cls.at(spark, None)
 
     def schema(self, layer: str) -> str:
+        """The catalog name of one of the ``LAYERS``."""
         return f"{self.name}_{layer}"
 
     @property
@@ -68,17 +75,15 @@ class Lakehouse:
         """For each entity, the table that holds every member seen so far with its key."""
         return {PRODUCT.name: self.silver_products, CUSTOMER.name: self.silver_customers, GEO.name: self.dim_geo}
 
+    @property
+    def keyed_tables(self) -> list[KeyedTable]:
+        """The catalog's tables that have one row per key and a version."""
+        return [*self.extracts.values(), *self.key_maps.values(), self.dim_customers, self.dim_products]
+
     @property
     def tables(self) -> list[TransactionIngest | KeyedTable | AppendedTable]:
-        """The tables that the catalog knows, from bronze to gold."""
-        return [
-            self.transactions,
-            *self.extracts.values(),
-            *self.key_maps.values(),
-            self.fact_order,
-            self.dim_customers,
-            self.dim_products,
-        ]
+        """All the tables that the catalog knows."""
+        return [self.transactions, *self.keyed_tables, self.fact_order]
 
     def create_schemas(self) -> Lakehouse:
         """Create the schema of each layer, at its own location, if absent."""

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +21,6 @@ from tillhouse.plans.lakehouse import bronze, dimensions, fact, silver, views
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.schemas import CUSTOMER, ENTITIES, GEO, PRODUCT, Entity
 from tillhouse.sources import files
-from tillhouse.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def set_up(lake: Lakehouse) -> None:
 
 def pending_loads(lake: Lakehouse) -> list[int]:
     """The ingested loads that have not yet reached all three gold dimensions."""
-    finished = min(table.version for table in (lake.dim_geo, lake.dim_customers, lake.dim_products))
+    finished = _last_finished_load(lake)
     return [load_id for load_id in lake.transactions.load_ids() if load_id > finished]
 
 
@@ -59,17 +59,29 @@ def run_lakehouse(lake: Lakehouse, clock: datetime | None = None, stop_after: st
     lake.transactions.run(lake.landing_folder, _next_load_number(lake))
 
     pending = pending_loads(lake)
-    for load_id in pending:
-        _Load(lake, load_id, lake.transactions.read_load(load_id), clock).run(stages)
+    for previous, load_id in pairwise([_last_finished_load(lake), *pending]):
+        _Load(lake, load_id, previous, lake.transactions.read_load(load_id), clock).run(stages)
         if stages != STAGES:
             return []
     return pending
 
 
+def refresh_ages(lake: Lakehouse, year: int) -> None:
+    """Bring every customer's age up to ``year``. Loads only age the customers who order, so run this yearly."""
+    if pending := pending_loads(lake):
+        raise RuntimeError(f"loads {pending} of {lake.name} must be finished first")
+    set_up(lake)
+    dimensions.refresh_ages(lake.dim_customers, year)
+
+
+def _last_finished_load(lake: Lakehouse) -> int:
+    reached = min(table.version for table in (lake.dim_geo, lake.dim_customers, lake.dim_products))
+    return max((load_id for load_id in lake.transactions.load_ids() if load_id <= reached), default=0)
+
+
 def _next_load_number(lake: Lakehouse) -> int:
     """A number above every load and table version, so that a correction between loads is not taken for one."""
-    versions = [table.version for table in lake.tables if isinstance(table, KeyedTable)]
-    return max(versions + lake.transactions.load_ids()) + 1
+    return max([table.version for table in lake.keyed_tables] + lake.transactions.load_ids()) + 1
 
 
 @dataclass(frozen=True)
@@ -78,6 +90,7 @@ class _Load:
 
     lake: Lakehouse
     number: int
+    previous: int
     transactions: DataFrame
     clock: datetime
 
@@ -109,13 +122,12 @@ class _Load:
         silver.upsert_extract(table, extract, self.clock, version=self.number, record_feed=record_feed)
 
     def _customers(self) -> None:
-        table = self.lake.dim_customers
-        changed = newest_upserts(self.lake.silver_customers.feed(after_version=table.version), CUSTOMER.key)
-        table.upsert(dimensions.customer_rows(changed, self.clock.year), self.number)
+        changed = newest_upserts(self.lake.silver_customers.feed(after_version=self.previous), CUSTOMER.key)
+        self.lake.dim_customers.upsert(dimensions.customer_rows(changed, self.clock.year), self.number)
 
     def _products(self) -> None:
         """Every product sold in this load is in the feed, so no stored price goes stale."""
-        table, sales = self.lake.dim_products, self.lake.product_sales
+        sales = self.lake.product_sales
         dimensions.add_product_sales(sales, self.lake.fact_order.read([self.number]), self.number)
-        changed = newest_upserts(self.lake.silver_products.feed(after_version=table.version), PRODUCT.key)
-        table.upsert(dimensions.product_rows(changed, sales.read()), self.number)
+        changed = newest_upserts(self.lake.silver_products.feed(after_version=self.previous), PRODUCT.key)
+        self.lake.dim_products.upsert(dimensions.product_rows(changed, sales.read()), self.number)

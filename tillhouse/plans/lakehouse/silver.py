@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import merge
+from tillhouse.operators.changes import high_watermark
 from tillhouse.sources.replay import in_time_order
 from tillhouse.tables import KeyedTable
 
@@ -40,6 +41,11 @@ def upsert_extract(
 def upsert_archive(
     table: KeyedTable, extracts: DataFrame, *, only_changed: bool = False, record_feed: bool = True
 ) -> None:
-    """Upsert archived extracts oldest first, each as its own commit with its ``extracted_at`` as the clock."""
+    """Upsert archived extracts oldest first, each as its own commit with its ``extracted_at`` as the clock.
+
+    Extracts that are no newer than the table's last change are skipped, so a stopped run can be run again.
+    """
+    if table.version and (applied_until := high_watermark(table.read())):
+        extracts = extracts.where(F.col("extracted_at") > F.lit(applied_until))
     for clock, extract in in_time_order(extracts, "extracted_at"):
         upsert_extract(table, extract, clock, only_changed=only_changed, record_feed=record_feed)

@@ -8,9 +8,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.addresses import door_numbers, has_garbled_number, plain_address, plain_words
+from tillhouse.functions.addresses import door_numbers, has_garbled_number, has_postcode, plain_address, plain_words
+from tillhouse.functions.logic import only_value
 from tillhouse.functions.orders import order_count
-from tillhouse.operators.graph import label_components
+from tillhouse.operators.graph import label_components, link_members
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import number_rows
 from tillhouse.operators.similarity import without_character
@@ -30,8 +31,9 @@ def merge_variants(transactions: DataFrame) -> DataFrame:
     """Map every distinct (address, city, state, country) to the place that it means.
 
     Rows are merged if they read the same without case, accents, punctuation, abbreviations and delivery
-    notes; if one is a rare slip of one character away from the other; or if one lacks its city, state or
-    country and fits exactly one fuller place. Different house or unit numbers are never merged.
+    notes; if one is a rare slip of one character away from the other; if they have the same address down to
+    the postcode in one city or country; or if one lacks its city, state or country and fits exactly one
+    fuller place. Different house or unit numbers are never merged.
 
     Each row gets a ``place_key``, the number of ``variants`` of its place, and the place's most complete and
     most used spelling as ``place_address``, ``place_city``, ``place_state`` and ``place_country``.
@@ -42,8 +44,9 @@ def merge_variants(transactions: DataFrame) -> DataFrame:
 
     addressed = variants.where(F.col("plain_address").isNotNull())
     forms = materialize(addressed.groupBy("form", *_PARTS).agg(F.sum("order_count").alias("orders")))
-    corrected = materialize(label_components(forms, "form", _typing_mistakes(forms), "place"))
-    completed = corrected.join(_completions(corrected), "form", "left")
+    edges = _typing_mistakes(forms).union(_same_postal_address(forms))
+    corrected = materialize(label_components(forms, "form", edges, "place"))
+    completed = corrected.join(_completions(corrected).hint("merge"), "form", "left")
     place_of_form = completed.select("form", F.coalesce("completed", "place").alias("place"))
     placed = lookup(variants, place_of_form, ["form"], "left").withColumn("place", F.coalesce("place", "form"))
     return _name_places(materialize(placed))
@@ -83,15 +86,23 @@ def _typing_mistakes(forms: DataFrame) -> DataFrame:
     return mistakes.groupBy("form").agg(F.max("leader")["form"].alias("meant"))
 
 
+def _same_postal_address(forms: DataFrame) -> DataFrame:
+    """Edges between the forms of one address with a postcode whose regions have been renamed or mixed up."""
+    regions = forms.where(has_postcode(F.col("plain_address"))).unpivot(
+        ["form", "plain_address"], ["plain_city", "plain_country"], "level", "region"
+    )
+    return link_members(regions.dropna(), "form", ["plain_address", "level", "region"])
+
+
 def _completions(forms: DataFrame) -> DataFrame:
     """``(form, completed)``: the forms that can only be one fuller place with parts left out."""
     regions = product(*[(F.lit(None), F.col(part)) for part in _PARTS[1:]])
     with_gaps = F.explode(F.array(*[_form(["plain_address", *region]) for region in regions]))
     shortened = forms.select("form", "place", with_gaps.alias("shorter")).where(F.col("shorter") != F.col("form"))
     # Only the fullest forms name a place; one that is itself short of another would count that place twice.
-    fullest = shortened.join(shortened.select(F.col("shorter").alias("form")).distinct(), "form", "left_anti")
-    only_place = F.when(F.min("place") == F.max("place"), F.min("place"))
-    return fullest.groupBy(F.col("shorter").alias("form")).agg(only_place.alias("completed"))
+    incomplete = shortened.select(F.col("shorter").alias("form")).distinct()
+    fullest = shortened.join(incomplete.hint("merge"), "form", "left_anti")
+    return fullest.groupBy(F.col("shorter").alias("form")).agg(only_value("place").alias("completed"))
 
 
 def _name_places(variants: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def segment_customers(orders: DataFrame, segments: int = 5, starts: int = 3) ->
     measures = (F.col("recency_days"), F.col("order_count"), F.greatest(from_cents("cents"), F.lit(0.0)))
     logged = customers.withColumn("measures", array_to_vector(F.array(*map(F.log1p, measures))))
     points = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(logged).transform(logged)
-    attempts = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)]
-    fits = side_by_side(orders.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
+    # The block solver fails on fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, tol=0.01, solver="row", predictionCol="segment")
+    fits = side_by_side(orders.sparkSession, [partial(k_means(seed=seed).fit, points) for seed in range(starts)])
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).select(*shown, "segment")

@@ -10,6 +10,8 @@ from pyspark.sql.types import FractionalType, StructField
 
 from tillhouse.functions.dates import utc_date, utc_month
 from tillhouse.functions.logic import any_null
+from tillhouse.functions.money import from_cents, percent
+from tillhouse.functions.orders import order_count, order_month, revenue_cents
 from tillhouse.schemas import BIGINT, STRING, TIMESTAMP, TRANSACTION, columns
 from tillhouse.sources.datasets import small_frame
 
@@ -119,3 +121,22 @@ def audit_deliveries(transactions: DataFrame) -> DataFrame:
     return contents.join(resends, delivery).select(
         *delivery, "row_count", "repeated_rows", "resent_rows", "late_rows", "future_rows", "order_dates"
     )
+
+
+def restatements(transactions: DataFrame) -> DataFrame:
+    """How much each delivery adds to the months that earlier deliveries had already put into the reports."""
+    earlier = Window.partitionBy("month").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    additions = (
+        transactions.where(F.col("order_datetime").isNotNull())
+        .groupBy(order_month(), "landed_at")
+        .agg(order_count(), revenue_cents())
+        .withColumn("reported_cents", F.sum("cents").over(earlier))
+    )
+    return additions.where(F.col("reported_cents").isNotNull()).select(
+        "month",
+        "landed_at",
+        F.col("order_count").alias("orders_added"),
+        from_cents("reported_cents").alias("revenue_before"),
+        from_cents("cents").alias("revenue_added"),
+        percent("cents", "reported_cents").alias("change_pct"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,19 @@ def orphans(orders: DataFrame, products: DataFrame, locations: DataFrame, custom
 
     checked = lookup_all(orders, known_ids, "left").where(any_null(f"{name}_found" for name in tables))
     return checked.select("order_id", *map(status, tables), "total_amount")
+
+
+def missing_members(orders: DataFrame, products: DataFrame, locations: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ids that orders use and their table lacks: the rows to ask the source for, and what hangs on each."""
+
+    def missing_from(name: str, table: DataFrame) -> DataFrame:
+        used = (
+            orders.where(F.col(f"{name}_id").isNotNull())
+            .groupBy(f"{name}_id")
+            .agg(F.min("order_datetime").alias("first_order_at"), order_count(), revenue())
+        )
+        unknown = used.join(table, f"{name}_id", "left_anti").withColumnRenamed(f"{name}_id", "member_id")
+        return unknown.select(F.lit(name).alias("dimension"), "*")
+
+    tables = {"product": products, "location": locations, "customer": customers}
+    return reduce(DataFrame.union, (missing_from(name, table) for name, table in tables.items()))

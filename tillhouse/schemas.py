@@ -48,6 +48,7 @@ class Entity:
 
     @property
     def key(self) -> str:
+        """The name of the surrogate key column."""
         return f"{self.name}_key"
 
     @property
@@ -55,20 +56,29 @@ class Entity:
         """The natural key: the columns that together identify one member."""
         return self.attribute_schema.fieldNames()
 
+    @property
+    def label(self) -> str:
+        """The attribute by which people know a member: its code, name or address."""
+        return self.attributes[0]
+
     @property
     def keyed_schema(self) -> StructType:
+        """A member with its key."""
         return concat(columns(**{self.key: BIGINT}), self.attribute_schema)
 
     @property
     def audited_schema(self) -> StructType:
+        """A row of an upserted table."""
         return concat(self.keyed_schema, AUDIT_STAMPS)
 
     @property
     def extract_schema(self) -> StructType:
+        """A row of an archive of keyed extracts."""
         return concat(self.keyed_schema, columns(extracted_at=TIMESTAMP))
 
     @property
     def feed_schema(self) -> StructType:
+        """A row of an upserted table's change feed."""
         return concat(self.audited_schema, CHANGE_COLUMNS)
 
 

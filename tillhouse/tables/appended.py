@@ -28,6 +28,7 @@ class AppendedTable:
 
     @property
     def stored_schema(self) -> StructType:
+        """The table's columns and ``load_id``."""
         return concat(self.schema, columns(**{LOAD_ID: BIGINT}))
 
     def create(self) -> AppendedTable:
@@ -38,9 +39,15 @@ class AppendedTable:
         return self
 
     def load_ids(self) -> list[int]:
+        """The numbers of the stored loads, ascending."""
         return files.folder_numbers(self.spark, self.folder, LOAD_ID)
 
+    def next_load_id(self) -> int:
+        """The number that follows the newest load's."""
+        return max(self.load_ids(), default=0) + 1
+
     def has_load(self, load_id: int) -> bool:
+        """Whether the load is stored. If so, all of it is."""
         return files.exists(self.spark, self._load_folder(load_id))
 
     def read(self, load_ids: Sequence[int] | None = None) -> DataFrame:

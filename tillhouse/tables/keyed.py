@@ -42,10 +42,12 @@ class KeyedTable:
     name: str | None = None
 
     def versions(self) -> list[int]:
+        """The numbers of the stored versions, ascending. They may have gaps."""
         return [number for number in files.folder_numbers(self.spark, self.folder, "version") if number > 0]
 
     @property
     def version(self) -> int:
+        """The number of the newest version."""
         return max(self.versions(), default=0)
 
     def create(self) -> KeyedTable:
