@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.datasets import TABLE_SCHEMAS, small_frame
@@ -77,6 +79,19 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def crash_after(monkeypatch, owner, method, run):
+    """Call ``run`` with a crash placed right behind a write, before the stream can record its progress."""
+    write = getattr(owner, method)
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        patch.setattr(owner, method, write_and_crash)
+        run()
+
+
 def _in_utc(column):
     return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
 

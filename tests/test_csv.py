@@ -4,11 +4,12 @@ import re
 from datetime import date
 from itertools import product
 
-from tests.helpers import at, bag, final_plan, frame, tuples
+from tests.helpers import at, bag, crash_after, final_plan, frame, tuples
 from tillhouse.jobs.ingestion import csv_rejects, export_transactions_csv
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources import csv
 from tillhouse.streaming.landing import CsvLanding
+from tillhouse.tables import AppendedTable
 
 GOOD = '1,2024-04-05 3:7:9,aBc-01234,Lamp,,Toys,2,40.5,"1 Elm St, 2",Alby,North,Avia,Ada Lind,Single,Other,1990-02-03'
 
@@ -71,6 +72,20 @@ def test_each_file_is_landed_once_and_bad_lines_keep_their_file_name(spark, tmp_
     assert set_aside == {("april.csv", "total_quantity", bad_quantity, 1), ("may.csv", "shape", GOOD[:30], 2)}
 
 
+def test_a_landing_that_fails_halfway_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "april.csv").write_text(f"{GOOD}\nbroken")
+    landing = landing_in(spark, tmp_path)
+    crash_after(monkeypatch, AppendedTable, "append", lambda: landing.run(str(raw)))
+    assert list((tmp_path / "landing").iterdir()) == []
+
+    (raw / "may.csv").write_text("broken too")
+    landing.run(str(raw))
+    assert landing.landed.read().count() == 1
+    assert sorted(tuples(landing.quarantined.read().select("line_text"))) == [("broken",), ("broken too",)]
+
+
 def test_a_line_is_split_only_once(spark, sample_dir):
     assert final_plan(csv_rejects(spark, sample_dir)).count("from_csv") == 1
 

@@ -5,10 +5,9 @@ from functools import partial
 from typing import NamedTuple
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, at, bag, duck, frame, tuples
+from tests.helpers import assert_same_table, at, bag, crash_after, duck, frame, tuples
 from tillhouse.jobs import equivalent_sql
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.schemas import DELIVERED_TRANSACTION, PRODUCT, TRANSACTION
@@ -51,19 +50,6 @@ def deliver(spark, tmp_path):
     return deliver_and_run
 
 
-def crash_after(monkeypatch, owner, method, run):
-    """Call ``run`` with a crash placed right behind a write, before the stream can record its progress."""
-    write = getattr(owner, method)
-
-    def write_and_crash(*arguments):
-        write(*arguments)
-        raise RuntimeError("simulated crash")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        patch.setattr(owner, method, write_and_crash)
-        run()
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrival_with_a_crash(spark, awkward_dir, deliver, monkeypatch, name):
     table, update, last_write = STREAMS[name]

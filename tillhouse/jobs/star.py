@@ -22,7 +22,7 @@ from tillhouse.plans.lakehouse import Lakehouse, bronze, dimensions, fact, silve
 from tillhouse.schemas import CUSTOMER, ENTITIES, FACT_ORDER, GEO, MEASURES, PRODUCT, TRANSACTION, Entity
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.replay import split_at
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.tables import KeyedTable
 
 LABELS = [entity.label for entity in ENTITIES]
@@ -131,7 +131,7 @@ def fact_order_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
         *[entity.key for entity in ENTITIES],
         *MEASURES.fieldNames(),
     )
-    return fact.describe(facts, key_maps, LABELS)
+    return fact.describe(materialize(facts), key_maps, LABELS)
 
 
 def refresh_dim_customers(

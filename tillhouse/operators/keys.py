@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import unseen_rows
-from tillhouse.schemas import BIGINT, columns
-from tillhouse.sources.datasets import small_frame
 from tillhouse.sources.scratch import materialize
 
 # monotonically_increasing_id holds a row's position within its task in the low 33 bits.
@@ -34,23 +32,16 @@ def fill_keys(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
 
     Each task numbers its own rows, and adds the count of the tasks before it. The local numbers are
     written out before they are counted, so a lost executor cannot renumber rows between the two steps.
-    Only one count per task is collected and broadcast; no row is shuffled.
+    Only one count per task is collected; no row is shuffled.
     """
-    is_new = F.col(key).isNull()
-    tagged = materialize(
-        rows.sortWithinPartitions(is_new.desc()).withColumn("_slot", F.monotonically_increasing_id())
-    ).withColumn("_task", F.shiftright("_slot", _POSITION_BITS))
-
-    counts = sorted(tagged.where(is_new).groupBy("_task").count().collect())
-    first_keys = accumulate((count for _, count in counts), initial=after + 1)
-    starts = small_frame(
-        rows.sparkSession,
-        [(task, first_key) for (task, _), first_key in zip(counts, first_keys)],
-        columns(_task=BIGINT, _first_key=BIGINT),
-    )
-    issued = F.col("_first_key") + F.col("_slot") % (1 << _POSITION_BITS)
-    numbered = tagged.join(F.broadcast(starts), "_task", "left")
-    return numbered.withColumn(key, F.coalesce(key, issued)).select(rows.columns)
+    is_new, task = F.col(key).isNull(), F.shiftright("_slot", _POSITION_BITS).cast("int")
+    tagged = materialize(rows.sortWithinPartitions(is_new.desc()).withColumn("_slot", F.monotonically_increasing_id()))
+
+    counts = dict(tagged.where(is_new).groupBy(task).count().collect())
+    first_keys = accumulate((counts.get(earlier, 0) for earlier in range(max(counts, default=0))), initial=after + 1)
+    first_key = F.get(F.expr(f"array({', '.join(f'{number}L' for number in first_keys)})"), task)
+    issued = first_key + F.col("_slot") % (1 << _POSITION_BITS)
+    return tagged.withColumn(key, F.coalesce(key, issued)).select(rows.columns)
 
 
 def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:

@@ -52,7 +52,7 @@ def _keys_by_fingerprint(key_map: DataFrame, entity: Entity, null_safe: bool) ->
 
 
 def describe(facts: DataFrame, key_maps: Mapping[str, DataFrame], attributes: list[str]) -> DataFrame:
-    """Look the named ``attributes`` up through the keys of ``facts``; null where the key is."""
+    """Look the named ``attributes`` up through the keys of stored ``facts``; null where the key is."""
     tables = [
         (key_maps[entity.name].select(entity.key, *wanted), [entity.key])
         for entity in ENTITIES

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.logic import any_null, only_value
 from tillhouse.operators.joins import lookup_all
 from tillhouse.schemas import ENTITIES, GEO, TRANSACTION, Entity
@@ -31,16 +34,20 @@ def mend_lines(lines: DataFrame) -> DataFrame:
     A repair is only a guess: a stray comma may belong to the country, and 03/04 may be March or April. So a
     mended line must be valid, must name a place or person that good lines name too, and must be the only such.
     """
-    parsed = csv.parse_lines(lines)
+    rejected_line = F.when(F.col("reason").isNotNull(), F.struct(*lines.columns))
+    evidence = [name for names in _EVIDENCE.values() for name in names]
+    parsed = materialize(csv.parse_lines(lines).select(rejected_line.alias("original"), *evidence))
+    good, bad = parsed.where(F.col("original").isNull()), parsed.where(F.col("original").isNotNull())
+
     attempts = [
-        F.struct(F.lit(name).alias("repair"), F.regexp_replace("line_text", pattern, replacement).alias("line_text"))
+        F.struct(F.lit(name), F.regexp_replace("original.line_text", pattern, replacement))
         for name, (pattern, replacement, _) in REPAIRS.items()
     ]
-    guesses = csv.rejected(parsed).select(F.struct(*lines.columns).alias("original"), F.inline(F.array(*attempts)))
+    guesses = bad.select("original", F.inline(F.array(*attempts)).alias("repair", "line_text"))
     valid = materialize(csv.parse_lines(guesses).where(F.col("reason").isNull()))
 
     known = [
-        (csv.accepted(parsed).select(*names).distinct().withColumn(f"known_{kind}", F.lit(True)), names)
+        (good.select(*names).distinct().withColumn(f"known_{kind}", F.lit(True)), names)
         for kind, names in _EVIDENCE.items()
     ]
     confirmations = [F.when(F.col("repair") == name, F.col(f"known_{kind}")) for name, (*_, kind) in REPAIRS.items()]
@@ -60,7 +67,8 @@ def fill_attributes(transactions: DataFrame) -> DataFrame:
     A null attribute costs an order its key, and so its place in the reports. A product, customer or place
     is completed if it lacks one attribute, other than its label. ``filled_count`` counts a row's filled values.
     """
-    tables = [(materialize(_completions(transactions, entity)), entity.attributes) for entity in ENTITIES]
+    found = side_by_side(transactions.sparkSession, [partial(_completions, transactions, each) for each in ENTITIES])
+    tables = [(completions, entity.attributes) for completions, entity in zip(found, ENTITIES)]
     whole = {entity.name: F.col(f"whole_{entity.name}") for entity in ENTITIES}
     filled = {name: F.coalesce(name, whole[entity.name][name]) for entity in ENTITIES for name in entity.attributes}
     filled_count = sum(member.isNotNull().cast("int") for member in whole.values())
@@ -78,7 +86,7 @@ def _completions(transactions: DataFrame, entity: Entity) -> DataFrame:
     is_incomplete, member = any_null(entity.attributes), F.struct(*entity.attributes)
     with_gaps = [member.withField(name, F.lit(None)) for name in entity.attributes if name != entity.label]
     looks_like = F.when(is_incomplete, F.array(member)).otherwise(F.array(*with_gaps))
-    return (
+    return materialize(
         transactions.select(entity.attributes)
         .distinct()
         .select(F.inline(looks_like), F.when(~is_incomplete, member).alias("candidate"))

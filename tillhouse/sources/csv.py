@@ -62,14 +62,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     that does not fit its type. Spark's CSV parser only splits the lines that have passed the shape check: on
     its own it accepts stray quotes and padded or exponent numbers, and cannot tell which field failed.
     """
-    # Each step ends in a generator, which the optimizer cannot inline into the filters and columns that
-    # follow, so that every line is parsed once.
+    # The optimizer cannot inline a generator into the filters that follow, so every line is split once.
     line = F.col("line_text")
     fields = F.when(line.rlike(_RECORD), F.from_csv(line, _TEXT_COLUMNS))
     split = lines.where(~line.isin("", HEADER)).select("*", F.explode(F.array(fields)).alias("_text"))
 
     values = [_typed(F.col("_text")[field.name], field.dataType).alias(field.name) for field in TRANSACTION]
-    typed = split.select("*", F.inline(F.array(F.struct(*values))))
+    typed = split.select("*", *values)
 
     misfits = [
         F.when(F.col("_text")[field.name].isNotNull() & F.col(field.name).isNull(), field.name)
@@ -80,11 +79,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_text")
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The typed transactions of the good lines of ``parse_lines``."""
-    return parsed.where(F.col("reason").isNull()).select(TRANSACTION.fieldNames())
-
-
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad lines of ``parse_lines`` as they came, with their reason."""
     return parsed.where(F.col("reason").isNotNull()).drop(*TRANSACTION.fieldNames())

@@ -65,22 +65,33 @@ def folder_numbers(spark: SparkSession, parent: str, label: str) -> list[int]:
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a hidden path to write to, and rename it to ``folder`` once the block has succeeded.
+def drafting(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new path below ``parent`` that readers do not see. What the block leaves there is removed."""
+    own_folder = f"{parent}/.draft-{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, own_folder)
+    try:
+        yield f"{own_folder}/rows"
+    finally:
+        file_system.delete(located, True)
+
+
+def publish(spark: SparkSession, draft: str, folder: str) -> None:
+    """Rename a finished draft to ``folder``. Nothing that exists is ever overwritten.
 
     ``folder`` therefore appears whole or not at all, however many writes went into it, and a restarted
-    job can tell from its existence that the step is done. Nothing that exists is ever overwritten. Like
-    streaming checkpoints, this needs a file system that renames atomically, and one writer at a time.
+    job can tell from its existence that the step is done. Like streaming checkpoints, this needs a file
+    system that renames atomically, and one writer at a time.
     """
-    parent, name = posixpath.split(folder.rstrip("/"))
-    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-    file_system, own_draft = _locate(spark, draft)
-    try:
-        yield f"{draft}/{name}"
-        target = _hadoop_path(spark, folder)
-        if file_system.exists(target):
-            raise FileExistsError(f"{folder} has already been published")
-        if not file_system.rename(_hadoop_path(spark, f"{draft}/{name}"), target):
-            raise OSError(f"could not publish {folder}")
-    finally:
-        file_system.delete(own_draft, True)
+    file_system, target = _locate(spark, folder)
+    if file_system.exists(target):
+        raise FileExistsError(f"{folder} has already been published")
+    if not file_system.rename(_hadoop_path(spark, draft), target):
+        raise OSError(f"could not publish {folder}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a hidden path to write to, and ``publish`` it as ``folder`` once the block has succeeded."""
+    with drafting(spark, posixpath.dirname(folder.rstrip("/"))) as draft:
+        yield draft
+        publish(spark, draft, folder)

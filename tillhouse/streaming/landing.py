@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import STRING, TRANSACTION, columns
-from tillhouse.sources import csv
+from tillhouse.sources import csv, files
 from tillhouse.streaming.runner import run_batches, watch
 from tillhouse.tables import AppendedTable
 
@@ -30,12 +29,18 @@ class CsvLanding:
         run_batches(named, self.checkpoint, self._land)
 
     def _land(self, lines: DataFrame, load_id: int) -> None:
-        parsed = csv.parse_lines(lines)
-        # The text of a good line is not needed again, and would double the size of the cache.
-        parsed = parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-        parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.quarantined.append(csv.rejected(parsed).hint("rebalance"), load_id)
-            self.landed.append(csv.accepted(parsed), load_id)
-        finally:
-            parsed.unpersist()
+        """Parse every line once: one write parts good lines from bad, and the good files are moved into place."""
+        if self.landed.has_load(load_id):
+            return
+        is_good = F.col("reason").isNull()
+        rejection = F.when(~is_good, F.struct(REJECTED_LINE.fieldNames()))
+        judged = csv.parse_lines(lines).select(
+            *TRANSACTION.fieldNames(), rejection.alias("rejection"), is_good.alias("is_good")
+        )
+        with files.drafting(self.spark, self.landed.folder) as draft:
+            judged.write.parquet(draft, partitionBy="is_good")
+            bad_lines = self.spark.read.schema(judged.schema).parquet(draft).where(~F.col("is_good"))
+            self.quarantined.append(bad_lines.select("rejection.*"), load_id)
+            good_files = f"{draft}/is_good=true"
+            files.make_folder(self.spark, good_files)
+            files.publish(self.spark, good_files, self.landed.load_folder(load_id))

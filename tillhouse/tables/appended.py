@@ -48,13 +48,13 @@ class AppendedTable:
 
     def has_load(self, load_id: int) -> bool:
         """Whether the load is stored. If so, all of it is."""
-        return files.exists(self.spark, self._load_folder(load_id))
+        return files.exists(self.spark, self.load_folder(load_id))
 
     def read(self, load_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, or of all, each with its ``load_id``."""
         if load_ids is None and self.name:
             return self.spark.table(self.name).select(self.stored_schema.fieldNames())
-        folders = [self._load_folder(number) for number in (self.load_ids() if load_ids is None else load_ids)]
+        folders = [self.load_folder(number) for number in (self.load_ids() if load_ids is None else load_ids)]
         stored = read_folders(self.spark, folders, self.stored_schema, basePath=self.folder)
         return stored.select(self.stored_schema.fieldNames())
 
@@ -62,10 +62,11 @@ class AppendedTable:
         """Add ``rows`` as one load, unless a load of that number is there already."""
         if self.has_load(load_id):
             return
-        with files.publishing(self.spark, self._load_folder(load_id)) as draft:
+        with files.publishing(self.spark, self.load_folder(load_id)) as draft:
             write_typed(rows, draft, self.schema, self.partition_by)
         if self.name:
             self.create()
 
-    def _load_folder(self, load_id: int) -> str:
+    def load_folder(self, load_id: int) -> str:
+        """Where the files of one load lie."""
         return f"{self.folder}/{LOAD_ID}={load_id}"
