@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_table, at, bag, duck, final_plan, frame, settings, tuples
@@ -69,6 +70,21 @@ def test_a_load_survives_a_stop_after_every_stage(spark):
     ]
 
 
+def test_an_ingest_that_breaks_off_adds_no_order_twice(spark, tmp_path):
+    lake = Lakehouse.at(spark, str(tmp_path))
+    deliver(lake, ("2024-04-01", "abc-1", "Ada Lind", 10.0))
+    deliver(lake, ("2024-04-02", "abc-2", "Bo Ek", 30.0))
+    unfinished = next(tmp_path.glob("landing/*/*.parquet"))
+    content = unfinished.read_bytes()
+
+    unfinished.write_bytes(bytes(len(content)))
+    with pytest.raises(StreamingQueryException):
+        run_lakehouse(lake, at("2024-05-01"))
+    unfinished.write_bytes(content)
+    run_lakehouse(lake, at("2024-05-01"))
+    assert set(tuples(control.layer_totals(lake).select("order_count", "revenue"))) == {(2, 40.0)}
+
+
 def test_corrections_between_loads_cost_no_load(spark):
     lake = Lakehouse.temporary(spark)
     deliver(lake, ("2024-04-01", "abc-1", "Ada Lind", 10.0), ("2024-04-02", "abc-1", "Bo Ek", 10.0))

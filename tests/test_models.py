@@ -12,6 +12,7 @@ from tillhouse.jobs.defaults import NEW_YEAR
 from tillhouse.plans.models.amounts import predict_amounts
 from tillhouse.plans.models.categories import predict_categories
 from tillhouse.plans.models.forecast import forecast_revenue
+from tillhouse.plans.models.recommendations import recommend
 from tillhouse.plans.models.repeat_purchase import predict_repeat_purchases
 from tillhouse.plans.models.segments import segment_customers
 from tillhouse.sources.datasets import TABLE_SCHEMAS, read_table, read_tables
@@ -108,6 +109,14 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
     assert model > 1.25 * baseline
 
 
+def test_a_keen_buyer_still_gets_the_least_sold_products(spark):
+    keen = [(1, product) for product in range(40)]
+    others = [(100 + product, product) for product in range(45)]
+    picks = tuples(recommend(frame(spark, keen + others, "customer_id bigint, product_id bigint")))
+    assert sorted(product for customer, _, product in picks if customer == 1) == [40, 41, 42, 43, 44]
+    assert len(picks) == 5 + 45 * 10
+
+
 def test_recommendations_are_unbought_distinct_and_complete(hostile_spark, awkward_dir):
     history = tuples(duck(awkward_dir, f"FROM {HISTORY}"))
     picks = sorted(tuples(models.product_recommendations(hostile_spark, awkward_dir)))

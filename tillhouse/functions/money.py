@@ -19,13 +19,11 @@ def cents_sql(amount: str = "total_amount") -> str:
 
 
 def percent_sql(part: str, whole: str) -> str:
-    """SQL for one integer as a percentage of another, to 2 decimals; null if ``whole`` is 0."""
-    return f"double({_quotient_sql(part, whole, decimals=4)} * 100)"
+    """SQL for one integer as a percentage of another, to 2 decimals; null if ``whole`` is 0.
 
-
-def _quotient_sql(dividend: str, divisor: str, decimals: int) -> str:
-    """Decimal division, in which an exact half stays a half and goes away from zero."""
-    return f"round(try_divide(CAST({dividend} AS DECIMAL(19)), CAST({divisor} AS DECIMAL(19))), {decimals})"
+    The division is decimal, in which an exact half stays a half and goes away from zero.
+    """
+    return f"double(round(try_divide(CAST({part} AS DECIMAL(19)), CAST({whole} AS DECIMAL(19))), 4) * 100)"
 
 
 def cents(amount: str = "total_amount") -> Column:
@@ -50,4 +48,5 @@ def percent(part: str, whole: str) -> Column:
 
 def cents_per_unit(whole_cents: str, units: str) -> Column:
     """The price of one unit in whole cents, halves away from zero; null if ``units`` is 0."""
-    return F.expr(_quotient_sql(whole_cents, units, decimals=0)).cast("bigint")
+    divisor = f"nullif({units}, 0)"
+    return F.expr(f"({whole_cents}) div {divisor} + 2 * (({whole_cents}) % {divisor}) div {divisor}")

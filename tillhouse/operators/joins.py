@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,8 +75,8 @@ class KeySpread:
 
     @property
     def is_even(self) -> bool:
-        """Whether the frame has no hot key."""
-        return self._hot_keys is None
+        """Whether no key of the frame needs to be split."""
+        return self.is_small or self._hot_keys is None
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give every row one ``_salt`` of its key.
@@ -121,17 +121,10 @@ def lookup(
     if how not in JOIN_TYPES:
         raise ValueError(f"a lookup is one of {JOIN_TYPES}, not {how!r}")
     spread = spread or KeySpread(rows, on)
-    join = partial(join_on, how=how, null_safe=null_safe, condition=condition)
-    if spread.is_small and not is_exploded(table):
-        return join(rows, table, on)
-    if fits_broadcast(table):
-        return join(rows, F.broadcast(table), on)
-    if is_exploded(rows) or is_exploded(table):
-        # Spark would take an exploded side for as small as its input, and might broadcast it.
-        join = partial(join, strategy="merge")
-    if spread.is_small or spread.is_even:
-        return join(rows, table, on)
-    return join(spread.scatter(rows), spread.replicate(table), [*on, "_salt"]).drop("_salt")
+    strategy = _strategy(rows, table, spread)
+    if strategy != "broadcast" and not spread.is_even:
+        rows, table, on = spread.scatter(rows), spread.replicate(table), [*on, "_salt"]
+    return join_on(rows, table, on, how, null_safe=null_safe, condition=condition, strategy=strategy).drop("_salt")
 
 
 def lookup_all(
@@ -146,3 +139,11 @@ def lookup_all(
     for table, on in tables:
         joined = lookup(joined, table, on, how, null_safe=null_safe, spread=KeySpread(rows, on))
     return joined
+
+
+def _strategy(rows: DataFrame, table: DataFrame, spread: KeySpread) -> str | None:
+    """The join hint for a lookup, or None where Spark's own choice is safe."""
+    if not spread.is_small and fits_broadcast(table):
+        return "broadcast"
+    # Spark would take an exploded side for as small as its input, and might broadcast it.
+    return "merge" if is_exploded(rows) or is_exploded(table) else None

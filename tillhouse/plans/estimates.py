@@ -10,6 +10,7 @@ from tillhouse.functions.logic import row_hash
 from tillhouse.functions.orders import order_count, order_month, sums
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.ranking import top_k
+from tillhouse.operators.sizes import shuffle_partitions
 from tillhouse.plans.reports.common import with_country
 from tillhouse.schemas import BIGINT, CUSTOMER, TIMESTAMP, columns
 from tillhouse.sources.scratch import materialize
@@ -22,6 +23,16 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more tasks than the cluster can use, without a shuffle.
+
+    A group's sketches, one from each task, are merged in one place. This keeps their number from growing
+    with the input.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def _distinct_sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, HLL_LOG_REGISTERS)
 
@@ -29,7 +40,7 @@ def _distinct_sketch(value: Column | str) -> Column:
 def monthly_reach(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Exact orders, and estimated distinct customers and products, per country and month."""
     return (
-        with_country(orders, locations)
+        _in_long_tasks(with_country(orders, locations))
         .groupBy("country", order_month())
         .agg(
             order_count(),
@@ -49,7 +60,8 @@ class CustomerGrowth:
 
     def load(self, transactions: DataFrame, load_id: int) -> None:
         """Summarise the deliveries of load number ``load_id``, unless that has been done already."""
-        summaries = transactions.groupBy("landed_at").agg(
+        deliveries = _in_long_tasks(transactions).groupBy("landed_at")
+        summaries = deliveries.agg(
             F.count("*").alias("row_count"), _distinct_sketch(row_hash(CUSTOMER.attributes)).alias("customers")
         )
         combine = [*sums("row_count"), F.hll_union_agg("customers").alias("customers")]
@@ -71,7 +83,7 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The estimated median and upper quantiles of each category's amounts. Each is an amount that occurs."""
     estimates = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        transactions.where(F.col("total_amount").isNotNull())
+        _in_long_tasks(transactions.where(F.col("total_amount").isNotNull()))
         .groupBy("category")
         .agg(F.count("*").alias("amount_count"), *[estimates[i].alias(name) for i, name in enumerate(QUANTILES)])
     )
@@ -84,7 +96,7 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int = 200) -> DataFrame:
     only those, so the long tail of values is never shuffled.
     """
     values = rows.select(column).dropna()
-    candidates = values.stat.freqItems([column], support=1 / (2 * one_in)).first()[0]
+    candidates = _in_long_tasks(values).stat.freqItems([column], support=1 / (2 * one_in)).first()[0]
     counts = values.groupBy(F.when(F.col(column).isin(candidates), F.col(column)).alias(column)).count()
     counts = materialize(counts.withColumnRenamed("count", "approx_rows"))
     total = counts.agg(F.sum("approx_rows")).scalar()
@@ -99,7 +111,9 @@ def sample_per_country(orders: DataFrame, locations: DataFrame, size: int = 500,
     placed = with_country(orders, locations).select("country", "order_id", "order_datetime", "total_amount")
     lots = placed.withColumn("lot", F.xxhash64("order_id", F.lit(seed)))
     drawn = top_k(lots, ["country"], ["lot", "order_id"], size, "sample_no")
+    per_location = orders.groupBy("location_id").count()
+    per_country = per_location.join(locations, "location_id").groupBy("country").agg(*sums("count"))
     weight = F.col("count") / F.least("count", F.lit(size))
-    return join_on(drawn, placed.groupBy("country").count(), ["country"], null_safe=True).select(
+    return join_on(drawn, per_country, ["country"], null_safe=True).select(
         "country", "sample_no", "order_id", "order_datetime", "total_amount", weight.alias("weight")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.addresses import door_numbers, has_garbled_number, has_postcode, plain_address, plain_words
-from tillhouse.functions.logic import only_value
+from tillhouse.functions.logic import any_null, only_value
 from tillhouse.functions.orders import order_count
 from tillhouse.operators.graph import label_components, link_members
 from tillhouse.operators.joins import lookup
@@ -46,7 +46,7 @@ def merge_variants(transactions: DataFrame) -> DataFrame:
     forms = materialize(addressed.groupBy("form", *_PARTS).agg(F.sum("order_count").alias("orders")))
     edges = _typing_mistakes(forms).union(_same_postal_address(forms))
     corrected = materialize(label_components(forms, "form", edges, "place"))
-    completed = corrected.join(_completions(corrected).hint("merge"), "form", "left")
+    completed = corrected.join(_completions(corrected), "form", "left")
     place_of_form = completed.select("form", F.coalesce("completed", "place").alias("place"))
     placed = lookup(variants, place_of_form, ["form"], "left").withColumn("place", F.coalesce("place", "form"))
     return _name_places(materialize(placed))
@@ -99,9 +99,10 @@ def _completions(forms: DataFrame) -> DataFrame:
     regions = product(*[(F.lit(None), F.col(part)) for part in _PARTS[1:]])
     with_gaps = F.explode(F.array(*[_form(["plain_address", *region]) for region in regions]))
     shortened = forms.select("form", "place", with_gaps.alias("shorter")).where(F.col("shorter") != F.col("form"))
+    incomplete = materialize(forms.where(any_null(_PARTS)).select(F.col("form").alias("shorter")))
+    fits = materialize(lookup(shortened, incomplete, ["shorter"], "left_semi"))
     # Only the fullest forms name a place; one that is itself short of another would count that place twice.
-    incomplete = shortened.select(F.col("shorter").alias("form")).distinct()
-    fullest = shortened.join(incomplete.hint("merge"), "form", "left_anti")
+    fullest = fits.join(fits.select(F.col("shorter").alias("form")).distinct(), "form", "left_anti")
     return fullest.groupBy(F.col("shorter").alias("form")).agg(only_value("place").alias("completed"))
 
 

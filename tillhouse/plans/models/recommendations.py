@@ -1,6 +1,6 @@
 """Product recommendations, without ever scoring every product for every customer.
 
-Customers are sorted into a few taste groups, each group ranks all products once, and a customer gets the
+Customers are sorted into a few taste groups, each group ranks the products once, and a customer gets the
 best products of their group that they have not bought. Every step is linear in the number of purchases.
 """
 
@@ -27,7 +27,7 @@ def recommend(history: DataFrame, picks: int = 10) -> DataFrame:
     popularity = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
     members = materialize(taste_groups(bought, popularity))
     purchases = materialize(lookup(bought, members, ["customer_id"]))
-    ranking = materialize(_rank_products(purchases, popularity, members.count()))
+    ranking = materialize(_rank_products(purchases, _best_sellers(purchases, popularity, picks)))
     wanted = materialize(_first_free_positions(lookup(purchases, ranking, ["taste", "product_id"]), picks))
     return lookup(wanted, ranking, ["taste", "position"]).select("customer_id", "pick_no", "product_id")
 
@@ -63,13 +63,27 @@ def taste_groups(bought: DataFrame, popularity: DataFrame) -> DataFrame:
     return to_customers(products).select("customer_id", strongest.alias("taste"))
 
 
-def _rank_products(purchases: DataFrame, popularity: DataFrame, customer_count: int) -> DataFrame:
-    """``(taste, product_id, position)``: all products, from 1, by how many of the group's members bought them."""
-    imagined = popularity.select(
-        F.explode(F.sequence(F.lit(1), F.lit(TASTE_GROUPS))).alias("taste"),
-        "product_id",
-        (F.col("buyers") * AVERAGE_MEMBERS / max(customer_count, 1)).alias("imagined"),
-    )
+def _best_sellers(purchases: DataFrame, popularity: DataFrame, picks: int) -> DataFrame:
+    """``(taste, product_id, imagined)``: what each group's imagined average members have bought.
+
+    A group gets just enough of the best sellers that its keenest buyer still has ``picks`` of them left.
+    """
+    per_customer = purchases.groupBy("taste", "customer_id").count()
+    groups = per_customer.groupBy("taste").agg(F.max("count").alias("most"), F.count("*").alias("members")).collect()
+    customer_count = max(sum(group.members for group in groups), 1)
+    most_bought = {group.taste: group.most for group in groups}
+
+    ranked = running_sums(popularity.withColumn("products", F.lit(1)), [F.desc("buyers"), "product_id"], ["products"])
+    needed_by = [
+        F.expr(f"if(products_before < {most_bought.get(taste, 0) + picks}, {taste}L, NULL)")
+        for taste in range(1, TASTE_GROUPS + 1)
+    ]
+    imagined = (F.col("buyers") * AVERAGE_MEMBERS / customer_count).alias("imagined")
+    return ranked.select(F.explode(F.array(*needed_by)).alias("taste"), "product_id", imagined).dropna()
+
+
+def _rank_products(purchases: DataFrame, imagined: DataFrame) -> DataFrame:
+    """``(taste, product_id, position)``: from 1, by how many real and imagined members bought the product."""
     scores = (
         purchases.select("taste", "product_id")
         .unionByName(imagined, allowMissingColumns=True)

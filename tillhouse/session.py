@@ -35,6 +35,4 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
         # A local disk lists a year of date folders faster than Spark can schedule a job to list them.
         chosen["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
-        # Hadoop would put a checksum file beside every local file, which doubles the cost of a small one.
-        chosen["spark.hadoop.fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
     return SparkSession.builder.appName("tillhouse").config(map=chosen | dict(settings or {})).getOrCreate()

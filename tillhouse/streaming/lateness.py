@@ -48,6 +48,7 @@ def divert_late_orders(transactions: DataFrame, folder: str, allowance: timedelt
 
 def _watermarks(arrivals: DataFrame, allowance: timedelta) -> DataFrame:
     """For each delivery, the time in microseconds before which its orders are late; null for the first."""
+    # The window sees one row per delivery, never an order.
     earlier_deliveries = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     newest_so_far = F.unix_micros(F.max(F.max("newest_order")).over(earlier_deliveries))
     return arrivals.groupBy("landed_at").agg((newest_so_far - allowance // MICROSECOND).alias("watermark"))
