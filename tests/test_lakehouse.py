@@ -179,7 +179,7 @@ def test_a_date_range_prunes_the_other_partitions(spark, awkward_dir):
     assert re.search(r"PartitionFilters: \[[^]]*order_date#\d+ >= 2024-11-15[^]]*order_date#\d+ <= 2024-11-16", plan)
 
 
-def test_spark_splits_a_hot_place_in_the_views(hostile_spark):
+def test_a_hot_place_is_split_in_the_views_and_in_the_reports(hostile_spark):
     ids = hostile_spark.range(60_000, numPartitions=8)
     facts = ids.selectExpr(
         "if(id % 3 > 0, 1, id) AS geo_key",
@@ -193,6 +193,11 @@ def test_spark_splits_a_hot_place_in_the_views(hostile_spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
+    tables = {"hot_fact": facts, "hot_places": places, "hot_customers": customers}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
     with settings(hostile_spark, scaled_down):
-        assert "skew=true" in final_plan(views.monthly_report(facts, places))
-        assert "skew=true" in final_plan(views.demographic_report(facts, places, customers))
+        for report in (views.MONTHLY_REPORT, views.DEMOGRAPHIC_REPORT):
+            assert "skew=true" in final_plan(hostile_spark.sql(views.view_query(report, *tables)))
+    assert "_salt" in final_plan(views.monthly_report(facts, places))
+    assert "_salt" in final_plan(views.demographic_report(facts, places, customers))

@@ -1,24 +1,32 @@
 """The two published reports. They are SQL, so that the catalog can store them as views.
 
 Each scans the fact once. It is reduced to one row per buyer and country before anything else looks at
-customers, so a very busy customer shrinks to a few rows and distinct counts become plain counts. The one
-join on raw facts, to the places, has the form that Spark splits by itself when a place is hot.
+customers, so a very busy customer shrinks to a few rows and distinct counts become plain counts. That leaves
+one join on raw facts, to the places. A stored view cannot know which places will be hot, and gives that
+join the form that Spark splits by itself; the functions here measure the hot places and salt them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents_sql, percent_sql
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.tables import catalog
 
+PLACED_ORDERS = """(
+    SELECT sale.*, country, place.geo_key IS NOT NULL AS is_placed
+    FROM {fact} AS sale LEFT JOIN {places} AS place ON sale.geo_key = place.geo_key
+)"""
+
 # Orders without a known customer get no row, but count towards their country's revenue, so the shares of
 # a country need not add up to 100.
 DEMOGRAPHIC_REPORT = f"""
 WITH buyers AS (
     SELECT country, customer_key, count(*) AS orders, sum({cents_sql()}) AS cents
-    FROM {{fact}} JOIN {{places}} USING (geo_key)
+    FROM {{orders}}
     WHERE country IS NOT NULL
     GROUP BY country, customer_key
 ),
@@ -41,9 +49,9 @@ ORDER BY country, revenue_pct_share DESC
 # buyers instead. Growth compares with the country's preceding row, however many months back that lies.
 MONTHLY_REPORT = f"""
 WITH buyers AS (
-    SELECT place.geo_key IS NOT NULL AS is_placed, country, trunc(order_date, 'month') AS month,
-        customer_key, count(*) AS orders, sum({cents_sql()}) AS cents, min(order_date) AS first_in_month
-    FROM {{fact}} AS sale LEFT JOIN {{places}} AS place ON sale.geo_key = place.geo_key
+    SELECT is_placed, country, trunc(order_date, 'month') AS month, customer_key,
+        count(*) AS orders, sum({cents_sql()}) AS cents, min(order_date) AS first_in_month
+    FROM {{orders}}
     GROUP BY ALL
 ),
 debuts AS (
@@ -67,16 +75,26 @@ ORDER BY country, month
 
 def demographic_report(fact: DataFrame, places: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders, revenue and share of the country's revenue by country, age group and gender."""
-    return fact.sparkSession.sql(DEMOGRAPHIC_REPORT, fact=fact, places=places, customers=customers)
+    return fact.sparkSession.sql(DEMOGRAPHIC_REPORT, orders=_placed_orders(fact, places), customers=customers)
 
 
 def monthly_report(fact: DataFrame, places: DataFrame) -> DataFrame:
     """Orders, new customers, revenue and its growth by country and month."""
-    return fact.sparkSession.sql(MONTHLY_REPORT, fact=fact, places=places)
+    return fact.sparkSession.sql(MONTHLY_REPORT, orders=_placed_orders(fact, places))
+
+
+def view_query(report: str, fact: str, places: str, customers: str) -> str:
+    """One of the two reports as a query over the tables of the given names."""
+    return report.format(orders=PLACED_ORDERS.format(fact=fact, places=places), customers=customers)
 
 
 def create_views(lake: Lakehouse) -> None:
     """Store both reports as views over the gold tables."""
-    gold = {"fact": lake.fact_order.name, "places": lake.dim_geo.name, "customers": lake.dim_customers.name}
-    catalog.create_view(lake.spark, lake.demographic_view, DEMOGRAPHIC_REPORT.format(**gold))
-    catalog.create_view(lake.spark, lake.monthly_view, MONTHLY_REPORT.format(**gold))
+    gold = (lake.fact_order.name, lake.dim_geo.name, lake.dim_customers.name)
+    catalog.create_view(lake.spark, lake.demographic_view, view_query(DEMOGRAPHIC_REPORT, *gold))
+    catalog.create_view(lake.spark, lake.monthly_view, view_query(MONTHLY_REPORT, *gold))
+
+
+def _placed_orders(fact: DataFrame, places: DataFrame) -> DataFrame:
+    orders = fact.select("geo_key", "customer_key", "order_date", "total_amount")
+    return lookup(orders, places.select("geo_key", "country", F.lit(True).alias("is_placed")), ["geo_key"], "left")
