@@ -123,7 +123,10 @@ def test_a_large_load_splits_a_busy_date_over_several_files(spark):
         "float(id) AS total_amount",
     )
     table = Lakehouse.temporary(spark).fact_order
-    scaled_down = {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
     with settings(spark, scaled_down):
         fact.append_orders(table, fact.from_keyed_orders(orders), load_id=1)
     busiest = control.partition_sizes(table).orderBy(F.desc("order_count")).first()

@@ -36,8 +36,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the cluster")
+    session.add_argument("--conf", help="a Spark setting, over the recommended one", **assignments)
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("root", help="the folder that holds the lakehouse")
     lake.add_argument("--name", default="retail", help="the prefix of its schemas (default: %(default)s)")
@@ -67,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[result, session], help="run one job over a folder of tables")
     job.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that the command 'jobs' lists")
     job.add_argument("data_dir", help="the folder that holds the input tables")
-    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override one of its defaults")
+    job.add_argument("--set", help="override one of its defaults", **assignments)
     job.set_defaults(run=_job)
 
     commands.add_parser("jobs", help="list the jobs and their options").set_defaults(run=_list_jobs)
@@ -113,7 +115,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(arguments.local)
+    return SparkSession.getActiveSession() or build_session(arguments.local, dict(arguments.conf))
 
 
 def _existing_lakehouse(arguments: argparse.Namespace) -> Lakehouse:
@@ -134,13 +136,12 @@ def _emit(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=60)
 
 
-def _parse_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
-    """``NAME=VALUE`` texts as keyword arguments of the types that ``job`` declares."""
+def _parse_options(job: Callable[..., DataFrame], assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """Names and texts as keyword arguments of the types that ``job`` declares."""
     parsers = {int: int, date: date.fromisoformat, datetime: _utc_time, bool: _flag}
     known, types = job.__kwdefaults__ or {}, get_type_hints(job)
     options = {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
+    for name, text in assignments:
         if name not in known:
             raise SystemExit(f"{job.__name__} has no option {name!r}; it has: {_listed(known)}")
         try:
@@ -150,6 +151,13 @@ def _parse_options(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
     return options
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _utc_time(text: str) -> datetime:
     """An ISO time, taken as UTC unless it names an offset."""
     time = datetime.fromisoformat(text)

@@ -14,8 +14,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` has a size estimate that can be trusted and is within the session's broadcast limit."""
-    limit = _settings(rows.sparkSession).autoBroadcastJoinThreshold()
-    return _estimated_bytes(_plan(rows)) <= limit and not is_exploded(rows)
+    return _estimated_bytes(_plan(rows)) <= _broadcast_limit(rows.sparkSession) and not is_exploded(rows)
 
 
 def is_exploded(rows: DataFrame) -> bool:
@@ -25,10 +24,14 @@ def is_exploded(rows: DataFrame) -> bool:
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` is computed from adds up to no more than one file split."""
+    """Whether everything that ``rows`` is computed from adds up to no more than the broadcast limit."""
     inputs = _plan(rows).collectLeaves()
     total = sum(_estimated_bytes(inputs.apply(position)) for position in range(inputs.size()))
-    return total <= _settings(rows.sparkSession).filesMaxPartitionBytes()
+    return total <= _broadcast_limit(rows.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return _settings(spark).autoBroadcastJoinThreshold()
 
 
 def _settings(spark: SparkSession):

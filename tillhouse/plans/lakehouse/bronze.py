@@ -36,15 +36,17 @@ def latest_product_per_code(transactions: DataFrame) -> DataFrame:
     ``variant_count`` tells how many descriptions a code has had.
     """
     description = ["name", "brand", "category"]
-    # Orders are first reduced by a plain maximum, which needs no sort, and with their codes as they stand.
-    sightings = (
+    variants = (
         transactions.where(F.col("product_code").isNotNull())
-        .groupBy("product_code", *description, "landed_at")
-        .agg(F.max("order_datetime").alias("last_ordered_at"))
+        .groupBy(F.upper("product_code").alias("product_code"), *description)
+        .agg(F.max(F.struct("order_datetime", "landed_at")).alias("last_seen"))
     )
-    latest = sightings.groupBy(F.upper("product_code").alias("product_code")).agg(
-        F.max(F.struct("last_ordered_at", "landed_at", *description)).alias("latest"),
-        F.count_distinct(F.struct(*description)).alias("variant_count"),
+    latest = variants.groupBy("product_code").agg(
+        F.max(F.struct("last_seen", *description)).alias("latest"), F.count("*").alias("variant_count")
+    )
+    return latest.select(
+        "product_code",
+        *[f"latest.{name}" for name in description],
+        F.col("latest.last_seen.order_datetime").alias("last_ordered_at"),
+        "variant_count",
     )
-    shown = [f"latest.{name}" for name in (*description, "last_ordered_at")]
-    return latest.select("product_code", *shown, "variant_count")

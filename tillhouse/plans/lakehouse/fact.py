@@ -78,8 +78,10 @@ def cluster_by_date(facts: DataFrame) -> DataFrame:
     dealt over all cores.
     """
     if has_small_input(facts):
-        return facts.repartition(facts.sparkSession.sparkContext.defaultParallelism, "order_date")
-    return facts.hint("rebalance", "order_date")
+        by_date = facts.repartition(facts.sparkSession.sparkContext.defaultParallelism, "order_date")
+    else:
+        by_date = facts.hint("rebalance", "order_date")
+    return by_date.sortWithinPartitions("order_date")
 
 
 def append_orders(fact: AppendedTable, facts: DataFrame, load_id: int) -> None:

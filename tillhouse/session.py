@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Landing, ingest and upserts write to one or two partitions at a time, for which no sort is needed.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches per country and month stay in a hash map instead of forcing a sort of the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Loads and micro-batches repeat the same plans, so their compiled code is kept and shared between them.

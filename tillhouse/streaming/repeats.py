@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import unseen_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.runner import run_batches
 from tillhouse.tables import AppendedTable
 from tillhouse.tables.appended import LOAD_ID
@@ -24,15 +25,16 @@ def keep_first_copies(transactions: DataFrame, folder: str) -> DataFrame:
     table = AppendedTable(spark, f"{folder}/rows", rows.schema)
     file_index = AppendedTable(spark, f"{folder}/files", rows.select("source_file").schema)
 
-    def stored_rows_of_same_files(load_id: int) -> DataFrame:
-        arrived_files = file_index.read([load_id]).select("source_file")
-        earlier = file_index.read([number for number in file_index.load_ids() if number < load_id])
-        related = earlier.join(arrived_files, "source_file", "left_semi").select(LOAD_ID).distinct().collect()
+    def stored_rows_of_same_files(batch: DataFrame) -> DataFrame:
+        if not file_index.load_ids():
+            return table.read([])
+        arrived_files = materialize(batch.select("source_file").distinct())
+        related = file_index.read().join(arrived_files, "source_file", "left_semi").select(LOAD_ID).distinct().collect()
         return lookup(table.read([number for (number,) in related]), arrived_files, ["source_file"], "left_semi")
 
     def take(batch: DataFrame, load_id: int) -> None:
-        file_index.append(batch.select("source_file").distinct(), load_id)
-        table.append(unseen_rows(stored_rows_of_same_files(load_id), batch), load_id)
+        table.append(unseen_rows(stored_rows_of_same_files(batch), batch), load_id)
+        file_index.append(table.read([load_id]).select("source_file").distinct(), load_id)
 
     run_batches(rows, f"{folder}/checkpoint", take)
     return table.read().drop(LOAD_ID)
