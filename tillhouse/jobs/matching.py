@@ -18,6 +18,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_groups(read_table(spark, data_dir, "transactions_raw"))
 
 
+def customer_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each person's customer records into one, with their orders and revenue added up."""
+    return customers.master_records(read_table(spark, data_dir, "transactions_raw"))
+
+
 def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers who are connected through locations they use repeatedly."""
     return customers.address_sharing_groups(read_table(spark, data_dir, "shop_orders"))

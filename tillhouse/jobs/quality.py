@@ -68,6 +68,13 @@ def key_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.members_with_several_keys(read_table(spark, data_dir, "customer_extracts"), CUSTOMER)
 
 
+def rekey_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders whose customer key now stands for someone else, and the key that they should have."""
+    orders, extracts = read_tables(spark, data_dir, "shop_orders", "customer_extracts")
+    keyed = orders.select("order_id", "order_datetime", F.col("customer_id").alias(CUSTOMER.key))
+    return dimensions.rekeyed_orders(keyed, extracts, CUSTOMER)
+
+
 def restated_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the orders and revenue that later customer upserts have moved to other attribute values."""
     orders, extracts = read_tables(spark, data_dir, "shop_orders", "customer_extracts")

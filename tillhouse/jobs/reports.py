@@ -87,6 +87,11 @@ def brand_share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.brand_shares(*read_tables(spark, data_dir, "shop_orders", "shop_products"))
 
 
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's monthly change in revenue by new products, lost products, volume and price."""
+    return products.revenue_bridge(*read_tables(spark, data_dir, "shop_orders", "shop_products"))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all products by revenue and class them by their cumulative share."""
     return products.abc_classes(read_table(spark, data_dir, "shop_orders"))
@@ -118,6 +123,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohorts(read_table(spark, data_dir, "shop_orders"))
 
 
+def customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's new, retained, reactivated and lapsed customers."""
+    return customers.lifecycle(read_table(spark, data_dir, "shop_orders"))
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spend."""
     return customers.rfm_scores(read_table(spark, data_dir, "shop_orders"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.functions.orders import cents_as_revenue, order_count, revenue_cents, sums
 from tillhouse.functions.people import clean_name, name_word
 from tillhouse.operators.graph import label_components, link_members
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on, lookup
 from tillhouse.operators.similarity import close_pairs
 from tillhouse.schemas import CUSTOMER
 from tillhouse.sources.scratch import materialize
@@ -37,18 +38,46 @@ def identity_groups(transactions: DataFrame) -> DataFrame:
     Records with the same birthdate are linked by an equal clean name, or by an equal first name and a
     shared address. Links chain. A group is named after its least clean name.
     """
-    sightings = materialize(
-        _identifiable(transactions, *CUSTOMER.attributes, "address").withColumn(
-            "person", F.struct("birthdate", "clean_name")
+    grouped = _with_group_size(_records_by_person(transactions), "group")
+    return grouped.select(*CUSTOMER.attributes, F.col("group.clean_name").alias("group_name"), "group_size")
+
+
+def master_records(transactions: DataFrame) -> DataFrame:
+    """One row for each of the ``identity_groups``, with the orders and revenue of all its records.
+
+    Mistakes are rare, so the name and gender come from the record with the most orders. The marital status
+    changes, so it comes from the record that ordered last. Nulls are passed over; ties go to the greater text.
+    """
+
+    def value_with_greatest(measure: str, name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct(measure, name)))[name].alias(name)
+
+    usage = transactions.groupBy(*CUSTOMER.attributes).agg(
+        order_count(), revenue_cents(), F.max("order_datetime").alias("last_order_at")
+    )
+    people = (
+        join_on(_records_by_person(transactions), usage, CUSTOMER.attributes, null_safe=True)
+        .groupBy("birthdate", F.col("group.clean_name").alias("group_name"))
+        .agg(
+            value_with_greatest("order_count", "full_name"),
+            value_with_greatest("last_order_at", "marital_status"),
+            value_with_greatest("order_count", "gender"),
+            F.count("*").alias("record_count"),
+            *sums("order_count", "cents"),
         )
     )
+    return people.select("*", cents_as_revenue()).drop("cents")
+
+
+def _records_by_person(transactions: DataFrame) -> DataFrame:
+    """The distinct customer records, each with its ``group``: a birthdate and the least linked ``clean_name``."""
+    person = F.struct("birthdate", "clean_name").alias("person")
+    sightings = materialize(_identifiable(transactions, *CUSTOMER.attributes, "address").select("*", person))
     residents = sightings.where(F.col("address") != "").select(
         "person", "birthdate", name_word("clean_name", 0).alias("first_name"), "address"
     )
     edges = link_members(residents, "person", ["birthdate", "first_name", "address"])
-    records = sightings.select(*CUSTOMER.attributes, "person").distinct()
-    grouped = _with_group_size(label_components(records, "person", edges, "group"), "group")
-    return grouped.select(*CUSTOMER.attributes, F.col("group.clean_name").alias("group_name"), "group_size")
+    return label_components(sightings.select(*CUSTOMER.attributes, "person").distinct(), "person", edges, "group")
 
 
 def address_sharing_groups(orders: DataFrame) -> DataFrame:

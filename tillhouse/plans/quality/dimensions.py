@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import cents_as_revenue, order_count, order_month, revenue_cents, sums
 from tillhouse.operators.changes import DELETE, INSERT, POSTIMAGE, PREIMAGE, is_change, join_as_of
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import Entity
+from tillhouse.sources.scratch import materialize
 
 
 def upsert_effects(extracts: DataFrame, entity: Entity) -> DataFrame:
@@ -60,23 +62,15 @@ def restated_orders(orders: DataFrame, extracts: DataFrame, entity: Entity) -> D
     An upserted dimension keeps only the latest attributes, so reports restate these orders. ``orders``
     carry the entity's key; those from before the key's first extract cannot be compared and are left out.
     """
-    as_feed = extracts.withColumns(
-        {
-            "change_type": F.lit(POSTIMAGE),
-            "commit_version": F.unix_micros("extracted_at"),
-            "commit_timestamp": F.col("extracted_at"),
-        }
-    )
     at_order_time = (
-        join_as_of(orders, as_feed, entity.key, "order_datetime", entity.attributes)
+        join_as_of(orders, _as_feed(extracts), entity.key, "order_datetime", entity.attributes)
         .where("matched")
         .groupBy(entity.key, order_month(), *entity.attributes)
         .agg(order_count(), revenue_cents())
     )
-    latest = extracts.groupBy(entity.key).agg(F.max_by(F.struct(*entity.attributes), "extracted_at").alias("latest"))
     restated = [F.when(~F.col(name).eqNullSafe(F.col("latest")[name]), name) for name in entity.attributes]
     return (
-        at_order_time.join(latest, entity.key)
+        at_order_time.join(_latest_members(extracts, entity), entity.key)
         .withColumn("attribute", F.explode(F.array_compact(F.array(*restated))))
         .groupBy("month", "attribute")
         .agg(*sums("order_count", "cents"))
@@ -84,6 +78,37 @@ def restated_orders(orders: DataFrame, extracts: DataFrame, entity: Entity) -> D
     )
 
 
+def rekeyed_orders(orders: DataFrame, extracts: DataFrame, entity: Entity) -> DataFrame:
+    """The ``orders`` whose key has been dealt to another member since, with the ``current_key`` of their own.
+
+    An order belongs to the member that its key stood for when it was placed. If that member now has several
+    keys, the least is taken; if it has none, the order cannot be mended and is not listed.
+    """
+    latest = materialize(_latest_members(extracts, entity))
+    holders = latest.groupBy(F.col("latest").alias("member")).agg(F.min(entity.key).alias("current_key"))
+    held = extracts.select(entity.key, "extracted_at", F.struct(*entity.attributes).alias("member")).distinct()
+    has_moved = F.col("member") != F.col("latest")
+    moves = lookup(materialize(held.join(latest, entity.key)), holders, ["member"], "left", condition=has_moved)
+    placed = join_as_of(orders, _as_feed(moves), entity.key, "order_datetime", ["current_key"])
+    return placed.where(F.col("current_key").isNotNull()).drop("matched")
+
+
+def _as_feed(extracts: DataFrame) -> DataFrame:
+    """Extracts as a change feed in which each one is a commit."""
+    return extracts.withColumns(
+        {
+            "change_type": F.lit(POSTIMAGE),
+            "commit_version": F.unix_micros("extracted_at"),
+            "commit_timestamp": F.col("extracted_at"),
+        }
+    )
+
+
+def _latest_members(extracts: DataFrame, entity: Entity) -> DataFrame:
+    """The attributes of each key in the ``latest`` extract that has it."""
+    return extracts.groupBy(entity.key).agg(F.max_by(F.struct(*entity.attributes), "extracted_at").alias("latest"))
+
+
 def feed_breaks(feed: DataFrame, entity: Entity) -> DataFrame:
     """The commits in which a key's feed has lost a row or contradicts what came before; none if it is sound."""
 

@@ -73,6 +73,29 @@ def cohorts(orders: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle(orders: DataFrame) -> DataFrame:
+    """Each month's buyers as new, retained from the month before or reactivated, and those it lost.
+
+    So a month's buyers are those of the month before, plus the new and reactivated, less the lapsed.
+    """
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    previous, next_month = F.lag("month").over(by_month), F.add_months("month", 1)
+    has_stayed = previous == F.add_months("month", -1)
+    arrival = F.when(previous.isNull(), "new").when(has_stayed, "retained").otherwise("reactivated")
+    departure = F.when(~F.lead("month").over(by_month).eqNullSafe(next_month), "lapsed")
+    stages = ("new", "retained", "reactivated", "lapsed")
+    months = (
+        orders.where(F.col("customer_id").isNotNull())
+        .select("customer_id", order_month())
+        .distinct()
+        .withColumns({"arrival": arrival, "next_month": next_month, "departure": departure})
+        .selectExpr("stack(2, month, arrival, next_month, departure) AS (month, stage)")
+        .groupBy("month")
+        .agg(*[F.count_if(F.col("stage") == stage).alias(f"{stage}_customers") for stage in stages])
+    )
+    return months.where("new_customers + retained_customers + reactivated_customers > 0")
+
+
 def active_customers(orders: DataFrame, locations: DataFrame, days: int = 30) -> DataFrame:
     """Each country's exact number of distinct buyers on every date and in the ``days`` ending on it.
 

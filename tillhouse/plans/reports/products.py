@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents_per_unit, cents_sql, from_cents, percent
@@ -62,6 +62,43 @@ def category_revenue_as_ordered(orders: DataFrame, product_feed: DataFrame) -> D
     )
 
 
+def revenue_bridge(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category's revenue differs from that of the calendar month before, where it sold in both.
+
+    Four amounts add up to the difference exactly: products that did not sell the month before, products
+    that no longer sell, other quantities at the old average price, and the rest, which is other prices.
+    """
+    is_earlier = F.col("months_back") == 1
+
+    def total(measure: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(measure)))
+
+    # Each month's totals are copied into the next month too, so both meet without a join or a window.
+    compared = (
+        orders.groupBy("product_id", order_month())
+        .agg(revenue_cents(), F.coalesce(F.sum("total_quantity"), F.lit(0)).alias("units"))
+        .join(products.select("product_id", "category"), "product_id")
+        .withColumn("months_back", F.explode(F.lit([0, 1])))
+        .groupBy("product_id", "category", F.add_months("month", "months_back").alias("month"))
+        .agg(
+            *[total(name, ~is_earlier).alias(name) for name in ("cents", "units")],
+            *[total(name, is_earlier).alias(f"old_{name}") for name in ("cents", "units")],
+        )
+    )
+    now, before = F.col("cents"), F.col("old_cents")
+    volume = F.coalesce((F.col("units") - F.col("old_units")) * cents_per_unit("old_cents", "old_units"), F.lit(0))
+    amounts = {
+        "previous_revenue": before,
+        "new_products": F.when(before.isNull(), now).otherwise(0),
+        "lost_products": F.when(now.isNull(), -before).otherwise(0),
+        "volume_effect": volume,
+        "price_effect": F.coalesce(now - before - volume, F.lit(0)),
+        "revenue": now,
+    }
+    totals = [from_cents(F.sum(amount)).alias(name) for name, amount in amounts.items()]
+    return compared.groupBy("category", "month").agg(*totals).dropna(subset=["previous_revenue", "revenue"])
+
+
 def abc_classes(orders: DataFrame) -> DataFrame:
     """All products with positive revenue, ranked, with their cumulative share and class."""
     earning = (
