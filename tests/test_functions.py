@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, tuples
-from tillhouse.functions import addresses, dates, money, people
+from tillhouse.functions import addresses, dates, logic, money, people
 
 
 def evaluate(spark, cases, schema, *expressions):
@@ -99,3 +99,9 @@ def test_addresses_lose_their_decoration_and_keep_their_door(spark):
     }
     plain = addresses.plain_address(F.col("address"))
     assert evaluate(spark, cases, "address string", plain, addresses.door_numbers(plain)) == cases
+
+
+def test_a_row_hash_tells_nulls_empty_text_and_shifted_text_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    hashes = tuples(frame(spark, rows * 2, "p string, q string").select(logic.row_hash(["p", "q"])))
+    assert len(set(hashes)) == len(rows)

@@ -44,7 +44,9 @@ def test_pairs_and_neighbours(hostile_spark):
 
     together = Counter(pair for items in contents for pair in combinations(items, 2))
     assert bag(repeated_pairs(baskets)) == bag([(*pair, count) for pair, count in together.items() if count >= 2])
-    assert bag(neighbour_counts(baskets)) == bag(list(Counter(item for pair in together for item in pair).items()))
+    neighbours = bag(list(Counter(item for pair in together for item in pair).items()))
+    assert bag(neighbour_counts(baskets)) == neighbours
+    assert bag(neighbour_counts(baskets, large=4)) == neighbours
 
 
 def test_a_giant_basket_is_not_paired_up(spark):
@@ -55,6 +57,14 @@ def test_a_giant_basket_is_not_paired_up(spark):
     assert bag(items_per_count) == bag([(2, 1), (199_999, 199_998), (200_000, 2)])
 
 
+def test_overlapping_giant_baskets_are_not_paired_up_for_neighbours(spark):
+    items = spark.range(150_000).withColumnRenamed("id", "item")
+    memberships = "explode(array(if(item < 100000, 1, NULL), if(item >= 50000, 2, NULL), if(item < 99999, 3, NULL)))"
+    baskets = sized_baskets(items.selectExpr(f"{memberships} AS basket", "item").dropna())
+    items_per_count = neighbour_counts(baskets).groupBy("neighbours").count()
+    assert bag(items_per_count) == bag([(99_999, 100_000), (149_999, 50_000)])
+
+
 def test_copurchase_rank_equals_page_rank_on_the_listed_links(spark, data_dir):
     checkouts = duck(
         data_dir,

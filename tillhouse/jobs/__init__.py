@@ -1,7 +1,7 @@
 """Ready-to-run jobs. Each takes a session and a folder of Parquet tables and returns a DataFrame.
 
 A job only reads its tables, chooses default dates and calls ``plans`` or ``streaming``. Jobs that store
-tables do so in fresh scratch space, so they can be run any number of times. Where a job's result can be
+tables do so in fresh scratch space unless they are given a folder. Where a job's result can be
 stated in plain SQL, ``sql/<job>.sql`` states it for DuckDB, and the tests hold the job to that.
 """
 

@@ -1,19 +1,18 @@
-"""Exact co-occurrence of items in baskets, without pairing up the items of a giant basket.
-
-Every item has a *home*: the largest basket it is in. Homes are never expanded into pairs; what they
-contribute is counted or looked up instead. A basket is therefore only paired up for items that also share
-a yet larger one with someone, and one huge basket costs no more than its length.
-"""
+"""Exact co-occurrence of items in baskets, without pairing up the items of a giant basket."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import KeySpread, lookup
+from tillhouse.functions.logic import row_hash
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import unique_key
 from tillhouse.sources.scratch import materialize
 
+# Neighbours in a basket of more items than this are counted by kind and not one by one.
+LARGE_BASKET = 64
+
 
 def sized_baskets(rows: DataFrame) -> DataFrame:
     """Distinct ``(basket, item, size)``, ready for rereading, from an ``item`` and the columns that name its basket.
@@ -30,11 +29,14 @@ def sized_baskets(rows: DataFrame) -> DataFrame:
 def repeated_pairs(baskets: DataFrame) -> DataFrame:
     """``(item_a, item_b, together)`` for all pairs that share two or more of the ``sized_baskets``.
 
-    Of the baskets that two items share, only the largest can be a home. So they always meet in a basket
-    that is home to neither, and at most one more is shared: the smaller of their two homes.
+    Every item has a *home*, the largest basket it is in, where it is not paired up. Of the baskets that two
+    items share, only the largest can be a home. So they always meet in a basket that is home to neither, and
+    at most one more is shared, which is looked up: the smaller of their two homes.
     """
     shared = baskets.where(F.col("size") > 1)
-    visits = materialize(_away_from_home(shared, _homes(shared)))
+    homes = shared.groupBy("item").agg(F.max("basket").alias("home"))
+    away = lookup(shared, homes, ["item"], condition=F.col("basket") != F.col("home"))
+    visits = materialize(away.select("basket", "item", "home"))
     first, second = (visits.toDF("basket", f"item_{side}", f"home_{side}") for side in "ab")
     met = lookup(first, second, ["basket"], condition=F.col("item_a") < F.col("item_b"))
     guest = F.when(F.col("home_a") <= F.col("home_b"), F.col("item_b")).otherwise(F.col("item_a"))
@@ -44,25 +46,31 @@ def repeated_pairs(baskets: DataFrame) -> DataFrame:
     return checked.select("item_a", "item_b", together.alias("together")).where(F.col("together") >= 2)
 
 
-def neighbour_counts(baskets: DataFrame) -> DataFrame:
+def neighbour_counts(baskets: DataFrame, large: int = LARGE_BASKET) -> DataFrame:
     """``(item, neighbours)``: how many other items share any of the ``sized_baskets`` with it, if any do.
 
-    These are the other items at home, plus those that it meets elsewhere and that are not at home.
+    Items are of one *kind* if they are in the very same ``large`` baskets, and so have the same neighbours
+    there. A few giant baskets hold few kinds however they overlap, so kinds are paired up in place of items.
+    Small baskets then add the neighbours that no large one has brought.
     """
-    shared = baskets.where(F.col("size") > 1)
-    homes = materialize(_homes(shared))
-    others = shared.select("basket", F.col("item").alias("other"))
-    met = lookup(_away_from_home(shared, homes), others, ["basket"], spread=KeySpread(shared, ["basket"]))
-    met = materialize(met.select("item", F.col("home").alias("basket"), "other").distinct())
-    strangers = lookup(met, others, ["basket", "other"], "left_anti").select("item", F.lit(1).alias("count"))
-    at_home = homes.select("item", (F.col("home_size") - 1).alias("count"))
-    return at_home.union(strangers).groupBy("item").agg(F.sum("count").alias("neighbours"))
-
-
-def _homes(baskets: DataFrame) -> DataFrame:
-    return baskets.groupBy("item").agg(F.max("basket").alias("home"), F.max_by("size", "basket").alias("home_size"))
-
-
-def _away_from_home(baskets: DataFrame, homes: DataFrame) -> DataFrame:
-    away = lookup(baskets, homes, ["item"], condition=F.col("basket") != F.col("home"))
-    return away.select("basket", "item", "home")
+    shared, is_large = baskets.where(F.col("size") > 1), F.col("size") > large
+    fingerprint = [F.bit_xor(F.when(is_large, row_hash(["basket"], seed))) for seed in (1, 2)]
+    kinds = shared.groupBy("item").agg(F.when(F.bool_or(is_large), F.struct(*fingerprint)).alias("kind"))
+    kinds = materialize(kinds.dropna())
+    contents = materialize(lookup(shared, kinds, ["item"], "left"))
+
+    kinds_in_large = materialize(contents.where(is_large).groupBy("basket", "kind").count())
+    kinds_met = materialize(_meetings(kinds_in_large))
+    reach = kinds_met.groupBy("kind").agg((F.sum("other_count") - 1).alias("count"))
+    through_large = lookup(kinds, reach, ["kind"]).select("item", "count")
+
+    items_met = _meetings(contents.where(~is_large).drop("size")).where(F.col("item") != F.col("other_item"))
+    strangers = lookup(materialize(items_met), kinds_met, ["kind", "other_kind"], "left_anti")
+    through_small = strangers.select("item", F.lit(1).alias("count"))
+    return through_large.union(through_small).groupBy("item").agg(F.sum("count").alias("neighbours"))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """The distinct pairs of rows that share a ``basket``, with ``other_`` before the second one's columns."""
+    others = members.withColumnsRenamed({name: f"other_{name}" for name in members.columns if name != "basket"})
+    return lookup(members, others, ["basket"]).drop("basket").distinct()
