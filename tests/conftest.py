@@ -16,8 +16,9 @@ def spark(tmp_path_factory):
     session = build_session(
         local_cores=8,
         settings={
-            # As on a cluster, a failed task is run again.
+            # As on a cluster, failed tasks and stages are run again.
             "spark.master": "local[8,2]",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
