@@ -40,7 +40,7 @@ def test_a_load_reaches_the_reports_and_the_quarantine(lake, capsys):
 def test_every_analysis_runs_on_the_gold_tables(spark, lake):
     star = Star.of(Lakehouse(spark, root=lake[0], name=lake[2]))
     empty = {name for name, analysis in ANALYSES.items() if not analysis(star).collect()}
-    assert empty == {"price-outliers", "product-pairs"}
+    assert empty == {"price-outliers", "product-pairs", "revenue-bridge"}, "only these need a second order"
 
 
 def test_new_ages_show_in_the_status(spark, lake, capsys):

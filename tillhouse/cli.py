@@ -29,6 +29,7 @@ REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names; by default, that of this process."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)

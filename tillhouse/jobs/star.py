@@ -1,7 +1,7 @@
 """Jobs that build the star schema one table at a time: keys, silver tables, the fact and the dimensions.
 
-Given a ``root``, a job keeps its tables in that folder and a later run carries on from them. Without one it
-starts from empty tables in scratch space.
+Given a ``root`` of its own, a job keeps its tables in that folder and a later run carries on from them.
+Without one it starts from empty tables in scratch space.
 """
 
 from __future__ import annotations

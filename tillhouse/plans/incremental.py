@@ -85,6 +85,7 @@ class MonthlyTotals:
         self.totals.accumulate(increments, combine, load_id)
 
     def read(self) -> DataFrame:
+        """The totals of all loads so far."""
         stored = self.totals.read()
         return stored.select(*self.totals.key, "order_count", "customer_count", cents_as_revenue(), "last_landed_at")
 

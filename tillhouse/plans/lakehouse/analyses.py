@@ -37,11 +37,13 @@ ANALYSES: dict[str, Callable[[Star], DataFrame]] = {
     "daily-trend": lambda star: sales.daily_trend(star.orders, star.locations),
     "best-sellers": lambda star: products.best_sellers(star.orders, star.products, star.locations),
     "brand-shares": lambda star: products.brand_shares(star.orders, star.products),
+    "revenue-bridge": lambda star: products.revenue_bridge(star.orders, star.products),
     "abc-classes": lambda star: products.abc_classes(star.orders),
     "price-outliers": lambda star: products.price_outliers(star.orders),
     "new-and-returning": lambda star: customers.new_and_returning(star.orders, star.locations),
     "active-customers": lambda star: customers.active_customers(star.orders, star.locations),
     "cohorts": lambda star: customers.cohorts(star.orders),
+    "lifecycle": lambda star: customers.lifecycle(star.orders),
     "rfm-scores": lambda star: customers.rfm_scores(star.orders),
     "product-pairs": lambda star: checkouts.product_pairs(star.orders),
 }

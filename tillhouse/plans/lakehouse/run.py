@@ -86,7 +86,7 @@ def _next_load_number(lake: Lakehouse) -> int:
 
 @dataclass(frozen=True)
 class _Load:
-    """The steps of one load. They read that load's transactions only, never the whole bronze table."""
+    """The steps of one load. They read its own transactions, and the feeds since the ``previous`` load, only."""
 
     lake: Lakehouse
     number: int
@@ -95,6 +95,7 @@ class _Load:
     clock: datetime
 
     def run(self, stages: Sequence[str]) -> None:
+        """Take the load through the given stages, wave by wave."""
         steps: dict[str, list[Callable[[], None]]] = {
             "extracts": [partial(self._extract, entity) for entity in ENTITIES],
             "silver": [partial(self._merge, CUSTOMER), partial(self._merge, PRODUCT)],

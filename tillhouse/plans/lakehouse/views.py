@@ -16,6 +16,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.tables import catalog
 
+# What both reports start from: every fact, with its country if its place is known.
 PLACED_ORDERS = """(
     SELECT sale.*, country, place.geo_key IS NOT NULL AS is_placed
     FROM {fact} AS sale LEFT JOIN {places} AS place ON sale.geo_key = place.geo_key

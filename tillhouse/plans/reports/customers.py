@@ -156,9 +156,7 @@ def demographic_cube(orders: DataFrame, products: DataFrame, customers: DataFram
 def recency_frequency_spend(orders: DataFrame) -> DataFrame:
     """``recency_days``, ``order_count`` and ``cents`` per customer. Recency counts to the last order of all."""
     totals = materialize(
-        orders.groupBy("customer_id").agg(
-            F.max(order_date()).alias("last_date"), order_count(), revenue_cents()
-        )
+        orders.groupBy("customer_id").agg(F.max(order_date()).alias("last_date"), order_count(), revenue_cents())
     )
     today = F.lit(totals.agg(F.max("last_date")).first()[0]).cast("date")
     return totals.where(F.col("customer_id").isNotNull()).select(
@@ -190,6 +188,4 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
         earned = [F.when(merits[measure] >= row.least_merit, row.score) for row in thresholds if row.measure == measure]
         return F.array_max(F.array(F.lit(1), *earned)).alias(measure)
 
-    return customers.select(
-        "customer_id", "recency_days", "order_count", cents_as_revenue(), *map(score, merits)
-    )
+    return customers.select("customer_id", "recency_days", "order_count", cents_as_revenue(), *map(score, merits))

@@ -27,9 +27,7 @@ def best_sellers(orders: DataFrame, products: DataFrame, locations: DataFrame, t
         .join(products.select("product_id", "name"), "product_id")
     )
     ranked = top_k(sales, ["country", "month"], [F.desc("cents"), "product_id"], top, "sales_rank")
-    return ranked.select(
-        "country", "month", "sales_rank", "product_id", "name", "order_count", cents_as_revenue()
-    )
+    return ranked.select("country", "month", "sales_rank", "product_id", "name", "order_count", cents_as_revenue())
 
 
 def brand_shares(orders: DataFrame, products: DataFrame) -> DataFrame:

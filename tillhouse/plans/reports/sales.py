@@ -56,9 +56,7 @@ def geo_rollup(orders: DataFrame, locations: DataFrame) -> DataFrame:
 
 def month_on_month(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Each country's revenue against the true previous calendar month, with empty months as zeros."""
-    months = (
-        with_country(orders, locations).groupBy("country", order_month()).agg(order_count(), revenue_cents())
-    )
+    months = with_country(orders, locations).groupBy("country", order_month()).agg(order_count(), revenue_cents())
     compared = fill_gaps(months, ["country"], "month", "month").withColumn(
         "previous", F.lag("cents").over(Window.partitionBy("country").orderBy("month"))
     )
