@@ -11,10 +11,26 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, exact_dedup, licenses, personal_data, sharding
+from tillhouse.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    licenses,
+    near_dedup,
+    personal_data,
+    sharding,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from tillhouse.sources.datasets import table_path
 from tillhouse.sources.scratch import scratch_folder
 
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+ENCODING_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 1024
+FOLDS = 5
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """``documents (doc_id, text)``, ``labels (doc_id, toxic)`` or ``benchmark (item_id, text)``."""
@@ -26,6 +42,21 @@ def equivalent_sql(job: str) -> str:
     return (resources.files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
 
 
+def is_held_out() -> Column:
+    """Whether a row is in the fold whose labels are kept for measuring a model. A null id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of ``docs``, from the labels that are not held out."""
+    return toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the documents that are near copies of each other, and mark the one of each class that stays."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir)).drop("doc_key")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data of every document: what the rules find, and what its context betrays."""
 
@@ -59,11 +90,43 @@ def document_shards(
     return written.select("document.doc_id", "shard", "depth", "n_bytes", "shard_bytes")
 
 
+def document_token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = COUNTING_TOKENIZER,
+    cache_dir: str | None = None,
+    limit: int = CONTEXT_TOKENS,
+) -> DataFrame:
+    """Count every document's bytes and tokens. With a lasting ``cache_dir``, later runs encode only new texts."""
+    cache_dir = cache_dir or scratch_folder(spark, "token-counts")
+    counted = token_counts.count_tokens(read_table(spark, data_dir), tokenizer, cache_dir)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "cached")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal apart from white space, and mark the one of each group that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir)).drop("doc_key")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = ENCODING_TOKENIZER) -> DataFrame:
+    """Encode every document, decode it again, and report the digests of both."""
+    return bpe.encode(read_table(spark, data_dir), tokenizer, with_decoded=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with the labelled examples that it is nearest to."""
+    docs = read_table(spark, data_dir)
+    return toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every document with the license phrases and notices that it holds."""
     return licenses.scan_licenses(read_table(spark, data_dir)).select(
@@ -76,3 +139,10 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages that an earlier one has, and report the digest of what is left."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
