@@ -156,7 +156,7 @@ def _seeds(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
     bad_card = value.rlike(f"^{CARD}$") & _has_card_length(value) & ~_is_card(value)
     seeds = mentions.where(by_rule | bad_address | bad_card).select(value, by_rule.cast("double").alias("score"))
     if known is not None:
-        seeds = seeds.union(known.select(value.cast("string"), F.lit(1.0)).dropna())
+        seeds = seeds.union(known.where(value.isNotNull()).select(value.cast("string"), F.lit(1.0)))
     return seeds.groupBy("value").agg(F.max("score").alias("score"))
 
 
