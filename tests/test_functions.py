@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, tuples
@@ -16,10 +17,16 @@ def evaluate(spark, cases, schema, *expressions):
 
 
 def test_amounts_become_the_nearest_cent(spark):
-    cases = {20.1: 2010, 19.99: 1999, -33.33: -3333, 0.125: 13, -0.125: -13, 0.0: 0, 1e30: None, None: None}
+    cases = {20.1: 2010, 19.99: 1999, -33.33: -3333, 0.125: 13, -0.125: -13, 0.0: 0, None: None}
     assert evaluate(spark, cases, "total_amount float", money.cents()) == cases
 
 
+@pytest.mark.parametrize("amount", [1e30, -1e17, float("nan")])
+def test_an_amount_that_cannot_be_counted_fails_the_job(spark, amount):
+    with pytest.raises(Exception, match=money.UNCOUNTABLE_AMOUNT):
+        evaluate(spark, [amount], "total_amount float", money.cents())
+
+
 def test_sums_of_amounts_do_not_drift(spark):
     amounts = frame(spark, [(20.1,), (20.2,), (None,)] * 1000, "total_amount float")
     assert tuples(amounts.agg(money.from_cents(money.sum_cents()))) == [(40_300.0,)]

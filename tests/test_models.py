@@ -186,3 +186,22 @@ def test_a_products_own_category_has_no_say(spark, product_id):
 
     (only,) = {prediction(category) for category in ("Home", "Toys", "Unheard of", None)}
     assert only in ("Home", "Toys")
+
+
+def test_every_vote_counts_among_thirty_categories(spark):
+    # Each category has two lamps and one has three, which is still only one lamp in twenty.
+    labels = [("lamp", f"c{number:02}") for number in range(30) for _ in range(2)] + [("lamp", "c07")]
+    labels += [("kite", "c20")] * 10 + [("lamp", None)]
+    rows = [{"product_id": number, "name": name, "category": label} for number, (name, label) in enumerate(labels)]
+    predicted = predict_categories(frame(spark, rows, TABLE_SCHEMAS["shop_products"])).where("category IS NULL")
+    assert predicted.first().predicted_category == "c07"
+
+
+def test_a_favourite_of_one_taste_comes_first_there_however_rare_overall(spark):
+    crowd = [(customer, product) for customer in range(60) for product in range(40) if product < 2 or customer < 30]
+    niche = [(customer, 100) for customer in range(100, 170)] + [(customer, 101) for customer in range(100, 120)]
+    history = frame(spark, crowd + niche + [(999, 999)], "customer_id bigint, product_id bigint")
+    first_picks = dict(tuples(recommend(history, picks=3, groups=2).where("pick_no = 1").drop("pick_no")))
+    assert {first_picks[customer] for customer in range(120, 170)} == {101}
+    assert {first_picks[customer] for customer in range(30, 60)} == {2}
+    assert first_picks[999] == 100, "a customer whom no taste reaches gets the best seller"

@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNCOUNTABLE_AMOUNT = "an amount does not fit 64 bits in cents"
+
 
 def cents_sql(amount: str = "total_amount") -> str:
-    """SQL for ``amount`` in whole cents, halves away from zero; null if it does not fit 64 bits.
+    """SQL for ``amount`` in whole cents, halves away from zero. One that does not fit 64 bits fails the job.
 
     A float times 100 is exact as a double, so this avoids the decimal that ``round`` allocates per row.
     """
-    return f"try_cast(double({amount}) * 100 + signum({amount}) / 2 AS BIGINT)"
+    refusal = f"raise_error(concat('{UNCOUNTABLE_AMOUNT}: ', {amount}))"
+    return f"if(abs({amount}) > 9.2e16, {refusal}, bigint(double({amount}) * 100 + signum({amount}) / 2))"
 
 
 def percent_sql(part: str, whole: str) -> str:

@@ -10,7 +10,7 @@ from tillhouse.jobs.defaults import NEW_YEAR
 from tillhouse.plans.models.amounts import predict_amounts
 from tillhouse.plans.models.categories import predict_categories
 from tillhouse.plans.models.forecast import forecast_revenue
-from tillhouse.plans.models.recommendations import recommend
+from tillhouse.plans.models.recommendations import TASTE_GROUPS, recommend
 from tillhouse.plans.models.repeat_purchase import predict_repeat_purchases
 from tillhouse.plans.models.segments import segment_customers
 from tillhouse.sources.datasets import read_table, read_tables
@@ -33,11 +33,11 @@ def order_amount_model(spark: SparkSession, data_dir: str, *, cutoff: datetime =
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = NEW_YEAR, picks: int = 10
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = NEW_YEAR, picks: int = 10, groups: int = TASTE_GROUPS
 ) -> DataFrame:
     """Recommend to each customer products that they had not bought by ``cutoff``."""
     history, _ = split_at(read_table(spark, data_dir, "shop_orders"), "order_datetime", cutoff)
-    return recommend(history, picks)
+    return recommend(history, picks, groups)
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str, *, first_day: date = date(2025, 3, 1)) -> DataFrame:

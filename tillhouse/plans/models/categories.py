@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
-# A clue votes for a category only if at least one in this many of its products has it. Weaker votes are
-# noise, and leaving them out bounds the votes per clue however many misspelt categories there are.
-VOTE_ONE_IN = 10
 # Votes are whole numbers on this scale, so that their sum does not depend on the order of adding.
 FULL_VOTE = 1_000_000
 
@@ -26,13 +23,12 @@ def predict_categories(products: DataFrame) -> DataFrame:
     labelled = clues.where(F.col("category").isNotNull())
     support = materialize(labelled.groupBy("clue", F.col("category").alias("candidate")).agg(F.count("*").alias("for")))
     totals = support.groupBy("clue").agg(F.sum("for").alias("of"))
-    plausible = lookup(support, totals, ["clue"], condition=F.col("for") * VOTE_ONE_IN >= F.col("of") - 1)
+    shares = materialize(lookup(support, totals, ["clue"]))
 
     others_for = F.col("for") - F.col("category").eqNullSafe(F.col("candidate")).cast("int")
     others = F.col("of") - F.col("category").isNotNull().cast("int")
-    counts = (others_for > 0) & (others_for * VOTE_ONE_IN >= others)
     elected = (
-        lookup(clues, materialize(plausible), ["clue"], condition=counts)
+        lookup(clues, shares, ["clue"], condition=others_for > 0)
         .groupBy("product_id", "candidate")
         .agg(F.sum(F.floor(FULL_VOTE * others_for / (others + 1))).alias("votes"))
         .groupBy("product_id")

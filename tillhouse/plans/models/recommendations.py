@@ -14,6 +14,8 @@ from tillhouse.operators.ranking import running_sums
 from tillhouse.sources.scratch import materialize
 
 TASTE_GROUPS = 32
+# The group of the customers whom no taste reaches.
+NO_TASTE = 0
 SPREADING_STEPS = 2
 # Buyers without any taste that are imagined for each product, so that one purchase does not define it.
 NEUTRAL_BUYERS = 5
@@ -21,26 +23,27 @@ NEUTRAL_BUYERS = 5
 AVERAGE_MEMBERS = 20
 
 
-def recommend(history: DataFrame, picks: int = 10) -> DataFrame:
+def recommend(history: DataFrame, picks: int = 10, groups: int = TASTE_GROUPS) -> DataFrame:
     """``(customer_id, pick_no, product_id)``: the ``picks`` best products that each customer has not bought."""
     bought = materialize(history.select("customer_id", "product_id").dropna().distinct())
     popularity = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    members = materialize(taste_groups(bought, popularity))
+    members = materialize(taste_groups(bought, popularity, groups))
     purchases = materialize(lookup(bought, members, ["customer_id"]))
-    ranking = materialize(_rank_products(purchases, _best_sellers(purchases, popularity, picks)))
+    contenders = _best_sellers(purchases, popularity, picks)
+    ranking = materialize(_rank_products(purchases, contenders, popularity, members.count()))
     wanted = materialize(_first_free_positions(lookup(purchases, ranking, ["taste", "product_id"]), picks))
     return lookup(wanted, ranking, ["taste", "position"]).select("customer_id", "pick_no", "product_id")
 
 
-def taste_groups(bought: DataFrame, popularity: DataFrame) -> DataFrame:
+def taste_groups(bought: DataFrame, popularity: DataFrame, groups: int) -> DataFrame:
     """``(customer_id, taste)``, by label propagation on who bought what.
 
-    Each of the best-selling products seeds one taste. Tastes spread from products to their buyers and back,
-    and every customer joins the taste that reaches them most strongly.
+    Each of the ``groups`` best-selling products seeds one taste. Tastes spread from products to their buyers and
+    back, and every customer joins the taste that reaches them most strongly, or ``NO_TASTE`` if none does.
     """
-    seeds = popularity.orderBy(F.desc("buyers"), "product_id").take(TASTE_GROUPS)
+    seeds = popularity.orderBy(F.desc("buyers"), "product_id").take(groups)
     if not seeds:
-        return bought.select("customer_id", F.lit(1).cast("bigint").alias("taste"))
+        return bought.select("customer_id", F.lit(NO_TASTE).cast("bigint").alias("taste")).distinct()
     tastes = [f"taste_{number}" for number in range(len(seeds))]
     by_product, by_customer = KeySpread(bought, ["product_id"]), KeySpread(bought, ["customer_id"])
 
@@ -59,36 +62,32 @@ def taste_groups(bought: DataFrame, popularity: DataFrame) -> DataFrame:
     products = popularity.select("product_id", *[value.alias(taste) for value, taste in zip(seeded, tastes)])
     for _ in range(SPREADING_STEPS):
         products = materialize(to_products(to_customers(products)))
-    strongest = F.array_position(F.array(*tastes), F.array_max(F.array(*tastes)))
+    strength = F.array_max(F.array(*tastes))
+    strongest = F.when(strength > 0, F.array_position(F.array(*tastes), strength)).otherwise(NO_TASTE)
     return to_customers(products).select("customer_id", strongest.alias("taste"))
 
 
 def _best_sellers(purchases: DataFrame, popularity: DataFrame, picks: int) -> DataFrame:
-    """``(taste, product_id, imagined)``: what each group's imagined average members have bought.
+    """``(taste, product_id)``: enough best sellers that each group's keenest buyer has ``picks`` of them left.
 
-    A group gets just enough of the best sellers that its keenest buyer still has ``picks`` of them left.
+    Any other product that the group has not bought ranks below all of these, so it could never be picked.
     """
-    per_customer = purchases.groupBy("taste", "customer_id").count()
-    groups = per_customer.groupBy("taste").agg(F.max("count").alias("most"), F.count("*").alias("members")).collect()
-    customer_count = max(sum(group.members for group in groups), 1)
-    most_bought = {group.taste: group.most for group in groups}
-
+    keenest = purchases.groupBy("taste", "customer_id").count().groupBy("taste").max("count").collect()
     ranked = running_sums(popularity.withColumn("products", F.lit(1)), [F.desc("buyers"), "product_id"], ["products"])
-    needed_by = [
-        F.expr(f"if(products_before < {most_bought.get(taste, 0) + picks}, {taste}L, NULL)")
-        for taste in range(1, TASTE_GROUPS + 1)
-    ]
-    imagined = (F.col("buyers") * AVERAGE_MEMBERS / customer_count).alias("imagined")
-    return ranked.select(F.explode(F.array(*needed_by)).alias("taste"), "product_id", imagined).dropna()
+    needed_by = [F.when(F.col("products_before") < most_bought + picks, taste) for taste, most_bought in keenest]
+    return ranked.select(F.explode(F.array(*needed_by).cast("array<bigint>")).alias("taste"), "product_id").dropna()
 
 
-def _rank_products(purchases: DataFrame, imagined: DataFrame) -> DataFrame:
+def _rank_products(purchases: DataFrame, contenders: DataFrame, popularity: DataFrame, customers: int) -> DataFrame:
     """``(taste, product_id, position)``: from 1, by how many real and imagined members bought the product."""
+    imagined = F.col("buyers") * AVERAGE_MEMBERS / max(customers, 1)
     scores = (
-        purchases.select("taste", "product_id")
-        .unionByName(imagined, allowMissingColumns=True)
+        purchases.select("taste", "product_id", "customer_id")
+        .unionByName(contenders, allowMissingColumns=True)
         .groupBy("taste", "product_id")
-        .agg((F.count("*") + F.max("imagined")).alias("score"), F.lit(1).alias("products"))
+        .agg(F.count("customer_id").alias("members"), F.lit(1).alias("products"))
+        .join(popularity, "product_id")
+        .select("taste", "product_id", "products", (F.col("members") + imagined).alias("score"))
     )
     ranked = running_sums(scores, [F.desc("score"), "product_id"], ["products"], ["taste"])
     return ranked.select("taste", "product_id", (F.col("products_before") + 1).alias("position"))
