@@ -69,10 +69,10 @@ def key_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rekey_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders whose customer key now stands for someone else, and the key that they should have."""
+    """Find the orders whose customer key now stands for someone else, and their customer's key now, if any."""
     orders, extracts = read_tables(spark, data_dir, "shop_orders", "customer_extracts")
     keyed = orders.select("order_id", "order_datetime", F.col("customer_id").alias(CUSTOMER.key))
-    return dimensions.rekeyed_orders(keyed, extracts, CUSTOMER)
+    return dimensions.rekeyed_orders(keyed, extracts, CUSTOMER, identity=["full_name", "birthdate"])
 
 
 def restated_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ compared AS (
     FROM sales
     FULL JOIN earlier USING (product_id, month)
 )
-SELECT category, month, sum(old_cents) / 100 AS previous_revenue,
+SELECT category, month, coalesce(sum(old_cents), 0) / 100 AS previous_revenue,
     coalesce(sum(cents) FILTER (old_cents IS NULL), 0) / 100 AS new_products,
     coalesce(sum(-old_cents) FILTER (cents IS NULL), 0) / 100 AS lost_products,
     sum(volume) / 100 AS volume_effect,
     coalesce(sum(cents - old_cents - volume), 0) / 100 AS price_effect,
-    sum(cents) / 100 AS revenue
+    coalesce(sum(cents), 0) / 100 AS revenue
 FROM compared
 JOIN shop_products USING (product_id)
+WHERE month > (SELECT min(month) FROM sales) AND month <= (SELECT max(month) FROM sales)
 GROUP BY category, month
-HAVING count(cents) > 0 AND count(old_cents) > 0

@@ -46,11 +46,16 @@ def join_on(
 
 
 class KeySpread:
-    """How many tasks each hot key of a frame needs. Measured on first use, then reused."""
+    """How many tasks each hot key of a frame needs. Measured on first use, then reused.
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+    With ``counted_in``, ``rows`` is not the frame itself but a summary of it, whose column of that name says how
+    many of the frame's rows have each key. The frame is then never scanned for its keys.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], counted_in: str | None = None) -> None:
         self._rows = rows
         self._on = list(on)
+        self._counted_in = counted_in
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
@@ -58,9 +63,11 @@ class KeySpread:
 
         Shares add up to 1, so there are fewer such keys than twice the number of shuffle partitions.
         """
-        spark = self._rows.sparkSession
-        probe = self._rows.select(F.xxhash64(*self._on).alias("_key_hash")).sample(PROBE_FRACTION, seed=0)
-        hits = probe.groupBy("_key_hash").count()
+        spark, key_hash = self._rows.sparkSession, F.xxhash64(*self._on).alias("_key_hash")
+        if self._counted_in:
+            hits = self._rows.groupBy(key_hash).agg(F.sum(self._counted_in).alias("count")).where(F.col("count") > 0)
+        else:
+            hits = self._rows.select(key_hash).sample(PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
         tasks_filled = F.col("count") / hits.agg(F.sum("count")).scalar() * shuffle_partitions(spark)
         hot = hits.where((F.col("count") >= MIN_PROBE_HITS) & (tasks_filled > 0.5)).select(
             "_key_hash", F.ceil(tasks_filled * PIECES_PER_TASK).alias("_salts")
@@ -71,20 +78,22 @@ class KeySpread:
     @cached_property
     def is_small(self) -> bool:
         """Whether the frame is so small that no key of it can overload a task."""
-        return fits_broadcast(self._rows)
+        return not self._counted_in and fits_broadcast(self._rows)
 
     @property
     def is_even(self) -> bool:
         """Whether no key of the frame needs to be split."""
         return self.is_small or self._hot_keys is None
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give every row one ``_salt`` of its key.
+    def scatter(self, rows: DataFrame, salt_on: Sequence[str] = ()) -> DataFrame:
+        """Give every row one ``_salt`` of its key. It never depends on the order of rows, so a retry repeats it.
 
-        The salt depends on the row and on its input partition but not on the order of rows, so a retried
-        task repeats it, and exact copies of one row still part ways.
+        The salt is a hash of the columns ``salt_on``, which leaves the optimizer free to prune the others and to
+        push filters down. Without them it hashes the whole row and its input partition: that parts even exact
+        copies, but ``rows`` must have been narrowed and filtered already.
         """
-        return self._with_salt(rows, F.pmod(F.xxhash64("*", F.spark_partition_id()), "_salts"))
+        salted = salt_on or ("*", F.spark_partition_id())
+        return self._with_salt(rows, F.pmod(F.xxhash64(*salted), "_salts"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat every row once for each ``_salt`` of its key."""
@@ -110,20 +119,22 @@ def lookup(
     null_safe: bool = False,
     condition: Column | None = None,
     spread: KeySpread | None = None,
+    salt_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``table`` without letting a hot key of ``rows`` pile up in one task.
 
     With a side within the session's broadcast limit this is a plain join. Two larger sides are shuffled:
     the rows of each hot key are then dealt over as many tasks as its share calls for, and only the table
     rows of those keys are copied. Pass a ``spread`` to measure the keys on a frame that is cheaper to scan
-    than ``rows``, or to measure them once for several joins.
+    than ``rows``, or to measure them once for several joins. For a scan of a wide table, name in ``salt_on`` some
+    columns that are needed anyway and that vary within a key.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"a lookup is one of {JOIN_TYPES}, not {how!r}")
     spread = spread or KeySpread(rows, on)
     strategy = _strategy(rows, table, spread)
     if strategy != "broadcast" and not spread.is_even:
-        rows, table, on = spread.scatter(rows), spread.replicate(table), [*on, "_salt"]
+        rows, table, on = spread.scatter(rows, salt_on), spread.replicate(table), [*on, "_salt"]
     return join_on(rows, table, on, how, null_safe=null_safe, condition=condition, strategy=strategy).drop("_salt")
 
 
@@ -133,11 +144,12 @@ def lookup_all(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    salt_on: Sequence[str] = (),
 ) -> DataFrame:
     """Look up several ``(table, key columns)`` in turn, measuring hot keys before the first join."""
     joined = rows
     for table, on in tables:
-        joined = lookup(joined, table, on, how, null_safe=null_safe, spread=KeySpread(rows, on))
+        joined = lookup(joined, table, on, how, null_safe=null_safe, spread=KeySpread(rows, on), salt_on=salt_on)
     return joined
 
 

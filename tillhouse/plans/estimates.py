@@ -1,4 +1,8 @@
-"""Cheaper answers from sketches and samples. Sketches have a fixed size and are merged before the shuffle."""
+"""Cheaper answers from sketches and samples.
+
+Every task of a scan makes sketches of a fixed size. They are merged in two levels, so that the scan keeps its
+many short tasks and no single task has to merge the sketches of them all.
+"""
 
 from __future__ import annotations
 
@@ -18,19 +22,16 @@ from tillhouse.tables import KeyedTable
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%, so an error of 5% is six of them away.
 HLL_LOG_REGISTERS = 14
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is off by about 0.03% of the values in a quantile's rank, and exact up to so many.
+KLL_SIZE = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The number of tasks that share the first level of merging one group's sketches.
+MERGE_FAN_IN = 256
 
 
-def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more tasks than the cluster can use, without a shuffle.
-
-    A group's sketches, one from each task, are merged in one place. This keeps their number from growing
-    with the input.
-    """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def _merger() -> Column:
+    """Which task of the first level takes the sketches of this input partition."""
+    return (F.spark_partition_id() % MERGE_FAN_IN).alias("merger")
 
 
 def _distinct_sketch(value: Column | str) -> Column:
@@ -40,12 +41,14 @@ def _distinct_sketch(value: Column | str) -> Column:
 def monthly_reach(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Exact orders, and estimated distinct customers and products, per country and month."""
     return (
-        _in_long_tasks(with_country(orders, locations))
-        .groupBy("country", order_month())
+        with_country(orders, locations, "order_datetime", "customer_id", "product_id")
+        .groupBy("country", order_month(), _merger())
+        .agg(order_count(), *[_distinct_sketch(f"{name}_id").alias(name) for name in ("customer", "product")])
+        .groupBy("country", "month")
         .agg(
-            order_count(),
-            F.hll_sketch_estimate(_distinct_sketch("customer_id")).alias("approx_customers"),
-            F.hll_sketch_estimate(_distinct_sketch("product_id")).alias("approx_products"),
+            *sums("order_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customer")).alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_union_agg("product")).alias("approx_products"),
         )
     )
 
@@ -60,12 +63,11 @@ class CustomerGrowth:
 
     def load(self, transactions: DataFrame, load_id: int) -> None:
         """Summarise the deliveries of load number ``load_id``, unless that has been done already."""
-        deliveries = _in_long_tasks(transactions).groupBy("landed_at")
-        summaries = deliveries.agg(
+        parts = transactions.groupBy("landed_at", _merger()).agg(
             F.count("*").alias("row_count"), _distinct_sketch(row_hash(CUSTOMER.attributes)).alias("customers")
         )
         combine = [*sums("row_count"), F.hll_union_agg("customers").alias("customers")]
-        self.summaries.accumulate(summaries, combine, load_id)
+        self.summaries.accumulate(parts.groupBy("landed_at").agg(*combine), combine, load_id)
 
     def read(self) -> DataFrame:
         """Each delivery's rows, its distinct customers, and those of all deliveries up to it."""
@@ -81,22 +83,28 @@ class CustomerGrowth:
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The estimated median and upper quantiles of each category's amounts. Each is an amount that occurs."""
-    estimates = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = F.kll_sketch_get_quantile_float("amounts", F.lit(list(QUANTILES.values())))
     return (
-        _in_long_tasks(transactions.where(F.col("total_amount").isNotNull()))
+        transactions.where(F.col("total_amount").isNotNull())
+        .groupBy("category", _merger())
+        .agg(F.count("*").alias("amount_count"), F.kll_sketch_agg_float("total_amount", KLL_SIZE).alias("amounts"))
         .groupBy("category")
-        .agg(F.count("*").alias("amount_count"), *[estimates[i].alias(name) for i, name in enumerate(QUANTILES)])
+        .agg(*sums("amount_count"), F.kll_merge_agg_float("amounts", KLL_SIZE).alias("amounts"))
+        .select("category", "amount_count", *[estimates[i].alias(name) for i, name in enumerate(QUANTILES)])
     )
 
 
 def heavy_hitters(rows: DataFrame, column: str, one_in: int = 200) -> DataFrame:
     """The values of ``column`` on at least one in ``one_in`` of the rows that have one, with their counts.
 
-    A Misra-Gries summary names a superset of them, twice ``one_in`` values at most. A second pass counts
+    A frequent-items sketch names a superset of them, twice ``one_in`` values at most. A second pass counts
     only those, so the long tail of values is never shuffled.
     """
-    values = rows.select(column).dropna()
-    candidates = _in_long_tasks(values).stat.freqItems([column], support=1 / (2 * one_in)).first()[0]
+    values, tracked = rows.select(column).dropna(), 20 * one_in
+    parts = values.groupBy(_merger()).agg(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS part"))
+    merged = parts.agg(F.expr(f"approx_top_k_combine(part, {tracked}) AS sketch"))
+    commonest = merged.selectExpr(f"approx_top_k_estimate(sketch, {2 * one_in}).item")
+    candidates = [] if values.isEmpty() else commonest.first()[0]
     counts = values.groupBy(F.when(F.col(column).isin(candidates), F.col(column)).alias(column)).count()
     counts = materialize(counts.withColumnRenamed("count", "approx_rows"))
     total = counts.agg(F.sum("approx_rows")).scalar()
@@ -108,7 +116,7 @@ def sample_per_country(orders: DataFrame, locations: DataFrame, size: int = 500,
 
     The orders with the least hash of their id are taken, so the draw does not depend on how rows are stored.
     """
-    placed = with_country(orders, locations).select("country", "order_id", "order_datetime", "total_amount")
+    placed = with_country(orders, locations, "order_id", "order_datetime", "total_amount")
     lots = placed.withColumn("lot", F.xxhash64("order_id", F.lit(seed)))
     drawn = top_k(lots, ["country"], ["lot", "order_id"], size, "sample_no")
     per_location = orders.groupBy("location_id").count()

@@ -15,7 +15,7 @@ def wide_transactions(
 ) -> DataFrame:
     """Orders with each id replaced by its attributes. One with a null or unknown id is left out."""
     tables = [(products, ["product_id"]), (customers, ["customer_id"]), (locations, ["location_id"])]
-    return lookup_all(orders, tables).select(TRANSACTION.fieldNames())
+    return lookup_all(orders, tables, salt_on=["order_id"]).select(TRANSACTION.fieldNames())
 
 
 def export_folder(parent: str, start_date: date) -> str:

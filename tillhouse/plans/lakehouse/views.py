@@ -98,4 +98,5 @@ def create_views(lake: Lakehouse) -> None:
 
 def _placed_orders(fact: DataFrame, places: DataFrame) -> DataFrame:
     orders = fact.select("geo_key", "customer_key", "order_date", "total_amount")
-    return lookup(orders, places.select("geo_key", "country", F.lit(True).alias("is_placed")), ["geo_key"], "left")
+    countries = places.select("geo_key", "country", F.lit(True).alias("is_placed"))
+    return lookup(orders, countries, ["geo_key"], "left", salt_on=["customer_key", "total_amount"])

@@ -36,5 +36,6 @@ def predict_amounts(orders: DataFrame, products: DataFrame, cutoff: datetime) ->
     prices = price_list(earlier, products)
     usual_price = prices.agg(F.percentile_approx("price", 0.5)).first()[0] or 0
     predicted = from_cents(F.coalesce("price", F.lit(usual_price))) * F.col("total_quantity")
-    priced = lookup(later.where(F.col("total_quantity").isNotNull()), prices, ["product_id"], "left")
+    counted = later.where(F.col("total_quantity").isNotNull())
+    priced = lookup(counted, prices, ["product_id"], "left", salt_on=["order_id"])
     return priced.select("order_id", "total_amount", predicted.alias("predicted_amount"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,19 +79,26 @@ def restated_orders(orders: DataFrame, extracts: DataFrame, entity: Entity) -> D
     )
 
 
-def rekeyed_orders(orders: DataFrame, extracts: DataFrame, entity: Entity) -> DataFrame:
+def rekeyed_orders(orders: DataFrame, extracts: DataFrame, entity: Entity, identity: Sequence[str]) -> DataFrame:
     """The ``orders`` whose key has been dealt to another member since, with the ``current_key`` of their own.
 
-    An order belongs to the member that its key stood for when it was placed. If that member now has several
-    keys, the least is taken; if it has none, the order cannot be mended and is not listed.
+    An order belongs to the member that its key stood for when it was placed, known by the ``identity`` attributes.
+    The key has been dealt anew if none of those is the same any more; anything less is an update. ``status`` is
+    ``moved`` if the member has one key now, ``several_keys`` if ``current_key`` is the least of them, and
+    ``no_key``, with a null ``current_key``, if the member has to be restored before the order can be mended.
     """
-    latest = materialize(_latest_members(extracts, entity))
-    holders = latest.groupBy(F.col("latest").alias("member")).agg(F.min(entity.key).alias("current_key"))
-    held = extracts.select(entity.key, "extracted_at", F.struct(*entity.attributes).alias("member")).distinct()
-    has_moved = F.col("member") != F.col("latest")
-    moves = lookup(materialize(held.join(latest, entity.key)), holders, ["member"], "left", condition=has_moved)
-    placed = join_as_of(orders, _as_feed(moves), entity.key, "order_datetime", ["current_key"])
-    return placed.where(F.col("current_key").isNotNull()).drop("matched")
+    latest_identity = F.struct(*[f"latest.{name}" for name in identity])
+    latest = materialize(_latest_members(extracts, entity).withColumn("latest", latest_identity))
+    holders = latest.groupBy(F.col("latest").alias("member")).agg(
+        F.min(entity.key).alias("current_key"),
+        F.when(F.count("*") == 1, "moved").otherwise("several_keys").alias("status"),
+    )
+    held = extracts.select(entity.key, "extracted_at", F.struct(*identity).alias("member")).distinct()
+    is_dealt_anew = ~reduce(or_, [F.col("member")[name].eqNullSafe(F.col("latest")[name]) for name in identity])
+    moves = lookup(materialize(held.join(latest, entity.key)), holders, ["member"], "left", condition=is_dealt_anew)
+    moves = moves.withColumn("status", F.when(is_dealt_anew, F.coalesce("status", F.lit("no_key"))))
+    placed = join_as_of(orders, _as_feed(moves), entity.key, "order_datetime", ["current_key", "status"])
+    return placed.where(F.col("status").isNotNull()).drop("matched")
 
 
 def _as_feed(extracts: DataFrame) -> DataFrame:

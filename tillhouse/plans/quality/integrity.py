@@ -31,8 +31,9 @@ def orphans(orders: DataFrame, products: DataFrame, locations: DataFrame, custom
         absent = F.when(F.col(f"{name}_id").isNull(), "missing").otherwise("unknown")
         return F.when(F.col(f"{name}_found"), "ok").otherwise(absent).alias(f"{name}_status")
 
-    checked = lookup_all(orders, known_ids, "left").where(any_null(f"{name}_found" for name in tables))
-    return checked.select("order_id", *map(status, tables), "total_amount")
+    checked = lookup_all(orders, known_ids, "left", salt_on=["order_id"])
+    orphaned = checked.where(any_null(f"{name}_found" for name in tables))
+    return orphaned.select("order_id", *map(status, tables), "total_amount")
 
 
 def missing_members(orders: DataFrame, products: DataFrame, locations: DataFrame, customers: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def category_sets(orders: DataFrame, products: DataFrame, min_percent: int = 5)
     that no list grows with the number of misspelt categories.
     """
     categories = products.select("product_id", "category").dropna()
-    bought = lookup(orders.where(F.col("customer_id").isNotNull()), categories, ["product_id"])
+    bought = lookup(orders.where(F.col("customer_id").isNotNull()), categories, ["product_id"], salt_on=["customer_id"])
     bought = materialize(bought.select("customer_id", "category").distinct())
     customer_count = max(bought.select("customer_id").distinct().count(), 1)
     min_count = math.ceil(Fraction(min_percent * customer_count, 100))

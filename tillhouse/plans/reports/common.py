@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tillhouse.functions.orders import order_count, revenue_cents, sums
 from tillhouse.operators.joins import lookup
 
 
-def with_country(orders: DataFrame, locations: DataFrame) -> DataFrame:
-    """The orders whose location is known, each with its ``country``."""
-    return lookup(orders, locations.select("location_id", "country"), ["location_id"])
+def with_country(orders: DataFrame, locations: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns of the orders whose location is known, each with its ``country``."""
+    countries = locations.select("location_id", "country")
+    return lookup(orders.select("location_id", *needed), countries, ["location_id"], salt_on=needed).drop("location_id")
+
+
+def totals_by_country(orders: DataFrame, locations: DataFrame, period: Column) -> DataFrame:
+    """``order_count`` and ``cents`` per country and ``period``. Totalling by location first leaves no hot key."""
+    per_location = orders.groupBy("location_id", period).agg(order_count(), revenue_cents())
+    placed = per_location.join(locations.select("location_id", "country"), "location_id")
+    return placed.groupBy("country", per_location.columns[1]).agg(*sums("order_count", "cents"))

@@ -26,8 +26,9 @@ def new_and_returning(orders: DataFrame, locations: DataFrame) -> DataFrame:
     An order without a known location is not reported, but can be a customer's first.
     """
     places = locations.select("location_id", "country", F.lit(True).alias("is_placed"))
+    identified = orders.where(F.col("customer_id").isNotNull())
     buyers = (
-        lookup(orders.where(F.col("customer_id").isNotNull()), places, ["location_id"], "left")
+        lookup(identified, places, ["location_id"], "left", salt_on=["customer_id", "order_datetime"])
         .select("customer_id", "is_placed", "country", order_month())
         .distinct()
         .withColumn("is_new", F.col("month") == F.min("month").over(Window.partitionBy("customer_id")))
@@ -76,7 +77,8 @@ def cohorts(orders: DataFrame) -> DataFrame:
 def lifecycle(orders: DataFrame) -> DataFrame:
     """Each month's buyers as new, retained from the month before or reactivated, and those it lost.
 
-    So a month's buyers are those of the month before, plus the new and reactivated, less the lapsed.
+    So a month's buyers are those of the month before, plus the new and reactivated, less the lapsed. Every month
+    from the first order to the last has a row, even if nobody bought in it.
     """
     by_month = Window.partitionBy("customer_id").orderBy("month")
     previous, next_month = F.lag("month").over(by_month), F.add_months("month", 1)
@@ -93,7 +95,10 @@ def lifecycle(orders: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(*[F.count_if(F.col("stage") == stage).alias(f"{stage}_customers") for stage in stages])
     )
-    return months.where("new_customers + retained_customers + reactivated_customers > 0")
+    # The last of these months follows the last order, so nobody can be said to have lapsed in it yet.
+    is_observed = F.lead("month").over(Window.orderBy("month")).isNotNull()
+    series = fill_gaps(months, [], "month", "month").withColumn("is_observed", is_observed)
+    return series.where("is_observed").drop("is_observed")
 
 
 def active_customers(orders: DataFrame, locations: DataFrame, days: int = 30) -> DataFrame:
@@ -103,7 +108,7 @@ def active_customers(orders: DataFrame, locations: DataFrame, days: int = 30) ->
     These spells never overlap, so a running sum of their starts and ends is the distinct count.
     """
     visits = (
-        with_country(orders.where(F.col("customer_id").isNotNull()), locations)
+        with_country(orders.where(F.col("customer_id").isNotNull()), locations, "customer_id", "order_datetime")
         .select("country", "customer_id", order_date())
         .distinct()
     )
@@ -130,8 +135,9 @@ def demographic_cube(orders: DataFrame, products: DataFrame, customers: DataFram
     A customer has one age group and one gender, so distinct customers add up across those two. Only the
     category needs its subtotal taken per customer, which doubles the orders instead of multiplying by 8.
     """
+    categories = products.select("product_id", "category")
     purchases = (
-        lookup(orders, products.select("product_id", "category"), ["product_id"])
+        lookup(orders, categories, ["product_id"], salt_on=["customer_id", "total_amount"])
         .groupingSets([("customer_id", "category"), ("customer_id",)], "customer_id", "category")
         .agg((F.grouping("category") == 0).alias("by_category"), order_count(), revenue_cents())
     )

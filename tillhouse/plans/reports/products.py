@@ -21,7 +21,7 @@ LAST_ABC_CLASS = "C"
 def best_sellers(orders: DataFrame, products: DataFrame, locations: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` known products by revenue in each country and month; ties go to the smaller id."""
     sales = (
-        with_country(orders, locations)
+        with_country(orders, locations, "order_datetime", "product_id", "total_amount")
         .groupBy("country", order_month(), "product_id")
         .agg(order_count(), revenue_cents())
         .join(products.select("product_id", "name"), "product_id")
@@ -61,21 +61,23 @@ def category_revenue_as_ordered(orders: DataFrame, product_feed: DataFrame) -> D
 
 
 def revenue_bridge(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Why each category's revenue differs from that of the calendar month before, where it sold in both.
+    """Why each category's revenue differs from that of the calendar month before; no sales count as 0.
 
     Four amounts add up to the difference exactly: products that did not sell the month before, products
-    that no longer sell, other quantities at the old average price, and the rest, which is other prices.
+    that no longer sell, other quantities at the old average price, and the rest, which is other prices. Every
+    month after the first of all orders and up to the last has a row if the category sold in it or the one before.
     """
     is_earlier = F.col("months_back") == 1
 
     def total(measure: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(measure)))
 
+    units = F.coalesce(F.sum("total_quantity"), F.lit(0)).alias("units")
+    sales = materialize(orders.groupBy("product_id", order_month()).agg(revenue_cents(), units))
+    first_month, last_month = sales.agg(F.min("month"), F.max("month")).first()
     # Each month's totals are copied into the next month too, so both meet without a join or a window.
     compared = (
-        orders.groupBy("product_id", order_month())
-        .agg(revenue_cents(), F.coalesce(F.sum("total_quantity"), F.lit(0)).alias("units"))
-        .join(products.select("product_id", "category"), "product_id")
+        sales.join(products.select("product_id", "category"), "product_id")
         .withColumn("months_back", F.explode(F.lit([0, 1])))
         .groupBy("product_id", "category", F.add_months("month", "months_back").alias("month"))
         .agg(
@@ -93,8 +95,9 @@ def revenue_bridge(orders: DataFrame, products: DataFrame) -> DataFrame:
         "price_effect": F.coalesce(now - before - volume, F.lit(0)),
         "revenue": now,
     }
-    totals = [from_cents(F.sum(amount)).alias(name) for name, amount in amounts.items()]
-    return compared.groupBy("category", "month").agg(*totals).dropna(subset=["previous_revenue", "revenue"])
+    totals = [from_cents(F.coalesce(F.sum(amount), F.lit(0))).alias(name) for name, amount in amounts.items()]
+    observed = compared.where((F.col("month") > F.lit(first_month)) & (F.col("month") <= F.lit(last_month)))
+    return observed.groupBy("category", "month").agg(*totals)
 
 
 def abc_classes(orders: DataFrame) -> DataFrame:

@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, from_cents, percent
-from tillhouse.functions.orders import cents_as_revenue, order_count, order_date, order_month, revenue, revenue_cents
+from tillhouse.functions.orders import (
+    cents_as_revenue,
+    order_count,
+    order_date,
+    order_month,
+    revenue,
+    revenue_cents,
+)
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.periods import fill_gaps
-from tillhouse.plans.reports.common import with_country
+from tillhouse.plans.reports.common import totals_by_country, with_country
 
 
 def country_totals(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Distinct customers, orders and sales per country. Sales are null if every amount is."""
     return (
-        with_country(orders, locations)
+        with_country(orders, locations, "customer_id", "total_amount")
         .groupBy("country")
         .agg(
             F.count_distinct("customer_id").alias("total_customers"),
@@ -31,24 +38,30 @@ def sales_between(fact: DataFrame, places: DataFrame, first_day: date, last_day:
     """Orders, customers and revenue per country for a range of dates, reading only those partitions."""
     in_range = fact.where(F.col("order_date").between(first_day, last_day))
     return (
-        lookup(in_range, places.select("geo_key", "country"), ["geo_key"])
+        lookup(in_range, places.select("geo_key", "country"), ["geo_key"], salt_on=["customer_key", "total_amount"])
         .groupBy("country")
         .agg(order_count(), F.count_distinct("customer_key").alias("customer_count"), revenue())
     )
 
 
 def geo_rollup(orders: DataFrame, locations: DataFrame) -> DataFrame:
-    """Totals by city, state, country and overall. ``geo_level`` tells a subtotal from a null in the data."""
+    """Totals by city, state, country and overall. ``geo_level`` tells a subtotal from a null in the data.
+
+    The rollup copies every row once per level, so the orders are first reduced to one row per city and customer.
+    """
     levels = ["country", "state", "city"]
     finest_kept = F.coalesce(*[F.when(F.grouping(level) == 0, level) for level in reversed(levels)], F.lit("all"))
+    cities = locations.select("location_id", *levels)
     totals = (
-        lookup(orders, locations.select("location_id", *levels), ["location_id"])
+        lookup(orders, cities, ["location_id"], salt_on=["customer_id", "total_amount"])
+        .groupBy(*levels, "customer_id")
+        .agg(order_count(), revenue_cents())
         .rollup(*levels)
         .agg(
             finest_kept.alias("geo_level"),
-            order_count(),
+            F.sum("order_count").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            revenue(),
+            from_cents(F.sum("cents")).alias("revenue"),
         )
     )
     return totals.select("geo_level", *levels, "order_count", "customer_count", "revenue")
@@ -56,7 +69,7 @@ def geo_rollup(orders: DataFrame, locations: DataFrame) -> DataFrame:
 
 def month_on_month(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Each country's revenue against the true previous calendar month, with empty months as zeros."""
-    months = with_country(orders, locations).groupBy("country", order_month()).agg(order_count(), revenue_cents())
+    months = totals_by_country(orders, locations, order_month())
     compared = fill_gaps(months, ["country"], "month", "month").withColumn(
         "previous", F.lag("cents").over(Window.partitionBy("country").orderBy("month"))
     )
@@ -71,7 +84,7 @@ def month_on_month(orders: DataFrame, locations: DataFrame) -> DataFrame:
 
 def daily_cents(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue in ``cents`` for each country and date with orders."""
-    return with_country(orders, locations).groupBy("country", order_date()).agg(revenue_cents())
+    return totals_by_country(orders, locations, order_date()).drop("order_count")
 
 
 def daily_trend(orders: DataFrame, locations: DataFrame) -> DataFrame:
