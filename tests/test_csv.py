@@ -5,9 +5,10 @@ from datetime import date
 from itertools import product
 
 from tests.helpers import at, bag, crash_after, final_plan, frame, tuples
-from tillhouse.jobs.ingestion import csv_rejects, export_transactions_csv
+from tillhouse.jobs.ingestion import csv_rejects, export_transactions_csv, land_csv_as_parquet
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources import csv
+from tillhouse.sources.datasets import TABLE_SCHEMAS
 from tillhouse.streaming.landing import CsvLanding
 from tillhouse.tables import AppendedTable
 
@@ -87,7 +88,7 @@ def test_a_landing_that_fails_halfway_is_finished_by_the_next_run(spark, tmp_pat
 
 
 def test_a_line_is_split_only_once(spark, sample_dir):
-    assert final_plan(csv_rejects(spark, sample_dir)).count("from_csv") == 1
+    assert final_plan(csv_rejects(spark, sample_dir)).count("regexp_extract_all") == 1
 
 
 def read_field(field):
@@ -107,4 +108,22 @@ def test_every_short_field_is_read_or_refused_as_the_format_says(spark):
 
 def test_a_line_is_never_cut_short_silently(spark):
     lines = frame(spark, [(GOOD + "\uffffrest",), (GOOD.replace("Lamp", '"a\uffffb"'),)], "line_text string")
-    assert bag(csv.parse_lines(lines).select("name", "reason")) == bag([(None, "shape"), ("a\uffffb", None)])
+    assert bag(csv.parse_lines(lines).select("name", "reason")) == bag([("Lamp", "birthdate"), ("a\uffffb", None)])
+
+
+def test_every_line_is_either_landed_unchanged_or_listed(spark, tmp_path):
+    names = {'"a\rb"': "a\rb", "a\rb": "a\rb", f"a{chr(0xFFFF)}b": f"a{chr(0xFFFF)}b"}
+    bad = {GOOD + "\r": "birthdate", GOOD.replace("40.5", "9" * 50): "total_amount"}
+    lines = [*(GOOD.replace("Lamp", field) for field in names), *bad]
+    table = frame(spark, [("may.csv", *line) for line in enumerate(lines)], TABLE_SCHEMAS["transaction_csv"])
+    table.write.parquet(f"{tmp_path}/transaction_csv.parquet")
+    assert bag(land_csv_as_parquet(spark, str(tmp_path)).select("name")) == bag([(name,) for name in names.values()])
+    assert dict(tuples(csv_rejects(spark, str(tmp_path)).select("line_text", "reason"))) == bad
+
+
+def test_an_export_lands_with_its_line_breaks(spark, tmp_path):
+    rows = transactions_named(spark, texts_of('a,"\\ \n\r', 4))
+    csv.write_csv(csv.as_text_columns(rows), f"{tmp_path}/raw")
+    landing = landing_in(spark, tmp_path)
+    landing.run(f"{tmp_path}/raw", exported=True)
+    assert bag(landing.landed.read().drop("load_id")) == bag(rows)

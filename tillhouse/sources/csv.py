@@ -15,11 +15,12 @@ from tillhouse.schemas import BIGINT, DATE, FLOAT, INT, STRING, TIMESTAMP, TRANS
 
 HEADER = ",".join(TRANSACTION.fieldNames())
 
-# Possessive quantifiers keep matching linear, and off the call stack, however long a field is. Spark's
-# parser would end a record at an unquoted U+FFFF, which is no character, so such a line is not let through.
-FIELD = r'(?:"(?:[^"\\]++|\\["\\])*+"|[^,"\uFFFF]*+)'
-_RECORD = rf"\A{FIELD}(?:,{FIELD}){{{len(TRANSACTION) - 1}}}\z"
-_TEXT_COLUMNS = ", ".join(f"{name} STRING" for name in TRANSACTION.fieldNames())
+# Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
+FIELD = r'(?:"(?:[^"\\]++|\\["\\])*+"|[^,"]*+)'
+_NEXT_FIELD = rf"\G({FIELD}),"
+# How Spark's reader takes the files of ``write_csv``, whose quoted fields may hold line breaks.
+EXPORT_OPTIONS = {"header": True, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
+TEXT_COLUMNS = ", ".join(f"{name} STRING" for name in TRANSACTION.fieldNames())
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -51,7 +52,13 @@ def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Files of unknown quality go through ``parse_lines`` instead."""
-    return spark.read.csv(folder, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return spark.read.csv(folder, schema, **EXPORT_OPTIONS)
+
+
+def as_record() -> Column:
+    """The ``TEXT_COLUMNS`` of a row as one record for ``parse_lines``, with every field quoted."""
+    escaped = [F.regexp_replace(F.coalesce(name, F.lit("")), r'["\\]', r"\\$0") for name in TRANSACTION.fieldNames()]
+    return F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"'))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -59,16 +66,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Empty lines and header lines are dropped, wherever they stand. ``reason`` is null for a good line,
     ``shape`` for one that is not exactly 16 well-quoted fields, and otherwise the name of the first field
-    that does not fit its type. Spark's CSV parser only splits the lines that have passed the shape check: on
-    its own it accepts stray quotes and padded or exponent numbers, and cannot tell which field failed.
+    that does not fit its type. Spark's CSV parser cannot do this: it accepts stray quotes and padded or exponent
+    numbers, ends a record at U+FFFF, and does not tell which field failed.
     """
     # The optimizer cannot inline a generator into the filters that follow, so every line is split once.
     line = F.col("line_text")
-    fields = F.when(line.rlike(_RECORD), F.from_csv(line, _TEXT_COLUMNS))
-    split = lines.where(~line.isin("", HEADER)).select("*", F.explode(F.array(fields)).alias("_text"))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    split = lines.where(~line.isin("", HEADER)).select("*", F.explode(F.array(fields)).alias("_fields"))
+    is_whole = (F.size("_fields") == len(TRANSACTION)) & (F.concat_ws(",", "_fields") == line)
+    unquoted = [F.expr(f"{_unquoted(f'_fields[{at}]')} AS {name}") for at, name in enumerate(TRANSACTION.fieldNames())]
+    texts = split.select(*lines.columns, F.explode(F.array(F.when(is_whole, F.struct(*unquoted)))).alias("_text"))
 
     values = [_typed(F.col("_text")[field.name], field.dataType).alias(field.name) for field in TRANSACTION]
-    typed = split.select("*", *values)
+    typed = texts.select("*", *values)
 
     misfits = [
         F.when(F.col("_text")[field.name].isNotNull() & F.col(field.name).isNull(), field.name)
@@ -84,6 +94,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop(*TRANSACTION.fieldNames())
 
 
+def _unquoted(field: str) -> str:
+    """SQL for the text of a well-formed ``field``; null if it is empty."""
+    inner = rf"regexp_replace(substr({field}, 2, length({field}) - 2), r'\\(.)', '$1')"
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+
+
 def _plain_number(name: str) -> Column:
     """A float column in its shortest digits, but without the exponent that Spark writes from ten million on."""
     text = F.col(name).cast("string")

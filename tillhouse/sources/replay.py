@@ -36,7 +36,8 @@ def deliver_csv(lines: DataFrame, folder: str) -> None:
     """Add archived CSV lines to a watched folder as text files, filed under their ``source_file``."""
     with files.publishing(lines.sparkSession, _new_delivery(folder)) as draft:
         in_order = lines.sortWithinPartitions("source_file", "line_no").select("source_file", "line_text")
-        in_order.write.partitionBy("source_file").text(draft)
+        # With these line ends, a carriage return that ends the text itself is not taken for part of one.
+        in_order.write.partitionBy("source_file").text(draft, lineSep="\r\n")
 
 
 def _new_delivery(folder: str) -> str:

@@ -22,10 +22,21 @@ class CsvLanding:
         self.quarantined = AppendedTable(spark, quarantine, REJECTED_LINE)
         self.checkpoint = checkpoint
 
-    def run(self, raw_folder: str) -> None:
-        """Convert the files below ``raw_folder`` that no earlier run has converted."""
-        lines = watch(self.spark, raw_folder).format("text").load()
-        named = lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line_text"))
+    def run(self, raw_folder: str, *, exported: bool = False) -> None:
+        """Convert the files below ``raw_folder`` that no earlier run has converted.
+
+        A record is a line, ending in LF or CR LF, so that a broken one cannot swallow its neighbours. Files that
+        were ``exported`` by ``csv.write_csv`` are known to be well quoted, and their fields may hold line breaks.
+        """
+        reader = watch(self.spark, raw_folder)
+        if exported:
+            rows = reader.format("csv").schema(csv.TEXT_COLUMNS).options(**csv.EXPORT_OPTIONS).load()
+            record = csv.as_record()
+        else:
+            rows = reader.format("text").option("lineSep", "\n").load()
+            line = F.col("value")
+            record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        named = rows.select(F.col("_metadata.file_path").alias("source_file"), record.alias("line_text"))
         run_batches(named, self.checkpoint, self._land)
 
     def _land(self, lines: DataFrame, load_id: int) -> None:
