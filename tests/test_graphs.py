@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, duck, frame, tuples
 from tillhouse.jobs.reports import product_copurchase_rank
-from tillhouse.operators.baskets import neighbour_counts, repeated_pairs, sized_baskets
+from tillhouse.operators.baskets import candidate_pairs, neighbour_counts, repeated_pairs, sized_baskets
 from tillhouse.operators.graph import connected_components
 
 DRAW = random.Random(5)
@@ -57,6 +57,22 @@ def test_a_giant_basket_is_not_paired_up(spark):
     assert bag(items_per_count) == bag([(2, 1), (199_999, 199_998), (200_000, 2)])
 
 
+def test_large_baskets_that_barely_overlap_are_not_paired_up(spark):
+    # Every item is in two of 300 baskets, and no two items in the same two, except for the last.
+    homes = [(one, other) for one, other in combinations(range(300), 2) if (one + other) % 2] + [(0, 1)]
+    rows = [(basket, item) for item, both in enumerate(homes) for basket in both]
+    baskets = sized_baskets(frame(spark, rows, "basket bigint, item bigint"))
+    assert len(rows) == 45_002 and candidate_pairs(baskets).count() == 4
+    assert tuples(repeated_pairs(baskets)) == [(0, 22_500, 2)]
+
+
+def test_equal_baskets_are_paired_up_once_each(spark):
+    rows = [(basket, item) for basket in range(20) for item in range(30)]
+    baskets = sized_baskets(frame(spark, rows, "basket bigint, item bigint"))
+    assert candidate_pairs(baskets).count() == 20 * 30 * 29
+    assert bag(repeated_pairs(baskets)) == bag([(*pair, 20) for pair in combinations(range(30), 2)])
+
+
 def test_overlapping_giant_baskets_are_not_paired_up_for_neighbours(spark):
     items = spark.range(150_000).withColumnRenamed("id", "item")
     memberships = "explode(array(if(item < 100000, 1, NULL), if(item >= 50000, 2, NULL), if(item < 99999, 3, NULL)))"

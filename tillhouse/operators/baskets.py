@@ -27,23 +27,40 @@ def sized_baskets(rows: DataFrame) -> DataFrame:
 
 
 def repeated_pairs(baskets: DataFrame) -> DataFrame:
-    """``(item_a, item_b, together)`` for all pairs that share two or more of the ``sized_baskets``.
+    """``(item_a, item_b, together)`` for all pairs that share two or more of the ``sized_baskets``."""
+    counted = candidate_pairs(baskets).distinct().groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+    return counted.where(F.col("together") >= 2)
 
-    Every item has a *home*, the largest basket it is in, where it is not paired up. Of the baskets that two
-    items share, only the largest can be a home. So they always meet in a basket that is home to neither, and
-    at most one more is shared, which is looked up: the smaller of their two homes.
+
+def candidate_pairs(baskets: DataFrame) -> DataFrame:
+    """``(basket, item_a, item_b)``, with repeats, for at least the pairs of a basket that share another one too.
+
+    Every membership is followed on its smaller side, as in Chiba and Nishizeki, "Arboricity and Subgraph Listing
+    Algorithms" (1985). An item that is in more baskets than this basket has items meets all of them. A rarer item
+    lists its other baskets instead, and meets only the items that list one of the same. Where those meetings would
+    outnumber the basket's pairs, it is paired up after all.
     """
     shared = baskets.where(F.col("size") > 1)
-    homes = shared.groupBy("item").agg(F.max("basket").alias("home"))
-    away = lookup(shared, homes, ["item"], condition=F.col("basket") != F.col("home"))
-    visits = materialize(away.select("basket", "item", "home"))
-    first, second = (visits.toDF("basket", f"item_{side}", f"home_{side}") for side in "ab")
-    met = lookup(first, second, ["basket"], condition=F.col("item_a") < F.col("item_b"))
-    guest = F.when(F.col("home_a") <= F.col("home_b"), F.col("item_b")).otherwise(F.col("item_a"))
-    counted = met.groupBy("item_a", "item_b", F.least("home_a", "home_b").alias("basket"), guest.alias("item")).count()
-    checked = lookup(materialize(counted), shared, ["basket", "item"], "left")
-    together = F.col("count") + F.col("size").isNotNull().cast("bigint")
-    return checked.select("item_a", "item_b", together.alias("together")).where(F.col("together") >= 2)
+    degrees = shared.groupBy("item").agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
+    members = materialize(lookup(shared, degrees, ["item"]))
+
+    is_rare = F.col("degree") < F.col("size")
+    rare, elsewhere = members.where(is_rare).drop("degree"), members.select(F.col("basket").alias("other"), "item")
+    listed = materialize(lookup(rare, elsewhere, ["item"], condition=F.col("basket") != F.col("other")))
+    overlaps = materialize(listed.groupBy("basket", "size", "other").count().where(F.col("count") > 1))
+    meetings = overlaps.groupBy("basket", "size").agg(F.sum(F.pow("count", 2)).alias("meetings"))
+    dense = meetings.where(F.col("meetings") >= F.pow("size", 2)).select("basket", F.lit(True).alias("is_dense"))
+
+    sparse_overlaps = overlaps.join(dense, "basket", "left_anti")
+    witnessed = materialize(listed.join(sparse_overlaps, ["basket", "other"], "left_semi"))
+    hosts = materialize(lookup(members, dense, ["basket"], "left").where(~is_rare | F.col("is_dense")))
+    return _pairs(hosts, members, ["basket"]).union(_pairs(witnessed, witnessed, ["basket", "other"]))
+
+
+def _pairs(hosts: DataFrame, guests: DataFrame, on: list[str]) -> DataFrame:
+    named = hosts.select(*on, F.col("item").alias("host"))
+    met = lookup(guests.select(*on, "item"), named, on, condition=F.col("item") != F.col("host"))
+    return met.select("basket", F.least("item", "host").alias("item_a"), F.greatest("item", "host").alias("item_b"))
 
 
 def neighbour_counts(baskets: DataFrame, large: int = LARGE_BASKET) -> DataFrame:
