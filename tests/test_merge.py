@@ -66,3 +66,10 @@ def test_rows_that_would_stay_equal_can_be_left_alone(spark):
     assert bag(matched.select("before.key", "after.key").toDF("before", "after")) == bag(
         [(1, None), (2, 2), (3, None), (None, 4)]
     )
+
+
+def test_the_target_is_shuffled_and_sorted_only_once(hostile_spark):
+    target = hostile_spark.range(1000).select(F.col("id").alias("key"), F.lit("old").alias("value"))
+    plan = final_plan(merge.upsert(target, frame(hostile_spark, [(17, "new")], "key bigint, value string"), ["key"]))
+    above_target = plan[: plan.index("Range (0, 1000")]
+    assert (above_target.count("Exchange"), above_target.count(" Sort "), above_target.count("Aggregate")) == (1, 1, 0)

@@ -1,7 +1,7 @@
 """Upserts as DataFrame transformations: update the rows that match, insert the others, delete none.
 
-Stored and incoming rows meet in one aggregation over their union and not in a join. That takes a single
-shuffle, lets each task combine the repeats of a hot key first, and treats a null in a key as a value.
+Incoming rows are aggregated by key before they meet the stored ones, so each task combines the repeats of a hot
+key first. A null in a key is a value like any other.
 """
 
 from __future__ import annotations
@@ -65,14 +65,12 @@ def match(
     as they are. Repeated source rows count once; two different ones for a key fail the job.
     """
     touched, untouched = split_target(target, source, key)
-    complaint = F.concat(F.lit(f"{AMBIGUOUS_SOURCE} "), F.to_json(F.struct(*key)))
-    paired = (
-        source.selectExpr(*key, "struct(*) AS row")
-        .unionByName(touched.selectExpr(*key, "struct(*) AS before"), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.min("row").alias("incoming"), F.max("row").alias("rival"), F.any_value("before", True).alias("before"))
-        .where(F.assert_true(F.expr("incoming <=> rival"), complaint).isNull())
-    )
+    # Structs are equal where both hold a null, so the join needs no second shuffle to treat nulls as values.
+    whole_key = f"struct({', '.join(key)}) AS _key"
+    complaint = F.concat(F.lit(f"{AMBIGUOUS_SOURCE} "), F.to_json("_key"))
+    only_row = F.when(F.min("row") == F.max("row"), F.min("row")).otherwise(F.raise_error(complaint))
+    incoming = source.selectExpr(whole_key, "struct(*) AS row").groupBy("_key").agg(only_row.alias("incoming"))
+    paired = touched.selectExpr(whole_key, "struct(*) AS before").join(incoming, "_key", "full")
 
     def merged(name: str) -> str:
         if name not in source.columns:
