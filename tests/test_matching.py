@@ -87,6 +87,24 @@ PLACES = {
     "other of two towns": [(("1 Ash Road", "Borg", "North", "Avia"), 5)],
     "either town": [(("1 Ash Road", None, "North", "Avia"), 1)],
     "never complete": [(("9 Fir Lane", "Alby", None, "Avia"), 1), (("9 Fir Ln", "Alby", None, None), 4)],
+    "numbered road": [(("9 County Road 1200", "Alby", "North", "Avia"), 30)],
+    "same road number elsewhere": [(("9 County Road 1200", "Borg", "South", "Avia"), 30)],
+    "same road number next door": [(("9 County Road 1200", "Cove", "North", "Avia"), 30)],
+    "room": [(("5 Elm Street, Room 1204", "Alby", "North", "Avia"), 30)],
+    "same room elsewhere": [(("5 Elm Street, Room 1204", "Borg", "South", "Avia"), 30)],
+    "next room": [(("5 Elm Street, Room 1205", "Alby", "North", "Avia"), 1)],
+    "same postcode elsewhere": [(("7 Maple Street, 10000", "Borg", "South", "Avia"), 30)],
+    "short of a postcode or twice mistyped": [
+        (("7 Maple Street, 10000", *HOME[1:]), 30),
+        (("7 Maple Street", *HOME[1:]), 4),
+        (("7 Maple St", None, *HOME[2:]), 1),
+        (("7 Mapel Stret, 10000", *HOME[1:]), 1),
+        (("7 Naple Street, 10000", "Albi", *HOME[2:]), 1),
+    ],
+    "three slips away": [(("7 Myrtle Street, 10000", *HOME[1:]), 1)],
+    "one of two postcodes": [(("3 Yew Lane, 30000", *HOME[1:]), 9)],
+    "other of two postcodes": [(("3 Yew Lane, 41111", *HOME[1:]), 9)],
+    "either postcode": [(("3 Yew Lane", *HOME[1:]), 1)],
     "no address": [((None, *HOME[1:]), 3)],
 }
 
@@ -138,3 +156,23 @@ def test_address_variants_of_the_sample_data(spark, sample_dir):
     assert most_doors_in_one_place == 1
     assert strays > 100
     assert strays_brought_home > 0.9
+
+
+def test_different_locations_of_the_shop_stay_apart(spark, large_dir):
+    """Two of the held-out locations are different if their numbers, their streets or both city and state differ."""
+    attributes = ", ".join(GEO.attributes)
+    figures = f"""
+        WITH known AS (
+            SELECT place_key, location_id, regexp_extract_all(address, '[0-9]+') AS numbers,
+                regexp_extract(lower(strip_accents(address)), '[0-9] +([a-z]+)', 1) AS street,
+                trim(lower(strip_accents(city))) AS city, trim(lower(strip_accents(state))) AS state
+            FROM merged JOIN shop_locations USING ({attributes})
+        )
+        SELECT count(DISTINCT one.location_id), count(*) FILTER (
+            one.numbers <> other.numbers OR one.street <> other.street
+            OR (one.city <> other.city AND one.state <> other.state)
+        )
+        FROM known AS one JOIN known AS other USING (place_key)
+    """
+    ((locations, wrongly_merged),) = tuples(duck(large_dir, figures, merged=match_address_variants(spark, large_dir)))
+    assert locations > 5000 and wrongly_merged == 0

@@ -23,7 +23,9 @@ ABBREVIATIONS = {
     "ste": "suite",
 }
 # Words that open the part of an address that names a unit within a building.
-UNIT_WORDS = ("apartment", "apt", "flat", "floor", "ste", "suite", "unit")
+UNIT_WORDS = ("apartment", "apt", "flat", "floor", "room", "ste", "suite", "unit")
+# Other words whose number names a road, a building or a box.
+NUMBERED_WORDS = ("box", "building", "county road", "highway", "route", "state road")
 # Words that open a note for the courier.
 NOTE_WORDS = ("behind", "call", "leave", "near", "next to", "opposite", "please", "ring", "then")
 
@@ -32,9 +34,9 @@ _LATIN_LETTERS = filter(str.islower, map(chr, range(0xC0, 0x250)))
 _ACCENTED = "".join(letter for letter in _LATIN_LETTERS if not unicodedata.is_normalized("NFD", letter))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
-# A postcode is a last word of four or more characters with a digit, which follows a number and names no unit.
-_NOT_AFTER_UNIT_WORD = "".join(f"(?<!{word})" for word in UNIT_WORDS)
-_ENDS_IN_POSTCODE = rf"\A(\D*+\d.*){_NOT_AFTER_UNIT_WORD} (?=\S*\d)\S{{4,}}\z"
+# A postcode is a last word of four or more characters with a digit, which follows a number and numbers nothing.
+_NUMBERS_NOTHING = "".join(f"(?<! {word})" for word in UNIT_WORDS + NUMBERED_WORDS)
+_ENDS_IN_POSTCODE = rf"\A(\D*+\d.*){_NUMBERS_NOTHING} (?=\S*\d)\S{{4,}}\z"
 
 
 def plain_words(text: Column) -> Column:
@@ -67,10 +69,14 @@ def has_postcode(plain: Column) -> Column:
     return plain.rlike(_ENDS_IN_POSTCODE)
 
 
+def without_postcode(plain: Column) -> Column:
+    """A ``plain_address`` less the postcode at its end, if it has one."""
+    return F.regexp_replace(plain, _ENDS_IN_POSTCODE, "$1")
+
+
 def door_numbers(plain: Column) -> Column:
     """The house and unit numbers and letters of a ``plain_address``. A postcode at its end is not one."""
-    without_postcode = F.regexp_replace(plain, _ENDS_IN_POSTCODE, "$1")
-    return F.regexp_extract_all(without_postcode, F.lit(r"(?<!\S)(\S*\d\S*|\S)(?!\S)"), 1)
+    return F.regexp_extract_all(without_postcode(plain), F.lit(r"(?<!\S)(\S*\d\S*|\S)(?!\S)"), 1)
 
 
 def has_garbled_number(plain: Column) -> Column:

@@ -61,6 +61,24 @@ def close_pairs(rows: DataFrame, text: str, group_by: Sequence[str]) -> DataFram
     return measured.where(F.col("distance") > 0).distinct()
 
 
+def within_two_slips(text: Column, other: Column) -> Column:
+    """Whether two texts are two edits apart, or that close once swapped neighbours count as one edit.
+
+    A swap costs two edits but leaves the stock of characters as it is; any other slip costs one and changes it by
+    one. So the edits and the change of stock add up to twice the slips.
+    """
+
+    def surplus(ours: Column, theirs: Column) -> Column:
+        def add(total: Column, character: Column) -> Column:
+            here, there = (F.length(side) - F.length(F.replace(side, character)) for side in (ours, theirs))
+            return total + F.greatest(here - there, F.lit(0))
+
+        return F.aggregate(F.array_distinct(F.split(ours, "")), F.lit(0), add)
+
+    edits = F.levenshtein(text, other, 4)
+    return (edits >= 0) & (edits + F.greatest(surplus(text, other), surplus(other, text)) <= 4)
+
+
 def without_character(text: Column, position: Column) -> Column:
     """``text`` less the character at ``position``, from 1; unchanged for position 0."""
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))

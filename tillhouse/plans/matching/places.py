@@ -8,13 +8,20 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.addresses import door_numbers, has_garbled_number, has_postcode, plain_address, plain_words
+from tillhouse.functions.addresses import (
+    door_numbers,
+    has_garbled_number,
+    has_postcode,
+    plain_address,
+    plain_words,
+    without_postcode,
+)
 from tillhouse.functions.logic import any_null, only_value
 from tillhouse.functions.orders import order_count
 from tillhouse.operators.graph import label_components, link_members
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import number_rows
-from tillhouse.operators.similarity import without_character
+from tillhouse.operators.similarity import within_two_slips, without_character
 from tillhouse.schemas import GEO
 from tillhouse.sources.scratch import materialize
 
@@ -31,9 +38,10 @@ def merge_variants(transactions: DataFrame) -> DataFrame:
     """Map every distinct (address, city, state, country) to the place that it means.
 
     Rows are merged if they read the same without case, accents, punctuation, abbreviations and delivery
-    notes; if one is a rare slip of one character away from the other; if they have the same address down to
-    the postcode in one city or country; or if one lacks its city, state or country and fits exactly one
-    fuller place. Different house or unit numbers are never merged.
+    notes; if one is a rare spelling one slip away from the other, or two where their numbers and postcode agree;
+    if they have the same address down to the postcode in one city or state; or if one lacks its postcode, city,
+    state or country and fits exactly one fuller place. Different house or unit numbers are never merged, nor
+    are two rows in regular use whose city and state both differ.
 
     Each row gets a ``place_key``, the number of ``variants`` of its place, and the place's most complete and
     most used spelling as ``place_address``, ``place_city``, ``place_state`` and ``place_country``.
@@ -56,8 +64,21 @@ def _form(parts: Iterable[Column | str]) -> Column:
     return F.array_join(F.array(*parts), _PART_SEPARATOR, null_replacement="")
 
 
+def _is_rare() -> Column:
+    return F.col("orders") < F.greatest(F.lit(ESTABLISHED_ORDERS), F.col("leader.orders") * ESTABLISHED_SHARE)
+
+
 def _typing_mistakes(forms: DataFrame) -> DataFrame:
-    """Edges from each mistyped form to the most used form that it resembles.
+    """Edges from each mistyped form to the most used of the forms that it resembles most closely."""
+    suspects = [
+        found.select("form", F.struct(F.lit(closeness), "is_sound", "leader.orders", "leader.form").alias("guess"))
+        for closeness, found in enumerate((_double_slips(forms), _single_slips(forms)))
+    ]
+    return DataFrame.union(*suspects).groupBy("form").agg(F.max("guess")["form"].alias("meant"))
+
+
+def _single_slips(forms: DataFrame) -> DataFrame:
+    """The rare forms, each with every ``leader`` that is one slip away.
 
     Forms one slip apart become equal when at most one character is deleted from each. Every such remainder
     elects its most used form, so forms are compared with that one only and never with each other.
@@ -76,30 +97,55 @@ def _typing_mistakes(forms: DataFrame) -> DataFrame:
     contenders = contenders.withColumns({"door": door_numbers(address), "is_garbled": has_garbled_number(address)})
     sound_door = F.when(~F.col("is_garbled"), F.col("door"))
     leaders = contenders.groupBy("remainder").agg(
-        F.max(F.struct(~F.col("is_garbled"), "orders", "form", "door")).alias("leader"),
+        F.max(F.struct((~F.col("is_garbled")).alias("is_sound"), "orders", "form", "door")).alias("leader"),
         (F.min(sound_door) == F.max(sound_door)).alias("has_one_door"),
     )
     same_door = (F.col("door") == F.col("leader.door")) | (F.col("is_garbled") & F.col("has_one_door"))
-    is_rare = F.col("orders") < F.greatest(F.lit(ESTABLISHED_ORDERS), F.col("leader.orders") * ESTABLISHED_SHARE)
     is_close = F.levenshtein("form", "leader.form", 2) > 0
-    mistakes = lookup(contenders, leaders, ["remainder"], condition=is_rare & same_door & is_close)
-    return mistakes.groupBy("form").agg(F.max("leader")["form"].alias("meant"))
+    mistakes = lookup(contenders, leaders, ["remainder"], condition=_is_rare() & same_door & is_close)
+    return mistakes.withColumn("is_sound", F.col("leader.is_sound"))
+
+
+def _double_slips(forms: DataFrame) -> DataFrame:
+    """The rare forms, each with every ``leader`` that has its numbers and postcode and is two slips away.
+
+    Few streets share a house number and a postcode. Among those, each initial, each city and each state elects its
+    most used form, so again no two other forms are compared. Two slips leave one of the three intact.
+    """
+    address = F.col("plain_address")
+    trait = F.explode(F.array(F.regexp_extract(address, r"\p{L}", 0), "plain_city", "plain_state"))
+    blocked = forms.where(has_postcode(address)).select(
+        "form",
+        "orders",
+        F.array_append(door_numbers(address), F.substring_index(address, " ", -1)).alias("numbers"),
+        trait.alias("trait"),
+    )
+    leaders = blocked.groupBy("numbers", "trait").agg(F.max(F.struct("orders", "form")).alias("leader"))
+    is_close = (F.col("form") != F.col("leader.form")) & within_two_slips(F.col("form"), F.col("leader.form"))
+    mistakes = lookup(blocked, leaders, ["numbers", "trait"], condition=_is_rare() & is_close)
+    return mistakes.withColumn("is_sound", F.lit(True))
 
 
 def _same_postal_address(forms: DataFrame) -> DataFrame:
-    """Edges between the forms of one address with a postcode whose regions have been renamed or mixed up."""
-    regions = forms.where(has_postcode(F.col("plain_address"))).unpivot(
-        ["form", "plain_address"], ["plain_city", "plain_country"], "level", "region"
+    """Edges between the forms of one address with a postcode whose city or state has been renamed or mixed up."""
+    regions = forms.where(has_postcode(F.col("plain_address"))).select(
+        "form",
+        "plain_address",
+        "plain_city",
+        F.concat("plain_state", F.lit(_PART_SEPARATOR), "plain_country").alias("plain_state"),
     )
-    return link_members(regions.dropna(), "form", ["plain_address", "level", "region"])
+    levels = regions.unpivot(["form", "plain_address"], ["plain_city", "plain_state"], "level", "region")
+    return link_members(levels.dropna(), "form", ["plain_address", "level", "region"])
 
 
 def _completions(forms: DataFrame) -> DataFrame:
     """``(form, completed)``: the forms that can only be one fuller place with parts left out."""
-    regions = product(*[(F.lit(None), F.col(part)) for part in _PARTS[1:]])
-    with_gaps = F.explode(F.array(*[_form(["plain_address", *region]) for region in regions]))
+    address = F.col("plain_address")
+    choices = product((address, without_postcode(address)), *[(F.lit(None), F.col(part)) for part in _PARTS[1:]])
+    with_gaps = F.explode(F.array_distinct(F.array(*map(_form, choices))))
     shortened = forms.select("form", "place", with_gaps.alias("shorter")).where(F.col("shorter") != F.col("form"))
-    incomplete = materialize(forms.where(any_null(_PARTS)).select(F.col("form").alias("shorter")))
+    lacks_part = any_null(_PARTS) | ~has_postcode(address)
+    incomplete = materialize(forms.where(lacks_part).select(F.col("form").alias("shorter")))
     fits = materialize(lookup(shortened, incomplete, ["shorter"], "left_semi"))
     # Only the fullest forms name a place; one that is itself short of another would count that place twice.
     fullest = fits.join(fits.select(F.col("shorter").alias("form")).distinct(), "form", "left_anti")
