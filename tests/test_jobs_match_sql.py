@@ -23,7 +23,9 @@ def test_on_awkward_data_in_a_hostile_session(hostile_spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
+    schemas = spark.sql("SHOW SCHEMAS").collect()
     result = JOBS[name](spark, empty_dir)
+    assert spark.sql("SHOW SCHEMAS").collect() == schemas, "a job without a root leaves nothing in the catalog"
     if name in WITH_SQL:
         assert_same_table(result, duck(empty_dir, equivalent_sql(name)))
     else:

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_table, at, bag, duck, final_plan, frame, settings, tuples
-from tillhouse.jobs import equivalent_sql, reports
+from tillhouse.jobs import equivalent_sql, lakehouse, reports, star
 from tillhouse.plans.incremental import MonthlyTotals, OrderBook
 from tillhouse.plans.lakehouse import STAGES, Lakehouse, bronze, control, fact, run_lakehouse, silver, views
 from tillhouse.plans.lakehouse.run import refresh_ages
 from tillhouse.schemas import CUSTOMER, ENTITIES, FACT_ORDER, TRANSACTION
-from tillhouse.sources.datasets import read_table
+from tillhouse.sources import csv
+from tillhouse.sources.datasets import TABLE_SCHEMAS, read_table
 from tillhouse.sources.replay import deliver_parquet
 
 PLACE = ("1 Elm Street", "Alby", "North", "Avia")
@@ -123,23 +124,57 @@ def test_a_large_load_splits_a_busy_date_over_several_files(spark):
         "float(id) AS total_amount",
     )
     table = Lakehouse.temporary(spark).fact_order
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with settings(spark, scaled_down):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
         fact.append_orders(table, fact.from_keyed_orders(orders), load_id=1)
     busiest = control.partition_sizes(table).orderBy(F.desc("order_count")).first()
     assert busiest.order_date == date(1970, 1, 1) and busiest.file_count > 1
     assert table.read().select("order_id").distinct().count() == 40_000
 
 
-def test_a_small_load_has_one_file_per_date(spark, awkward_dir):
+def test_a_date_has_one_small_file_for_each_delivery_that_reaches_it(spark, awkward_dir):
     sizes = reports.fact_partition_sizes(spark, awkward_dir)
-    expected = duck(awkward_dir, "SELECT order_datetime::DATE, 1, 1, count(*) FROM shop_orders GROUP BY 1")
+    per_date = "order_datetime::DATE, count(DISTINCT landed_at) AS loads, loads AS files, count(*)"
+    expected = duck(awkward_dir, f"SELECT {per_date} FROM transactions_raw GROUP BY 1")
+    assert max(expected["loads"].to_pylist()) > 1
     assert bag(sizes.where("bytes > 0").drop("bytes")) == bag(expected)
 
 
+def test_hot_members_are_salted_without_a_probe_of_the_transactions(hostile_spark, awkward_dir, monkeypatch):
+    transactions = read_table(hostile_spark, awkward_dir, "transactions_raw")
+    monkeypatch.setattr(type(transactions), "sample", None)
+    plan = final_plan(fact.resolve_keys(transactions, bronze.temporary_extracts(transactions)))
+    assert "_salt" in plan and len(re.findall(r"FileScan parquet \[[^]]*total_amount", plan)) == 1
+    assert "_salt" in final_plan(star.load_fact_order(hostile_spark, awkward_dir))
+
+
+def test_the_reconciliation_shows_where_orders_are_lost(spark, tmp_path, monkeypatch):
+    order = {"product_id": 1, "location_id": 1, "customer_id": 1, "order_datetime": at("2024-04-01")}
+    changes = [{}, {"product_id": 2}, {"product_id": 3}, {"customer_id": 2}, {}]
+    shop = {
+        "shop_orders": [order | own | {"order_id": n, "total_amount": 2.0**n} for n, own in enumerate(changes)],
+        "shop_products": [(1, "abc-1", "Lamp", "Acme", "Toys"), (2, "abc-2", "Two\nlines", "Acme", "Toys")],
+        "shop_locations": [(1, *PLACE)],
+        "shop_customers": [(key, "Ada Lind", "Single", "Other", date(1990, 5, 5)) for key in (1, 2)],
+    }
+    for name, rows in shop.items():
+        table = frame(spark, rows, TABLE_SCHEMAS[name])
+        if name == "shop_customers":
+            table = table.withColumn("birthdate", F.expr("if(customer_id = 2, make_date(19900, 5, 5), birthdate)"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    write_csv = csv.write_csv
+    monkeypatch.setattr(csv, "write_csv", lambda rows, folder: write_csv(rows.where("order_id < 4"), folder))
+
+    assert sorted(tuples(lakehouse.lakehouse_reconciliation(spark, str(tmp_path))))[:7] == [
+        (1, "source", 5, 31.0, 0, 0.0),
+        (2, "orphaned", 1, 4.0, 0, 0.0),
+        (3, "exported", 3, 11.0, 1, 16.0),
+        (4, "quarantined", 1, 8.0, 0, 0.0),
+        (5, "landing", 2, 3.0, 1, 16.0),
+        (6, "bronze", 2, 3.0, 1, 16.0),
+        (7, "fact", 2, 3.0, 1, 16.0),
+    ]
+
+
 def test_order_ids_are_never_reused(spark):
     table = Lakehouse.temporary(spark).fact_order
     facts = frame(spark, [{"order_date": date(2024, 4, day)} for day in (1, 1, 2)] + [{}], FACT_ORDER)

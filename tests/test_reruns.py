@@ -6,9 +6,10 @@ import time
 import pytest
 
 from tests.helpers import assert_same_table, at, bag, duck, frame, tuples
-from tillhouse.jobs import equivalent_sql, ingestion, star, streams
-from tillhouse.schemas import DELIVERED_TRANSACTION
-from tillhouse.sources.datasets import read_table, table_path
+from tillhouse.jobs import equivalent_sql, ingestion, reports, star, streams
+from tillhouse.plans.lakehouse.silver import LateExtractError
+from tillhouse.schemas import CUSTOMER, DELIVERED_TRANSACTION, PRODUCT
+from tillhouse.sources.datasets import TABLE_SCHEMAS, read_table, table_path
 from tillhouse.sources.replay import split_at
 
 
@@ -31,13 +32,63 @@ def test_an_extract_replaces_its_earlier_content(spark, tmp_path):
 
 def test_a_second_fact_load_keeps_earlier_facts_and_keys(spark, tmp_path):
     first = bag(star.load_fact_order(spark, add_sales(spark, tmp_path / "first", *"bbc"), root=f"{tmp_path}/lake"))
-    both = star.load_fact_order(spark, add_sales(spark, tmp_path / "second", *"ac"), root=f"{tmp_path}/lake")
+    both = star.load_fact_order(spark, add_sales(spark, tmp_path / "second", *"ac"), root=f"{tmp_path}/lake", load_id=2)
     assert first <= bag(both)
     assert both.select("order_id").distinct().count() == both.count() == 5
     per_key = both.groupBy("product_key", "product_code").count().drop("product_key")
     assert sorted(tuples(per_key)) == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_a_retried_fact_load_adds_nothing_and_other_input_needs_its_own_number(spark, tmp_path):
+    data_dir, root = add_sales(spark, tmp_path, *"bbc"), f"{tmp_path}/lake"
+    first = bag(star.load_fact_order(spark, data_dir, root=root))
+    assert bag(star.load_fact_order(spark, data_dir, root=root)) == first
+    with pytest.raises(ValueError, match="next free load is 2"):
+        star.load_fact_order(spark, add_sales(spark, tmp_path, "d"), root=root)
+    assert [path.name for path in tmp_path.glob("lake/gold/fact_order/[!_]*")] == ["order_date=2024-04-01"]
+    assert tuples(reports.fact_partition_sizes(spark, data_dir, root=root).select("load_count", "order_count")) == [(1, 3)]
+
+
+def add_extracts(spark, data_dir, entity, *rows):
+    """Add rows of ``(key, label, month)``."""
+    whole = [{entity.key: key, entity.label: label, "extracted_at": at(f"2024-0{month}-01")} for key, label, month in rows]
+    return add_rows(frame(spark, whole, entity.extract_schema), data_dir, f"{entity.name}_extracts")
+
+
+def test_an_extract_without_changes_keeps_its_version_when_resumed(spark, tmp_path):
+    for rows in ([(1, "a", 1), (1, "a", 2)], [(1, "a", 2), (1, "b", 3)]):
+        data_dir = add_extracts(spark, tmp_path, PRODUCT, *rows)
+        feed = star.emit_product_real_changes(spark, data_dir, root=f"{tmp_path}/lake")
+    assert sorted(tuples(feed.select("commit_version", "product_code"))) == [(1, "a"), (3, "a"), (3, "b")]
+
+
+@pytest.mark.parametrize("month", [1, 2, 3])
+def test_rows_for_a_time_that_has_passed_are_refused(spark, tmp_path, month):
+    root = f"{tmp_path}/lake"
+    star.merge_silver_products(spark, add_extracts(spark, tmp_path, PRODUCT, (1, "a", 1), (1, "a", 3)), root=root)
+    with pytest.raises(LateExtractError, match=f"2024-0{month}-01"):
+        star.merge_silver_products(spark, add_extracts(spark, tmp_path, PRODUCT, (2, "b", month), (3, "c", 4)), root=root)
+    assert not list(tmp_path.glob("lake/silver/*/version=3"))
+
+
+@pytest.mark.parametrize(
+    "entity, merge, refresh",
+    [
+        (CUSTOMER, star.merge_silver_customers, star.refresh_dim_customers),
+        (PRODUCT, star.merge_silver_products, star.refresh_dim_products),
+    ],
+)
+def test_a_refresh_opens_only_the_feed_from_its_watermark_on(spark, tmp_path, entity, merge, refresh):
+    root = f"{tmp_path}/lake"
+    data_dir = add_rows(frame(spark, [], TABLE_SCHEMAS["shop_orders"]), tmp_path, "shop_orders")
+    merge(spark, add_extracts(spark, tmp_path, entity, (1, "A", 1), (2, "B", 2)), root=root)
+    refresh(spark, data_dir, root=root)
+    merge(spark, add_extracts(spark, tmp_path, entity, (2, "C", 3), (3, "D", 3)), root=root)
+    (first_commit,) = tmp_path.glob("lake/silver/*/version=1/part=feed/*.parquet")
+    first_commit.write_text("corrupted for the test")
+    assert sorted(row[:2] for row in tuples(refresh(spark, data_dir, root=root))) == [(1, "A"), (2, "C"), (3, "D")]
+
+
 def test_a_merge_skips_the_extracts_that_it_has_applied(spark, awkward_dir, tmp_path):
     for extracts in split_at(read_table(spark, awkward_dir, "customer_extracts"), "extracted_at", at("2025-01-01")):
         data_dir = add_rows(extracts, tmp_path, "customer_extracts")

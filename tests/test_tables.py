@@ -12,7 +12,7 @@ from tillhouse.operators.merge import AMBIGUOUS_SOURCE
 from tillhouse.plans.lakehouse import Lakehouse, silver
 from tillhouse.schemas import BIGINT, PRODUCT, STRING, columns
 from tillhouse.sources import files, scratch
-from tillhouse.tables import AppendedTable, KeyedTable, catalog
+from tillhouse.tables import AppendedTable, KeyedTable, PartitionedTable, catalog
 from tillhouse.tables.keyed import SNAPSHOT_INTERVAL
 
 SCHEMA = columns(key=STRING, value=BIGINT)
@@ -78,13 +78,56 @@ def test_the_catalog_name_follows_the_newest_version(spark, tmp_path):
 
 
 def test_a_load_is_appended_once(spark, tmp_path):
-    table = AppendedTable(spark, str(tmp_path), SCHEMA, ["value"], f"t_{uuid.uuid4().hex}").create()
+    table = AppendedTable(spark, str(tmp_path), SCHEMA, ["value"])
     for load_id, value in ((1, 5), (1, 6), (2, None)):
         table.append(frame(spark, [("a", value)], SCHEMA), load_id)
     assert bag(table.read()) == bag([("a", 5, 1), ("a", None, 2)])
     assert tuples(table.read([2])) == [("a", None, 2)]
 
 
+def partitioned(spark, folder):
+    return PartitionedTable(spark, str(folder), SCHEMA, "value", f"t_{uuid.uuid4().hex}").create()
+
+
+def test_loads_share_the_partitions_of_a_table_and_register_only_their_own(spark, tmp_path, monkeypatch):
+    table = partitioned(spark, tmp_path / "it's here")
+    (tmp_path / "it's here" / "value=99").mkdir()
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", None)
+    for load_id, rows in ((1, [("a", 5), ("a", 6)]), (1, [("again", 5)]), (2, [("b", 5), ("b", None)]), (3, [("c", 5)])):
+        table.append(frame(spark, rows, SCHEMA), load_id)
+        assert table.read().count() == [2, 4, 5][load_id - 1]
+
+    assert spark.table(table.name).schema == SCHEMA
+    assert bag(spark.table(table.name)) == bag([("a", 5), ("a", 6), ("b", 5), ("b", None), ("c", 5)])
+    assert bag(table.read_load(2)) == bag([("b", 5), ("b", None)])
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 3
+
+
+def test_a_load_that_stops_while_its_files_move_is_finished_and_not_repeated(spark, tmp_path, monkeypatch):
+    rows, move_into = frame(spark, [("a", 1), ("a", 2), ("a", 3)], SCHEMA), files.move_into
+    partitioned(spark, tmp_path).append(rows.where("value < 3"), 1)
+
+    def move_one(session, source, target, contents):
+        move_into(session, source, target, {"value=1": contents["value=1"]})
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "move_into", move_one)
+        partitioned(spark, tmp_path).append(rows, 2)
+    table = partitioned(spark, tmp_path)
+    assert table.load_ids() == [1]
+    table.append(rows, 2)
+    assert sorted(value for _, value in tuples(table.read())) == [1, 1, 2, 2, 3]
+
+
+def test_only_materialized_results_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own, stored = spark.read.parquet(f"{tmp_path}/own"), scratch.materialize(spark.range(3))
+    scratch.release(own, stored)
+    files.remove_temporary_folder(spark, f"{tmp_path}/own")
+    assert own.count() == 3 and not any(files.exists(spark, path) for path in stored.inputFiles())
+
+
 def test_two_lakehouses_cannot_share_a_name(spark, tmp_path):
     taken = Lakehouse.temporary(spark).name
     with pytest.raises(ValueError, match="already exists"):

@@ -33,7 +33,7 @@ def export_transactions_csv(
 
 def land_csv_as_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert raw CSV files to typed Parquet, with bad lines in quarantine, and return the landed rows."""
-    lake = Lakehouse.temporary(spark)
+    lake = Lakehouse(spark, scratch_folder(spark, "landing"))
     deliver_csv(read_table(spark, data_dir, "transaction_csv"), lake.raw_folder)
     lake.csv_landing.run(lake.raw_folder)
     return lake.csv_landing.landed.read().select(TRANSACTION.fieldNames())
@@ -50,19 +50,19 @@ def ingest_transactions_stream(spark: SparkSession, data_dir: str, *, root: str
 
     Given a ``root``, the table and the stream's progress are kept there, and a later run takes new files only.
     """
-    lake = Lakehouse.at(spark, root)
-    lake.transactions.create().run(landing=existing_table(spark, data_dir, "transactions_raw"))
-    return lake.transactions.read().select(TRANSACTION.fieldNames())
+    with Lakehouse.at(spark, root) as lake:
+        lake.transactions.create().run(landing=existing_table(spark, data_dir, "transactions_raw"))
+    return lake.transactions.scan().select(TRANSACTION.fieldNames())
 
 
 def ingest_restart_new_files(spark: SparkSession, data_dir: str, *, cutoff: datetime = NEW_YEAR) -> DataFrame:
     """Run the ingest after the early files, again with none, and after the rest; show what each run added."""
-    lake = Lakehouse.temporary(spark)
-    ingest = lake.transactions.create()
     early, rest = split_at(read_table(spark, data_dir, "transactions_raw"), "landed_at", cutoff)
     arrivals = {1: early, 2: None, 3: rest}
-    for run, arrived in arrivals.items():
-        if arrived is not None:
-            deliver_parquet(arrived.select(TRANSACTION.fieldNames()), lake.landing_folder)
-        ingest.run(lake.landing_folder, run)
-    return control.ingest_totals(ingest.read(), list(arrivals))
+    with Lakehouse.temporary(spark) as lake:
+        ingest = lake.transactions.create()
+        for run, arrived in arrivals.items():
+            if arrived is not None:
+                deliver_parquet(arrived.select(TRANSACTION.fieldNames()), lake.landing_folder)
+            ingest.run(lake.landing_folder, run)
+    return control.ingest_totals(ingest.scan(), list(arrivals))

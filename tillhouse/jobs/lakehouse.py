@@ -5,58 +5,65 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.defaults import FIRST_DAY, NEW_YEAR, YEAR_CLOSE
 from tillhouse.plans import export
 from tillhouse.plans.lakehouse import Lakehouse, control, run_lakehouse
+from tillhouse.plans.quality.integrity import orphans
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources import csv
 from tillhouse.sources.datasets import SHOP_TABLES, read_table, read_tables
 from tillhouse.sources.replay import deliver_csv, deliver_parquet, split_at
+from tillhouse.sources.scratch import materialize
 
 
-def _loaded_until(spark: SparkSession, data_dir: str, cutoff: datetime) -> Lakehouse:
-    """A lakehouse that has loaded what landed before ``cutoff``, with the rest waiting in its landing folder."""
-    lake = Lakehouse.temporary(spark)
-    early, rest = split_at(read_table(spark, data_dir, "transactions_raw"), "landed_at", cutoff)
+def _load_until(lake: Lakehouse, data_dir: str, cutoff: datetime) -> None:
+    """Load what landed before ``cutoff``, and leave the rest waiting in the landing folder."""
+    early, rest = split_at(read_table(lake.spark, data_dir, "transactions_raw"), "landed_at", cutoff)
     deliver_parquet(early.select(TRANSACTION.fieldNames()), lake.landing_folder)
     run_lakehouse(lake, cutoff)
     deliver_parquet(rest.select(TRANSACTION.fieldNames()), lake.landing_folder)
-    return lake
 
 
 def lakehouse_first_load(spark: SparkSession, data_dir: str, *, clock: datetime = YEAR_CLOSE) -> DataFrame:
     """Load empty storage from raw CSV files through all layers, and count the rows of every table and view."""
-    lake = Lakehouse.temporary(spark)
-    deliver_csv(read_table(spark, data_dir, "transaction_csv"), lake.raw_folder)
-    run_lakehouse(lake, clock)
-    return control.row_counts(lake)
+    with Lakehouse.temporary(spark) as lake:
+        deliver_csv(read_table(spark, data_dir, "transaction_csv"), lake.raw_folder)
+        run_lakehouse(lake, clock)
+        return materialize(control.row_counts(lake))
 
 
 def lakehouse_incremental_run(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = NEW_YEAR, clock: datetime = YEAR_CLOSE
 ) -> DataFrame:
     """Run all layers again when new files arrive, keeping earlier keys and facts; return the monthly view."""
-    lake = _loaded_until(spark, data_dir, cutoff)
-    run_lakehouse(lake, clock)
-    return spark.table(lake.monthly_view)
+    with Lakehouse.temporary(spark) as lake:
+        _load_until(lake, data_dir, cutoff)
+        run_lakehouse(lake, clock)
+        return materialize(spark.table(lake.monthly_view)).orderBy("country", "month")
 
 
 def lakehouse_resume_after_stop(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = NEW_YEAR, clock: datetime = YEAR_CLOSE
 ) -> DataFrame:
     """Stop a load after the fact append, finish it from stored state alone; return the demographic view."""
-    stopped = _loaded_until(spark, data_dir, cutoff)
-    run_lakehouse(stopped, clock, stop_after="fact")
-    reopened = Lakehouse(spark, stopped.root, stopped.name)
-    run_lakehouse(reopened, clock)
-    return spark.table(reopened.demographic_view)
+    with Lakehouse.temporary(spark) as stopped:
+        _load_until(stopped, data_dir, cutoff)
+        run_lakehouse(stopped, clock, stop_after="fact")
+        reopened = stopped.reopened()
+        run_lakehouse(reopened, clock)
+        return materialize(spark.table(reopened.demographic_view)).orderBy("country", F.desc("revenue_pct_share"))
 
 
 def lakehouse_reconciliation(spark: SparkSession, data_dir: str, *, clock: datetime = YEAR_CLOSE) -> DataFrame:
-    """Export the shop's orders as CSV, load them through all layers, and total what arrives at each step."""
-    lake = Lakehouse.temporary(spark)
-    transactions = export.wide_transactions(*read_tables(spark, data_dir, *SHOP_TABLES))
-    csv.write_csv(csv.as_text_columns(transactions), export.export_folder(lake.raw_folder, FIRST_DAY))
-    run_lakehouse(lake, clock)
-    return control.layer_totals(lake)
+    """Export the shop's orders as CSV, load them through all layers, and account for every order at each step."""
+    shop = read_tables(spark, data_dir, *SHOP_TABLES)
+    rows = csv.as_text_columns(export.wide_transactions(*shop))
+    with Lakehouse.temporary(spark) as lake:
+        folder = export.export_folder(f"{lake.root}/exports", FIRST_DAY)
+        csv.write_csv(rows, folder)
+        lake.csv_landing.run(folder, exported=True)
+        run_lakehouse(lake, clock)
+        exported = csv.read_csv(spark, folder, rows.schema)
+        return materialize(control.reconciliation(lake, shop[0], orphans(*shop), exported))

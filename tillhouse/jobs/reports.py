@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.defaults import REPORTING_YEAR
-from tillhouse.plans.lakehouse import Lakehouse, control, dimensions, fact, views
+from tillhouse.plans.lakehouse import Lakehouse, bronze, control, dimensions, fact, views
 from tillhouse.plans.reports import checkouts, customers, products, sales
+from tillhouse.schemas import FACT_ORDER
 from tillhouse.sources.datasets import read_table, read_tables
-from tillhouse.tables import AppendedTable
+from tillhouse.sources.replay import in_time_order
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.tables import PartitionedTable
 
 
 def _orders_and_locations(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -23,10 +26,8 @@ def _fact_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return fact.from_keyed_orders(orders), locations.withColumnRenamed("location_id", "geo_key")
 
 
-def _stored_by_date(facts: DataFrame) -> AppendedTable:
-    stored = Lakehouse.temporary(facts.sparkSession).fact_order
-    stored.append(fact.cluster_by_date(facts), load_id=1)
-    return stored
+def _temporary_fact(spark: SparkSession) -> PartitionedTable:
+    return PartitionedTable(spark, scratch_folder(spark, "fact"), FACT_ORDER, "order_date")
 
 
 def customer_demographic_report(spark: SparkSession, data_dir: str, *, year: int = REPORTING_YEAR) -> DataFrame:
@@ -59,12 +60,25 @@ def date_range_sales(
 ) -> DataFrame:
     """Store the orders by date, and total a range of dates per country without reading the other dates."""
     facts, places = _fact_and_places(spark, data_dir)
-    return sales.sales_between(_stored_by_date(facts).read(), places, first_day, last_day)
-
-
-def fact_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders by date, and measure each date's files, bytes and orders."""
-    return control.partition_sizes(_stored_by_date(fact.from_keyed_orders(read_table(spark, data_dir, "shop_orders"))))
+    stored = _temporary_fact(spark)
+    stored.append(fact.cluster_by_date(facts), load_id=1)
+    return sales.sales_between(stored.read(), places, first_day, last_day)
+
+
+def fact_partition_sizes(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Measure each date's loads, files, bytes and orders, to spot the small files that late orders leave.
+
+    The fact is that of the lakehouse at ``root``. Without one, the transactions are loaded delivery by delivery.
+    """
+    if root:
+        return control.partition_sizes(Lakehouse(spark, root).fact_order)
+    transactions = read_table(spark, data_dir, "transactions_raw").drop("order_id", "source_file")
+    resolved = fact.resolve_keys(transactions, bronze.temporary_extracts(transactions))
+    facts = materialize(resolved.sortWithinPartitions("landed_at"))
+    stored = _temporary_fact(spark)
+    for load_id, (_, delivery) in enumerate(in_time_order(facts, "landed_at"), start=1):
+        fact.append_orders(stored, delivery, load_id)
+    return control.partition_sizes(stored)
 
 
 def geo_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,11 @@ Without one it starts from empty tables in scratch space.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import MICROSECOND, utc_date
 from tillhouse.jobs.defaults import NEW_YEAR, REPORTING_YEAR
 from tillhouse.operators.changes import newest_upserts
@@ -25,20 +22,14 @@ from tillhouse.sources.replay import split_at
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.tables import KeyedTable
 
-LABELS = [entity.label for entity in ENTITIES]
-
 
 def _rebuild_extract(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> DataFrame:
-    table = Lakehouse.at(spark, root).extracts[entity.name]
-    table.replace(bronze.extract(read_table(spark, data_dir, "transactions_raw"), entity))
+    with Lakehouse.at(spark, root) as lake:
+        table = lake.extracts[entity.name]
+        bronze.store_extract(table, bronze.extract(read_table(spark, data_dir, "transactions_raw"), entity))
     return table.read()
 
 
-def _for_each_entity(spark: SparkSession, step: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
-    results = side_by_side(spark, [partial(step, entity) for entity in ENTITIES])
-    return {entity.name: result for entity, result in zip(ENTITIES, results)}
-
-
 def extract_customers(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Rebuild the bronze table of distinct customers, each with a surrogate key."""
     return _rebuild_extract(spark, data_dir, root, CUSTOMER)
@@ -72,58 +63,73 @@ def products_by_code_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_silver_customers(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every customer extract into the silver table, with audit stamps and a change feed."""
-    table = Lakehouse.at(spark, root).silver_customers.create()
-    silver.upsert_archive(table, read_table(spark, data_dir, "customer_extracts"))
+    with Lakehouse.at(spark, root) as lake:
+        table = lake.silver_customers.create()
+        silver.upsert_archive(table, read_table(spark, data_dir, "customer_extracts"))
     return table.read()
 
 
 def merge_silver_products(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every product extract into the silver table, with audit stamps and a change feed."""
-    table = Lakehouse.at(spark, root).silver_products.create()
-    silver.upsert_archive(table, read_table(spark, data_dir, "product_extracts"))
+    with Lakehouse.at(spark, root) as lake:
+        table = lake.silver_products.create()
+        silver.upsert_archive(table, read_table(spark, data_dir, "product_extracts"))
     return table.read()
 
 
 def merge_dim_geo(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every place extract straight into the gold geography dimension, with audit stamps."""
-    table = Lakehouse.at(spark, root).dim_geo.create()
-    silver.upsert_archive(table, read_table(spark, data_dir, "geo_extracts"), record_feed=False)
+    with Lakehouse.at(spark, root) as lake:
+        table = lake.dim_geo.create()
+        silver.upsert_archive(table, read_table(spark, data_dir, "geo_extracts"), record_feed=False)
     return table.read()
 
 
 def emit_customer_change_feed(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every customer extract, and return the feed: inserts, and the row before and after updates."""
-    table = Lakehouse.at(spark, root).silver_customers.create()
-    silver.upsert_archive(table, read_table(spark, data_dir, "customer_extracts"))
+    with Lakehouse.at(spark, root) as lake:
+        table = lake.silver_customers.create()
+        silver.upsert_archive(table, read_table(spark, data_dir, "customer_extracts"))
     return table.feed()
 
 
 def emit_product_real_changes(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert every product extract, touching only rows that differ, and return the feed of real changes."""
-    table = Lakehouse.at(spark, root).silver_products.create()
-    silver.upsert_archive(table, read_table(spark, data_dir, "product_extracts"), only_changed=True)
+    with Lakehouse.at(spark, root) as lake:
+        table = lake.silver_products.create()
+        silver.upsert_archive(table, read_table(spark, data_dir, "product_extracts"), only_changed=True)
     return table.feed()
 
 
-def load_fact_order(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Resolve the transactions' keys, append them to the date-partitioned fact, and return it with labels."""
-    lake = Lakehouse.at(spark, root)
+def load_fact_order(spark: SparkSession, data_dir: str, *, root: str | None = None, load_id: int = 1) -> DataFrame:
+    """Resolve the transactions' keys, append them to the date-partitioned fact, and return it with labels.
+
+    Each new input needs the next ``load_id``. Retrying a load adds nothing; other input under its number is refused.
+    """
     transactions = read_table(spark, data_dir, "transactions_raw").select(TRANSACTION.fieldNames())
+    with Lakehouse.at(spark, root) as lake:
+        table = lake.fact_order.create()
+        table.finish_loads()
+        is_retry = table.has_load(load_id)
 
-    def extended_key_map(entity: Entity) -> DataFrame:
-        bronze.extend_key_map(lake.extracts[entity.name], transactions, entity)
-        return lake.extracts[entity.name].read()
+        def extended_key_map(entity: Entity) -> DataFrame:
+            key_map = lake.extracts[entity.name]
+            if not is_retry:
+                bronze.store_extract(key_map, bronze.extract(transactions, entity, key_map))
+            return bronze.read_extract(key_map)
 
-    key_maps = _for_each_entity(spark, extended_key_map)
-    table = lake.fact_order.create()
-    fact.append_orders(table, fact.resolve_keys(transactions, key_maps), table.next_load_id())
-    return fact.describe(table.read().select(FACT_ORDER.fieldNames()), key_maps, LABELS)
+        key_maps = bronze.for_each_entity(spark, extended_key_map)
+        if is_retry:
+            fact.check_retry(table, transactions, load_id)
+        else:
+            fact.append_orders(table, fact.resolve_keys(transactions, key_maps), load_id)
+    return fact.describe(table.scan().select(FACT_ORDER.fieldNames()), key_maps)
 
 
 def fact_order_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a fact in which every transaction gets all three keys and stays traceable to its source."""
     transactions = read_table(spark, data_dir, "transactions_raw").drop("landed_at")
-    key_maps = _for_each_entity(spark, partial(bronze.extract, transactions))
+    key_maps = bronze.temporary_extracts(transactions)
     facts = fact.resolve_keys(transactions, key_maps, null_safe=True).select(
         "source_file",
         F.col("order_id").alias("source_order_id"),
@@ -131,39 +137,62 @@ def fact_order_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
         *[entity.key for entity in ENTITIES],
         *MEASURES.fieldNames(),
     )
-    return fact.describe(materialize(facts), key_maps, LABELS)
+    return fact.describe(materialize(facts), key_maps, null_safe=True)
 
 
 def refresh_dim_customers(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = NEW_YEAR, year: int = REPORTING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    cutoff: datetime = NEW_YEAR,
+    year: int = REPORTING_YEAR,
 ) -> DataFrame:
-    """Bring the customer dimension up to date from the feed twice: just before ``cutoff``, and in ``year``."""
-    dimension = Lakehouse.temporary(spark).dim_customers.create()
-    feed = read_table(spark, data_dir, "customer_feed")
-    early_feed, _ = split_at(feed, "commit_timestamp", cutoff)
-    dimensions.refresh_customers(dimension, early_feed, (cutoff - MICROSECOND).year)
-    dimensions.refresh_customers(dimension, feed, year)
+    """Bring the customer dimension up to date from the feed, with ages as of ``year``.
+
+    The feed is that of the silver table below ``root`` if there is one, and otherwise the table ``customer_feed``.
+    From that table, an empty dimension is first brought up to just before ``cutoff``.
+    """
+    with Lakehouse.at(spark, root) as lake:
+        dimension, feed = lake.dim_customers.create(), lake.silver_customers
+        if not feed.version:
+            feed = read_table(spark, data_dir, "customer_feed")
+            if not dimension.version:
+                early_feed, _ = split_at(feed, "commit_timestamp", cutoff)
+                dimensions.refresh_customers(dimension, early_feed, (cutoff - MICROSECOND).year)
+        dimensions.refresh_customers(dimension, feed, year)
     return dimension.read()
 
 
-def refresh_dim_products(spark: SparkSession, data_dir: str, *, cutoff: datetime = NEW_YEAR) -> DataFrame:
-    """Bring the product dimension and its prices up to date twice: just before ``cutoff``, and at the end."""
-    dimension = Lakehouse.temporary(spark).dim_products.create()
-    feed, orders = read_tables(spark, data_dir, "product_feed", "shop_orders")
-    early_feed, _ = split_at(feed, "commit_timestamp", cutoff)
-    early_orders, _ = split_at(orders, "order_datetime", cutoff)
-    dimensions.refresh_products(dimension, early_feed, early_orders)
-    dimensions.refresh_products(dimension, feed, orders)
+def refresh_dim_products(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, cutoff: datetime = NEW_YEAR
+) -> DataFrame:
+    """Bring the product dimension up to date from the feed, with prices from the shop's orders.
+
+    The feed is that of the silver table below ``root`` if there is one, and otherwise the table ``product_feed``.
+    From that table, an empty dimension is first brought up to just before ``cutoff``.
+    """
+    orders = read_table(spark, data_dir, "shop_orders")
+    with Lakehouse.at(spark, root) as lake:
+        dimension, feed = lake.dim_products.create(), lake.silver_products
+        if not feed.version:
+            feed = read_table(spark, data_dir, "product_feed")
+            if not dimension.version:
+                early_feed, _ = split_at(feed, "commit_timestamp", cutoff)
+                early_orders, _ = split_at(orders, "order_datetime", cutoff)
+                dimensions.refresh_products(dimension, early_feed, early_orders)
+        dimensions.refresh_products(dimension, feed, orders)
     return dimension.read()
 
 
 def refresh_customer_ages(spark: SparkSession, data_dir: str, *, year: int = REPORTING_YEAR) -> DataFrame:
     """Re-age a dimension whose customers were each aged when they last changed, and show who moved group."""
-    dimension = Lakehouse.temporary(spark).dim_customers.create()
     newest = newest_upserts(read_table(spark, data_dir, "customer_feed"), CUSTOMER.key)
-    dimension.replace(dimensions.customer_rows(newest, F.year(utc_date("commit_timestamp"))))
-    before = dimension.read()
-    dimensions.refresh_ages(dimension, year)
+    with Lakehouse.temporary(spark) as lake:
+        dimension = lake.dim_customers.create()
+        dimension.replace(dimensions.customer_rows(newest, F.year(utc_date("commit_timestamp"))))
+        before = dimension.read()
+        dimensions.refresh_ages(dimension, year)
     return dimensions.compare_ages(before, dimension.read())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import KeySpread, lookup
 from tillhouse.operators.keys import unique_key
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
 # PageRank stores its scores once in this many iterations. Those in between share their reads of the graph.
 ITERATIONS_PER_CHECKPOINT = 4
@@ -36,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(links.where(F.col("node") != F.col("parent")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        before, halfway = links, materialize(_large_star(links))
+        links = materialize(_small_star(halfway))
+        release(before, halfway)
     return links.withColumnRenamed("parent", "root")
 
 
@@ -91,10 +93,12 @@ def page_rank(memberships: DataFrame, node: str, group: str, iterations: int, da
     share = 1 / max(own_groups.count(), 1)
     offered = F.sum(F.col("score") / F.col("degree")).alias("offered")
     score = ((1 - damping) * share + damping * F.sum(F.col("offered") * F.col("weight"))).alias("score")
-    scores = own_groups.select(node, F.lit(share).alias("score"))
+    scores = stored = own_groups.select(node, F.lit(share).alias("score"))
     for iteration in range(1, iterations + 1):
         offers = lookup(givers, scores, [node], spread=by_node).groupBy(group).agg(offered)
         scores = lookup(takers, offers, [group], spread=by_group).groupBy(node).agg(score)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
     return scores

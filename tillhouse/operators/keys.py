@@ -12,6 +12,7 @@ from tillhouse.sources.scratch import materialize
 
 # monotonically_increasing_id holds a row's position within its task in the low 33 bits.
 _POSITION_BITS = 33
+MENTIONS = "mentions"
 
 
 def greatest_key(rows: DataFrame, key: str) -> int:
@@ -49,19 +50,21 @@ def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
     return fill_keys(rows.select(F.lit(None).cast("bigint").alias(key), "*"), key, after)
 
 
-def key_members(mentions: DataFrame, key: str, key_map: DataFrame) -> DataFrame:
-    """The distinct rows of ``mentions`` with their keys: the one in ``key_map`` if known, else a new one.
+def key_members(mentions: DataFrame, key: str, key_map: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of ``mentions`` and ``key_map``, each with its ``key`` and its number of ``mentions``.
 
-    ``key_map`` holds ``key`` and the columns of ``mentions``. Null equals null.
+    ``key_map`` holds ``key`` and the columns of ``mentions``; null equals null. A member that it lacks gets
+    a ``unique_key``, so the result must be written before it is used.
     """
-    members = (
+    if key_map is None:
+        return mentions.groupBy(*mentions.columns).agg(F.count("*").alias(MENTIONS)).withColumn(key, unique_key())
+    return (
         mentions.unionByName(key_map.select(*mentions.columns, key), allowMissingColumns=True)
         .groupBy(*mentions.columns)
-        .agg(F.min(key).alias("_known_key"), F.bool_or(F.col(key).isNull()).alias("_is_mentioned"))
-        .where("_is_mentioned")
-        .select(F.col("_known_key").alias(key), *mentions.columns)
+        .agg(F.count_if(F.col(key).isNull()).alias(MENTIONS), F.min(key).alias("_known_key"))
+        .withColumn(key, F.coalesce("_known_key", unique_key(greatest_key(key_map, key))))
+        .drop("_known_key")
     )
-    return fill_keys(members, key, greatest_key(key_map, key))
 
 
 def key_new_members(mentions: DataFrame, key: str, key_map: DataFrame) -> DataFrame:

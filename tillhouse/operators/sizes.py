@@ -23,13 +23,6 @@ def is_exploded(rows: DataFrame) -> bool:
     return re.search(r"^[ :+-]*Generate ", steps, re.MULTILINE) is not None
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` is computed from adds up to no more than the broadcast limit."""
-    inputs = _plan(rows).collectLeaves()
-    total = sum(_estimated_bytes(inputs.apply(position)) for position in range(inputs.size()))
-    return total <= _broadcast_limit(rows.sparkSession)
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     return _settings(spark).autoBroadcastJoinThreshold()
 

@@ -1,32 +1,62 @@
 """Bronze: finding the distinct customers, products and places in transactions and giving them keys.
 
 A member is an exact combination of an entity's attributes. Null equals null and differs from empty text.
+
+The files of an extract also hold how many transactions mention each member. That is no column of the table, but
+it tells the fact load which keys are hot without another look at the transactions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import key_members, key_new_members, number_rows
-from tillhouse.schemas import Entity
+from tillhouse.concurrency import side_by_side
+from tillhouse.operators.keys import MENTIONS, key_members, key_new_members
+from tillhouse.schemas import BIGINT, ENTITIES, Entity, columns, concat
+from tillhouse.sources.scratch import materialize
 from tillhouse.tables import KeyedTable
 
 
-def extract(transactions: DataFrame, entity: Entity, key_map: DataFrame | None = None) -> DataFrame:
-    """The distinct members with surrogate keys. Those found in ``key_map`` keep the key they have there."""
-    mentions = transactions.select(entity.attributes)
-    if key_map is None:
-        return number_rows(mentions.distinct(), entity.key)
-    return key_members(mentions, entity.key, key_map)
+def extract(transactions: DataFrame, entity: Entity, key_map: KeyedTable | None = None) -> DataFrame:
+    """The members of ``transactions`` and of ``key_map``, which keep their keys, with their ``mentions``."""
+    known = key_map.read() if key_map and key_map.version else None
+    return key_members(transactions.select(entity.attributes), entity.key, known)
+
+
+def for_each_entity(spark: SparkSession, step: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
+    """The results of ``step`` under the name of each entity, computed side by side."""
+    results = side_by_side(spark, [partial(step, entity) for entity in ENTITIES])
+    return {entity.name: result for entity, result in zip(ENTITIES, results)}
+
+
+def temporary_extracts(transactions: DataFrame) -> dict[str, DataFrame]:
+    """The ``extract`` of every entity, with keys that hold until the application ends."""
+    return for_each_entity(transactions.sparkSession, lambda entity: materialize(extract(transactions, entity)))
+
+
+def store_extract(table: KeyedTable, members: DataFrame, version: int | None = None) -> None:
+    """Make the result of ``extract`` the content of ``table``, in one write."""
+    _with_mentions(table).replace(members, version)
+    table.create()
+
+
+def read_extract(table: KeyedTable) -> DataFrame:
+    """The members that ``store_extract`` wrote last, with their ``mentions``."""
+    return _with_mentions(table).read()
+
+
+def _with_mentions(table: KeyedTable) -> KeyedTable:
+    return replace(table, schema=concat(table.schema, columns(**{MENTIONS: BIGINT})), name=None)
 
 
 def extend_key_map(key_map: KeyedTable, transactions: DataFrame, entity: Entity) -> None:
-    """Add the members that a stored key map lacks. No issued key changes."""
-    if key_map.version == 0:
-        key_map.replace(extract(transactions, entity))
-    else:
-        key_map.upsert(key_new_members(transactions.select(entity.attributes), entity.key, key_map.read()))
+    """Add the members that a stored key map lacks, under consecutive keys. No issued key changes."""
+    key_map.upsert(key_new_members(transactions.select(entity.attributes), entity.key, key_map.read()))
 
 
 def latest_product_per_code(transactions: DataFrame) -> DataFrame:

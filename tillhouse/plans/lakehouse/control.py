@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, sum_cents
@@ -13,7 +13,11 @@ from tillhouse.functions.orders import cents_as_revenue, order_count, revenue_ce
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources.parquet import read_folders
-from tillhouse.tables.appended import LOAD_ID, AppendedTable
+from tillhouse.tables import PartitionedTable
+from tillhouse.tables.appended import LOAD_ID
+
+# The steps of a reconciliation that count the orders which go no further, each for a known reason.
+SET_ASIDE = ("orphaned", "quarantined", "without_place", "without_customer")
 
 
 def row_counts(lake: Lakehouse) -> DataFrame:
@@ -32,36 +36,83 @@ def layer_totals(lake: Lakehouse) -> DataFrame:
     The first three steps must agree. The views may hold less: they leave out orders without a place, and
     the demographic one those without a customer too.
     """
-    from_orders = [order_count(), revenue_cents()]
+    return _numbered(_layers(lake)).select("step_no", "step", "order_count", cents_as_revenue())
+
+
+def reconciliation(lake: Lakehouse, orders: DataFrame, orphaned: DataFrame, exported: DataFrame) -> DataFrame:
+    """Follow the shop's ``orders`` through the rows ``exported`` to files and through all layers.
+
+    Every step is measured on its own. It either holds orders or has ``SET_ASIDE`` some. A step that holds orders
+    should have those of the source less all that were set aside before it; ``unexplained_orders`` and
+    ``unexplained_revenue`` are what it lacks of that, and 0 everywhere if nothing was lost or doubled.
+    """
+    leading_id = F.regexp_extract("line_text", r'\A"?(-?[0-9]+)"?,', 1).try_cast("bigint").alias("order_id")
+    quarantined = exported.join(lake.csv_landing.quarantined.read().select(leading_id), "order_id", "left_semi")
+    layers, facts = _layers(lake), lake.fact_order.read()
+    steps = {
+        "source": _totals(orders),
+        "orphaned": _totals(orphaned),
+        "exported": _totals(exported),
+        "quarantined": _totals(quarantined),
+        **{name: layers[name] for name in ("landing", "bronze", "fact")},
+        "without_place": _totals(facts.where("geo_key IS NULL")),
+        "monthly_view": layers["monthly_view"],
+        "without_customer": _totals(facts.where("geo_key IS NOT NULL AND customer_key IS NULL")),
+        "demographic_view": layers["demographic_view"],
+    }
+    so_far, is_set_aside = Window.orderBy("step_no"), F.col("step").isin(*SET_ASIDE)
+
+    def unexplained(measure: Column) -> Column:
+        expected = F.first(measure).over(so_far) - F.sum(F.when(is_set_aside, measure).otherwise(0)).over(so_far)
+        return F.when(is_set_aside, 0).otherwise(expected - measure)
+
+    return _numbered(steps).select(
+        "step_no",
+        "step",
+        "order_count",
+        cents_as_revenue(),
+        unexplained(F.col("order_count")).alias("unexplained_orders"),
+        from_cents(unexplained(F.col("cents"))).alias("unexplained_revenue"),
+    )
+
+
+def _totals(orders: DataFrame) -> DataFrame:
+    return orders.agg(order_count(), revenue_cents())
+
+
+def _layers(lake: Lakehouse) -> dict[str, DataFrame]:
     from_report = [
         F.coalesce(F.sum("order_count"), F.lit(0)).alias("order_count"),
         sum_cents("total_revenue").alias("cents"),
     ]
-    landed = read_folders(lake.spark, [lake.landing_folder], TRANSACTION, recursiveFileLookup="true")
-    steps = {
-        "landing": landed.agg(*from_orders),
-        "bronze": lake.transactions.read().agg(*from_orders),
-        "fact": lake.fact_order.read().agg(*from_orders),
+    return {
+        "landing": _totals(read_folders(lake.spark, [lake.landing_folder], TRANSACTION, recursiveFileLookup="true")),
+        "bronze": _totals(lake.transactions.read()),
+        "fact": _totals(lake.fact_order.read()),
         "monthly_view": lake.spark.table(lake.monthly_view).agg(*from_report),
         "demographic_view": lake.spark.table(lake.demographic_view).agg(*from_report),
     }
+
+
+def _numbered(steps: Mapping[str, DataFrame]) -> DataFrame:
     labelled = [
-        totals.select(F.lit(number).alias("step_no"), F.lit(step).alias("step"), "order_count", cents_as_revenue())
+        totals.select(F.lit(number).alias("step_no"), F.lit(step).alias("step"), "order_count", "cents")
         for number, (step, totals) in enumerate(steps.items(), start=1)
     ]
     return reduce(DataFrame.union, labelled)
 
 
-def partition_sizes(fact: AppendedTable) -> DataFrame:
+def partition_sizes(fact: PartitionedTable) -> DataFrame:
     """The loads, files, bytes and orders of each stored date. Late orders show as many small files per date."""
-    stored = fact.spark.read.schema(fact.stored_schema).parquet(fact.folder)
-    per_file = stored.select("order_date", LOAD_ID, "_metadata.file_name", "_metadata.file_size")
+    per_file = fact.scan().select("order_date", "_metadata.file_name", "_metadata.file_size")
+    # A load is one write, and Spark puts the id of the write into the name of each of its files.
+    write_id = F.regexp_extract("file_name", r"part-\d+-([0-9a-f-]{36})", 1)
     return (
         per_file.groupBy(*per_file.columns)
         .agg(order_count())
         .groupBy("order_date")
         .agg(
-            F.count_distinct(LOAD_ID).alias("load_count"),
+            F.count_distinct(write_id).alias("load_count"),
             F.count("*").alias("file_count"),
             F.sum("file_size").alias("bytes"),
             *sums("order_count"),

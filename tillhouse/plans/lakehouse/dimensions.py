@@ -33,10 +33,15 @@ def customer_rows(customers: DataFrame, year: Column | int) -> DataFrame:
     return with_age(customers, year).withColumns(derived).select(DIM_CUSTOMERS.fieldNames())
 
 
-def refresh_customers(dimension: KeyedTable, feed: DataFrame, year: int) -> None:
+def _unread_changes(dimension: KeyedTable, feed: DataFrame | KeyedTable, key: str) -> DataFrame:
+    """Each key's newest upsert from the dimension's greatest ``updated_at`` on, out of feed rows or a stored feed."""
+    start = high_watermark(dimension.read()) if dimension.version else None
+    return newest_upserts(feed.feed(since=start) if isinstance(feed, KeyedTable) else feed, key, start)
+
+
+def refresh_customers(dimension: KeyedTable, feed: DataFrame | KeyedTable, year: int) -> None:
     """Upsert the customers that have changed since the dimension's greatest ``updated_at``."""
-    changed = newest_upserts(feed, "customer_key", high_watermark(dimension.read()))
-    dimension.upsert(customer_rows(changed, year))
+    dimension.upsert(customer_rows(_unread_changes(dimension, feed, "customer_key"), year))
 
 
 def outdated_ages(customers: DataFrame, year: int) -> DataFrame:
@@ -91,10 +96,9 @@ def product_rows(products: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def refresh_products(dimension: KeyedTable, feed: DataFrame, orders: DataFrame) -> None:
+def refresh_products(dimension: KeyedTable, feed: DataFrame | KeyedTable, orders: DataFrame) -> None:
     """Upsert, with a fresh price, the products changed since the dimension's greatest ``updated_at``."""
-    changed = newest_upserts(feed, "product_key", high_watermark(dimension.read()))
-    dimension.upsert(product_rows(changed, product_sales(orders)))
+    dimension.upsert(product_rows(_unread_changes(dimension, feed, "product_key"), product_sales(orders)))
 
 
 def compare_prices(products: DataFrame, orders: DataFrame, priced_at: datetime) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.logic import any_null, row_hash
-from tillhouse.operators.joins import lookup_all
-from tillhouse.operators.keys import greatest_key, unique_key
-from tillhouse.operators.sizes import has_small_input
-from tillhouse.schemas import ENTITIES, Entity
-from tillhouse.tables import AppendedTable
+from tillhouse.operators.joins import KeySpread, lookup
+from tillhouse.operators.keys import MENTIONS, greatest_key, unique_key
+from tillhouse.schemas import ENTITIES, MEASURES, Entity
+from tillhouse.tables import PartitionedTable
 
 AMBIGUOUS_KEY_MAP = "a key map has two members that cannot be told apart"
 
@@ -23,8 +22,9 @@ _KEY_OF_ID = {"product_id": "product_key", "customer_id": "customer_key", "locat
 def resolve_keys(transactions: DataFrame, key_maps: Mapping[str, DataFrame], null_safe: bool = False) -> DataFrame:
     """Replace each entity's attributes by its key, and add ``order_date``. Every row is kept.
 
-    ``key_maps`` holds, under each entity's name, all the members that occur in ``transactions``. A null
-    attribute leaves that key null unless ``null_safe`` is set.
+    ``key_maps`` holds, under each entity's name, the ``bronze.extract`` of ``transactions``, which also
+    tells the hot members, so the transactions are scanned just once. A null attribute leaves that key null unless
+    ``null_safe`` is set.
 
     With key maps too large to broadcast, the transactions are shuffled three times. They therefore trade their
     twelve attributes for three 128-bit fingerprints during the scan. The match stays exact: the job fails
@@ -32,33 +32,35 @@ def resolve_keys(transactions: DataFrame, key_maps: Mapping[str, DataFrame], nul
     """
     fingerprints = {name: half for entity in ENTITIES for name, half in _fingerprint(entity).items()}
     attributes = [name for entity in ENTITIES for name in entity.attributes]
-    narrow = transactions.withColumns(fingerprints).drop(*attributes)
-    tables = [
-        (_keys_by_fingerprint(key_maps[entity.name], entity, null_safe), list(_fingerprint(entity)))
-        for entity in ENTITIES
-    ]
-    return lookup_all(narrow, tables, "left").drop(*fingerprints).withColumn("order_date", utc_date("order_datetime"))
+    facts = transactions.withColumns(fingerprints).drop(*attributes)
+    for entity in ENTITIES:
+        members, on = key_maps[entity.name].withColumns(_fingerprint(entity)), list(_fingerprint(entity))
+        keys = members.groupBy(*on).agg(_only_key(entity, null_safe).alias(entity.key))
+        facts = lookup(facts, keys, on, "left", spread=KeySpread(members, on, MENTIONS))
+    return facts.drop(*fingerprints).withColumn("order_date", utc_date("order_datetime"))
 
 
 def _fingerprint(entity: Entity) -> dict[str, Column]:
     return {f"_{entity.name}_hash_{seed}": row_hash(entity.attributes, seed) for seed in (1, 2)}
 
 
-def _keys_by_fingerprint(key_map: DataFrame, entity: Entity, null_safe: bool) -> DataFrame:
-    fingerprint = _fingerprint(entity)
-    key = F.col(entity.key) if null_safe else F.when(~any_null(entity.attributes), F.col(entity.key))
-    only_key = F.when(F.count("*") == 1, F.min(key)).otherwise(F.raise_error(f"{AMBIGUOUS_KEY_MAP}: {entity.name}"))
-    return key_map.withColumns(fingerprint).groupBy(*fingerprint).agg(only_key.alias(entity.key))
+def _resolved_key(entity: Entity, null_safe: bool) -> Column:
+    return F.col(entity.key) if null_safe else F.when(~any_null(entity.attributes), F.col(entity.key))
 
 
-def describe(facts: DataFrame, key_maps: Mapping[str, DataFrame], attributes: list[str]) -> DataFrame:
-    """Look the named ``attributes`` up through the keys of stored ``facts``; null where the key is."""
-    tables = [
-        (key_maps[entity.name].select(entity.key, *wanted), [entity.key])
-        for entity in ENTITIES
-        if (wanted := [name for name in entity.attributes if name in attributes])
-    ]
-    return lookup_all(facts, tables, "left").select(*facts.columns, *attributes)
+def _only_key(entity: Entity, null_safe: bool) -> Column:
+    refusal = F.raise_error(f"{AMBIGUOUS_KEY_MAP}: {entity.name}")
+    return F.when(F.count("*") == 1, F.min(_resolved_key(entity, null_safe))).otherwise(refusal)
+
+
+def describe(facts: DataFrame, key_maps: Mapping[str, DataFrame], null_safe: bool = False) -> DataFrame:
+    """Look each entity's label up through the keys that ``resolve_keys`` gave; null where the key is."""
+    described = facts
+    for entity in ENTITIES:
+        members, on = key_maps[entity.name], [entity.key]
+        spread = KeySpread(members.withColumn(entity.key, _resolved_key(entity, null_safe)), on, MENTIONS)
+        described = lookup(described, members.select(entity.key, entity.label), on, "left", spread=spread)
+    return described
 
 
 def from_keyed_orders(orders: DataFrame) -> DataFrame:
@@ -72,29 +74,29 @@ def as_keyed_orders(facts: DataFrame) -> DataFrame:
 
 
 def cluster_by_date(facts: DataFrame) -> DataFrame:
-    """Arrange facts for writing: few files per date, and a busy date split over many tasks.
-
-    Rebalancing sizes tasks by bytes. A small load costs by its number of files instead, so its dates are
-    dealt over all cores.
-    """
-    if has_small_input(facts):
-        by_date = facts.repartition(facts.sparkSession.sparkContext.defaultParallelism, "order_date")
-    else:
-        by_date = facts.hint("rebalance", "order_date")
-    return by_date.sortWithinPartitions("order_date")
+    """Arrange facts for writing: few files per date, and a busy date split over many tasks."""
+    return facts.hint("rebalance", "order_date").sortWithinPartitions("order_date")
 
 
-def append_orders(fact: AppendedTable, facts: DataFrame, load_id: int) -> None:
+def append_orders(fact: PartitionedTable, facts: DataFrame, load_id: int) -> None:
     """Append ``facts`` as one load, each with an ``order_id`` above those of all earlier loads.
 
     A load that is there already is left as it is, so running a load again adds no order twice.
     """
+    fact.finish_loads()
     loaded = fact.load_ids()
     if load_id in loaded:
         return
     if loaded and load_id < loaded[-1]:
         raise ValueError(f"load {load_id} comes before load {loaded[-1]}, which is already in the fact")
     # Ids rise from load to load, so the newest load with any rows holds the greatest.
-    greatest_ids = (greatest_key(fact.read([earlier]), "order_id") for earlier in reversed(loaded))
+    greatest_ids = (greatest_key(fact.read_load(earlier), "order_id") for earlier in reversed(loaded))
     last_id = next(filter(None, greatest_ids), 0)
     fact.append(cluster_by_date(facts.drop("order_id")).withColumn("order_id", unique_key(last_id)), load_id)
+
+
+def check_retry(fact: PartitionedTable, transactions: DataFrame, load_id: int) -> None:
+    """Refuse ``transactions`` other than those that the stored load of this number was made from."""
+    checksum = F.count("*"), F.sum(row_hash(["order_datetime", *MEASURES.fieldNames()]).cast("decimal(20)"))
+    if fact.read_load(load_id).agg(*checksum).first() != transactions.agg(*checksum).first():
+        raise ValueError(f"load {load_id} holds other transactions; the next free load is {fact.load_ids()[-1] + 1}")

@@ -12,7 +12,7 @@ from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.ingest import TransactionIngest
 from tillhouse.streaming.landing import CsvLanding
-from tillhouse.tables import AppendedTable, KeyedTable, catalog
+from tillhouse.tables import KeyedTable, PartitionedTable, catalog
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -21,10 +21,12 @@ class Lakehouse:
     """The folders, tables and views below one ``root``, in the schemas ``<name>_bronze`` and so on.
 
     The object holds no state of its own: a new one over the same root carries on where another stopped.
+    Used in a ``with`` block, a temporary lakehouse leaves the catalog at its end; its files stay readable.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "retail") -> None:
         self.spark = spark
+        self._schema_folder: str | None = None
         self.root = files.qualified(spark, root)
         self.name = catalog.checked_name(name)
 
@@ -44,8 +46,8 @@ class Lakehouse:
         self.silver_customers = self._keyed("silver", "dim_customer_raw", CUSTOMER.audited_schema, CUSTOMER.key)
         self.silver_products = self._keyed("silver", "dim_products_raw", PRODUCT.audited_schema, PRODUCT.key)
 
-        self.fact_order = AppendedTable(
-            spark, schema=FACT_ORDER, partition_by=["order_date"], **self._place("gold", "fact_order")
+        self.fact_order = PartitionedTable(
+            spark, schema=FACT_ORDER, column="order_date", **self._place("gold", "fact_order")
         )
         self.dim_geo = self._keyed("gold", "dim_geo", GEO.audited_schema, GEO.key)
         self.dim_customers = self._keyed("gold", "dim_customers", DIM_CUSTOMERS, "customer_id")
@@ -58,14 +60,32 @@ class Lakehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Lakehouse:
         """The lakehouse at ``root``, or a temporary one, with its schemas created under a name of its own."""
-        root = files.qualified(spark, root or scratch_folder(spark, "lakehouse"))
-        return cls(spark, root, f"lake_{hashlib.sha256(root.encode()).hexdigest()[:12]}").create_schemas()
+        folder = files.qualified(spark, root or scratch_folder(spark, "lakehouse"))
+        lake = cls(spark, folder, f"lake_{hashlib.sha256(folder.encode()).hexdigest()[:12]}")
+        if not root:
+            # Dropping a schema removes its folder, so those that will be dropped lie apart from the tables.
+            lake._schema_folder = f"{folder}/schemas"
+        return lake.create_schemas()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
         """An empty lakehouse in scratch space that lasts as long as the application."""
         return cls.at(spark, None)
 
+    def __enter__(self) -> Lakehouse:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._schema_folder:
+            for layer in LAYERS:
+                self.spark.sql(f"DROP SCHEMA IF EXISTS {self.schema(layer)} CASCADE")
+
+    def reopened(self) -> Lakehouse:
+        """A new object for the same lakehouse, which knows only what is stored."""
+        lake = Lakehouse(self.spark, self.root, self.name)
+        lake._schema_folder = self._schema_folder
+        return lake
+
     def schema(self, layer: str) -> str:
         """The catalog name of one of the ``LAYERS``."""
         return f"{self.name}_{layer}"
@@ -88,7 +108,7 @@ class Lakehouse:
     def create_schemas(self) -> Lakehouse:
         """Create the schema of each layer, at its own location, if absent."""
         for layer in LAYERS:
-            catalog.create_schema(self.spark, self.schema(layer), f"{self.root}/{layer}")
+            catalog.create_schema(self.spark, self.schema(layer), f"{self._schema_folder or self.root}/{layer}")
         return self
 
     def _place(self, layer: str, table: str) -> dict[str, str]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.operators.changes import newest_upserts
+from tillhouse.operators.keys import MENTIONS
 from tillhouse.plans.lakehouse import bronze, dimensions, fact, silver, views
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.schemas import CUSTOMER, ENTITIES, GEO, PRODUCT, Entity
@@ -110,12 +111,12 @@ class _Load:
     def _extract(self, entity: Entity) -> None:
         table, key_map = self.lake.extracts[entity.name], self.lake.key_maps[entity.name]
         if table.version < self.number:
-            known = key_map.read() if key_map.version else None
-            table.replace(bronze.extract(self.transactions, entity, known), self.number)
+            mentioned = bronze.extract(self.transactions, entity, key_map).where(f"{MENTIONS} > 0")
+            bronze.store_extract(table, mentioned, self.number)
 
     def _fact(self) -> None:
         if not self.lake.fact_order.has_load(self.number):
-            key_maps = {name: table.read() for name, table in self.lake.extracts.items()}
+            key_maps = {name: bronze.read_extract(table) for name, table in self.lake.extracts.items()}
             fact.append_orders(self.lake.fact_order, fact.resolve_keys(self.transactions, key_maps), self.number)
 
     def _merge(self, entity: Entity, record_feed: bool = True) -> None:
@@ -129,6 +130,6 @@ class _Load:
     def _products(self) -> None:
         """Every product sold in this load is in the feed, so no stored price goes stale."""
         sales = self.lake.product_sales
-        dimensions.add_product_sales(sales, self.lake.fact_order.read([self.number]), self.number)
+        dimensions.add_product_sales(sales, self.lake.fact_order.read_load(self.number), self.number)
         changed = newest_upserts(self.lake.silver_products.feed(after_version=self.previous), PRODUCT.key)
         self.lake.dim_products.upsert(dimensions.product_rows(changed, sales.read()), self.number)

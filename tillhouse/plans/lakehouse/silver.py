@@ -7,10 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import instant
+from tillhouse.functions.logic import row_hash
 from tillhouse.operators import merge
-from tillhouse.operators.changes import high_watermark
-from tillhouse.sources.replay import in_time_order
 from tillhouse.tables import KeyedTable
+from tillhouse.tables.keyed import Stamp
+
+
+class LateExtractError(ValueError):
+    """Rows have arrived for a time that the table's history has passed."""
 
 
 def upsert_extract(
@@ -21,8 +26,9 @@ def upsert_extract(
     version: int | None = None,
     only_changed: bool = False,
     record_feed: bool = True,
+    source: str = "",
 ) -> None:
-    """Merge one keyed extract into ``table`` as one commit.
+    """Merge one keyed extract into ``table`` as one commit, stamped with ``clock`` and ``source``.
 
     A new key gets ``clock`` as ``created_at`` and ``updated_at``. A known key has its attributes
     overwritten and ``updated_at`` renewed; with ``only_changed``, only if an attribute really differs.
@@ -33,9 +39,9 @@ def upsert_extract(
     compared = extract.columns if only_changed else []
     matched = merge.match(table.read(), stamped, table.key, insert_only=["created_at"], unless_equal=compared)
     if record_feed:
-        table.apply_changes(matched, clock, version)
+        table.apply_changes(matched, Stamp(clock, source), version)
     else:
-        table.replace(merge.merged_rows(matched), version)
+        table.replace(merge.merged_rows(matched), version, Stamp(clock, source))
 
 
 def upsert_archive(
@@ -43,9 +49,22 @@ def upsert_archive(
 ) -> None:
     """Upsert archived extracts oldest first, each as its own commit with its ``extracted_at`` as the clock.
 
-    Extracts that are no newer than the table's last change are skipped, so a stopped run can be run again.
+    Every commit records a digest of its extract, even if it changes no row. Extracts that have been applied are
+    skipped, so a resumed run ends like a fresh one. Where it could not, because an applied extract now has other
+    rows or a new one lies before the last commit, nothing is written and ``LateExtractError`` names the extracts.
     """
-    if table.version and (applied_until := high_watermark(table.read())):
-        extracts = extracts.where(F.col("extracted_at") > F.lit(applied_until))
-    for clock, extract in in_time_order(extracts, "extracted_at"):
-        upsert_extract(table, extract, clock, only_changed=only_changed, record_feed=record_feed)
+    applied = set(table.stamps().values())
+    due = sorted(_extract_stamps(extracts) - applied)
+    late = [clock.isoformat() for clock, _ in due if applied and clock <= max(applied).committed_at]
+    if late:
+        raise LateExtractError(f"{table.folder} has passed the extracts of {late}; send their rows under a later time")
+    for clock, source in due:
+        extract = extracts.where(F.col("extracted_at") == F.lit(clock)).drop("extracted_at")
+        upsert_extract(table, extract, clock, only_changed=only_changed, record_feed=record_feed, source=source)
+
+
+def _extract_stamps(extracts: DataFrame) -> set[Stamp]:
+    """The time of each extract, with a digest that neither the order nor the repetition of its rows changes."""
+    hashes = extracts.select(F.unix_micros("extracted_at").alias("time"), row_hash(extracts.columns).alias("hash"))
+    digests = hashes.distinct().groupBy("time").agg(F.hex(F.bit_xor("hash"))).collect()
+    return {Stamp(instant(time), digest) for time, digest in digests}

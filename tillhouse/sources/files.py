@@ -5,8 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +45,34 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. One that exists is never overwritten."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move_into(spark: SparkSession, source: str, target: str, contents: Mapping[str, Sequence[str]]) -> None:
+    """Move folders, given with the paths of their files, from below ``source`` to the same place below ``target``.
+
+    A folder that is new there moves whole. What has been moved before is passed over, so this can be repeated.
+    """
+    file_system, _ = _locate(spark, source)
+    path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for folder, paths in contents.items():
+        for path in paths if file_system.exists(path_of(f"{target}/{folder}")) else [folder]:
+            destination = path_of(f"{target}/{path}")
+            if not file_system.exists(destination) and not file_system.rename(path_of(f"{source}/{path}"), destination):
+                raise OSError(f"could not move {source}/{path} into {target}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a new name under ``parent``. It is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -54,12 +82,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove early what ``make_temporary_folder`` made in this application. Any other path is left alone."""
+    file_system, located = _locate(spark, folder)
+    if file_system.cancelDeleteOnExit(located):
+        file_system.delete(located, True)
+
+
 def folder_numbers(spark: SparkSession, parent: str, label: str) -> list[int]:
     """The numbers of the folders named ``label=<number>`` in ``parent``, ascending."""
     file_system, located = _locate(spark, parent)
     if not file_system.exists(located):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(located))
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{label}=*")
+    names = (status.getPath().getName() for status in file_system.listStatus(located, wanted))
     matches = (re.fullmatch(rf"{label}=(\d+)", name) for name in names)
     return sorted(int(match[1]) for match in matches if match)
 

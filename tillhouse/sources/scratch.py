@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from tillhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -19,13 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), label)
+    return files.make_temporary_folder(spark, shared_folder(spark), f"tillhouse-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +38,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the result to choose joins by.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for rows in stored:
+        if folder := _folder_of.pop(rows, None):
+            files.remove_temporary_folder(rows.sparkSession, folder)

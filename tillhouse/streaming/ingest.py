@@ -13,6 +13,8 @@ from tillhouse.streaming.runner import catching_up, parquet_stream
 from tillhouse.tables import catalog
 from tillhouse.tables.appended import LOAD_ID
 
+INGESTED_TRANSACTION = concat(TRANSACTION, columns(**{LOAD_ID: BIGINT}))
+
 
 @dataclass(frozen=True)
 class TransactionIngest:
@@ -28,8 +30,7 @@ class TransactionIngest:
 
     def create(self) -> TransactionIngest:
         """Create the typed table if absent."""
-        schema = concat(TRANSACTION, columns(**{LOAD_ID: BIGINT}))
-        catalog.create_table(self.spark, self.name, schema, self.folder, [LOAD_ID])
+        catalog.create_table(self.spark, self.name, INGESTED_TRANSACTION, self.folder, [LOAD_ID])
         return self
 
     def load_ids(self) -> list[int]:
@@ -54,6 +55,10 @@ class TransactionIngest:
         """All ingested transactions, each with its ``load_id``."""
         return self.spark.table(self.name)
 
+    def scan(self) -> DataFrame:
+        """The same as ``read``, from the files that the stream has committed and without the catalog."""
+        return self.spark.read.schema(INGESTED_TRANSACTION).parquet(self.folder)
+
     def read_load(self, load_id: int) -> DataFrame:
         """The transactions of one run. The files of the others are not opened."""
         return self.read().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)

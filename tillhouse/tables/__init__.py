@@ -6,5 +6,6 @@ and writes nothing, which is all that exactly-once loading needs.
 
 from tillhouse.tables.appended import AppendedTable
 from tillhouse.tables.keyed import KeyedTable
+from tillhouse.tables.partitioned import PartitionedTable
 
-__all__ = ["AppendedTable", "KeyedTable"]
+__all__ = ["AppendedTable", "KeyedTable", "PartitionedTable"]

@@ -11,33 +11,24 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import BIGINT, columns, concat
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_folders, write_typed
-from tillhouse.tables import catalog
 
 LOAD_ID = "load_id"
 
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """Parquet partitioned by ``load_id`` and then by ``partition_by``, under ``name`` if it has one."""
+    """Parquet partitioned by ``load_id`` and then by ``partition_by``."""
 
     spark: SparkSession
     folder: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    name: str | None = None
 
     @property
     def stored_schema(self) -> StructType:
         """The table's columns and ``load_id``."""
         return concat(self.schema, columns(**{LOAD_ID: BIGINT}))
 
-    def create(self) -> AppendedTable:
-        """Put the table into the catalog if absent, with all the loads that its folder holds."""
-        partitions = [LOAD_ID, *self.partition_by]
-        catalog.create_table(self.spark, self.name, self.stored_schema, self.folder, partitions)
-        self.spark.catalog.recoverPartitions(self.name)
-        return self
-
     def load_ids(self) -> list[int]:
         """The numbers of the stored loads, ascending."""
         return files.folder_numbers(self.spark, self.folder, LOAD_ID)
@@ -52,8 +43,6 @@ class AppendedTable:
 
     def read(self, load_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, or of all, each with its ``load_id``."""
-        if load_ids is None and self.name:
-            return self.spark.table(self.name).select(self.stored_schema.fieldNames())
         folders = [self.load_folder(number) for number in (self.load_ids() if load_ids is None else load_ids)]
         stored = read_folders(self.spark, folders, self.stored_schema, basePath=self.folder)
         return stored.select(self.stored_schema.fieldNames())
@@ -64,8 +53,6 @@ class AppendedTable:
             return
         with files.publishing(self.spark, self.load_folder(load_id)) as draft:
             write_typed(rows, draft, self.schema, self.partition_by)
-        if self.name:
-            self.create()
 
     def load_folder(self, load_id: int) -> str:
         """Where the files of one load lie."""

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 
+# What Spark calls the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def checked_name(name: str) -> str:
     """``name``, if it is a plain or dotted identifier that is safe to put into SQL."""
@@ -18,9 +22,13 @@ def checked_name(name: str) -> str:
     return name
 
 
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _location(spark: SparkSession, folder: str) -> str:
-    escaped = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {_literal(files.qualified(spark, folder))}"
 
 
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
@@ -44,6 +52,21 @@ def create_table(
     )
 
 
+def has_partitions(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows any partition of a table. Storage is not looked at."""
+    return bool(spark.sql(f"SHOW PARTITIONS {checked_name(name)}").take(1))
+
+
+def add_partitions(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
+    """Register the partitions of the given ``column=value`` folders, and let readers see their new files."""
+    specs = [
+        f"PARTITION ({checked_name(column)} = {'NULL' if value == NULL_PARTITION else _literal(unquote(value))})"
+        for column, value in (folder.split("=") for folder in folders)
+    ]
+    if specs:
+        spark.sql(f"ALTER TABLE {checked_name(name)} ADD IF NOT EXISTS {' '.join(specs)}")
+
+
 def point_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
     """Make a table read ``folder`` from now on, creating it if absent."""
     if spark.catalog.tableExists(checked_name(name)):

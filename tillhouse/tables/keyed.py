@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ from tillhouse.tables import catalog
 SNAPSHOT_INTERVAL = 10
 # What a version can hold, each in a folder ``part=<name>``.
 SNAPSHOT, UPSERTS, FEED = "snapshot", "upserts", "feed"
+STAMP_FILE = "_stamp.txt"
+
+
+class Stamp(NamedTuple):
+    """When a version was committed, and a digest of its source if the writer wants to know that again."""
+
+    committed_at: datetime
+    source: str = ""
 
 
 @dataclass(frozen=True)
@@ -67,19 +76,35 @@ class KeyedTable:
             recent = latest_per_key(recent.withColumn("_version", written_in), self.key, ["_version"])
         return overlay(rows, recent, self.key)
 
-    def feed(self, after_version: int = 0) -> DataFrame:
-        """The change rows that ``apply_changes`` has recorded in the versions after ``after_version``."""
-        folders = self._existing(FEED, [number for number in self.versions() if number > after_version])
-        return read_folders(self.spark, folders, concat(self.schema, CHANGE_COLUMNS))
+    def feed(self, after_version: int = 0, since: datetime | None = None) -> DataFrame:
+        """The change rows of the versions after ``after_version`` that were committed at or after ``since``.
+
+        The folders of all other versions are neither listed nor read.
+        """
+        versions = [number for number in self.versions() if number > after_version]
+        if since:
+            earlier = {number for number, stamp in self.stamps().items() if stamp.committed_at < since.astimezone(UTC)}
+            versions = [number for number in versions if number not in earlier]
+        return read_folders(self.spark, self._existing(FEED, versions), concat(self.schema, CHANGE_COLUMNS))
+
+    def stamps(self) -> dict[int, Stamp]:
+        """The stamps of the versions that were given one."""
+        found = {}
+        for number in self.versions():
+            path = f"{self.folder}/version={number}/{STAMP_FILE}"
+            if files.exists(self.spark, path):
+                time, _, source = files.read_text(self.spark, path).partition(" ")
+                found[number] = Stamp(datetime.fromisoformat(time), source)
+        return found
 
     def superseded_snapshots(self) -> list[str]:
         """Folders that only readers of old versions need. The library leaves removing them to its user."""
         base, _ = self._snapshot_and_later(None)
         return self._existing(SNAPSHOT, [number for number in self.versions() if number < base])
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, stamp: Stamp | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(version, lambda draft: write_typed(rows, _part(draft, SNAPSHOT), self.schema))
+        self._commit(version, lambda draft: write_typed(rows, _part(draft, SNAPSHOT), self.schema), stamp)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows``, whole and one per key, in the place of the stored rows of their keys."""
@@ -96,9 +121,9 @@ class KeyedTable:
         else:
             self.replace(rows, version)
 
-    def apply_changes(self, matched: DataFrame, committed_at: datetime, version: int) -> None:
+    def apply_changes(self, matched: DataFrame, stamp: Stamp, version: int) -> None:
         """Store the outcome of ``merge.match`` with its feed rows. One write holds both, so they stay in step."""
-        rows = table_and_feed_rows(matched, version, committed_at)
+        rows = table_and_feed_rows(matched, version, stamp.committed_at)
         parted = rows.withColumn("part", F.when(F.col("change_type").isNull(), SNAPSHOT).otherwise(FEED))
 
         def write(draft: str) -> None:
@@ -106,7 +131,7 @@ class KeyedTable:
             # A partitioned write makes no folder for a part without rows.
             files.make_folder(self.spark, _part(draft, SNAPSHOT))
 
-        self._commit(version, write)
+        self._commit(version, write, stamp)
 
     def accumulate(self, increments: DataFrame, combine: Sequence[Column], version: int | None = None) -> None:
         """Fold ``increments``, one per key, into the stored rows of their keys by the aggregates in ``combine``."""
@@ -116,12 +141,15 @@ class KeyedTable:
         elif version is None or version > reached:
             self.upsert(combined_rows(self.read(), materialize(increments), self.key, combine), version)
 
-    def _commit(self, version: int | None, write: Callable[[str], None]) -> None:
+    def _commit(self, version: int | None, write: Callable[[str], None], stamp: Stamp | None = None) -> None:
         reached = self.version
         if version is not None and version <= reached:
             return
         with files.publishing(self.spark, f"{self.folder}/version={version or reached + 1}") as draft:
             write(draft)
+            if stamp:
+                time = stamp.committed_at.astimezone(UTC).isoformat()
+                files.write_text(self.spark, f"{draft}/{STAMP_FILE}", f"{time} {stamp.source}")
         if self.name:
             self.create()
 
