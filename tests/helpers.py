@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -79,6 +80,28 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffle_files(spark, times=15):
+    """Make Spark forget all shuffle output once a second, as it does for an executor that it has lost."""
+    outputs = spark._jsc.sc().env().mapOutputTracker()
+    only_executor = spark._jsc.sc().env().executorId()
+    finished = threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if finished.wait(1):
+                return
+            outputs.removeOutputsOnExecutor(only_executor)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
 def crash_after(monkeypatch, owner, method, run):
     """Call ``run`` with a crash placed right behind a write, before the stream can record its progress."""
     write = getattr(owner, method)

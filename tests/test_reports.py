@@ -101,7 +101,7 @@ def test_orders_are_listed_whether_or_not_their_customer_still_has_a_key(spark):
 @pytest.mark.parametrize("name", NEEDED_COLUMNS)
 def test_without_broadcasts_only_the_needed_order_columns_are_read(verbose_spark, awkward_dir, monkeypatch, name):
     steps, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: steps.append(writer._df) or write(writer, path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: steps.append(self._df) or write(self, path))
     steps.append(all_jobs()[name](verbose_spark, awkward_dir))
     plans = "\n".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
     scans = re.findall(r"FileScan parquet \[([^]]*)\].*shop_orders", plans)

@@ -46,12 +46,14 @@ def test_a_retried_fact_load_adds_nothing_and_other_input_needs_its_own_number(s
     with pytest.raises(ValueError, match="next free load is 2"):
         star.load_fact_order(spark, add_sales(spark, tmp_path, "d"), root=root)
     assert [path.name for path in tmp_path.glob("lake/gold/fact_order/[!_]*")] == ["order_date=2024-04-01"]
-    assert tuples(reports.fact_partition_sizes(spark, data_dir, root=root).select("load_count", "order_count")) == [(1, 3)]
+    sizes = reports.fact_partition_sizes(spark, data_dir, root=root)
+    assert tuples(sizes.select("load_count", "order_count")) == [(1, 3)]
 
 
 def add_extracts(spark, data_dir, entity, *rows):
     """Add rows of ``(key, label, month)``."""
-    whole = [{entity.key: key, entity.label: label, "extracted_at": at(f"2024-0{month}-01")} for key, label, month in rows]
+    names = entity.key, entity.label, "extracted_at"
+    whole = [dict(zip(names, (key, label, at(f"2024-0{month}-01")))) for key, label, month in rows]
     return add_rows(frame(spark, whole, entity.extract_schema), data_dir, f"{entity.name}_extracts")
 
 
@@ -66,8 +68,9 @@ def test_an_extract_without_changes_keeps_its_version_when_resumed(spark, tmp_pa
 def test_rows_for_a_time_that_has_passed_are_refused(spark, tmp_path, month):
     root = f"{tmp_path}/lake"
     star.merge_silver_products(spark, add_extracts(spark, tmp_path, PRODUCT, (1, "a", 1), (1, "a", 3)), root=root)
+    data_dir = add_extracts(spark, tmp_path, PRODUCT, (2, "b", month), (3, "c", 4))
     with pytest.raises(LateExtractError, match=f"2024-0{month}-01"):
-        star.merge_silver_products(spark, add_extracts(spark, tmp_path, PRODUCT, (2, "b", month), (3, "c", 4)), root=root)
+        star.merge_silver_products(spark, data_dir, root=root)
     assert not list(tmp_path.glob("lake/silver/*/version=3"))
 
 

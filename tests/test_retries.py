@@ -1,12 +1,9 @@
 """Generated keys and salted joins come out right when tasks die halfway and when shuffle files are lost."""
 
-import threading
-from contextlib import contextmanager
-
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, bag, duck, tuples
+from tests.helpers import assert_same_table, bag, duck, losing_shuffle_files, tuples
 from tillhouse.jobs import equivalent_sql, lakehouse
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import number_rows
@@ -27,28 +24,6 @@ def flaky(rows):
     return rows.mapInArrow(pass_on, rows.schema)
 
 
-@contextmanager
-def losing_shuffle_files(spark, times=15):
-    """Make Spark forget all shuffle output once a second, as it does for an executor that it has lost."""
-    outputs = spark._jsc.sc().env().mapOutputTracker()
-    only_executor = spark._jsc.sc().env().executorId()
-    finished = threading.Event()
-
-    def lose():
-        for _ in range(times):
-            if finished.wait(1):
-                return
-            outputs.removeOutputsOnExecutor(only_executor)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
-
-
 def test_two_loads_survive_the_loss_of_shuffle_files(hostile_spark, awkward_dir):
     with losing_shuffle_files(hostile_spark):
         report = lakehouse.lakehouse_incremental_run(hostile_spark, awkward_dir)

@@ -93,7 +93,8 @@ def test_loads_share_the_partitions_of_a_table_and_register_only_their_own(spark
     table = partitioned(spark, tmp_path / "it's here")
     (tmp_path / "it's here" / "value=99").mkdir()
     monkeypatch.setattr(type(spark.catalog), "recoverPartitions", None)
-    for load_id, rows in ((1, [("a", 5), ("a", 6)]), (1, [("again", 5)]), (2, [("b", 5), ("b", None)]), (3, [("c", 5)])):
+    loads = (1, [("a", 5), ("a", 6)]), (1, [("again", 5)]), (2, [("b", 5), ("b", None)]), (3, [("c", 5)])
+    for load_id, rows in loads:
         table.append(frame(spark, rows, SCHEMA), load_id)
         assert table.read().count() == [2, 4, 5][load_id - 1]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_type_hints
 
@@ -18,6 +18,8 @@ from tillhouse.plans.lakehouse.run import pending_loads, refresh_ages, set_up
 from tillhouse.session import build_session
 from tillhouse.sources import files
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "monthly": lambda lake: lake.spark.table(lake.monthly_view),
     "demographic": lambda lake: lake.spark.table(lake.demographic_view),
@@ -36,17 +38,47 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.run(arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
-    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+def run_jobs(jobs: Jobs, program: str, argv: Sequence[str] | None = None) -> None:
+    """Offer just the commands ``job`` and ``jobs``, for the jobs of another package."""
+    parser = argparse.ArgumentParser(prog=program)
+    _add_job_commands(parser.add_subparsers(required=True), jobs)
+    arguments = parser.parse_args(argv)
+    arguments.run(arguments)
+
+
+def _add_assignments(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    parser.add_argument(flag, type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+
+
+def _session_options() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the cluster")
-    session.add_argument("--conf", help="a Spark setting, over the recommended one", **assignments)
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("root", help="the folder that holds the lakehouse")
-    lake.add_argument("--name", default="retail", help="the prefix of its schemas (default: %(default)s)")
+    _add_assignments(session, "--conf", "a Spark setting, over the recommended one")
+    return session
+
+
+def _result_options() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", metavar="FOLDER", help="write the result as Parquet to this new folder")
     result.add_argument("--rows", type=int, default=20, help="without --output, the rows to show (default: 20)")
+    return result
+
+
+def _add_job_commands(commands, jobs: Jobs) -> None:
+    options = [_result_options(), _session_options()]
+    job = commands.add_parser("job", parents=options, help="run one job over a folder of tables")
+    job.add_argument("job", choices=jobs, metavar="JOB", help="a name that the command 'jobs' lists")
+    job.add_argument("data_dir", help="the folder that holds the input tables")
+    _add_assignments(job, "--set", "override one of its defaults")
+    job.set_defaults(run=_job, jobs=jobs)
+    commands.add_parser("jobs", help="list the jobs and their options").set_defaults(run=_list_jobs, jobs=jobs)
+
+
+def _parser() -> argparse.ArgumentParser:
+    session, result = _session_options(), _result_options()
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("root", help="the folder that holds the lakehouse")
+    lake.add_argument("--name", default="retail", help="the prefix of its schemas (default: %(default)s)")
 
     parser = argparse.ArgumentParser(prog="tillhouse", description="A layered retail lakehouse on PySpark.")
     commands = parser.add_subparsers(required=True)
@@ -67,13 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     ages.add_argument("--year", type=int, default=datetime.now(UTC).year, help="the year of the ages (default: this)")
     ages.set_defaults(run=_refresh_ages)
 
-    job = commands.add_parser("job", parents=[result, session], help="run one job over a folder of tables")
-    job.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that the command 'jobs' lists")
-    job.add_argument("data_dir", help="the folder that holds the input tables")
-    job.add_argument("--set", help="override one of its defaults", **assignments)
-    job.set_defaults(run=_job)
-
-    commands.add_parser("jobs", help="list the jobs and their options").set_defaults(run=_list_jobs)
+    _add_job_commands(commands, all_jobs())
     return parser
 
 
@@ -104,13 +130,13 @@ def _refresh_ages(arguments: argparse.Namespace) -> None:
 
 
 def _job(arguments: argparse.Namespace) -> None:
-    job = all_jobs()[arguments.job]
+    job = arguments.jobs[arguments.job]
     options = _parse_options(job, arguments.set)
     _emit(job(_session(arguments), arguments.data_dir, **options), arguments)
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
+def _list_jobs(arguments: argparse.Namespace) -> None:
+    for name, job in arguments.jobs.items():
         options = "".join(f" [{option}={default}]" for option, default in (job.__kwdefaults__ or {}).items())
         print(f"{name}{options}\n    {inspect.getdoc(job).splitlines()[0]}")
 
