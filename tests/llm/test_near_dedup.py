@@ -2,16 +2,17 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.helpers import bag, tuples
+from tests.helpers import bag, frame, tuples
 from tests.llm.corpora import documents, edited, odd_rows, prose, rank, stored_rows, text_of
-from tillhouse.llm import jobs, near_dedup
+from tillhouse.llm import components, jobs, near_dedup
 from tillhouse.llm.hashing import GOLDEN, mix
 from tillhouse.llm.probminhash import REGISTER_BITS, probability_jaccard, shingle_bag, signatures
 
@@ -59,7 +60,12 @@ def as_bag(counts):
 def compared(monkeypatch):
     """The number of pairs that each pass verifies."""
     counts, verified = [], near_dedup._verified
-    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verified(pairs, *rest))
+
+    def count_and_verify(pairs, *rest):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verified", count_and_verify)
     return counts
 
 
@@ -105,8 +111,8 @@ def test_links_that_no_leader_shows_are_found_in_later_passes(spark, monkeypatch
     chance, base = random.Random(1), prose("base", 200)
     variants = [edited(base, chance.sample(range(5, 200, 8), chance.randint(4, 7))) for _ in range(150)]
     rows = [(at, text_of(words)) for at, words in enumerate(variants)]
-    signed = near_dedup._signed
-    monkeypatch.setattr(near_dedup, "_signed", lambda *given: signed(*given).selectExpr("* EXCEPT (bands)", "array(0L) AS bands"))
+    signed, one_bucket = near_dedup._signed, F.lit([0]).cast("array<long>")
+    monkeypatch.setattr(near_dedup, "_signed", lambda *given: signed(*given).withColumn("bands", one_bucket))
     monkeypatch.setattr(near_dedup, "FIRST_ALLOWANCE", 64.0)
     assert 10 < len({row[1] for row in brute_force(rows)}) < 140
     assert_brute_force(near_dedup.near_duplicates(documents(spark, rows)), rows)
@@ -117,6 +123,30 @@ def test_large_groups_cost_a_few_comparisons_per_text(hostile_spark, compared):
     base, passage = prose("base", 200), prose("passage", 150)
     copies = [(at, text_of(edited(base, [at % 200], f"copy{at}"))) for at in range(1500)]
     quoting = [(at, text_of(passage, prose(at, 30))) for at in range(1500, 3000)]
-    sizes = dict(tuples(near_dedup.near_duplicates(documents(hostile_spark, copies + quoting)).select("class_id", "class_size")))
+    classes = near_dedup.near_duplicates(documents(hostile_spark, copies + quoting))
+    sizes = dict(tuples(classes.select("class_id", "class_size")))
     assert sizes == {0: 1500} | {at: 1 for at, _ in quoting}
     assert sum(compared) < 15 * 3000 and sum(compared[1:]) < 100
+
+
+def test_variants_just_too_far_from_a_large_group_are_not_compared_with_it(spark, compared):
+    chance, base = random.Random(2), prose("base", 150)
+    variants = [edited(base, chance.sample(range(5, 145, 5), 1 if at % 3 else 4), f"v{at}") for at in range(900)]
+    classes = near_dedup.near_duplicates(documents(spark, [(at, text_of(words)) for at, words in enumerate(variants)]))
+    assert bag(classes.where("kept").select("class_size")) == bag([(600,)] + [(1,)] * 300)
+    assert sum(compared[1:]) < 1000
+
+
+def test_texts_with_repeated_shingles_equal_brute_force(spark):
+    chance, lines = random.Random(3), [prose(at, 12) for at in range(4)]
+    rows = [(at, text_of(*chance.choices(lines, [6, 3, 1, 1], k=chance.randint(1, 12)))) for at in range(150)]
+    assert 10 < len({row[1] for row in brute_force(rows)}) < 100
+    assert_brute_force(near_dedup.near_duplicates(documents(spark, rows)), rows)
+
+
+def test_components_are_joined_up_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(components, "BLOCK_LINKS", 40)
+    chance = random.Random(4)
+    links = [link for start in (0, 1000) for link in pairwise(chance.sample(range(start, start + 100), 100))]
+    found = components.components(frame(spark, chance.sample(links, len(links)), "a long, b long"))
+    assert bag(found) == bag([(start + at, start) for start in (0, 1000) for at in range(1, 100)])

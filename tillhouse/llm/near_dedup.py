@@ -3,34 +3,40 @@
 Texts whose signatures agree in a band share a bucket. Two texts of a bucket are linked if their exact similarity
 reaches the threshold, and a class is a connected set of links. Exact copies are one node from the start.
 
-No bucket is capped, and none is expanded into all its pairs. Its members are first compared with one leader,
-which settles groups of near copies of any size. The buckets that still span several classes go through
-further passes, which leave out a pair only if its texts are in one class already or provably too far apart.
-The proof uses a text's *slack*: the weight of its shingles that no other class has, over the weight of the rest.
-Two texts of different classes have a similarity of at most 1 / (1 + the sum of their slacks). This clears
-crowds of texts that merely share a passage without comparing any of them.
+No bucket is capped, and none is expanded into all its pairs. Its members are compared with one leader, which
+settles pairs, and groups of near copies of any size. Texts in buckets that still span several classes, mostly
+crowds that merely share a passage, are then settled exactly:
+
+* A text's *slack* is the weight that it does not share with another, over the weight that it does. The similarity
+  of two texts is at most 1 / (1 + both slacks).
+* With shingles ordered from rare to common, two texts share no more of them than either has left from their first
+  shared one on. So the texts are bucketed anew under their first few shingles, with what they have left there.
+* Pass by pass, some pivots meet the members that they could still be linked with. A pair is left out only if it is
+  in one class already or provably too far apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_portions, number_lists
+from tillhouse.llm.batches import map_portions, portions
+from tillhouse.llm.components import components
 from tillhouse.llm.corpus import digest, elect_keepers, keep_once, store, texts
 from tillhouse.llm.probminhash import band_keys, probability_jaccard, shingle_bag, signatures
-from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import KeySpread, lookup
 from tillhouse.operators.keys import unique_key
 
 ROUNDING = 1e-9
 # The comparisons that a pass may spend on a bucket besides those with its centre, and their growth per pass.
-FIRST_ALLOWANCE = 1024.0
-ALLOWANCE_GROWTH = 256
+FIRST_ALLOWANCE = 256.0
+ALLOWANCE_GROWTH = 4096
 
 
 @dataclass(frozen=True)
@@ -56,19 +62,22 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     are linked only if their words are the same, so null, empty and blank texts form one class.
     """
     signed = store(_signed(docs, similarity).withColumn("row", unique_key()))
-    nodes = store(signed.groupBy("text_key").agg(F.min("row").alias("node")))
-    distinct = signed.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-
-    followers = store(_followers(distinct.select("node", F.explode("bands").alias("bucket"))))
-    led = store(followers.select(F.col("leader").alias("first"), F.col("node").alias("second")).distinct())
-    involved = led.select("first").union(led.select("second")).toDF("node")
-    holders = signed.select(F.col("row").alias("node"), "doc_key").join(involved, "node", "left_semi")
-    bags = store(_bags(texts(docs).join(store(holders), "doc_key").dropDuplicates(["doc_key"]), similarity))
-
-    roots = connected_components(_verified(led, bags, similarity))
-    roots = _settle(followers.where(F.col("size") > 2).select("bucket", "node"), roots, bags, similarity)
-    rows = lookup(signed.select("doc_id", "doc_key", "row", "text_key"), nodes, ["text_key"])
-    classes = elect_keepers(store(_with_roots(rows, roots).drop("text_key", "node")), "root")
+    nodes = store(_nodes(signed))
+    followers = store(_followers(nodes.select("node", F.explode("bands").alias("bucket"))))
+    led = store(followers.select("pivot", "node").distinct())
+    involved = nodes.join(led.select(F.explode(F.array("pivot", "node")).alias("node")), "node", "left_semi")
+    # These grow with the corpus, so they are never broadcast.
+    holders = involved.select("node", "doc_key").hint("merge")
+    candidates = store(texts(docs).join(holders, "doc_key").dropDuplicates(["doc_key"]).select("node", "text"))
+
+    roots = components(_verified(led, candidates, similarity))
+    contested = _contested(followers.where(F.col("size") > 2), roots)
+    weights = store(_shingle_weights(candidates.join(contested, "node"), similarity))
+    roots = _settle(store(_prefix_members(weights, similarity)), roots, candidates, similarity)
+
+    class_of_text = _with_roots(nodes, roots).select("text_key", "root")
+    rows = lookup(signed, class_of_text, ["text_key"], salt_on=["row"]).drop("text_key", "bands")
+    classes = elect_keepers(store(rows), "root")
     return classes.select(
         "doc_id", F.col("keep_id").alias("class_id"), F.col("group_size").alias("class_size"), "kept", "doc_key"
     )
@@ -88,107 +97,137 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return map_portions(keyed, lambda: sign, ["doc_id", "doc_key", "text_key"], "bands array<long>")
 
 
-def _bags(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    def shingle(portion: pa.RecordBatch) -> list:
-        bags = [shingle_bag(text, similarity.shingle_words) for text in portion["text"].to_pylist()]
-        return [[hashes.view(np.int64) for hashes, _ in bags], [counts.astype(np.int32) for _, counts in bags]]
-
-    return map_portions(rows.select("node", "text"), lambda: shingle, ["node"], "shingles array<long>, counts array<int>")
+def _nodes(signed: DataFrame) -> DataFrame:
+    """One row for each distinct text, numbered as a ``node``."""
+    holder = F.min_by(F.struct(F.col("row").alias("node"), "doc_key", "bands"), "row")
+    return signed.groupBy("text_key").agg(holder.alias("holder")).select("text_key", "holder.*")
 
 
 def _followers(members: DataFrame) -> DataFrame:
-    """The members of each bucket but the least, with that one as their ``leader`` and the bucket's ``size``."""
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return lookup(members, buckets.where(F.col("size") > 1), ["bucket"]).where(F.col("node") != F.col("leader"))
-
+    """The members of each bucket but the least, with that one as their ``pivot`` and the bucket's ``size``."""
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    return lookup(members, buckets.where(F.col("size") > 1), ["bucket"]).where(F.col("node") != F.col("pivot"))
 
-def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The stored ``(first, second)`` whose exact similarity reaches the threshold."""
 
-    def measure(portion: pa.RecordBatch) -> list:
-        firsts, seconds = (
-            zip(number_lists(portion[f"{side}_shingles"]), number_lists(portion[f"{side}_counts"]))
-            for side in ("first", "second")
-        )
-        return list(map(probability_jaccard, firsts, seconds))
+def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the stored ``(pivot, node)`` whose exact similarity reaches the threshold."""
 
-    def keep_similar(batches):
-        for batch in batches:
-            yield batch.select(["first", "second"]).filter(np.array(measure(batch)) >= similarity.threshold - ROUNDING)
+    def keep_similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bag_of = lru_cache(8)(partial(shingle_bag, shingle_words=similarity.shingle_words))
+        for portion in portions(batches):
+            bags = (map(bag_of, portion[side].to_pylist()) for side in ("pivot_text", "text"))
+            measured = np.fromiter(map(probability_jaccard, *bags), float)
+            yield portion.select(["pivot", "node"]).filter(measured >= similarity.threshold - ROUNDING)
 
-    joined = pairs
-    for side in ("second", "first"):
-        joined = lookup(joined, bags.toDF(side, f"{side}_shingles", f"{side}_counts"), [side], spread=KeySpread(pairs, [side]))
-    return joined.mapInArrow(keep_similar, "first long, second long")
+    pivots, by_pivot = candidates.toDF("pivot", "pivot_text"), KeySpread(pairs, ["pivot"])
+    both = lookup(pairs.join(candidates, "node"), pivots, ["pivot"], spread=by_pivot, salt_on=["node"])
+    return store(both.mapInArrow(keep_similar, "pivot long, node long"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _settle(members: DataFrame, roots: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Extend ``roots`` by every link between two ``members`` of a bucket.
-
-    Each pass compares some pivots with all members that they could still join, and then retires the pivots.
-    """
-    allowance = FIRST_ALLOWANCE
-    while True:
-        members = store(_contested(_with_roots(members.select("bucket", "node"), roots), KeySpread(members, ["bucket"])))
-        if members.isEmpty():
-            return roots
-        slacks = _slacks(bags.join(members.select("node", "root").distinct(), "node"))
-        close = store(members.join(slacks.where(F.col("slack") <= similarity.most_slack).hint("merge"), "node"))
-        members = store(_with_pivots(close, allowance, similarity))
-        pairs = store(_pivot_pairs(members, similarity))
-        if not pairs.isEmpty() and not (links := store(_verified(pairs, bags, similarity))).isEmpty():
-            roots = connected_components(roots.union(links))
-        members, allowance = members.where(~F.col("is_pivot")), allowance * ALLOWANCE_GROWTH
-
-
-def _contested(members: DataFrame, spread: KeySpread) -> DataFrame:
-    """The members of the buckets that span several classes."""
+def _contested(followers: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(node, root)`` of the followers that share a bucket with a follower of another class."""
+    members = _with_roots(followers.select("bucket", "node"), roots)
     mixed = members.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
-    return lookup(members, mixed, ["bucket"], "left_semi", spread=spread)
+    found = lookup(members, mixed, ["bucket"], "left_semi", spread=KeySpread(followers, ["bucket"]))
+    return found.select("node", "root").distinct()
+
+
+def _shingle_weights(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, root, total, shingle, weight)``; the weights of a text add up to its ``total``."""
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            bags = [shingle_bag(text, similarity.shingle_words) for text in portion["text"].to_pylist()]
+            owners = np.repeat(np.arange(len(bags)), [len(hashes) for hashes, _ in bags])
+            yield (
+                portion.select(["node", "root"])
+                .append_column("total", [counts.sum() for _, counts in bags])
+                .take(owners)
+                .append_column("shingle", np.concatenate([hashes for hashes, _ in bags]).view(np.int64))
+                .append_column("weight", np.concatenate([counts for _, counts in bags]))
+            )
+
+    return rows.mapInArrow(weigh, "node long, root long, total long, shingle long, weight long")
 
 
-def _slacks(bags: DataFrame) -> DataFrame:
-    """``(node, slack)`` of the texts that share a shingle with another class among ``bags``."""
-    total = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    weights = bags.withColumn("total", total).select("node", "root", "total", F.inline(F.arrays_zip("shingles", "counts")))
-    shared = weights.groupBy("shingles").agg((F.min("root") != F.max("root")).alias("shared")).where("shared")
+def _prefix_members(weights: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(bucket, node, root, total, left, repeats)`` wherever a text has enough ``left`` for a link.
+
+    ``left`` counts its distinct shingles from the bucket's on, and ``repeats`` their further occurrences.
+    Shingles that only one class has come first in the order and need no bucket. Those with the very same holders,
+    such as the shingles of a quoted passage, share one.
+    """
+    kinds = weights.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("bucket"),
+        (F.min("root") != F.max("root")).alias("is_shared"),
+    )
+    from_here_on = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
     return (
-        lookup(weights.drop("root"), shared, ["shingles"], "left_semi")
-        .groupBy("node")
-        .agg((F.max("total") / F.sum("counts") - 1).alias("slack"))
+        lookup(weights, kinds.where("is_shared"), ["shingle"], salt_on=["node"])
+        .groupBy("node", "root", "total", "holders", "bucket")
+        .agg(F.count("*").alias("left"), F.sum(F.col("weight") - 1).alias("repeats"))
+        .withColumns({name: F.sum(name).over(from_here_on) for name in ("left", "repeats")})
+        .where(_slack() <= similarity.most_slack)
+        .drop("holders")
     )
 
 
-def _with_pivots(members: DataFrame, allowance: float, similarity: Similarity) -> DataFrame:
-    """Mark the pivots of each contested bucket, and drop the members that are too slack even for its centre.
+def _slack(shared: Column | None = None, of: str = "") -> Column:
+    """The least slack of a member, or ``of`` one in a struct, that has at most ``shared`` shingles in common."""
+    shared = F.col(f"{of}left") if shared is None else shared
+    return F.col(f"{of}total") / (shared + F.col(f"{of}repeats")) - 1
+
+
+def _settle(members: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Extend ``roots`` by every link between two ``members`` of a bucket. Each pass retires its pivots."""
+    allowance, by_bucket = FIRST_ALLOWANCE, KeySpread(members, ["bucket"])
+    while not (members := store(_with_pivots(members, by_bucket, allowance, similarity))).isEmpty():
+        pairs = store(_pivot_pairs(members, by_bucket, similarity))
+        if not pairs.isEmpty() and not (links := _verified(pairs, candidates, similarity)).isEmpty():
+            roots = components(roots.union(links))
+        members = _with_roots(members.where(~F.col("is_pivot")).drop("is_pivot", "root"), roots)
+        allowance *= ALLOWANCE_GROWTH
+    return roots
+
+
+def _with_pivots(members: DataFrame, by_bucket: KeySpread, allowance: float, similarity: Similarity) -> DataFrame:
+    """Mark the pivots of each bucket with several classes, and drop the members that no partner could fit.
 
     The centre, the member with the least slack, is the likeliest partner of all others. Further pivots come from
     outside the bucket's largest class, because the bucket is settled once those are gone.
     """
+    best_case = F.min("total").alias("total"), F.max("repeats").alias("repeats")
     classes = members.groupBy("bucket", "root").agg(
-        F.count("*").alias("size"), F.min(F.struct("slack", "node")).alias("centre")
+        F.count("*").alias("size"), F.min(F.struct(_slack().alias("slack"), "node")).alias("centre"), *best_case
     )
     buckets = classes.groupBy("bucket").agg(
         F.min("centre").alias("centre"),
+        F.struct(*best_case).alias("ideal"),
         F.max(F.struct("size", "root"))["root"].alias("largest"),
         ((F.sum("size") - F.max("size")) * F.sum("size").cast("double")).alias("comparisons"),
     )
     lot = F.pmod(F.xxhash64("node"), 1 << 30) / (1 << 30)
     drawn = (F.col("root") != F.col("largest")) & (lot * F.col("comparisons") < allowance)
     return (
-        lookup(members, buckets.where(F.col("comparisons") > 0), ["bucket"])
-        .where(F.col("slack") + F.col("centre.slack") <= similarity.most_slack)
+        lookup(members, buckets.where(F.col("comparisons") > 0), ["bucket"], spread=by_bucket, salt_on=["node"])
+        .where(_slack() + F.greatest("centre.slack", _slack(F.col("left"), "ideal.")) <= similarity.most_slack)
         .select(*members.columns, ((F.col("node") == F.col("centre.node")) | drawn).alias("is_pivot"))
     )
 
 
-def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    pivots = members.where("is_pivot").select("bucket", F.struct("node", "root", "slack").alias("pivot"))
-    could_join = (F.col("root") != F.col("pivot.root")) & (F.col("slack") + F.col("pivot.slack") <= similarity.most_slack)
-    met = lookup(members, pivots, ["bucket"], condition=could_join)
-    ends = "node", "pivot.node"
-    return met.select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second")).distinct()
+def _pivot_pairs(members: DataFrame, by_bucket: KeySpread, similarity: Similarity) -> DataFrame:
+    """The distinct ``(pivot, node)`` of different classes whose slacks allow a link. Two pivots meet once."""
+    pivots = members.where("is_pivot").select("bucket", F.struct("*").alias("pivot"))
+    shared = F.least("left", "pivot.left")
+    could_link = (
+        (F.col("root") != F.col("pivot.root"))
+        & (_slack(shared) + _slack(shared, "pivot.") <= similarity.most_slack)
+        & (~F.col("is_pivot") | (F.col("pivot.node") < F.col("node")))
+    )
+    met = lookup(members, pivots, ["bucket"], condition=could_link, spread=by_bucket, salt_on=["node"])
+    return met.select(F.col("pivot.node").alias("pivot"), "node").distinct()
