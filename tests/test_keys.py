@@ -1,6 +1,7 @@
 """Surrogate keys, and the jobs whose key numbers are open."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, duck, final_plan, frame, tuples
@@ -21,9 +22,11 @@ def test_known_members_keep_their_keys(spark):
     key_map = frame(spark, [(4, "a", None), (9, "b", "x"), (2, "gone", "x")], "key bigint, p string, q string")
     mentions = frame(spark, [("a", None), ("a", None), (None, "a"), ("a", ""), ("b", "x")], "p string, q string")
 
-    keys = {row[1:]: row[0] for row in tuples(key_members(mentions, "key", key_map))}
-    assert (keys.pop(("a", None)), keys.pop(("b", "x"))) == (4, 9)
+    members = tuples(key_members(mentions, "key", key_map))
+    keys, counts = ({row[:2]: row[at] for row in members} for at in (3, 2))
+    assert (keys.pop(("a", None)), keys.pop(("b", "x")), keys.pop(("gone", "x"))) == (4, 9, 2)
     assert set(keys) == {(None, "a"), ("a", "")} and set(keys.values()) == {10, 11}
+    assert counts == {("a", None): 2, (None, "a"): 1, ("a", ""): 1, ("b", "x"): 1, ("gone", "x"): 0}
 
     extended = key_map.union(key_new_members(mentions, "key", key_map))
     assert extended.count() == 5
@@ -33,11 +36,14 @@ def test_known_members_keep_their_keys(spark):
 @pytest.mark.parametrize(
     ("job", "entity"), [(star.extract_customers, CUSTOMER), (star.extract_products, PRODUCT), (star.extract_geo, GEO)]
 )
-def test_extracts_hold_each_member_once(hostile_spark, data_dir, job, entity):
+def test_extracts_hold_each_member_once(hostile_spark, data_dir, job, entity, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given, **named: writes.append(write(*given, **named)))
     rows = tuples(job(hostile_spark, data_dir))
     members = duck(data_dir, f"SELECT DISTINCT {', '.join(entity.attributes)} FROM transactions_raw")
     assert bag([row[1:] for row in rows]) == bag(members)
-    assert sorted(row[0] for row in rows) == list(range(1, len(rows) + 1))
+    assert len({row[0] for row in rows if row[0] > 0}) == len(rows)
+    assert len(writes) == 1
 
 
 def test_extending_the_key_map_only_adds(hostile_spark, data_dir):

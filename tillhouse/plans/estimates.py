@@ -102,9 +102,8 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int = 200) -> DataFrame:
     """
     values, tracked = rows.select(column).dropna(), 20 * one_in
     parts = values.groupBy(_merger()).agg(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS part"))
-    merged = parts.agg(F.expr(f"approx_top_k_combine(part, {tracked}) AS sketch"))
-    commonest = merged.selectExpr(f"approx_top_k_estimate(sketch, {2 * one_in}).item")
-    candidates = [] if values.isEmpty() else commonest.first()[0]
+    estimated = parts.selectExpr(f"inline(approx_top_k_estimate(part, {tracked}))").groupBy("item").agg(*sums("count"))
+    candidates = [row.item for row in estimated.orderBy(F.desc("count")).take(2 * one_in)]
     counts = values.groupBy(F.when(F.col(column).isin(candidates), F.col(column)).alias(column)).count()
     counts = materialize(counts.withColumnRenamed("count", "approx_rows"))
     total = counts.agg(F.sum("approx_rows")).scalar()
