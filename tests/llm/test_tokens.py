@@ -17,12 +17,13 @@ from tokenizers import Regex, Tokenizer, models, normalizers
 
 from tests.helpers import bag, frame, tuples
 from tests.llm.corpora import documents, odd_rows, sha256, stored_rows
-from tillhouse.llm import bpe, jobs, token_counts
+from tillhouse.llm import bpe, jobs, pieces, token_counts
 from tillhouse.llm.bpe_trie import TrieEncoder, trie_branches
 from tillhouse.llm.tokenizer_files import WHITE_SPACE, TokenizerFile
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-TRICKY = ["'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "<|endoftext|>", "the", "aa", "Σ", "\N{COMBINING RING ABOVE}", "12", "!"]
+TRICKY = ["'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "<|endoftext|>", "the", "aa", "12", "!"]
+TRICKY += ["Σ", "É", "\N{COMBINING RING ABOVE}"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=25).map("".join)
 
 
@@ -41,7 +42,9 @@ def coders(name):
 
 
 def ids_of(name, text):
-    return library(name).encode(text or "") if name == PIECES else library(name).encode(text or "", add_special_tokens=False).ids
+    if name == PIECES:
+        return library(name).encode(text or "")
+    return library(name).encode(text or "", add_special_tokens=False).ids
 
 
 def round_trip(name, text):
@@ -81,11 +84,15 @@ def test_a_shared_prefix_is_one_path_of_the_trie():
 
 
 def test_forgetting_pieces_changes_no_result(monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_CHARACTERS", 5)
-    monkeypatch.setattr(token_counts, "REMEMBERED_CHARACTERS", 5)
-    counter = token_counts.PieceCounter(lambda pieces: [len(ids_of(BYTES, piece)) for piece in pieces])
+    monkeypatch.setattr(pieces, "REMEMBERED_CHARACTERS", 5)
     for text in ["one two<|endoftext|>", "one two three", "<|endoftext|> two"]:
-        assert (*counter([text]), *coders(BYTES)[0]([text])) == round_trip(BYTES, text)[:2]
+        assert coders(BYTES)[0]([text]) == [round_trip(BYTES, text)[1]]
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_plain_latin_is_split_as_by_the_library(name):
+    text = " ".join(f"{near}{chr(code)}{near} {chr(code)}" for code in range(256) for near in ("a", "7", "!", "'S"))
+    assert coders(name)[0]([text]) == [round_trip(name, text)[1]]
 
 
 def test_the_encoding_job_equals_the_library(spark, sample_dir):

@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of a corpus, with the results of the ``tokenizers`` library.
 
 Each task gathers the words that it has not met yet from a portion of texts, encodes them together over their
-trie, and assembles the texts from what it knows. The library only normalises and splits those new stretches of
-text. Nothing is shuffled, and a lost task is simply run again.
+trie, and assembles the texts from what it knows. The library only normalises and splits new pieces of text
+that are not plain Latin. Nothing is shuffled, and a lost task is simply run again.
 
 Token ids are stored as training jobs read them: in one binary value, as little-endian unsigned 32-bit integers.
 """
@@ -16,15 +16,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Worker, map_portions
 from tillhouse.llm.bpe_trie import TrieEncoder
 from tillhouse.llm.corpus import texts
-from tillhouse.llm.tokenizer_files import PIECE, REMEMBERED_CHARACTERS, TokenizerFile
+from tillhouse.llm.pieces import PIECE_PORTION_BYTES, PieceMemo
+from tillhouse.llm.tokenizer_files import BYTE_LEVEL_PATTERN, WORD_PATTERN, TokenizerFile, preparation_steps
 
 ID_TYPE = np.dtype("<u4")
+# Visible Latin-1 text is in normal form, and every release of Unicode classes and lower-cases it alike.
+PLAIN_PIECE = re.compile(r" ?[!-~\xa1-\xff]+")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False) -> DataFrame:
@@ -46,7 +51,7 @@ def encode(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False)
         return work
 
     added = "n_tokens long, ids binary" + (", decoded string" if with_decoded else "")
-    return map_portions(texts(docs).drop("doc_key"), start_worker, ["doc_id"], added)
+    return map_portions(texts(docs).drop("doc_key"), start_worker, ["doc_id"], added, size=PIECE_PORTION_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -61,47 +66,57 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_portions(rows, start_worker, ["doc_id"], "text string", sized_by="ids")
 
 
+class WordSplitter:
+    """Turns a piece of text into words in the byte alphabet. A special token stands among them as its packed id."""
+
+    def __init__(self, file: TokenizerFile) -> None:
+        config, self._library = json.loads(file.content), file.load()
+        self.special = {added["content"]: _packed([added["id"]]) for added in config["added_tokens"]}
+        longest_first = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
+        self._special_token = re.compile(f"({longest_first or '(?!)'})")
+
+        steps = preparation_steps(config)
+        patterns = [WORD_PATTERN for step in steps if step["type"] == "Split"]
+        patterns += [BYTE_LEVEL_PATTERN for step in steps if step.get("use_regex")]
+        self._plain_word = regex.compile(patterns[0]) if len(patterns) == 1 else None
+        self._lowers = {"type": "Lowercase"} in steps
+        self._spelling = {byte: character for character, byte in _byte_alphabet().items()}
+
+    def words(self, piece: str) -> tuple[str | bytes, ...]:
+        """The words of one piece."""
+        if self._plain_word and PLAIN_PIECE.fullmatch(piece) and not self._special_token.search(piece):
+            return tuple(map(self._spelled, self._plain_word.findall(piece.lower() if self._lowers else piece)))
+        return tuple(word for part in self._special_token.split(piece) for word in self._by_library(part))
+
+    def _spelled(self, word: str) -> str:
+        return word if word.isascii() and word[0] != " " else word.encode().decode("latin-1").translate(self._spelling)
+
+    def _by_library(self, part: str) -> list[str | bytes]:
+        if part in self.special:
+            return [self.special[part]]
+        normalized = self._library.normalizer.normalize_str(part) if self._library.normalizer else part
+        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(normalized)]
+
+
 class TextEncoder:
     """Turns texts into packed ids, and remembers a bounded number of pieces and words for the texts to come."""
 
     def __init__(self, file: TokenizerFile) -> None:
-        config, tokenizer = json.loads(file.content), file.load()
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._trie = TrieEncoder(config["model"])
-        self._special = {added["content"]: _packed([added["id"]]) for added in config["added_tokens"]}
-        longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
-        self._around_special = re.compile(f"({longest_first or '(?!)'})").split
-        self._forget()
+        self._splitter, self._trie = WordSplitter(file), TrieEncoder(json.loads(file.content)["model"])
+        self._pieces = PieceMemo(self._encode_pieces, pa.binary())
+        self._words: dict[str | bytes, bytes] = {}
 
     def __call__(self, whole_texts: Sequence[str]) -> list[bytes]:
-        if self._characters > REMEMBERED_CHARACTERS:
-            self._forget()
-        pieces = [PIECE.findall(text) for text in whole_texts]
-        self._learn(set().union(*pieces).difference(self._pieces))
-        return [b"".join(map(self._pieces.__getitem__, of_text)) for of_text in pieces]
-
-    def _forget(self) -> None:
-        self._pieces: dict[str, bytes] = {}
-        # Special tokens stand among the words as their own packed id, which no word can be mistaken for.
-        self._words: dict[str | bytes, bytes] = {packed: packed for packed in self._special.values()}
-        self._characters = 0
-
-    def _learn(self, pieces: set[str]) -> None:
-        words = {piece: self._words_of(piece) for piece in pieces}
-        unseen = set().union(*words.values()).difference(self._words)
+        encoded, offsets = self._pieces.values(whole_texts)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, encoded), b"").to_pylist()
+
+    def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
+        if not self._pieces:
+            self._words = {packed: packed for packed in self._splitter.special.values()}
+        words = list(map(self._splitter.words, pieces))
+        unseen = set().union(*words).difference(self._words)
         self._words.update((word, _packed(ids)) for word, ids in self._trie.encode(unseen))
-        self._pieces.update((piece, b"".join(map(self._words.__getitem__, own))) for piece, own in words.items())
-        self._characters += sum(map(len, pieces))
-
-    def _words_of(self, piece: str) -> list[str | bytes]:
-        words: list[str | bytes] = []
-        for part in self._around_special(piece):
-            if part in self._special:
-                words.append(self._special[part])
-            else:
-                words += [word for word, _ in self._split(self._normalize(part))]
-        return words
+        return [b"".join(map(self._words.__getitem__, own)) for own in words]
 
 
 class TextDecoder:

@@ -9,10 +9,12 @@ the states above it, and a prefix is encoded once however many words share it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 
 # The last character of a word is moved up by this much where the vocabulary tells word ends apart.
 WORD_END = 0x10000
 NO_TOKEN = -1
+REMEMBERED_PAIRS = 1 << 17
 
 
 def trie_branches(paths: Iterable[str]) -> Iterator[tuple[int, str]]:
@@ -43,7 +45,6 @@ class TrieEncoder:
         size = max(vocabulary.values()) + 1
         self._ranks, self._parts = [-1] * size, [(NO_TOKEN, NO_TOKEN)] * size
         self._merges: list[dict[int, int]] = [{} for _ in range(size)]
-        self._never = len(model["merges"])
         reachable = set(spellings)
         for rank, merge in enumerate(model["merges"]):
             first, second = merge.split(" ") if isinstance(merge, str) else merge
@@ -56,13 +57,14 @@ class TrieEncoder:
                 reachable.add(token)
 
         self._lengths = [len(spellings.get(token, "")) for token in range(size)]
-        self._tokens = {spellings[token][:end]: NO_TOKEN for token in reachable for end in range(1, self._lengths[token])}
-        self._tokens |= {spellings[token]: token for token in reachable}
+        beginnings = (spellings[token][:end] for token in reachable for end in range(1, self._lengths[token]))
+        self._tokens = dict.fromkeys(beginnings, NO_TOKEN) | {spellings[token]: token for token in reachable}
+        self._may_follow = lru_cache(REMEMBERED_PAIRS)(partial(self._stay_apart, before=len(model["merges"])))
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each of the distinct, non-empty ``words`` with its token ids."""
         by_path = {self._path(word): word for word in words}
-        tokens, lengths, stay_apart, never = self._tokens, self._lengths, self._stay_apart, self._never
+        tokens, lengths, may_follow = self._tokens, self._lengths, self._may_follow
         # For each node from the root down: its last token, and the earliest start of a token that may go on.
         last, earliest = [NO_TOKEN], [0]
         for shared, path in trie_branches(by_path):
@@ -74,7 +76,7 @@ class TrieEncoder:
                 if token is None:
                     raise ValueError(f"the vocabulary lacks a character of {by_path[path]!r}")
                 earliest.append(start)
-                while token < 0 or (start and not stay_apart(last[start], token, never)):
+                while token < 0 or (start and not may_follow(last[start], token)):
                     start += 1
                     token = tokens.get(path[start:depth], NO_TOKEN)
                 last.append(token)

@@ -8,14 +8,18 @@ With a warm cache only digests are shuffled.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Worker, map_portions
 from tillhouse.llm.corpus import digest, store, texts
-from tillhouse.llm.tokenizer_files import PIECE, REMEMBERED_CHARACTERS, TokenizerFile
+from tillhouse.llm.pieces import PIECE_PORTION_BYTES, PieceMemo
+from tillhouse.llm.tokenizer_files import TokenizerFile
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import files
 
@@ -50,39 +54,28 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     misses = wanted.where(F.col("n_tokens").isNull()).select("doc_key", "content")
     if not misses.isEmpty():
         unseen = texts(docs).join(misses, "doc_key").dropDuplicates(["doc_key"]).select("content", "text")
-        appended = f"{folder}/batch={uuid.uuid4().hex}"
+        appended, counter = f"{folder}/batch={uuid.uuid4().hex}", partial(_start_counter, tokenizer)
         with files.publishing(spark, appended) as draft:
-            map_portions(unseen, lambda: _start_counter(tokenizer), ["content"], "n_tokens long").write.parquet(draft)
+            map_portions(unseen, counter, ["content"], "n_tokens long", size=PIECE_PORTION_BYTES).write.parquet(draft)
         counts = counts.union(_read_cache(spark, appended).withColumn("cached", F.lit(False)))
     return lookup(digests.drop("doc_key"), counts, ["content"]).select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
-class PieceCounter:
-    """Counts the tokens of texts as the sum over their pieces, asking the library once for each distinct piece."""
-
-    def __init__(self, count_each: Callable[[Sequence[str]], list[int]]) -> None:
-        self._count_each = count_each
-        self._known: dict[str, int] = {}
-        self._characters = 0
-
-    def __call__(self, whole_texts: Sequence[str]) -> list[int]:
-        if self._characters > REMEMBERED_CHARACTERS:
-            self._known, self._characters = {}, 0
-        pieces = [PIECE.findall(text) for text in whole_texts]
-        unseen = list(set().union(*pieces).difference(self._known))
-        self._known.update(zip(unseen, self._count_each(unseen)))
-        self._characters += sum(map(len, unseen))
-        return [sum(map(self._known.__getitem__, of_text)) for of_text in pieces]
-
-
 def _start_counter(file: TokenizerFile) -> Worker:
+    """Count with the library: each distinct piece once where the tokenizer allows that, and else whole texts."""
     tokenizer = file.load()
     options = {"add_special_tokens": False} if file.library == "tokenizers" else {}
 
     def count_each(strings: Sequence[str]) -> list[int]:
         return [len(tokenizer.encode(string, **options)) for string in strings]
 
-    count = PieceCounter(count_each) if file.is_piecewise() else count_each
+    memo = PieceMemo(count_each, pa.int64())
+
+    def add_up_pieces(whole_texts: Sequence[str]) -> np.ndarray:
+        counts, offsets = memo.values(whole_texts)
+        return np.diff(np.append(0, counts.to_numpy().cumsum())[offsets])
+
+    count = add_up_pieces if file.is_piecewise() else count_each
     return lambda portion: [count(portion["text"].to_pylist())]
 
 

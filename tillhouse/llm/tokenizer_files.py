@@ -1,4 +1,4 @@
-"""Tokenizer files, and the places at which a text can be cut without changing its tokens."""
+"""Tokenizer files, and whether their texts can be cut without changing the tokens."""
 
 from __future__ import annotations
 
@@ -15,13 +15,11 @@ LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A stretch of text up to where the next white space begins.
-PIECE = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# A task forgets the pieces it has seen when they exceed this many characters.
-REMEMBERED_CHARACTERS = 6_000_000
 
-# Steps of a tokenizer that act on each piece alone, with the options under which they do.
+# How byte-level tokenizers find words: with the blank before them, or without any white space.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Steps of a tokenizer that never look across the start of white space, with the options under which they do not.
 PIECEWISE_STEPS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -64,11 +62,11 @@ class TokenizerFile:
         return tokenizer
 
     def is_piecewise(self) -> bool:
-        """Whether this is a byte-level tokenizer known to give a text the tokens of each ``PIECE`` in turn."""
+        """Whether this is a byte-level tokenizer whose texts can be cut wherever white space starts."""
         if self.library != "tokenizers":
             return False
         config = json.loads(self.content)
-        steps = _steps(config["normalizer"], "normalizers") + _steps(config["pre_tokenizer"], "pretokenizers")
+        steps = preparation_steps(config)
         return (
             all(any(known.items() <= step.items() for known in PIECEWISE_STEPS) for step in steps)
             and any(step["type"] == "Split" or step.get("use_regex") for step in steps)
@@ -77,8 +75,10 @@ class TokenizerFile:
         )
 
 
-def _steps(step: dict | None, parts: str) -> list[dict]:
-    return [] if step is None else step.get(parts, [step])
+def preparation_steps(config: dict) -> list[dict]:
+    """The normalizers and pre-tokenizers of a tokenizer file, in the order in which they are applied."""
+    stages = (config["normalizer"], "normalizers"), (config["pre_tokenizer"], "pretokenizers")
+    return [step for stage, parts in stages if stage for step in stage.get(parts, [stage])]
 
 
 def _is_plain(added: dict) -> bool:
