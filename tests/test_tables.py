@@ -104,6 +104,13 @@ def test_loads_share_the_partitions_of_a_table_and_register_only_their_own(spark
     assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 3
 
 
+def test_a_catalog_catches_up_with_loads_that_it_has_missed(spark, tmp_path):
+    reader, writer = partitioned(spark, tmp_path), partitioned(spark, tmp_path)
+    for load_id in (1, 2):
+        writer.append(frame(spark, [("a", load_id)], SCHEMA), load_id)
+        assert reader.create().read().count() == load_id
+
+
 def test_a_load_that_stops_while_its_files_move_is_finished_and_not_repeated(spark, tmp_path, monkeypatch):
     rows, move_into = frame(spark, [("a", 1), ("a", 2), ("a", 3)], SCHEMA), files.move_into
     partitioned(spark, tmp_path).append(rows.where("value < 3"), 1)

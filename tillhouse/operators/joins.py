@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import fits_broadcast, is_exploded, shuffle_partitions
-from tillhouse.sources.datasets import small_frame
 
 # Share of the rows that is counted to find hot keys. It decides where rows are joined, never which.
 PROBE_FRACTION = 0.02
@@ -72,8 +71,8 @@ class KeySpread:
         hot = hits.where((F.col("count") >= MIN_PROBE_HITS) & (tasks_filled > 0.5)).select(
             "_key_hash", F.ceil(tasks_filled * PIECES_PER_TASK).alias("_salts")
         )
-        found = hot.collect()
-        return small_frame(spark, found, hot.schema) if found else None
+        found = ", ".join(f"({hashed}L, {salts}L)" for hashed, salts in hot.collect())
+        return spark.sql(f"VALUES {found}").toDF(*hot.columns) if found else None
 
     @cached_property
     def is_small(self) -> bool:

@@ -101,7 +101,7 @@ class Lakehouse:
         return [*self.extracts.values(), *self.key_maps.values(), self.dim_customers, self.dim_products]
 
     @property
-    def tables(self) -> list[TransactionIngest | KeyedTable | AppendedTable]:
+    def tables(self) -> list[TransactionIngest | KeyedTable | PartitionedTable]:
         """All the tables that the catalog knows."""
         return [self.transactions, *self.keyed_tables, self.fact_order]
 

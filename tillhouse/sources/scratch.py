@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from pathlib import Path
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +23,17 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return Path(tempfile.gettempdir()).resolve().as_uri()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="tillhouse-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"tillhouse-{label}")
+    return files.make_temporary_folder(spark, shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -52,9 +52,14 @@ def create_table(
     )
 
 
-def has_partitions(spark: SparkSession, name: str) -> bool:
-    """Whether the catalog knows any partition of a table. Storage is not looked at."""
-    return bool(spark.sql(f"SHOW PARTITIONS {checked_name(name)}").take(1))
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """What ``set_table_property`` has noted about a table."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {checked_name(name)}").collect())
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    """Note something about a table in the catalog."""
+    spark.sql(f"ALTER TABLE {checked_name(name)} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
 
 
 def add_partitions(spark: SparkSession, name: str, folders: Sequence[str]) -> None:

@@ -16,6 +16,8 @@ from tillhouse.tables.appended import LOAD_ID
 
 STAGED, LOADED = "staged", "loaded"
 FILE_LIST = "_files.txt"
+# The table property that names the last load whose partitions the catalog knows.
+REGISTERED_LOAD = "registered_load"
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,14 @@ class PartitionedTable:
     name: str | None = None
 
     def create(self) -> PartitionedTable:
-        """Put the table into the catalog if absent. Only a catalog that knows none of its partitions lists them."""
+        """Put the table into the catalog if absent. The partitions are listed only if it has missed a load."""
         if files.folder_numbers(self.spark, self.folder, LOAD_ID):
             raise ValueError(f"{self.folder} is partitioned by {LOAD_ID}; rewrite it by {self.column} first")
         catalog.create_table(self.spark, self.name, self.schema, self.folder, [self.column])
-        if self.load_ids() and not catalog.has_partitions(self.spark, self.name):
+        newest = max(self.load_ids(), default=0)
+        if newest and newest > int(catalog.table_properties(self.spark, self.name).get(REGISTERED_LOAD, 0)):
             self.spark.catalog.recoverPartitions(self.name)
+            catalog.set_table_property(self.spark, self.name, REGISTERED_LOAD, str(newest))
         return self
 
     def load_ids(self) -> list[int]:
@@ -86,6 +90,7 @@ class PartitionedTable:
             files.move_into(self.spark, staged, self.folder, partitions)
             if self.name:
                 catalog.add_partitions(self.spark, self.create().name, list(partitions))
+                catalog.set_table_property(self.spark, self.name, REGISTERED_LOAD, str(load_id))
             files.publish(self.spark, staged, self._record(LOADED, load_id))
 
     def _record(self, state: str, load_id: int) -> str:
