@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import bpe, decontamination, exact_dedup, near_dedup, toxicity
 from tillhouse.llm.corpus import store
 from tillhouse.llm.jobs import ENCODING_TOKENIZER, read_table, toxicity_model
+from tillhouse.sources.scratch import release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the table ``documents``; each result is written to shared storage and read again."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        before, docs = docs, store(stage(spark, docs, sf_dir))
+        release(before)
     return docs

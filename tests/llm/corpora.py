@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.helpers import frame
+from tillhouse.llm.jobs import equivalent_sql
 
 SYLLABLES = "ka lo mi ne su ta ri vo pe du an el or is um".split()
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING_NAMES = "doc_key row node words seed at score kept shard address document n_bytes content item_id odd.name".split()
+CLASHING_NAMES = "doc_key row node words seed at score kept shard address document content item_id odd.name".split()
 
 AWKWARD_TEXTS = [
     None,
@@ -22,7 +24,7 @@ AWKWARD_TEXTS = [
     "one",
     "  two  words\n",
     "It's   they'RE <|endoftext|> x<|startoftext|><|endoftext|>y <|ENDOFTEXT|>",
-    "\N{GREEK CAPITAL LETTER OMICRON}\N{GREEK CAPITAL LETTER SIGMA} İstanbul e\N{COMBINING ACUTE ACCENT} \N{KELVIN SIGN}",
+    "ΟΔΟΣ İstanbul e\N{COMBINING ACUTE ACCENT} \N{KELVIN SIGN}",
     "no\xa0break\N{EM SPACE}wide\x85next\x1cfile \x1c \x00 nul",
     "日本語のテキスト。😀😀 𝒳 ½ 1234567",
     "aaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!!!!!! </w> a</w>",
@@ -65,6 +67,13 @@ def stored_rows(data_dir, table="documents", columns=("doc_id", "text")):
     return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def by_sql(job, docs):
+    """What DuckDB makes of the SQL of a job over ``docs``."""
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.select("doc_id", "text").toArrow())
+        return connection.sql(equivalent_sql(job.__name__)).to_arrow_table()
+
+
 def rank(doc_id):
     """Orders ids with null last."""
     return doc_id is None, doc_id or 0

@@ -12,6 +12,8 @@ from tests.llm.corpora import documents, edited, odd_rows, prose, stored_rows, t
 from tillhouse.llm import jobs
 from tillhouse.llm.decontamination import SpacedSeeds, benchmark_overlaps, contamination, drop_contaminated
 
+CLEAN = (False, 0, None, None)
+
 
 def benchmark(spark, items):
     return frame(spark, items, "item_id long, text string")
@@ -39,7 +41,8 @@ def brute_force(rows, items):
 def test_two_substitutions_anywhere_are_found_and_three_are_not(spark):
     item = prose("item", 13)
     changes = [places for count in range(4) for places in combinations(range(13), count)]
-    rows = [(at, text_of(prose(at, at % 3), edited(item, places), prose(-at, at % 2))) for at, places in enumerate(changes)]
+    quotes = [edited(item, places) for places in changes]
+    rows = [(at, text_of(prose(at, at % 3), quote, prose(-at, at % 2))) for at, quote in enumerate(quotes)]
     found = benchmark_overlaps(documents(spark, rows), benchmark(spark, [(1, text_of(item))])).drop("doc_key")
     expected = [(at, 1, at % 3, at % 3 + 12, len(places)) for at, places in enumerate(changes) if len(places) < 3]
     assert bag(found) == bag(expected)
@@ -56,16 +59,17 @@ def test_texts_of_two_words_equal_brute_force(hostile_spark, seeds):
 
 def test_short_items_must_occur_whole_and_very_short_ones_never_count(spark):
     short, tiny = prose("short", 8), prose("tiny", 7)
-    rows = [(1, "So: " + ", ".join(short).upper()), (2, text_of(edited(short, [1]))), (3, text_of(tiny)), (4, text_of(short))]
-    found = contamination(documents(spark, rows), benchmark(spark, [(1, text_of(short)), (2, text_of(tiny))]))
-    assert sorted(tuples(found)) == [(1, True, 1, 1, 8), (2, False, 0, None, None), (3, False, 0, None, None), (4, True, 1, 0, 7)]
+    whole = ["So: " + ", ".join(short).upper(), text_of(edited(short, [1])), text_of(tiny), text_of(short)]
+    items = benchmark(spark, [(1, text_of(short)), (2, text_of(tiny))])
+    found = sorted(tuples(contamination(documents(spark, list(enumerate(whole))), items)))
+    assert found == [(0, True, 1, 1, 8), (1, *CLEAN), (2, *CLEAN), (3, True, 1, 0, 7)]
 
 
 def test_odd_rows_on_both_sides(spark):
     leak = text_of(prose("shared", 80)[10:40])
     items = benchmark(spark, [(1, leak), (1, leak), (None, leak), (2, None), (3, "")])
     docs = documents(spark, odd_rows())
-    expected = [(doc_id, True, 2, 10, 39) if leak in (text or "") else (doc_id, False, 0, None, None) for doc_id, text in odd_rows()]
+    expected = [(doc_id, True, 2, 10, 39) if leak in (text or "") else (doc_id, *CLEAN) for doc_id, text in odd_rows()]
     assert bag(contamination(docs, items)) == bag(expected)
     assert bag(drop_contaminated(docs, items)) == bag([row for row in tuples(docs) if leak not in (row[1] or "")])
     assert bag(drop_contaminated(docs, benchmark(spark, []))) == bag(docs)
@@ -87,6 +91,7 @@ def test_the_job_flags_the_documents_that_quote_the_benchmark(spark, sample_dir)
         for at, word in enumerate(words(text)):
             for item_id, other in places.get(word, ()):
                 diagonals[item_id, at - other].append(at)
-        expected.append((doc_id, any(last - first < 13 for same in diagonals.values() for first, last in zip(same, same[10:]))))
+        spans_of_eleven = (last - first for same in diagonals.values() for first, last in zip(same, same[10:]))
+        expected.append((doc_id, any(span < 13 for span in spans_of_eleven)))
     assert 0 < sum(flag for _, flag in expected) < 100
     assert bag(jobs.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")) == bag(expected)

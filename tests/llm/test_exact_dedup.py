@@ -1,18 +1,15 @@
 """Exact deduplication against SQL, and the properties of its chunks."""
 
-import duckdb
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_table, bag, frame, tuples
-from tests.llm.corpora import documents, odd_rows, prose, text_of
+from tests.llm.corpora import by_sql, documents, odd_rows, prose, text_of
 from tillhouse.llm import exact_dedup, jobs
 from tillhouse.llm.corpus import texts
 
 
-def by_sql(docs):
-    with duckdb.connect() as connection:
-        connection.register("documents", docs.select("doc_id", "text").toArrow())
-        return connection.sql(jobs.equivalent_sql("exact_duplicate_groups")).to_arrow_table()
+def sql_groups(docs):
+    return by_sql(jobs.exact_duplicate_groups, docs)
 
 
 def chunked(spark, *whole):
@@ -21,13 +18,13 @@ def chunked(spark, *whole):
 
 
 def test_the_job_equals_its_sql(spark, sample_dir):
-    assert_same_table(jobs.exact_duplicate_groups(spark, sample_dir), by_sql(jobs.read_table(spark, sample_dir)))
+    assert_same_table(jobs.exact_duplicate_groups(spark, sample_dir), sql_groups(jobs.read_table(spark, sample_dir)))
 
 
 def test_odd_rows_and_a_giant_group_equal_the_sql(hostile_spark):
     rows = odd_rows() + [(at, "same\ttext" if at % 3 else f"text {at}") for at in range(3000)]
     docs = documents(hostile_spark, rows)
-    assert_same_table(exact_dedup.exact_duplicates(docs).drop("doc_key"), by_sql(docs))
+    assert_same_table(exact_dedup.exact_duplicates(docs).drop("doc_key"), sql_groups(docs))
 
 
 def test_white_space_is_collapsed_but_not_trimmed(spark):
@@ -39,7 +36,7 @@ def test_white_space_is_collapsed_but_not_trimmed(spark):
 def test_identifiers_that_collide_are_widened(spark):
     docs = documents(spark, [(at, f"text {at % 600}") for at in range(700)])
     assert exact_dedup.verified_id_size(texts(docs), 1) > 1
-    assert_same_table(exact_dedup.exact_duplicates(docs, id_bytes=1).drop("doc_key"), by_sql(docs))
+    assert_same_table(exact_dedup.exact_duplicates(docs, id_bytes=1).drop("doc_key"), sql_groups(docs))
 
 
 def test_chunks_make_up_the_text_and_survive_an_insertion(spark):
@@ -58,4 +55,4 @@ def test_chunks_are_bounded_where_the_content_offers_no_cut(spark):
 def test_the_filter_keeps_one_row_of_each_group(spark):
     docs = documents(spark, odd_rows()).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
     kept = exact_dedup.drop_exact_duplicates(docs)
-    assert bag(kept.select("doc_id")) == bag([row[:1] for row in tuples(by_sql(docs)) if row[3]])
+    assert bag(kept.select("doc_id")) == bag([row[:1] for row in tuples(sql_groups(docs)) if row[3]])

@@ -46,7 +46,8 @@ def test_the_job_equals_brute_force(spark, sample_dir):
 
 
 def test_odd_rows_equal_brute_force(hostile_spark, tmp_path):
-    notices = ["CC_BY cc-cc by.ALL\nRIGHTS. reserved", "All rİghts reserved, écc by, cc\xa0by", "Released under\nthe MIT License"]
+    notices = ["CC_BY cc-cc by.ALL\nRIGHTS. reserved", "All rİghts reserved, écc by, cc\xa0by"]
+    notices += ["Released under\nthe MIT License"]
     rows = [*odd_rows(), *enumerate(notices), (2, notices[2]), (None, notices[2]), (2, "cc")]
     documents(hostile_spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert report(0, notices[0])[:7] == (0, 8, 3, 0, 5, "cc-by,reserved", "cc-by,reserved")

@@ -56,7 +56,8 @@ def test_the_job_equals_the_plain_rules(spark, sample_dir):
 
 
 def test_random_and_odd_texts_equal_the_plain_rules(hostile_spark):
-    parts = "a@b.c @ . - + 0 255 256 1.2.3.4 0007. 4111111111111111 4111-1111 +1 (555) 555-0100 😀 é _ %".split() + [" ", "\n"]
+    parts = "a@b.c @ . - + 0 255 256 1.2.3.4 0007. 4111111111111111 4111-1111 +1 (555) 555-0100 😀 é _ %".split()
+    parts += [" ", "\n"]
     chance = random.Random(2)
     rows = odd_rows() + [(at, "".join(chance.choices(parts, k=chance.randint(1, 30)))) for at in range(1500)]
     found = spans(find_personal_data(documents(hostile_spark, rows)))
@@ -77,7 +78,8 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_more(hostile_spark):
     mails, handles = [f"user{at}@example.org" for at in range(30)], [f"handle_{at:03}" for at in range(9)]
     whole = [f"{next(filler)} reach me at {value} {next(filler)}" for value in mails + handles]
     whole += [f"{next(filler)} my login: {value} {next(filler)}" for value in [*handles, "zq-77-beta"]]
-    whole += [f"{next(filler)} see part {value} {next(filler)}" for value in [mails[0], *(f"AB-{at}000" for at in range(9))]]
+    parts = [f"AB-{at}000" for at in range(9)]
+    whole += [f"{next(filler)} see part {value} {next(filler)}" for value in [mails[0], *parts]]
     assert discovered(hostile_spark, whole, bootstrap=Bootstrap(turns=1, min_confidence=0.5)) == set(handles)
     assert discovered(hostile_spark, whole, bootstrap=Bootstrap(min_confidence=0.5)) == {*handles, "zq-77-beta"}
 

@@ -1,25 +1,14 @@
 """The corpus pipeline on planted cases, and what holds for every job."""
 
+import runpy
+
 import pytest
 
 import corpus_pipeline
-from tests.helpers import bag, frame, tuples
+from tests.helpers import bag, frame, losing_shuffle_files, tuples
 from tests.llm.corpora import documents, edited, odd_rows, prose, text_of
 from tillhouse.llm import corpus, jobs
 
-JOBS = [
-    jobs.near_duplicate_classes,
-    jobs.personal_data_spans,
-    jobs.benchmark_contamination,
-    jobs.document_shards,
-    jobs.document_token_counts,
-    jobs.exact_duplicate_groups,
-    jobs.bpe_round_trip,
-    jobs.toxicity_scores,
-    jobs.license_labels,
-    jobs.repeated_passage_removal,
-]
-
 
 def write_tables(spark, folder, rows, labels, items):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
@@ -62,7 +51,7 @@ def test_each_stage_drops_its_own_cases_and_changes_no_column(spark, planted_dir
     assert [doc_id for doc_id, count, _, _ in encoded if not count] == [9000]
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_every_row_gets_one_result_and_no_rows_get_none(spark, planted_dir, no_rows_dir, job):
     usual, empty = job(spark, planted_dir), job(spark, no_rows_dir)
     assert bag([row[:1] for row in tuples(usual)]) == bag(jobs.read_table(spark, planted_dir).select("doc_id"))
@@ -79,4 +68,20 @@ def test_these_jobs_run_no_python_on_executors(spark, planted_dir, monkeypatch,
     monkeypatch.setattr(corpus, "materialize", lambda rows: steps.append(rows) or materialize(rows))
     steps.append(job(spark, planted_dir))
     plans = " ".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
-    assert len(steps) > 1 and not any(name in plans for name in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian"))
+    assert len(steps) > 1
+    assert not any(name in plans for name in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian"))
+
+
+@pytest.mark.parametrize("job", [jobs.near_duplicate_classes, jobs.repeated_passage_removal])
+def test_results_survive_the_loss_of_shuffle_files(hostile_spark, planted_dir, job):
+    with losing_shuffle_files(hostile_spark):
+        disturbed = corpus.store(job(hostile_spark, planted_dir))
+    assert bag(disturbed) == bag(job(hostile_spark, planted_dir))
+
+
+def test_a_job_runs_from_the_command_line(spark, planted_dir, tmp_path, monkeypatch):
+    options = ["--set", "limit=0", "--set", f"cache_dir={tmp_path}/cache", "--output", f"{tmp_path}/out"]
+    monkeypatch.setattr("sys.argv", ["tillhouse.llm", "job", "document_token_counts", planted_dir, *options])
+    runpy.run_module("tillhouse.llm", run_name="__main__")
+    counted = tuples(spark.read.parquet(f"{tmp_path}/out").select("n_tokens", "over_limit"))
+    assert all(is_over == (count > 0) for count, is_over in counted) and list(tmp_path.glob("cache/tokenizer=*"))

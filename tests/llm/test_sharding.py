@@ -43,10 +43,8 @@ def test_a_row_repeated_beyond_the_limit_is_spread(spark):
 
 
 def test_growth_only_splits_shards(spark):
-    before, after = (
-        dict(tuples(sharding.assign_shards(documents(spark, uneven_rows(count)), 9000).select("document.doc_id", "shard")))
-        for count in (1000, 1300)
-    )
+    assigned = (sharding.assign_shards(documents(spark, uneven_rows(count)), 9000) for count in (1000, 1300))
+    before, after = (dict(tuples(rows.select("document.doc_id", "shard"))) for rows in assigned)
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
     assert 300 < sum(after[doc_id] == shard for doc_id, shard in before.items()) < 1000
 
@@ -64,5 +62,6 @@ def test_the_job_places_every_document_within_the_limit(spark, sample_dir):
     placed, totals = tuples(jobs.document_shards(spark, sample_dir, max_bytes=200_000)), Counter()
     for _, shard, _, size, _ in placed:
         totals[shard] += size
-    assert bag([(row[0], row[3]) for row in placed]) == bag([(at, len(text.encode())) for at, text in stored_rows(sample_dir)])
+    sizes = [(doc_id, len(text.encode())) for doc_id, text in stored_rows(sample_dir)]
+    assert bag([(row[0], row[3]) for row in placed]) == bag(sizes)
     assert all(row[4] == totals[row[1]] <= 200_000 for row in placed)

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, tuples
-from tests.llm.corpora import documents, odd_rows, prose, rank, sha256, stored_rows, text_of
+from tests.helpers import assert_same_table, bag, tuples
+from tests.llm.corpora import by_sql, documents, odd_rows, prose, rank, sha256, stored_rows, text_of
 from tillhouse.llm import count_min, jobs
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 
@@ -25,14 +25,17 @@ def brute_force(rows, window=50):
     return result
 
 
-def test_the_job_equals_brute_force(spark, sample_dir):
+def test_the_job_equals_brute_force_and_its_sql(spark, sample_dir):
     expected = [(*row[:3], sha256(row[3])) for row in brute_force(stored_rows(sample_dir))]
-    assert bag(jobs.repeated_passage_removal(spark, sample_dir)) == bag(expected)
+    result = jobs.repeated_passage_removal(spark, sample_dir)
+    assert bag(result) == bag(expected)
+    assert_same_table(result, by_sql(jobs.repeated_passage_removal, jobs.read_table(spark, sample_dir)))
 
 
 def test_fifty_words_go_and_forty_nine_stay(spark):
     passage = prose("passage", 50)
-    rows = [(1, text_of(passage, passage)), (2, text_of(["a"], passage, ["b"], passage)), (3, text_of(passage[1:], ["c"]))]
+    rows = [(1, text_of(passage, passage)), (2, text_of(["a"], passage, ["b"], passage))]
+    rows += [(3, text_of(passage[1:], ["c"]))]
     assert sorted(tuples(remove_repeated_passages(documents(spark, rows)))) == [
         (1, 100, 0, rows[0][1]),
         (2, 102, 100, "a b"),
@@ -42,7 +45,7 @@ def test_fifty_words_go_and_forty_nine_stay(spark):
 
 def test_odd_rows_and_a_passage_in_a_third_of_all(hostile_spark):
     passage = prose("passage", 70)
-    rows = odd_rows() + [(at, text_of(prose(at, 30), passage if at % 3 == 0 else [], prose(-at, 30))) for at in range(900)]
+    rows = odd_rows() + [(at, text_of(prose(at, 30), passage * (at % 3 == 0), prose(-at, 30))) for at in range(900)]
     rows += [(7000, "echo " * 5000), (7001, "echo\n" * 60 + "end")]
     assert bag(remove_repeated_passages(documents(hostile_spark, rows))) == bag(brute_force(rows))
 
@@ -51,7 +54,8 @@ def test_odd_rows_and_a_passage_in_a_third_of_all(hostile_spark):
 def test_neither_the_window_nor_a_crowded_sketch_loses_anything(spark, window, counters_per_entry):
     chance = random.Random(window)
     rows = [(chance.randrange(150), text_of(chance.choices("abc", k=chance.randrange(40)))) for _ in range(200)]
-    assert bag(remove_repeated_passages(documents(spark, rows), window, counters_per_entry)) == bag(brute_force(rows, window))
+    result = remove_repeated_passages(documents(spark, rows), window, counters_per_entry)
+    assert bag(result) == bag(brute_force(rows, window))
 
 
 def test_merged_sketches_never_underestimate():

@@ -67,8 +67,10 @@ def test_scores_ignore_held_out_labels(spark, sample_dir, tmp_path):
     labels = jobs.read_table(spark, sample_dir, "labels")
     flipped = F.when(jobs.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    jobs.read_table(spark, sample_dir).select("doc_id", "text").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
-    usual, other = (dict(tuples(jobs.toxicity_scores(spark, at).select("doc_id", "score"))) for at in (sample_dir, str(tmp_path)))
+    docs = jobs.read_table(spark, sample_dir).select("doc_id", "text")
+    docs.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    scored = (jobs.toxicity_scores(spark, folder) for folder in (sample_dir, str(tmp_path)))
+    usual, other = (dict(tuples(rows.select("doc_id", "score"))) for rows in scored)
     assert other == pytest.approx(usual)
 
 
@@ -83,7 +85,7 @@ def test_odd_rows_and_odd_labels(hostile_spark):
 
     scored = tuples(score_toxicity(docs, model))
     assert all(0 < score < 1 and bool(evidence) == (score >= 0.5) for _, score, evidence in scored)
-    assert bag([(doc_id, score >= 0.5) for doc_id, score, _ in scored]) == bag([(at, is_rude(text)) for at, text in rows])
+    assert bag([(at, score >= 0.5) for at, score, _ in scored]) == bag([(at, is_rude(text)) for at, text in rows])
     assert bag(drop_toxic(docs, model)) == bag([row for row in tuples(docs) if not is_rude(row[1])])
 
 

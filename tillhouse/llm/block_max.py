@@ -25,7 +25,8 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: Sequence[Vector], n_terms: int) -> None:
         # Vectors with the same heaviest term share blocks, which keeps the bounds of the other blocks low.
-        heaviest = {at: (terms[weights.argmax()], -weights.max()) for at, (terms, weights) in enumerate(vectors) if len(terms)}
+        filled = ((at, terms, weights) for at, (terms, weights) in enumerate(vectors) if len(terms))
+        heaviest = {at: (terms[weights.argmax()], -weights.max()) for at, terms, weights in filled}
         placed = np.array(sorted(heaviest, key=heaviest.get), np.int32)
         places = np.repeat(np.arange(len(placed)), [len(vectors[at][0]) for at in placed])
         terms = np.concatenate([np.empty(0, int), *(vectors[at][0] for at in placed)])

@@ -24,7 +24,8 @@ def digest(value: Column, size: int = KEY_BYTES) -> Column:
 
 def doc_key() -> Column:
     """A digest of id and text. Unlike the id it is never null, and only repeated rows share it."""
-    return digest(F.concat(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")), F.lit(":"), whole_text()))
+    written_id = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit(""))
+    return digest(F.concat(written_id, F.lit(":"), whole_text()))
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(
-    spark: SparkSession, data_dir: str, folder: str | None = None, max_bytes: int = sharding.SHARD_BYTES
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, max_bytes: int = sharding.SHARD_BYTES
 ) -> DataFrame:
     """Write the documents to shards of at most ``max_bytes`` of text, and return where each of them lies."""
     folder = folder or f"{scratch_folder(spark, 'shards')}/documents"
@@ -93,6 +93,7 @@ def document_shards(
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,
+    *,
     tokenizer: str = COUNTING_TOKENIZER,
     cache_dir: str | None = None,
     limit: int = CONTEXT_TOKENS,
@@ -108,7 +109,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir)).drop("doc_key")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = ENCODING_TOKENIZER) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer: str = ENCODING_TOKENIZER) -> DataFrame:
     """Encode every document, decode it again, and report the digests of both."""
     return bpe.encode(read_table(spark, data_dir), tokenizer, with_decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
@@ -146,3 +147,17 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeated_passages(read_table(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+JOBS = (
+    near_duplicate_classes,
+    personal_data_spans,
+    benchmark_contamination,
+    document_shards,
+    document_token_counts,
+    exact_duplicate_groups,
+    bpe_round_trip,
+    toxicity_scores,
+    license_labels,
+    repeated_passage_removal,
+)

@@ -25,8 +25,9 @@ MOST_ARRIVALS_PER_STEP = 32
 def shingle_bag(text: str, shingle_words: int) -> Bag:
     """The runs of ``shingle_words`` lower-case words. A shorter text, even an empty one, is a single shingle."""
     words = text.lower().encode().split()
-    hashes = sliding(word_hashes(words), shingle_words) if len(words) >= shingle_words else word_hashes([b" ".join(words)])
-    return np.unique(hashes, return_counts=True)
+    if len(words) < shingle_words:
+        return word_hashes([b" ".join(words)]), np.ones(1, np.int64)
+    return np.unique(sliding(word_hashes(words), shingle_words), return_counts=True)
 
 
 def signatures(bags: Sequence[Bag], registers: int) -> np.ndarray:

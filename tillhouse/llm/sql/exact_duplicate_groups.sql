@@ -1,3 +1,4 @@
+-- The documents whose texts are equal once every run of white space is one blank.
 WITH normalized AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
 )

@@ -41,15 +41,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, counte
     rows = texts(docs)
     sketched = store(_sparse_sketches(rows, window))
     repeated = estimated_repeats(sketched.where(F.col("count") > 0), counters_per_entry)
-    suspects = repeated.union(sketched.where(F.col("count") == 0)).groupBy("doc_key")
-    windows = store(_suspect_windows(rows.join(store(suspects.agg(F.collect_set("key").alias("anchors"))), "doc_key"), window))
+    by_document = repeated.union(sketched.where(F.col("count") == 0)).groupBy("doc_key")
+    suspects = store(by_document.agg(F.collect_set("key").alias("anchors")))
+    windows = store(_suspect_windows(rows.join(suspects, "doc_key"), window))
 
     first_rank = F.min("rank").over(Window.partitionBy("high", "low"))
     decided = windows.where(~F.col("lost")).withColumn("lost", F.col("rank") > first_rank)
     losers = decided.union(windows).where("lost").groupBy("doc_key").agg(F.collect_set("start").alias("lost"))
 
     def rewrite(portion: pa.RecordBatch) -> Iterable:
-        return zip(*[_without(text.split(), lost, window) for text, lost in zip(utf8(portion), number_lists(portion["lost"]))])
+        losses = zip(utf8(portion), number_lists(portion["lost"]))
+        return zip(*[_without(text.split(), lost, window) for text, lost in losses])
 
     marked = rows.join(store(losers), "doc_key", "left").drop("doc_key")
     return map_portions(marked, lambda: rewrite, ["doc_id"], "n_words long, n_removed long, text string")

@@ -27,6 +27,7 @@ from tillhouse.llm.corpus import store, texts, whole_text
 TERM = re.compile(r"\w+")
 THRESHOLD = 0.5
 EVIDENCE_EXAMPLES = 3
+VECTOR_COLUMNS = "terms array<int>, weights array<double>"
 SCORE_COLUMNS = "score double, evidence array<struct<example_id: long, toxic: int, cosine: double>>"
 
 
@@ -107,10 +108,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     def vectorize(portion: pa.RecordBatch) -> Iterable:
         return zip(*map(space.vector, portion["text"].to_pylist()))
 
-    vectors = store(map_portions(examples, lambda: vectorize, ["doc_id", "toxic"], "terms array<int>, weights array<double>"))
+    vectors = store(map_portions(examples, lambda: vectorize, ["doc_id", "toxic"], VECTOR_COLUMNS))
     table = vectors.toArrow().sort_by("doc_id")
     index = BlockMaxIndex([vector for batch in table.to_batches() for vector in _vectors(batch)], len(space.idf))
-    model = ToxicityModel(space, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), prior, training.neighbours)
+    ids, marks = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
+    model = ToxicityModel(space, index, ids, marks, prior, training.neighbours)
     return replace(model, calibration=_calibrate(model, vectors))
 
 
@@ -164,7 +166,8 @@ def _telling_terms(examples: DataFrame, prior: float, training: Training) -> lis
     totals = counted.agg(F.sum("holders").alias("holders"), F.sum(F.col("holders") * F.col("label")).alias("toxic"))
     holders, toxic = F.col("holders"), F.col("toxic")
     significance = surprise(toxic, holders * prior) + surprise(holders - toxic, holders * (1 - prior))
-    telling = totals.where((toxic >= holders * max(prior, training.min_toxic_share)) & (significance >= training.min_significance))
+    is_mostly_toxic = toxic >= holders * max(prior, training.min_toxic_share)
+    telling = totals.where(is_mostly_toxic & (significance >= training.min_significance))
     return [row.term for row in telling.orderBy(significance.desc(), "term").limit(training.max_terms).collect()]
 
 
@@ -178,7 +181,8 @@ def _term_space(rows: DataFrame, terms: Sequence[str]) -> TermSpace:
             documents += portion.num_rows
             for text in portion["text"].to_pylist():
                 holders.update(wanted.intersection(terms_of(text)))
-        yield pa.record_batch({"number": range(len(terms) + 1), "holders": [*map(holders.__getitem__, terms), documents]})
+        found = [*map(holders.__getitem__, terms), documents]
+        yield pa.record_batch({"number": range(len(found)), "holders": found})
 
     counts = np.zeros(len(terms) + 1)
     counted = rows.select("text").mapInArrow(count_holders, "number long, holders long")
