@@ -14,7 +14,6 @@ from tillhouse.functions.logic import row_hash
 from tillhouse.functions.orders import order_count, order_month, sums
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.ranking import top_k
-from tillhouse.operators.sizes import shuffle_partitions
 from tillhouse.plans.reports.common import with_country
 from tillhouse.schemas import BIGINT, CUSTOMER, TIMESTAMP, columns
 from tillhouse.sources.scratch import materialize
