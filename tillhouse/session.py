@@ -37,4 +37,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
         # A local disk lists a year of date folders faster than Spark can schedule a job to list them.
         chosen["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
+        # A small load costs by its number of date files, so even few bytes are worth dealing over all cores.
+        chosen["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
     return SparkSession.builder.appName("tillhouse").config(map=chosen | dict(settings or {})).getOrCreate()
