@@ -94,7 +94,7 @@ def _suspect_windows(suspects: DataFrame, window: int) -> DataFrame:
     """
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
+        for portion in map(_without_repeated_rows, portions(batches)):
             starts, prints = [], []
             for text, anchors in zip(utf8(portion), number_lists(portion["anchors"])):
                 words = text.split()
@@ -134,6 +134,10 @@ def _without(words: Sequence[bytes], lost: np.ndarray, window: int) -> tuple[int
     return len(words), len(words) - len(kept), b" ".join(map(words.__getitem__, kept.tolist()))
 
 
+def _without_repeated_rows(portion: pa.RecordBatch) -> pa.RecordBatch:
+    return portion.take(np.unique(portion["doc_key"].dictionary_encode().indices, return_index=True)[1])
+
+
 def _owners(lists: Sequence[np.ndarray]) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), [len(values) for values in lists])
 
