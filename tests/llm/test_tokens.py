@@ -9,6 +9,7 @@ import sys
 from functools import cache
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -83,8 +84,16 @@ def test_a_shared_prefix_is_one_path_of_the_trie():
     assert list(trie_branches(["tea", "to", "team", "ten"])) == [(0, "tea"), (3, "team"), (2, "ten"), (1, "to")]
 
 
+def test_a_memo_computes_each_string_once():
+    asked = []
+    memo = pieces.Memo(lambda strings: asked.extend(strings) or list(map(len, strings)), pa.int64())
+    assert memo(pieces.pieces_of(["a bb bb", "", "a"])).to_pylist() == [[1, 3, 3], [], [1]]
+    assert memo(pieces.pieces_of(["ccc bb\n"])).to_pylist() == [[3, 3, 1]]
+    assert asked == ["a", " bb", "ccc", "\n"]
+
+
 def test_forgetting_pieces_changes_no_result(monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED_CHARACTERS", 5)
+    monkeypatch.setattr(pieces, "MEMO_BYTES", 40)
     for text in ["one two<|endoftext|>", "one two three", "<|endoftext|> two"]:
         assert coders(BYTES)[0]([text]) == [round_trip(BYTES, text)[1]]
 

@@ -17,24 +17,19 @@ PORTION_BYTES = 2 << 20
 Worker = Callable[[pa.RecordBatch], Sequence]
 
 
-def portions(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PORTION_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices that hold at most ``size`` bytes of ``column`` and one more row."""
+def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices that hold at most ``PORTION_BYTES`` of ``column`` and one more row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
-        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // PORTION_BYTES, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+            # Arrow would keep the buffers that the work on a portion has freed, out of Python's reach.
+            pa.default_memory_pool().release_unused()
 
 
 def map_portions(
-    rows: DataFrame,
-    start_worker: Callable[[], Worker],
-    keep: Sequence[str],
-    added: str,
-    sized_by: str = "text",
-    size: int = PORTION_BYTES,
+    rows: DataFrame, start_worker: Callable[[], Worker], keep: Sequence[str], added: str, sized_by: str = "text"
 ) -> DataFrame:
     """The columns ``keep`` of every row, and the ``added`` ones that a worker computes for each portion.
 
@@ -46,7 +41,7 @@ def map_portions(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = None
-        for portion in portions(batches, sized_by, size):
+        for portion in portions(batches, sized_by):
             worker = worker or start_worker()
             computed = [pa.array(values, kind) for values, kind in zip(worker(portion), added_types, strict=True)]
             yield pa.record_batch([portion[name] for name in keep] + computed, names=schema.names)

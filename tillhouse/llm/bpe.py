@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Worker, map_portions
 from tillhouse.llm.bpe_trie import TrieEncoder
 from tillhouse.llm.corpus import texts
-from tillhouse.llm.pieces import PIECE_PORTION_BYTES, PieceMemo
+from tillhouse.llm.pieces import Memo, pieces_of
 from tillhouse.llm.tokenizer_files import BYTE_LEVEL_PATTERN, WORD_PATTERN, TokenizerFile, preparation_steps
 
 ID_TYPE = np.dtype("<u4")
+# Marks a special token among the words; it is no character of the byte alphabet.
+SPECIAL_MARK = " "
 # Visible Latin-1 text is in normal form, and every release of Unicode classes and lower-cases it alike.
 PLAIN_PIECE = re.compile(r" ?[!-~\xa1-\xff]+")
 
@@ -51,7 +53,7 @@ def encode(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False)
         return work
 
     added = "n_tokens long, ids binary" + (", decoded string" if with_decoded else "")
-    return map_portions(texts(docs).drop("doc_key"), start_worker, ["doc_id"], added, size=PIECE_PORTION_BYTES)
+    return map_portions(texts(docs).drop("doc_key"), start_worker, ["doc_id"], added)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -67,11 +69,12 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class WordSplitter:
-    """Turns a piece of text into words in the byte alphabet. A special token stands among them as its packed id."""
+    """Turns a piece of text into words in the byte alphabet. Special tokens stand among them, marked."""
 
     def __init__(self, file: TokenizerFile) -> None:
-        config, self._library = json.loads(file.content), file.load()
-        self.special = {added["content"]: _packed([added["id"]]) for added in config["added_tokens"]}
+        config, library = json.loads(file.content), file.load()
+        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self.special = {added["content"]: added["id"] for added in config["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
         self._special_token = re.compile(f"({longest_first or '(?!)'})")
 
@@ -82,7 +85,7 @@ class WordSplitter:
         self._lowers = {"type": "Lowercase"} in steps
         self._spelling = {byte: character for character, byte in _byte_alphabet().items()}
 
-    def words(self, piece: str) -> tuple[str | bytes, ...]:
+    def words(self, piece: str) -> tuple[str, ...]:
         """The words of one piece."""
         if self._plain_word and PLAIN_PIECE.fullmatch(piece) and not self._special_token.search(piece):
             return tuple(map(self._spelled, self._plain_word.findall(piece.lower() if self._lowers else piece)))
@@ -91,11 +94,11 @@ class WordSplitter:
     def _spelled(self, word: str) -> str:
         return word if word.isascii() and word[0] != " " else word.encode().decode("latin-1").translate(self._spelling)
 
-    def _by_library(self, part: str) -> list[str | bytes]:
+    def _by_library(self, part: str) -> list[str]:
         if part in self.special:
-            return [self.special[part]]
-        normalized = self._library.normalizer.normalize_str(part) if self._library.normalizer else part
-        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(normalized)]
+            return [SPECIAL_MARK + part]
+        normalized = self._normalizer.normalize_str(part) if self._normalizer else part
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized)]
 
 
 class TextEncoder:
@@ -103,20 +106,19 @@ class TextEncoder:
 
     def __init__(self, file: TokenizerFile) -> None:
         self._splitter, self._trie = WordSplitter(file), TrieEncoder(json.loads(file.content)["model"])
-        self._pieces = PieceMemo(self._encode_pieces, pa.binary())
-        self._words: dict[str | bytes, bytes] = {}
+        self._pieces, self._words = Memo(self._encode_pieces, pa.binary()), Memo(self._encode_words, pa.binary())
 
     def __call__(self, whole_texts: Sequence[str]) -> list[bytes]:
-        encoded, offsets = self._pieces.values(whole_texts)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, encoded), b"").to_pylist()
-
-    def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
-        if not self._pieces:
-            self._words = {packed: packed for packed in self._splitter.special.values()}
-        words = list(map(self._splitter.words, pieces))
-        unseen = set().union(*words).difference(self._words)
-        self._words.update((word, _packed(ids)) for word, ids in self._trie.encode(unseen))
-        return [b"".join(map(self._words.__getitem__, own)) for own in words]
+        return pc.binary_join(self._pieces(pieces_of(whole_texts)), b"").to_pylist()
+
+    def _encode_pieces(self, pieces: Sequence[str]) -> pa.Array:
+        words = pa.array(map(self._splitter.words, pieces), pa.list_(pa.string()))
+        return pc.binary_join(self._words(words), b"")
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        packed = {SPECIAL_MARK + token: _packed([number]) for token, number in self._splitter.special.items()}
+        packed |= {word: _packed(ids) for word, ids in self._trie.encode(word for word in words if word not in packed)}
+        return [packed[word] for word in words]
 
 
 class TextDecoder:

@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 # The last character of a word is moved up by this much where the vocabulary tells word ends apart.
 WORD_END = 0x10000
 NO_TOKEN = -1
-REMEMBERED_PAIRS = 1 << 17
+REMEMBERED_PAIRS = 1 << 15
 
 
 def trie_branches(paths: Iterable[str]) -> Iterator[tuple[int, str]]:

@@ -3,42 +3,50 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
-from itertools import filterfalse
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.tokenizer_files import WHITE_SPACE
 
 # A piece runs up to where the next white space starts.
 PIECE = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
-# A task forgets the pieces that it has met when they exceed this many characters.
-REMEMBERED_CHARACTERS = 8_000_000
-# Larger portions repeat more of their pieces, and their new words share more prefixes.
-PIECE_PORTION_BYTES = 8 << 20
+# A memo starts afresh when it has grown beyond this.
+MEMO_BYTES = 32 << 20
 
 
-class PieceMemo:
-    """A value of type ``kind`` for each piece of some texts. ``compute`` sees only pieces that are new to it."""
+class Memo:
+    """A value of type ``kind`` for every string. ``compute`` is given only distinct strings that are new to it.
 
-    def __init__(self, compute: Callable[[Sequence[str]], Iterable], kind: pa.DataType) -> None:
+    Strings and values are kept in Arrow arrays, which take a quarter of the memory of a dictionary.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Sequence], kind: pa.DataType) -> None:
         self._compute, self._kind = compute, kind
-        self._known: dict[str, object] = {}
-        self._characters = 0
-
-    def __len__(self) -> int:
-        return len(self._known)
-
-    def values(self, whole_texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-        """The values of all pieces in text order, and the offsets at which those of each text start and end."""
-        if self._characters > REMEMBERED_CHARACTERS:
-            self._known, self._characters = {}, 0
-        pieces = pa.array(map(PIECE.findall, whole_texts), pa.large_list(pa.large_string()))
-        coded = pieces.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unseen = list(filterfalse(self._known.__contains__, distinct))
-        self._known.update(zip(unseen, self._compute(unseen), strict=True))
-        self._characters += sum(map(len, unseen))
-        values = pa.array(map(self._known.__getitem__, distinct), self._kind)
-        return values.take(coded.indices), pieces.offsets.to_numpy()
+        self._forget()
+
+    def __call__(self, lists: pa.ListArray) -> pa.ListArray:
+        """The lists of strings with each string replaced by its value."""
+        if self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
+            self._forget()
+        coded = lists.values.dictionary_encode()
+        places = pc.index_in(self._keys, value_set=coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        unseen = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._keys) + np.arange(len(unseen))
+
+        computed = pa.array(self._compute(unseen.to_numpy(zero_copy_only=False).tolist()), self._kind)
+        self._keys, self._values = pa.concat_arrays([self._keys, unseen]), pa.concat_arrays([self._values, computed])
+        return pa.ListArray.from_arrays(lists.offsets, self._values.take(slots[coded.indices]))
+
+    def _forget(self) -> None:
+        self._keys, self._values = pa.array([], pa.string()), pa.array([], self._kind)
+
+
+def pieces_of(whole_texts: Sequence[str]) -> pa.ListArray:
+    """The pieces of each text."""
+    pieces = [pa.array(PIECE.findall(text), pa.string()) for text in whole_texts]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)]), pa.concat_arrays(pieces))

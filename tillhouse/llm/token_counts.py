@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Worker, map_portions
 from tillhouse.llm.corpus import digest, store, texts
-from tillhouse.llm.pieces import PIECE_PORTION_BYTES, PieceMemo
+from tillhouse.llm.pieces import Memo, pieces_of
 from tillhouse.llm.tokenizer_files import TokenizerFile
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import files
@@ -56,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
         unseen = texts(docs).join(misses, "doc_key").dropDuplicates(["doc_key"]).select("content", "text")
         appended, counter = f"{folder}/batch={uuid.uuid4().hex}", partial(_start_counter, tokenizer)
         with files.publishing(spark, appended) as draft:
-            map_portions(unseen, counter, ["content"], "n_tokens long", size=PIECE_PORTION_BYTES).write.parquet(draft)
+            map_portions(unseen, counter, ["content"], "n_tokens long").write.parquet(draft)
         counts = counts.union(_read_cache(spark, appended).withColumn("cached", F.lit(False)))
     return lookup(digests.drop("doc_key"), counts, ["content"]).select("doc_id", "n_bytes", "n_tokens", "cached")
 
@@ -69,11 +69,11 @@ def _start_counter(file: TokenizerFile) -> Worker:
     def count_each(strings: Sequence[str]) -> list[int]:
         return [len(tokenizer.encode(string, **options)) for string in strings]
 
-    memo = PieceMemo(count_each, pa.int64())
+    memo = Memo(count_each, pa.int64())
 
     def add_up_pieces(whole_texts: Sequence[str]) -> np.ndarray:
-        counts, offsets = memo.values(whole_texts)
-        return np.diff(np.append(0, counts.to_numpy().cumsum())[offsets])
+        counts = memo(pieces_of(whole_texts))
+        return np.diff(np.append(0, counts.values.to_numpy().cumsum())[counts.offsets])
 
     count = add_up_pieces if file.is_piecewise() else count_each
     return lambda portion: [count(portion["text"].to_pylist())]
