@@ -3,7 +3,7 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 The first four drop rows and leave the columns as they are. Odd rows are treated as ``tillhouse.llm`` describes:
 null and empty texts are copies of each other, so one of them reaches the end, without tokens, and a repeated
-row reaches it once. An empty table passes through every stage.
+row reaches it once. Long texts are read whole, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -18,27 +18,42 @@ from tillhouse.sources.scratch import release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the table ``labels`` takes for toxic."""
+    """Drop the documents that a model of the table ``labels`` takes for toxic.
+
+    Null and empty texts hold no toxic term and stay. The copies of a repeated row stay or go together.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of the documents that are equal apart from white space."""
+    """Keep the smallest id of the documents that are equal apart from white space.
+
+    Null equals empty, a null id ranks last, and a repeated row stays once.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies."""
+    """Keep the smallest id of each class of near copies.
+
+    Null, empty and blank texts are one class, a null id ranks last, and of rows that tie on the id one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table ``benchmark``."""
+    """Drop the documents that hold a passage of the table ``benchmark``.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded_sha256)``: the packed token ids, and a digest of what they decode to."""
+    """``(doc_id, n_tokens, ids, decoded_sha256)``: the packed token ids, and a digest of what they decode to.
+
+    Every row gets its own result, and a null or empty text has no tokens.
+    """
     encoded = bpe.encode(docs, ENCODING_TOKENIZER, with_decoded=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 

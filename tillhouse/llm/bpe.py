@@ -39,6 +39,8 @@ def encode(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False)
 
     No special tokens are added, but those written in a text are recognised. A null or empty text has no tokens.
     The tokenizer must be a byte-level BPE whose words end at white space; any other is refused.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     file = _read_supported(tokenizer_path)
 

@@ -63,6 +63,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     0, and ``substitutions`` is that of the best window. An item shorter than a window must occur whole and
     unchanged. One shorter than every mask, or null, is no evidence of a leak and matches nothing. Repeated
     rows of either side count once, and a null ``item_id`` is an id like any other.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     seeds = seeds or SpacedSeeds()
     items = benchmark.select("item_id", whole_text().alias("text"))

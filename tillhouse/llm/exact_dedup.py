@@ -71,6 +71,8 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = 12) -> DataFrame:
     Returns ``(doc_id, keep_id, group_size, kept, text_sha256, doc_key)`` for every row. Exactly one row of a
     group is ``kept``, even if it is repeated: one with the smallest ``doc_id``, a null id ranking last. Null
     and empty texts form one group, and texts of only white space another.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     normalized = texts(docs).withColumn("text", normalize_space(F.col("text")))
     size = verified_id_size(normalized, id_bytes)

@@ -92,6 +92,8 @@ def scan_licenses(
     ``places`` lists ``(word, label)`` wherever the words of a phrase follow one another, counting from 0.
     ``labels`` are those of the places and of the ``template_matches``, distinct and sorted. ``score`` is the
     best containment of a match, and 0 without one. A null or empty text has no words, places or labels.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     found = template_matches(docs, templates, threshold).groupBy("doc_key")
     matched = store(found.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("score")))

@@ -60,6 +60,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     ``class_id`` is the smallest ``doc_id`` of the class, a null id ranking last, and exactly one row with that id
     is ``kept``. Words are parted by ASCII white space and compared in lower case. Texts shorter than a shingle
     are linked only if their words are the same, so null, empty and blank texts form one class.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     signed = store(_signed(docs, similarity).withColumn("row", unique_key()))
     nodes = store(_nodes(signed))

@@ -86,6 +86,8 @@ def find_personal_data(
     matches of each kind that pass its check. Discovered spans follow with the kind ``identifier``, and never
     overlap those of a rule. ``known`` may list further seeds in a column ``value``, such as account numbers.
     A null or empty text has no spans. Copies and repeated rows add no evidence for a pattern.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     found = store(texts(docs).select("doc_id", "doc_key", _all_mentions(F.col("text")).alias("mentions")))
     mentions = found.select("doc_key", F.inline("mentions"))

@@ -35,6 +35,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, counte
     with a smaller ``doc_id`` also has in the input. So repeats within a text stay, as do those between rows with
     the same id; a null id ranks last. Null, empty and short texts lose nothing. ``counters_per_entry`` sizes
     the sketch, which changes the work but never the result.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError(f"a window must have at least one word, not {window}")

@@ -34,6 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     is normalised only in ways that change no count: null becomes empty, and so has no tokens, and the bytes become
     valid UTF-8. Copies and repeated rows are encoded once. An append appears whole or not at all, and two runs
     that append the same digest do no harm.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     spark, tokenizer = docs.sparkSession, TokenizerFile.read(tokenizer_path)
     folder = f"{cache_dir}/tokenizer={tokenizer.version()}"

@@ -121,6 +121,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A score depends on the text alone. A null or empty text, like any without a term of the model, has no
     evidence and gets the score that such texts earned among the examples.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def judge(portion: pa.RecordBatch) -> Iterable:
