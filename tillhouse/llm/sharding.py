@@ -22,8 +22,10 @@ from tillhouse.sources import files
 SHARD_BYTES = 64 << 20
 ADDRESS_BITS = 64
 LEVELS_PER_JOB = 8
-# Directories of up to this many entries, about 100 bytes each, are broadcast. Larger ones are joined by a shuffle.
-BROADCAST_ENTRIES = 1 << 21
+# Directories of up to this many entries, about 70 bytes each, are broadcast. Larger ones are joined by a shuffle.
+BROADCAST_ENTRIES = 1 << 22
+# Shards are written by one task for each value of at most this many of their first bits.
+WRITER_BITS = 16
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -33,31 +35,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     bucket's bits, ``depth`` in number. No shard exceeds ``max_bytes``, except that a longer document gets one to
     itself. Repeated rows share an address; if they alone overfill a shard, all rows are addressed by number.
     """
-    if max_bytes < 1:
-        raise ValueError(f"a shard must hold at least one byte, not {max_bytes}")
-    addressed = docs.select(
-        F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("address"),
-        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        F.struct("*").alias("document"),
-    )
-    loads = _loads(addressed)
-    if not loads.where(_must_split(F.col("bytes"), F.col("rows"), max_bytes)).isEmpty():
-        addressed = store(addressed.withColumn("address", F.xxhash64(unique_key())))
-        loads = _loads(addressed)
-
-    total = loads.agg(F.sum("bytes")).first()[0] or 0
-    slot_bits = (total // max_bytes).bit_length() + 1
-    directory = store(_directory(split_buckets(loads, max_bytes, slot_bits), slot_bits))
-    if directory.count() <= BROADCAST_ENTRIES:
-        directory = F.broadcast(directory)
-    slotted = addressed.withColumn("slot", F.shiftrightunsigned("address", ADDRESS_BITS - slot_bits))
-    return slotted.join(directory, "slot").where(_leading_bits(ADDRESS_BITS).startswith(F.col("bits"))).select(
-        F.concat(F.lit("s"), "bits").alias("shard"),
-        F.length("bits").alias("depth"),
-        F.col("bytes").alias("shard_bytes"),
-        "n_bytes",
-        "document",
-    )
+    return _assigned(docs, max_bytes)[0]
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -65,9 +43,11 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) ->
 
     The folder must be new, and appears whole or not at all.
     """
-    spark, assigned = docs.sparkSession, assign_shards(docs, max_bytes)
+    spark, (assigned, usual_bits) = docs.sparkSession, _assigned(docs, max_bytes)
+    writer_bits = min(usual_bits, WRITER_BITS)
+    writer = _first_slot(F.substr("shard", F.lit(2)), writer_bits).cast("int")
     with files.publishing(spark, folder) as draft:
-        assigned.repartition("shard").write.partitionBy("shard").parquet(draft)
+        assigned.repartitionById(1 << writer_bits, writer).write.partitionBy("shard").parquet(draft)
     return spark.read.schema(assigned.schema).parquet(folder).select(assigned.columns)
 
 
@@ -96,6 +76,31 @@ def split_buckets(loads: DataFrame, max_bytes: int, first_levels: int) -> DataFr
         top, bottom = bottom + 1, min(bottom + LEVELS_PER_JOB, ADDRESS_BITS)
 
 
+def _assigned(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The rows of ``assign_shards``, and the number of bits at which an average bucket fits the limit."""
+    if max_bytes < 1:
+        raise ValueError(f"a shard must hold at least one byte, not {max_bytes}")
+    addressed = docs.select(
+        F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("address"),
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        F.struct("*").alias("document"),
+    )
+    loads = _loads(addressed)
+    if not loads.where(_must_split(F.col("bytes"), F.col("rows"), max_bytes)).isEmpty():
+        addressed = store(addressed.withColumn("address", F.xxhash64(unique_key())))
+        loads = _loads(addressed)
+
+    total = loads.agg(F.sum("bytes")).first()[0] or 0
+    slot_bits = max(1, (total // max_bytes).bit_length())
+    directory = store(_directory(split_buckets(loads, max_bytes, slot_bits + 1), slot_bits))
+    if directory.count() <= BROADCAST_ENTRIES:
+        directory = F.broadcast(directory)
+    slotted = addressed.withColumn("slot", F.shiftrightunsigned("address", ADDRESS_BITS - slot_bits))
+    placed = slotted.join(directory, "slot").where(_leading_bits(ADDRESS_BITS).startswith(F.col("bits")))
+    named = {"shard": F.concat(F.lit("s"), "bits"), "depth": F.length("bits"), "shard_bytes": F.col("bytes")}
+    return placed.withColumns(named).select(*named, "n_bytes", "document"), slot_bits
+
+
 def _must_split(size: Column, rows: Column, max_bytes: int) -> Column:
     return (size > max_bytes) & (rows > 1)
 
@@ -113,5 +118,10 @@ def _directory(buckets: DataFrame, slot_bits: int) -> DataFrame:
 
     Buckets with more bits share a slot, so a few very long documents do not double the whole directory.
     """
-    first, last = (F.conv(F.rpad("bits", slot_bits, fill), 2, 10).cast("long") for fill in "01")
-    return buckets.withColumn("slot", F.explode(F.sequence(first, last)))
+    first = _first_slot(F.col("bits"), slot_bits)
+    slots = F.pow(2, F.greatest(slot_bits - F.length("bits"), F.lit(0))).cast("long")
+    return buckets.withColumn("slot", F.explode(F.sequence(first, first + slots - 1)))
+
+
+def _first_slot(bits: Column, slot_bits: int) -> Column:
+    return F.conv(F.rpad(bits, slot_bits, "0"), 2, 10).cast("long")
