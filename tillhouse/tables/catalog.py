@@ -34,7 +34,7 @@ def _location(spark: SparkSession, folder: str) -> str:
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     """Create a schema at ``folder`` if absent. One of that name that lives elsewhere is refused."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {checked_name(name)} {_location(spark, folder)}")
-    found = dict(spark.sql(f"DESCRIBE SCHEMA {name}").collect())["Location"]
+    found = unquote(dict(spark.sql(f"DESCRIBE SCHEMA {name}").collect())["Location"])
     if files.qualified(spark, found) != files.qualified(spark, folder):
         raise ValueError(f"schema {name} already exists at {found}, not at {folder}")
 
