@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import all_jobs
 from tillhouse.plans.lakehouse import STAGES, Lakehouse, control, run_lakehouse
 from tillhouse.plans.lakehouse.analyses import ANALYSES, Star
+from tillhouse.plans.lakehouse.compaction import TARGET_BYTES, compact_fact
+from tillhouse.plans.lakehouse.erasure import erase_inactive_customers
 from tillhouse.plans.lakehouse.run import pending_loads, refresh_ages, set_up
+from tillhouse.plans.lakehouse.withdrawal import withdraw_deliveries
 from tillhouse.session import build_session
 from tillhouse.sources import files
 
@@ -25,6 +28,7 @@ REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "demographic": lambda lake: lake.spark.table(lake.demographic_view),
     "row-counts": control.row_counts,
     "layer-totals": control.layer_totals,
+    "deliveries": control.delivery_totals,
     "partitions": lambda lake: control.partition_sizes(lake.fact_order),
     "quarantine": lambda lake: lake.csv_landing.quarantined.read(),
 }
@@ -99,10 +103,26 @@ def _parser() -> argparse.ArgumentParser:
     ages.add_argument("--year", type=int, default=datetime.now(UTC).year, help="the year of the ages (default: this)")
     ages.set_defaults(run=_refresh_ages)
 
+    _add_maintenance_commands(commands, [lake, session])
     _add_job_commands(commands, all_jobs())
     return parser
 
 
+def _add_maintenance_commands(commands, parents: Sequence[argparse.ArgumentParser]) -> None:
+    compact = commands.add_parser("compact", parents=parents, help="merge the small files of the fact")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="per file (default: %(default)s)")
+    compact.set_defaults(run=_compact)
+
+    erase = commands.add_parser("erase", parents=parents, help="erase inactive customers from all layers")
+    erase.add_argument("cutoff", type=_utc_time, help="customers without an order from this time on are erased")
+    erase.set_defaults(run=_erase)
+
+    withdraw = commands.add_parser("withdraw", parents=parents, help="take back what landed in a period")
+    withdraw.add_argument("start", type=_utc_time, help="the first landing time to take back")
+    withdraw.add_argument("end", type=_utc_time, help="the first landing time after the period")
+    withdraw.set_defaults(run=_withdraw)
+
+
 def _load(arguments: argparse.Namespace) -> None:
     lake = Lakehouse(_session(arguments), arguments.root, arguments.name)
     finished = run_lakehouse(lake, arguments.clock, arguments.stop_after)
@@ -119,6 +139,8 @@ def _status(arguments: argparse.Namespace) -> None:
     lake = _existing_lakehouse(arguments)
     print(f"ingested loads: {_listed(lake.transactions.load_ids())}")
     print(f"unfinished loads: {_listed(pending_loads(lake))}")
+    print(f"unfinished rewrites: {_listed(lake.rewrites.unfinished())}")
+    _print_kept_folders(lake)
     for table in lake.keyed_tables:
         print(f"{table.name}: version {table.version}")
         for folder in table.superseded_snapshots():
@@ -129,6 +151,30 @@ def _refresh_ages(arguments: argparse.Namespace) -> None:
     refresh_ages(_existing_lakehouse(arguments), arguments.year)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    lake = _existing_lakehouse(arguments)
+    dates = compact_fact(lake, arguments.target_bytes)
+    print(f"compacted dates: {dates.where('files_after < files_before').count()}")
+    _print_kept_folders(lake)
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    lake = _existing_lakehouse(arguments)
+    print(f"erased customers: {erase_inactive_customers(lake, arguments.cutoff)}")
+    _print_kept_folders(lake)
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    lake = _existing_lakehouse(arguments)
+    print(f"withdrawn orders: {withdraw_deliveries(lake, arguments.start, arguments.end)}")
+    _print_kept_folders(lake)
+
+
+def _print_kept_folders(lake: Lakehouse) -> None:
+    for folder in lake.rewrites.kept_folders():
+        print(f"replaced files, with their old rows, stay until you remove: {folder}")
+
+
 def _job(arguments: argparse.Namespace) -> None:
     job = arguments.jobs[arguments.job]
     options = _parse_options(job, arguments.set)

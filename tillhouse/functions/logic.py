@@ -13,6 +13,11 @@ def any_null(names: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
 
 
+def all_null(names: Iterable[str]) -> Column:
+    """True where every one of the named columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NULL" for name in names))
+
+
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the named columns. Spark's own skips nulls; here ``("a", null)`` is not ``(null, "a")``."""
     parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)

@@ -17,6 +17,7 @@ TOPICS = (
     "ingestion",
     "star",
     "lakehouse",
+    "maintenance",
     "incremental",
     "history",
     "streams",

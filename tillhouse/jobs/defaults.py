@@ -3,6 +3,12 @@
 from datetime import UTC, date, datetime
 
 FIRST_DAY = date(2024, 4, 1)
+# The first of the gold refreshes that run on their own.
+SEPTEMBER = datetime(2024, 9, 1, tzinfo=UTC)
+# Customers without an order since this time count as inactive.
+OCTOBER = datetime(2024, 10, 1, tzinfo=UTC)
+# The start of the month whose deliveries are withdrawn.
+DECEMBER = datetime(2024, 12, 1, tzinfo=UTC)
 # Backfills load what came before this time first and the rest in a second run. Models learn up to it.
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 # When the last load of the business year runs.

@@ -7,12 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.defaults import REPORTING_YEAR
-from tillhouse.plans.lakehouse import Lakehouse, bronze, control, dimensions, fact, views
+from tillhouse.plans.lakehouse import Lakehouse, control, dimensions, fact, views
 from tillhouse.plans.reports import checkouts, customers, products, sales
 from tillhouse.schemas import FACT_ORDER
 from tillhouse.sources.datasets import read_table, read_tables
-from tillhouse.sources.replay import in_time_order
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.tables import PartitionedTable
 
 
@@ -72,12 +71,8 @@ def fact_partition_sizes(spark: SparkSession, data_dir: str, *, root: str | None
     """
     if root:
         return control.partition_sizes(Lakehouse(spark, root).fact_order)
-    transactions = read_table(spark, data_dir, "transactions_raw").drop("order_id", "source_file")
-    resolved = fact.resolve_keys(transactions, bronze.temporary_extracts(transactions))
-    facts = materialize(resolved.sortWithinPartitions("landed_at"))
     stored = _temporary_fact(spark)
-    for load_id, (_, delivery) in enumerate(in_time_order(facts, "landed_at"), start=1):
-        fact.append_orders(stored, delivery, load_id)
+    fact.append_deliveries(stored, read_table(spark, data_dir, "transactions_raw"))
     return control.partition_sizes(stored)
 
 

@@ -11,11 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import MICROSECOND, utc_date
-from tillhouse.jobs.defaults import NEW_YEAR, REPORTING_YEAR
+from tillhouse.jobs.defaults import NEW_YEAR, REPORTING_YEAR, SEPTEMBER
 from tillhouse.operators.changes import newest_upserts
 from tillhouse.operators.keys import greatest_key
-from tillhouse.plans.lakehouse import Lakehouse, bronze, dimensions, fact, silver
+from tillhouse.plans.lakehouse import Lakehouse, bronze, catch_up, dimensions, fact, silver
 from tillhouse.schemas import CUSTOMER, ENTITIES, FACT_ORDER, GEO, MEASURES, PRODUCT, TRANSACTION, Entity
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.replay import split_at
@@ -108,6 +109,7 @@ def load_fact_order(spark: SparkSession, data_dir: str, *, root: str | None = No
     """
     transactions = read_table(spark, data_dir, "transactions_raw").select(TRANSACTION.fieldNames())
     with Lakehouse.at(spark, root) as lake:
+        lake.rewrites.finish()
         table = lake.fact_order.create()
         table.finish_loads()
         is_retry = table.has_load(load_id)
@@ -185,6 +187,43 @@ def refresh_dim_products(
     return dimension.read()
 
 
+def catch_up_gold_dimensions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    first_cutoff: datetime = SEPTEMBER,
+    second_cutoff: datetime = NEW_YEAR,
+    year: int = REPORTING_YEAR,
+) -> DataFrame:
+    """Refresh both gold dimensions from silver's stored feeds as the extracts come in, and return the log of runs.
+
+    A new dimension is refreshed when silver holds the extracts before each cutoff, and when it holds all. One that
+    is already stored below ``root`` is refreshed once more.
+    """
+    sales = materialize(dimensions.product_sales(read_table(spark, data_dir, "shop_orders")))
+
+    def arrivals(table: str, dimension: KeyedTable) -> list[tuple[DataFrame, int]]:
+        extracts = read_table(spark, data_dir, table)
+        cutoffs = [] if dimension.version else [first_cutoff, second_cutoff]
+        early = [(split_at(extracts, "extracted_at", cutoff)[0], (cutoff - MICROSECOND).year) for cutoff in cutoffs]
+        return [*early, (extracts, year)]
+
+    def customers() -> None:
+        for extracts, run_year in arrivals("customer_extracts", lake.dim_customers):
+            silver.upsert_archive(lake.silver_customers.create(), extracts)
+            catch_up.catch_up_customers(lake.reopened(), run_year)
+
+    def products() -> None:
+        for extracts, _ in arrivals("product_extracts", lake.dim_products):
+            silver.upsert_archive(lake.silver_products.create(), extracts)
+            catch_up.catch_up_products(lake.reopened(), sales)
+
+    with Lakehouse.at(spark, root) as lake:
+        side_by_side(spark, [customers, products])
+    return catch_up.logged_runs(lake)
+
+
 def refresh_customer_ages(spark: SparkSession, data_dir: str, *, year: int = REPORTING_YEAR) -> DataFrame:
     """Re-age a dimension whose customers were each aged when they last changed, and show who moved group."""
     newest = newest_upserts(read_table(spark, data_dir, "customer_feed"), CUSTOMER.key)

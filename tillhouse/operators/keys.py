@@ -50,11 +50,11 @@ def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
     return fill_keys(rows.select(F.lit(None).cast("bigint").alias(key), "*"), key, after)
 
 
-def key_members(mentions: DataFrame, key: str, key_map: DataFrame | None = None) -> DataFrame:
+def key_members(mentions: DataFrame, key: str, key_map: DataFrame | None = None, reserved: int = 0) -> DataFrame:
     """The distinct rows of ``mentions`` and ``key_map``, each with its ``key`` and its number of ``mentions``.
 
     ``key_map`` holds ``key`` and the columns of ``mentions``; null equals null. A member that it lacks gets
-    a ``unique_key``, so the result must be written before it is used.
+    a ``unique_key`` above its own and the ``reserved`` ones, so the result must be written before it is used.
     """
     if key_map is None:
         return mentions.groupBy(*mentions.columns).agg(F.count("*").alias(MENTIONS)).withColumn(key, unique_key())
@@ -62,7 +62,7 @@ def key_members(mentions: DataFrame, key: str, key_map: DataFrame | None = None)
         mentions.unionByName(key_map.select(*mentions.columns, key), allowMissingColumns=True)
         .groupBy(*mentions.columns)
         .agg(F.count_if(F.col(key).isNull()).alias(MENTIONS), F.min(key).alias("_known_key"))
-        .withColumn(key, F.coalesce("_known_key", unique_key(greatest_key(key_map, key))))
+        .withColumn(key, F.coalesce("_known_key", unique_key(max(greatest_key(key_map, key), reserved))))
         .drop("_known_key")
     )
 

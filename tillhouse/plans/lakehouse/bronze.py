@@ -24,8 +24,10 @@ from tillhouse.tables import KeyedTable
 
 def extract(transactions: DataFrame, entity: Entity, key_map: KeyedTable | None = None) -> DataFrame:
     """The members of ``transactions`` and of ``key_map``, which keep their keys, with their ``mentions``."""
-    known = key_map.read() if key_map and key_map.version else None
-    return key_members(transactions.select(entity.attributes), entity.key, known)
+    mentions = transactions.select(entity.attributes)
+    if key_map and key_map.version:
+        return key_members(mentions, entity.key, key_map.read(), key_map.reserved_keys())
+    return key_members(mentions, entity.key)
 
 
 def for_each_entity(spark: SparkSession, step: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import all_null
 from tillhouse.functions.money import from_cents, sum_cents
-from tillhouse.functions.orders import cents_as_revenue, order_count, revenue_cents, sums
+from tillhouse.functions.orders import cents_as_revenue, order_count, revenue, revenue_cents, sums
+from tillhouse.operators.joins import join_on
 from tillhouse.plans.lakehouse.layout import Lakehouse
-from tillhouse.schemas import TRANSACTION
-from tillhouse.sources.parquet import read_folders
+from tillhouse.schemas import CUSTOMER, TRANSACTION
+from tillhouse.sources.parquet import read_tree
 from tillhouse.tables import PartitionedTable
 from tillhouse.tables.appended import LOAD_ID
 
@@ -86,7 +88,7 @@ def _layers(lake: Lakehouse) -> dict[str, DataFrame]:
         sum_cents("total_revenue").alias("cents"),
     ]
     return {
-        "landing": _totals(read_folders(lake.spark, [lake.landing_folder], TRANSACTION, recursiveFileLookup="true")),
+        "landing": _totals(read_tree(lake.spark, lake.landing_folder, TRANSACTION)),
         "bronze": _totals(lake.transactions.read()),
         "fact": _totals(lake.fact_order.read()),
         "monthly_view": lake.spark.table(lake.monthly_view).agg(*from_report),
@@ -120,6 +122,54 @@ def partition_sizes(fact: PartitionedTable) -> DataFrame:
     )
 
 
+def delivery_totals(lake: Lakehouse) -> DataFrame:
+    """The orders and revenue in bronze by landing time and load, newest first, to find a delivery to withdraw."""
+    totals = lake.transactions.read().groupBy("landed_at", LOAD_ID).agg(order_count(), revenue())
+    return totals.orderBy(F.desc("landed_at"), LOAD_ID)
+
+
+def date_totals(fact: PartitionedTable) -> DataFrame:
+    """The deliveries, orders and revenue that each stored date holds."""
+    deliveries = F.count_distinct("landed_at").alias("deliveries")
+    return fact.scan_with_lineage().groupBy("order_date").agg(deliveries, order_count(), revenue())
+
+
+def customer_traces(lake: Lakehouse) -> DataFrame:
+    """The ``rows`` of everything that holds customers, and how many of them are ``traces`` of one."""
+    every_row = F.lit(True)
+    holders = {
+        "transactions_raw": (lake.transactions.read(), ~all_null(CUSTOMER.attributes)),
+        "customer_raw": (lake.extracts[CUSTOMER.name].read(), every_row),
+        "dim_customer_raw": (lake.silver_customers.read(), every_row),
+        "customer_changes": (lake.silver_customers.feed(), every_row),
+        "dim_customers": (lake.dim_customers.read(), every_row),
+        "fact_order": (lake.fact_order.read(), F.col(CUSTOMER.key).isNotNull()),
+    }
+    counts = [
+        rows.select(F.lit(name).alias("object_name"), F.count("*").alias("rows"), F.count_if(is_trace).alias("traces"))
+        for name, (rows, is_trace) in holders.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def compare_traces(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What was erased between two measurements of ``customer_traces``."""
+    both = before.alias("old").join(after.alias("new"), "object_name")
+    return both.selectExpr(
+        "object_name", "old.rows AS rows_before", "old.traces - new.traces AS rows_erased", "new.rows AS rows_after"
+    )
+
+
+def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The orders and revenue of each row of the monthly view ``before``, then and ``after``; 0 where there are none."""
+
+    def totals(report: DataFrame, when: str) -> DataFrame:
+        return report.selectExpr("country", "month", f"order_count orders_{when}", f"total_revenue revenue_{when}")
+
+    both = join_on(totals(before, "before"), totals(after, "after"), ["country", "month"], "left", null_safe=True)
+    return both.select("country", "month", "orders_before", "orders_after", "revenue_before", "revenue_after").fillna(0)
+
+
 def ingest_totals(transactions: DataFrame, runs: Sequence[int]) -> DataFrame:
     """What each of the ingest ``runs`` added to bronze, and its size afterwards. An idle run shows zeros."""
     load = F.col(LOAD_ID)

@@ -33,9 +33,14 @@ def customer_rows(customers: DataFrame, year: Column | int) -> DataFrame:
     return with_age(customers, year).withColumns(derived).select(DIM_CUSTOMERS.fieldNames())
 
 
+def read_so_far(dimension: KeyedTable) -> datetime | None:
+    """Where the next refresh opens the feed: the dimension's greatest ``updated_at``, or None if it is empty."""
+    return high_watermark(dimension.read()) if dimension.version else None
+
+
 def _unread_changes(dimension: KeyedTable, feed: DataFrame | KeyedTable, key: str) -> DataFrame:
     """Each key's newest upsert from the dimension's greatest ``updated_at`` on, out of feed rows or a stored feed."""
-    start = high_watermark(dimension.read()) if dimension.version else None
+    start = read_so_far(dimension)
     return newest_upserts(feed.feed(since=start) if isinstance(feed, KeyedTable) else feed, key, start)
 
 

@@ -11,7 +11,10 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.logic import any_null, row_hash
 from tillhouse.operators.joins import KeySpread, lookup
 from tillhouse.operators.keys import MENTIONS, greatest_key, unique_key
+from tillhouse.plans.lakehouse import bronze
 from tillhouse.schemas import ENTITIES, MEASURES, Entity
+from tillhouse.sources.replay import in_time_order
+from tillhouse.sources.scratch import materialize, release
 from tillhouse.tables import PartitionedTable
 
 AMBIGUOUS_KEY_MAP = "a key map has two members that cannot be told apart"
@@ -89,10 +92,29 @@ def append_orders(fact: PartitionedTable, facts: DataFrame, load_id: int) -> Non
         return
     if loaded and load_id < loaded[-1]:
         raise ValueError(f"load {load_id} comes before load {loaded[-1]}, which is already in the fact")
-    # Ids rise from load to load, so the newest load with any rows holds the greatest.
-    greatest_ids = (greatest_key(fact.read_load(earlier), "order_id") for earlier in reversed(loaded))
-    last_id = next(filter(None, greatest_ids), 0)
-    fact.append(cluster_by_date(facts.drop("order_id")).withColumn("order_id", unique_key(last_id)), load_id)
+    order_id = unique_key(last_order_id(fact))
+    fact.append(cluster_by_date(facts.drop("order_id")).withColumn("order_id", order_id), load_id)
+
+
+def append_deliveries(fact: PartitionedTable, transactions: DataFrame) -> None:
+    """Fill an empty fact with one load for each ``landed_at`` of ``transactions``, oldest first."""
+    needed = transactions.drop("order_id", "source_file")
+    facts = materialize(resolve_keys(needed, bronze.temporary_extracts(needed)).sortWithinPartitions("landed_at"))
+    for load_id, (landed_at, delivery) in enumerate(in_time_order(facts, "landed_at"), start=1):
+        append_orders(fact, delivery.withColumn("landed_at", F.lit(landed_at)), load_id)
+    release(facts)
+
+
+def last_order_id(fact: PartitionedTable) -> int:
+    """The greatest id ever issued. Ids rise from load to load, so the newest load with any rows holds it."""
+    sealed_load, sealed_id = fact.sealed()
+    newer = [load_id for load_id in reversed(fact.load_ids()) if load_id > sealed_load]
+    return next(filter(None, (greatest_key(fact.read_load(load_id), "order_id") for load_id in newer)), sealed_id)
+
+
+def seal_loads(fact: PartitionedTable) -> None:
+    """Prepare the fact for a rewrite of its files, after which later loads must still issue no id again."""
+    fact.seal(last_order_id(fact))
 
 
 def check_retry(fact: PartitionedTable, transactions: DataFrame, load_id: int) -> None:

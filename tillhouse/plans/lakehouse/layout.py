@@ -7,12 +7,23 @@ import hashlib
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import CUSTOMER, DIM_CUSTOMERS, DIM_PRODUCTS, ENTITIES, FACT_ORDER, GEO, PRODUCT, PRODUCT_SALES
+from tillhouse.schemas import (
+    CUSTOMER,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    ENTITIES,
+    FACT_ORDER,
+    GEO,
+    LANDING_TIME,
+    PRODUCT,
+    PRODUCT_SALES,
+)
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.ingest import TransactionIngest
 from tillhouse.streaming.landing import CsvLanding
 from tillhouse.tables import KeyedTable, PartitionedTable, catalog
+from tillhouse.tables.rewrites import Rewrites
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -47,13 +58,17 @@ class Lakehouse:
         self.silver_products = self._keyed("silver", "dim_products_raw", PRODUCT.audited_schema, PRODUCT.key)
 
         self.fact_order = PartitionedTable(
-            spark, schema=FACT_ORDER, column="order_date", **self._place("gold", "fact_order")
+            spark, schema=FACT_ORDER, column="order_date", lineage=LANDING_TIME, **self._place("gold", "fact_order")
         )
         self.dim_geo = self._keyed("gold", "dim_geo", GEO.audited_schema, GEO.key)
         self.dim_customers = self._keyed("gold", "dim_customers", DIM_CUSTOMERS, "customer_id")
         self.dim_products = self._keyed("gold", "dim_products", DIM_PRODUCTS, "product_id")
         self.product_sales = KeyedTable(spark, f"{self.root}/gold/product_sales", PRODUCT_SALES, ["product_id"])
 
+        self.rewrites = Rewrites(spark, self.root)
+        self.erased_folder = f"{self.root}/barred/customers"
+        self.withdrawn_folder = f"{self.root}/barred/deliveries"
+
         self.demographic_view = f"{self.schema('gold')}.view_customer_demographic"
         self.monthly_view = f"{self.schema('gold')}.view_monthly_sales_summary"
 

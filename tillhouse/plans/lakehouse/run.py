@@ -7,7 +7,8 @@ A step whose table already has the load is skipped, so a stopped run is resumed
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame
 from tillhouse.concurrency import side_by_side
 from tillhouse.operators.changes import newest_upserts
 from tillhouse.operators.keys import MENTIONS
-from tillhouse.plans.lakehouse import bronze, dimensions, fact, silver, views
+from tillhouse.plans.lakehouse import barred, bronze, dimensions, fact, silver, views
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.schemas import CUSTOMER, ENTITIES, GEO, PRODUCT, Entity
 from tillhouse.sources import files
+from tillhouse.tables.rewrites import Rewrite
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +56,10 @@ def run_lakehouse(lake: Lakehouse, clock: datetime | None = None, stop_after: st
     stages = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
     clock = (clock or datetime.now(UTC)).astimezone(UTC)
 
-    set_up(lake)
+    _recover(lake)
     if files.exists(lake.spark, lake.raw_folder):
         lake.csv_landing.run(lake.raw_folder)
-    lake.transactions.run(lake.landing_folder, _next_load_number(lake))
+    lake.transactions.run(lake.landing_folder, next_load_number(lake), partial(barred.screen, lake))
 
     pending = pending_loads(lake)
     for previous, load_id in pairwise([_last_finished_load(lake), *pending]):
@@ -69,10 +71,40 @@ def run_lakehouse(lake: Lakehouse, clock: datetime | None = None, stop_after: st
 
 def refresh_ages(lake: Lakehouse, year: int) -> None:
     """Bring every customer's age up to ``year``. Loads only age the customers who order, so run this yearly."""
+    with between_loads(lake):
+        dimensions.refresh_ages(lake.dim_customers, year)
+
+
+@contextmanager
+def between_loads(lake: Lakehouse) -> Iterator[Rewrite]:
+    """Yield a rewrite of a lakehouse whose loads are all finished. It takes effect at the end of the block."""
+    _recover(lake)
     if pending := pending_loads(lake):
         raise RuntimeError(f"loads {pending} of {lake.name} must be finished first")
+    with lake.rewrites.begin() as rewrite:
+        yield rewrite
+    _forget_listings(lake)
+
+
+def next_load_number(lake: Lakehouse) -> int:
+    """A number above every load and table version, so that a correction between loads is not taken for one."""
+    versions = [table.version for table in (*lake.keyed_tables, lake.product_sales)]
+    return max(versions + lake.transactions.load_ids()) + 1
+
+
+def _recover(lake: Lakehouse) -> None:
+    """``set_up`` for a writer, which also moves in the files that a stopped one had committed."""
     set_up(lake)
-    dimensions.refresh_ages(lake.dim_customers, year)
+    if lake.rewrites.unfinished():
+        lake.rewrites.finish()
+        _forget_listings(lake)
+    lake.transactions.finish_batches()
+    lake.fact_order.finish_loads()
+
+
+def _forget_listings(lake: Lakehouse) -> None:
+    for table in lake.tables:
+        lake.spark.catalog.refreshTable(table.name)
 
 
 def _last_finished_load(lake: Lakehouse) -> int:
@@ -80,11 +112,6 @@ def _last_finished_load(lake: Lakehouse) -> int:
     return max((load_id for load_id in lake.transactions.load_ids() if load_id <= reached), default=0)
 
 
-def _next_load_number(lake: Lakehouse) -> int:
-    """A number above every load and table version, so that a correction between loads is not taken for one."""
-    return max([table.version for table in lake.keyed_tables] + lake.transactions.load_ids()) + 1
-
-
 @dataclass(frozen=True)
 class _Load:
     """The steps of one load. They read its own transactions, and the feeds since the ``previous`` load, only."""

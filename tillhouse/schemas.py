@@ -94,7 +94,9 @@ TRANSACTION = concat(
     GEO.attribute_schema,
     CUSTOMER.attribute_schema,
 )
-DELIVERED_TRANSACTION = concat(TRANSACTION, columns(source_file=STRING, landed_at=TIMESTAMP))
+LANDING_TIME = columns(landed_at=TIMESTAMP)
+LANDED_TRANSACTION = concat(TRANSACTION, LANDING_TIME)
+DELIVERED_TRANSACTION = concat(TRANSACTION, columns(source_file=STRING), LANDING_TIME)
 
 FACT_ORDER = concat(
     columns(order_id=BIGINT, order_datetime=TIMESTAMP, order_date=DATE),

@@ -6,10 +6,16 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Renames wait for the file system and not for a core, so this many run at once.
+PARALLEL_RENAMES = 8
+
+_temporary_folders: set[str] = set()
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,6 +32,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def bare_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme and host."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     file_system, located = _locate(spark, path)
@@ -73,12 +85,46 @@ def move_into(spark: SparkSession, source: str, target: str, contents: Mapping[s
                 raise OSError(f"could not move {source}/{path} into {target}")
 
 
+def swap_in(spark: SparkSession, source: str, target: str, swaps: Mapping[str, str | None], keep_in: str) -> None:
+    """Give paths below ``target`` the files below ``source`` that ``swaps`` names, or none. This can be repeated.
+
+    The files that were there are deleted if ``target`` ``is_temporary``, and otherwise kept below ``keep_in``.
+    """
+    file_system, _ = _locate(spark, target)
+    path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    may_delete = is_temporary(spark, target)
+
+    def vacate(place, path: str) -> bool:
+        if may_delete:
+            return file_system.delete(place, False)
+        kept = path_of(f"{keep_in}/{path}")
+        return not file_system.exists(kept) and file_system.mkdirs(kept.getParent()) and file_system.rename(place, kept)
+
+    def swap(path: str) -> None:
+        place, new = path_of(f"{target}/{path}"), swaps[path] and path_of(f"{source}/{swaps[path]}")
+        if new and not file_system.exists(new):
+            return
+        if file_system.exists(place) and not vacate(place, path):
+            raise OSError(f"could not take {path} out of {target}")
+        if new and not file_system.rename(new, place):
+            raise OSError(f"could not move {path} into {target}")
+
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        list(pool.map(swap, swaps))
+
+
+def is_temporary(spark: SparkSession, folder: str) -> bool:
+    """Whether ``make_temporary_folder`` made this very folder in this application."""
+    return qualified(spark, folder) in _temporary_folders
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a new name under ``parent``. It is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     make_folder(spark, folder)
     file_system, located = _locate(spark, folder)
     file_system.deleteOnExit(located)
+    _temporary_folders.add(file_system.makeQualified(located).toString())
     return folder
 
 
@@ -86,6 +132,7 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Remove early what ``make_temporary_folder`` made in this application. Any other path is left alone."""
     file_system, located = _locate(spark, folder)
     if file_system.cancelDeleteOnExit(located):
+        _temporary_folders.discard(file_system.makeQualified(located).toString())
         file_system.delete(located, True)
 
 

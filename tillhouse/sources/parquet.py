@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.sources import files
 from tillhouse.sources.datasets import small_frame
 
 
@@ -17,6 +18,11 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
+def read_tree(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the files at any depth below ``folder``; an empty frame if it is absent."""
+    return read_folders(spark, [folder] if files.exists(spark, folder) else [], schema, recursiveFileLookup="true")
+
+
 def write_typed(rows: DataFrame, folder: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Write the columns of ``schema``, cast to its types, to a new folder. A missing column is an error."""
     rows.select(schema.fieldNames()).to(schema.toNullable()).write.parquet(folder, partitionBy=list(partition_by))

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import BIGINT, TRANSACTION, columns, concat
+from tillhouse.schemas import BIGINT, LANDED_TRANSACTION, columns, concat
 from tillhouse.sources import files
-from tillhouse.streaming.runner import catching_up, parquet_stream
-from tillhouse.tables import catalog
+from tillhouse.streaming.runner import parquet_stream, run_batches
+from tillhouse.tables import PartitionedTable
 from tillhouse.tables.appended import LOAD_ID
 
-INGESTED_TRANSACTION = concat(TRANSACTION, columns(**{LOAD_ID: BIGINT}))
+INGESTED_TRANSACTION = concat(LANDED_TRANSACTION, columns(**{LOAD_ID: BIGINT}))
+
+
+def with_landing_time(scanned: DataFrame) -> DataFrame:
+    """Give the rows that do not say when they landed the modification time of their file."""
+    return scanned.withColumn("landed_at", F.coalesce("landed_at", "_metadata.file_modification_time"))
 
 
 @dataclass(frozen=True)
 class TransactionIngest:
-    """An append-only table of everything that has landed, unchanged and partitioned by the run that took it.
+    """A table of everything that has landed, with its landing time and partitioned by the run that took it.
 
-    Spark's file sink and checkpoint make sure that every landed file is taken exactly once.
+    The stream's checkpoint puts every landed file into one batch, and the table takes every batch once. It is
+    plain Parquet without the log of Spark's file sink, under which no stored file could ever be corrected.
     """
 
     spark: SparkSession
@@ -30,35 +37,52 @@ class TransactionIngest:
 
     def create(self) -> TransactionIngest:
         """Create the typed table if absent."""
-        catalog.create_table(self.spark, self.name, INGESTED_TRANSACTION, self.folder, [LOAD_ID])
+        if files.exists(self.spark, f"{self.folder}/_spark_metadata"):
+            raise ValueError(f"{self.folder} has a file sink's log, which would hide new files; load a new root")
+        self._table.create()
         return self
 
     def load_ids(self) -> list[int]:
         """The runs that wrote files, ascending."""
         return files.folder_numbers(self.spark, self.folder, LOAD_ID)
 
-    def run(self, landing: str, load_id: int | None = None) -> int:
-        """Append the files below ``landing`` that no earlier run took, and return this run's number."""
+    def finish_batches(self) -> None:
+        """Move in the files that a stopped run had written."""
+        self._table.finish_loads()
+
+    def run(
+        self, landing: str, load_id: int | None = None, screen: Callable[[DataFrame], DataFrame] | None = None
+    ) -> int:
+        """Append the files below ``landing`` that no earlier run took, and return this run's number.
+
+        The rows are stored unchanged, or as ``screen`` leaves them.
+        """
+        self.finish_batches()
         latest = max(self.load_ids(), default=0)
         if load_id is None:
             load_id = latest + 1
         elif load_id <= latest:
             raise ValueError(f"load {load_id} does not come after load {latest} of {self.name}")
-        arrivals = parquet_stream(self.spark, landing, TRANSACTION)
-        numbered = arrivals.withColumn(LOAD_ID, F.lit(load_id).cast("bigint"))
-        writer = catching_up(numbered, self.checkpoint)
-        writer.toTable(self.name, format="parquet", outputMode="append", partitionBy=LOAD_ID).awaitTermination()
-        self.spark.catalog.refreshTable(self.name)
+
+        def take(batch: DataFrame, number: int) -> None:
+            admitted = screen(batch) if screen else batch
+            self._table.append(admitted.withColumn(LOAD_ID, F.lit(load_id).cast("bigint")), number)
+
+        run_batches(with_landing_time(parquet_stream(self.spark, landing, LANDED_TRANSACTION)), self.checkpoint, take)
         return load_id
 
     def read(self) -> DataFrame:
-        """All ingested transactions, each with its ``load_id``."""
-        return self.spark.table(self.name)
+        """All ingested transactions, each with its ``landed_at`` and ``load_id``."""
+        return self._table.read()
 
     def scan(self) -> DataFrame:
-        """The same as ``read``, from the files that the stream has committed and without the catalog."""
-        return self.spark.read.schema(INGESTED_TRANSACTION).parquet(self.folder)
+        """The same as ``read``, without the catalog."""
+        return self._table.scan()
 
     def read_load(self, load_id: int) -> DataFrame:
         """The transactions of one run. The files of the others are not opened."""
         return self.read().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+
+    @property
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.folder, INGESTED_TRANSACTION, LOAD_ID, self.name)

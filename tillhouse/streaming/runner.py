@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
@@ -52,11 +52,6 @@ def _reader(spark: SparkSession, path: str, max_bytes_per_batch: int | None) ->
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
-def catching_up(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-    """A writer that resumes from ``checkpoint`` and stops when the files now present are done."""
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-
-
 def run_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
@@ -66,5 +61,6 @@ def run_batches(
     the version or load they write, which makes that second delivery harmless. A handler's filters and column
     choices do not reach the files, so ``stream`` should be narrowed beforehand.
     """
-    writer = catching_up(stream, checkpoint).outputMode(output_mode)
-    writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1)).start().awaitTermination()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+    writer.trigger(availableNow=True).start().awaitTermination()

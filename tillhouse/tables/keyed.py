@@ -97,6 +97,14 @@ class KeyedTable:
                 found[number] = Stamp(datetime.fromisoformat(time), source)
         return found
 
+    def reserve_keys(self, up_to: int) -> None:
+        """Note that the keys up to this number stay taken, even if their rows are deleted."""
+        files.make_folder(self.spark, f"{self.folder}/_keys/reserved={up_to}")
+
+    def reserved_keys(self) -> int:
+        """The greatest number given to ``reserve_keys``, or 0."""
+        return max(files.folder_numbers(self.spark, f"{self.folder}/_keys", "reserved"), default=0)
+
     def superseded_snapshots(self) -> list[str]:
         """Folders that only readers of old versions need. The library leaves removing them to its user."""
         base, _ = self._snapshot_and_later(None)

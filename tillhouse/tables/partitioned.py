@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.schemas import concat
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_folders, write_typed
 from tillhouse.tables import catalog
 from tillhouse.tables.appended import LOAD_ID
 
-STAGED, LOADED = "staged", "loaded"
-FILE_LIST = "_files.txt"
+STAGED, LOADED, SEALED = "staged", "loaded", "sealed"
+FILE_LIST, LAST_KEY = "_files.txt", "_last_key.txt"
 # The table property that names the last load whose partitions the catalog knows.
 REGISTERED_LOAD = "registered_load"
 
@@ -27,6 +28,8 @@ class PartitionedTable:
     A load is written to a folder ``_loads/staged=N``, which readers pass over, with a list of its files. The files
     are then moved into their partitions, those partitions are registered, and the folder becomes ``loaded=N``.
     A load that stops on the way is finished, and never written again, by the next ``append`` of its number.
+
+    The files also keep those ``lineage`` columns that a load has. They are no columns of the table.
     """
 
     spark: SparkSession
@@ -34,10 +37,11 @@ class PartitionedTable:
     schema: StructType
     column: str
     name: str | None = None
+    lineage: StructType = field(default_factory=StructType)
 
     def create(self) -> PartitionedTable:
         """Put the table into the catalog if absent. The partitions are listed only if it has missed a load."""
-        if files.folder_numbers(self.spark, self.folder, LOAD_ID):
+        if self.column != LOAD_ID and files.folder_numbers(self.spark, self.folder, LOAD_ID):
             raise ValueError(f"{self.folder} is partitioned by {LOAD_ID}; rewrite it by {self.column} first")
         catalog.create_table(self.spark, self.name, self.schema, self.folder, [self.column])
         newest = max(self.load_ids(), default=0)
@@ -64,8 +68,26 @@ class PartitionedTable:
         """All rows, straight from the files."""
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
+    def scan_with_lineage(self) -> DataFrame:
+        """The ``scan`` with the ``lineage`` columns, which are null for loads that lacked them."""
+        return self.spark.read.schema(concat(self.schema, self.lineage)).parquet(self.folder)
+
+    def seal(self, last_key: int) -> None:
+        """Stop telling the loads so far apart, so that their files may be rewritten, and note their greatest key."""
+        newest = max(self.load_ids(), default=0)
+        if newest > self.sealed()[0]:
+            with files.publishing(self.spark, self._record(SEALED, newest)) as draft:
+                files.write_text(self.spark, f"{draft}/{LAST_KEY}", str(last_key))
+
+    def sealed(self) -> tuple[int, int]:
+        """The newest sealed load and the key noted with it; zeros if there is none."""
+        newest = max(files.folder_numbers(self.spark, f"{self.folder}/_loads", SEALED), default=0)
+        return newest, newest and int(files.read_text(self.spark, f"{self._record(SEALED, newest)}/{LAST_KEY}"))
+
     def read_load(self, load_id: int) -> DataFrame:
-        """The rows of one finished load. No partition is listed."""
+        """The rows of one finished load that is not sealed. No partition is listed."""
+        if load_id <= self.sealed()[0]:
+            raise ValueError(f"load {load_id} is in {self.folder}, but can no longer be told from the others")
         paths = [f"{self.folder}/{path}" for path in self._listed_files(self._record(LOADED, load_id))]
         return read_folders(self.spark, paths, self.schema, basePath=self.folder).select(self.schema.fieldNames())
 
@@ -75,7 +97,8 @@ class PartitionedTable:
         if self.has_load(load_id):
             return
         with files.publishing(self.spark, self._record(STAGED, load_id)) as draft:
-            write_typed(rows, draft, self.schema, [self.column])
+            traced = StructType([column for column in self.lineage if column.name in rows.columns])
+            write_typed(rows, draft, concat(self.schema, traced), [self.column])
             written = self.spark.read.schema(self.schema).parquet(draft).inputFiles()
             listed = "".join(unquote("/".join(path.split("/")[-2:])) + "\n" for path in written)
             files.write_text(self.spark, f"{draft}/{FILE_LIST}", listed)
