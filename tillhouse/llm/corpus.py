@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeySpread, lookup
 from tillhouse.sources.scratch import materialize
 
 KEY_BYTES = 16
@@ -46,6 +46,18 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def fetch_texts(docs: DataFrame, wanted: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """The rows of ``wanted``, which have distinct ``doc_key``, each with its ``text``.
+
+    ``all_keys`` is a stored frame with the ``doc_key`` of every row of ``docs``. It tells which rows are repeated so
+    often that they must be salted. Spark would not split this join itself, as the reduction reuses its partitions.
+    """
+    rows, on, spread = texts(docs).drop("doc_id"), ["doc_key"], KeySpread(all_keys, ["doc_key"])
+    if not spread.is_even:
+        rows, wanted, on = spread.scatter(rows), spread.replicate(wanted).hint("merge"), [*on, "_salt"]
+    return rows.join(wanted, on).drop("_salt").dropDuplicates(["doc_key"])
+
+
 def elect_keepers(members: DataFrame, group: str) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept``: of each group, one row with the smallest ``doc_id`` stays.
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_portions, portions
 from tillhouse.llm.components import components
-from tillhouse.llm.corpus import digest, elect_keepers, keep_once, store, texts
+from tillhouse.llm.corpus import digest, elect_keepers, fetch_texts, keep_once, store, texts
 from tillhouse.llm.probminhash import band_keys, probability_jaccard, shingle_bag, signatures
 from tillhouse.operators.joins import KeySpread, lookup
 from tillhouse.operators.keys import unique_key
@@ -70,7 +70,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     involved = nodes.join(led.select(F.explode(F.array("pivot", "node")).alias("node")), "node", "left_semi")
     # These grow with the corpus, so they are never broadcast.
     holders = involved.select("node", "doc_key").hint("merge")
-    candidates = store(texts(docs).join(holders, "doc_key").dropDuplicates(["doc_key"]).select("node", "text"))
+    candidates = store(fetch_texts(docs, holders, signed).select("node", "text"))
 
     roots = components(_verified(led, candidates, similarity))
     contested = _contested(followers.where(F.col("size") > 2), roots)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Worker, map_portions
-from tillhouse.llm.corpus import digest, store, texts
+from tillhouse.llm.corpus import digest, fetch_texts, store, texts
 from tillhouse.llm.pieces import Memo, pieces_of
 from tillhouse.llm.tokenizer_files import TokenizerFile
 from tillhouse.operators.joins import lookup
@@ -55,7 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
 
     misses = wanted.where(F.col("n_tokens").isNull()).select("doc_key", "content")
     if not misses.isEmpty():
-        unseen = texts(docs).join(misses, "doc_key").dropDuplicates(["doc_key"]).select("content", "text")
+        unseen = fetch_texts(docs, misses, digests).select("content", "text")
         appended, counter = f"{folder}/batch={uuid.uuid4().hex}", partial(_start_counter, tokenizer)
         with files.publishing(spark, appended) as draft:
             map_portions(unseen, counter, ["content"], "n_tokens long").write.parquet(draft)
