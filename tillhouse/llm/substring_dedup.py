@@ -23,6 +23,7 @@ from tillhouse.llm.batches import map_portions, number_lists, portions, utf8
 from tillhouse.llm.corpus import store, texts
 from tillhouse.llm.count_min import estimated_repeats
 from tillhouse.llm.hashing import sliding, wide_word_hashes, word_hashes
+from tillhouse.sources.scratch import release
 
 WINDOW_WORDS = 50
 LAST_RANK = (1 << 63) - 1
@@ -45,17 +46,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, counte
     repeated = estimated_repeats(sketched.where(F.col("count") > 0), counters_per_entry)
     by_document = repeated.union(sketched.where(F.col("count") == 0)).groupBy("doc_key")
     suspects = store(by_document.agg(F.collect_set("key").alias("anchors")))
+    release(sketched)
     windows = store(_suspect_windows(rows.join(suspects, "doc_key"), window))
+    release(suspects)
 
     first_rank = F.min("rank").over(Window.partitionBy("high", "low"))
     decided = windows.where(~F.col("lost")).withColumn("lost", F.col("rank") > first_rank)
-    losers = decided.union(windows).where("lost").groupBy("doc_key").agg(F.collect_set("start").alias("lost"))
+    losers = store(decided.union(windows).where("lost").groupBy("doc_key").agg(F.collect_set("start").alias("lost")))
+    release(windows)
 
     def rewrite(portion: pa.RecordBatch) -> Iterable:
         losses = zip(utf8(portion), number_lists(portion["lost"]))
         return zip(*[_without(text.split(), lost, window) for text, lost in losses])
 
-    marked = rows.join(store(losers), "doc_key", "left").drop("doc_key")
+    marked = rows.join(losers, "doc_key", "left").drop("doc_key")
     return map_portions(marked, lambda: rewrite, ["doc_id"], "n_words long, n_removed long, text string")
 
 
