@@ -129,7 +129,7 @@ def delivery_totals(lake: Lakehouse) -> DataFrame:
 
 
 def date_totals(fact: PartitionedTable) -> DataFrame:
-    """The deliveries, orders and revenue that each stored date holds."""
+    """The deliveries, orders and revenue that each stored date holds. Loads without landing times are no delivery."""
     deliveries = F.count_distinct("landed_at").alias("deliveries")
     return fact.scan_with_lineage().groupBy("order_date").agg(deliveries, order_count(), revenue())
 
