@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -80,6 +81,23 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def task_metrics(spark):
+    """Yield a list that afterwards holds Spark's metrics of every task that the block has run."""
+    context, tag, metrics = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield metrics
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = core.statusStore().taskList(stage, 0, 1000)
+        metrics += [tasks.apply(number).taskMetrics().get() for number in range(tasks.size())]
+
+
 @contextmanager
 def losing_shuffle_files(spark, times=15):
     """Make Spark forget all shuffle output once a second, as it does for an executor that it has lost."""

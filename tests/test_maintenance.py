@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.helpers import at, bag, duck, frame, tuples
+from tests.helpers import at, bag, duck, frame, settings, task_metrics, tuples
 from tillhouse.cli import main
 from tillhouse.jobs import maintenance, star
 from tillhouse.plans.lakehouse import Lakehouse, control, fact, run_lakehouse
@@ -52,6 +53,19 @@ def files_naming(folder, word):
     return [path for path in stored_files(folder) if word in str(pq.ParquetFile(path).read().to_pylist())]
 
 
+def bulky_orders(day, names):
+    """An order for each name, padded with 4,000 random characters in a column that no job decides by."""
+    chance = random.Random(day)
+    return [order(day, name, source_file=chance.randbytes(2000).hex()) for name in names]
+
+
+def land_in_one_file(lake, orders):
+    """Deliver orders that have their own landing times, and return the size of the file."""
+    deliver_parquet(frame(lake.spark, orders, DELIVERED_TRANSACTION).coalesce(1), lake.landing_folder)
+    (content,) = stored_files(lake.landing_folder).values()
+    return len(content)
+
+
 def stop_while_swapping(monkeypatch, run):
     """Call ``run`` with a crash after every other file has been swapped."""
     swap_in = files.swap_in
@@ -140,6 +154,19 @@ def test_an_erased_customer_is_in_no_file_and_does_not_come_back(spark, monkeypa
     assert files_naming(lake.root, "Gone") == []
 
 
+def test_an_erasure_shuffles_no_whole_transactions(spark):
+    lake, names = Lakehouse.temporary(spark), ["Ada Lind", "Bo Gone"] * 500
+    orders = [*bulky_orders("2024-04-01", names), order("2024-11-01")]
+    size = land_in_one_file(lake, [row | {"landed_at": at("2024-11-02")} for row in orders])
+    run_lakehouse(lake, CLOCK)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), task_metrics(spark) as tasks:
+        assert erase_inactive_customers(lake, CUTOFF) == 1
+    assert 0 < sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks) < size / 10
+    assert bag(lake.transactions.read().select("full_name")) == {("Ada Lind",): 501, (None,): 500}
+    assert files_naming(lake.root, "Gone") == []
+
+
 def test_a_withdrawal_takes_the_very_orders_and_keeps_them_out(spark, monkeypatch):
     lake, twin = Lakehouse.temporary(spark), order("2024-11-05")
     wrong = [twin, order("2024-11-06", total_amount=70.0), order("2024-10-07", "Bo Ek", product_code="abc-2")]

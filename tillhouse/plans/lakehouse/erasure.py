@@ -58,10 +58,14 @@ def expired_customers(lake: Lakehouse, cutoff: datetime) -> DataFrame:
 
 
 def _blank_transactions(rewrite: Rewrite, lake: Lakehouse, erased: DataFrame) -> None:
+    """Transactions from the latest cutoff on stay whoever made them, so they are not looked up."""
+
     def mark(rows: DataFrame) -> DataFrame:
-        return mark_erased(with_landing_time(rows), erased)
+        return mark_erased(rows.where(activity_time() < erased.agg(F.max("erased_before")).scalar()), erased)
+
+    def blank(folder: str) -> None:
+        rewrite.blank_columns(folder, LANDED_TRANSACTION, mark, CUSTOMER.attributes, with_landing_time)
 
-    blank = partial(rewrite.blank_columns, needed=LANDED_TRANSACTION, mark=mark, names=CUSTOMER.attributes)
     side_by_side(lake.spark, [partial(blank, lake.landing_folder), partial(blank, lake.transactions.folder)])
 
 

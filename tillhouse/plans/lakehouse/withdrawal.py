@@ -36,15 +36,12 @@ def withdraw_deliveries(lake: Lakehouse, start: datetime, end: datetime) -> int:
     def mark(rows: DataFrame) -> DataFrame:
         return rows.withColumn(MARKED, is_withdrawn)
 
-    def mark_landed(rows: DataFrame) -> DataFrame:
-        return mark(with_landing_time(rows))
-
     with between_loads(lake) as rewrite:
         withdrawn = lake.transactions.read().where(is_withdrawn)
         if count := withdrawn.count():
             fact.seal_loads(lake.fact_order)
             steps = [
-                partial(rewrite.delete_rows, lake.landing_folder, LANDED_TRANSACTION, mark_landed),
+                partial(rewrite.delete_rows, lake.landing_folder, LANDED_TRANSACTION, mark, with_landing_time),
                 partial(rewrite.delete_rows, lake.transactions.folder, LANDING_TIME, mark),
                 partial(rewrite.delete_rows, lake.fact_order.folder, LANDING_TIME, mark),
                 partial(rewrite.add_rows, withdrawn.select("landed_at").distinct(), lake.withdrawn_folder),

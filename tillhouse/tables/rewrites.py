@@ -2,6 +2,9 @@
 
 New files are written aside with a list of their places. One rename then commits the change, however many tables
 it spans, and the files are swapped in. A stop before that rename changes nothing; ``finish`` completes the rest.
+
+Deleting and blanking shuffle no whole row. The rows are found from the few columns that decide, and noted as one bit
+each. Every file concerned then streams through a task that has those bits.
 """
 
 from __future__ import annotations
@@ -15,20 +18,29 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_tree
+from tillhouse.sources.scratch import materialize, release
 
 STAGED, DONE = "staged", "done"
 SWAP_LIST = "_swaps.json"
 # The columns that say which file a row belongs in, and whether it is to be changed.
 FILE, MARKED = "_file", "_marked"
-
-# Adds the column ``MARKED`` to rows, and neither drops nor repeats any. Null counts as false.
+# The marks of this many consecutive rows of a file are kept together, in words of 64 bits.
+BLOCK_ROWS = 1024
+# One job broadcasts this many blocks at most, about 32 MB, unless a single file has more. Further jobs take the rest.
+BLOCKS_PER_JOB = 1 << 17
+# Small files share a task, up to about this many files and bytes.
+FILES_PER_TASK, SHARED_TASK_BYTES = 8, 1 << 20
+
+# Adds the column ``MARKED`` to rows. Null counts as false, and rows that are not marked may be dropped.
 Marker = Callable[[DataFrame], DataFrame]
+# Changes or drops rows one by one, without a shuffle.
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -91,13 +103,18 @@ class Rewrite:
         # For each path below the root, the file of the draft that goes there, or None if the place is vacated.
         self.swaps: dict[str, str | None] = {}
 
-    def delete_rows(self, folder: str, needed: StructType, mark: Marker) -> None:
-        """Delete the marked rows of all files below ``folder``. ``mark`` reads the columns ``needed``."""
-        self._edit(folder, needed, mark, lambda rows: rows.where(f"{MARKED} IS NOT TRUE"))
+    def delete_rows(self, folder: str, needed: StructType, mark: Marker, prepare: Change | None = None) -> None:
+        """Delete the marked rows of all files below ``folder``. ``mark`` reads the columns ``needed``.
 
-    def blank_columns(self, folder: str, needed: StructType, mark: Marker, names: Sequence[str]) -> None:
-        """Set the named columns to null in the marked rows of all files below ``folder``."""
-        self._edit(folder, needed, mark, lambda rows: blank_marked(rows, names))
+        ``prepare`` is applied to the scanned rows, both before they are marked and before they are written again.
+        """
+        self._edit(folder, needed, mark, prepare, lambda rows: rows.where(f"{MARKED} IS NOT TRUE"))
+
+    def blank_columns(
+        self, folder: str, needed: StructType, mark: Marker, names: Sequence[str], prepare: Change | None = None
+    ) -> None:
+        """Set the named columns to null in the rows that ``delete_rows`` would delete."""
+        self._edit(folder, needed, mark, prepare, lambda rows: blank_marked(rows, names))
 
     def add_rows(self, rows: DataFrame, folder: str) -> None:
         """Add ``rows`` to ``folder`` in new files."""
@@ -110,18 +127,29 @@ class Rewrite:
 
         ``new`` gives the URI for each of those values.
         """
-        written = self._write(rows.repartition(FILE).sortWithinPartitions(FILE), [FILE])
-        by_uri = dict.fromkeys(old) | {new[path.split("/")[-2].removeprefix(f"{FILE}=")]: path for path in written}
-        self.swaps.update({_below(self._root_path, _path_of(uri)): path for uri, path in by_uri.items()})
+        self._replace(old, rows.repartition(FILE).sortWithinPartitions(FILE), new)
 
-    def _edit(self, folder: str, needed: StructType, mark: Marker, change: Callable[[DataFrame], DataFrame]) -> None:
+    def _edit(self, folder: str, needed: StructType, mark: Marker, prepare: Change | None, change: Change) -> None:
         """Each file keeps its name, so a stream that has read it does not take it for a new one."""
-        located = {FILE: F.col("_metadata.file_path")}
-        marked = mark(read_tree(self._spark, folder, needed).withColumns(located)).where(MARKED)
-        if uris := [uri for (uri,) in marked.select(FILE).distinct().collect()]:
-            rows = read_whole(self._spark, uris, needed).withColumns(located).withColumn(FILE, F.sha2(FILE, 256))
+        marks = materialize(_pack_marks(mark(_located(read_tree(self._spark, folder, needed), prepare))))
+        concerned = marks.groupBy("_uri", "_bytes").agg(F.count("*").alias("blocks")).collect()
+        for portion in _portions(sorted(concerned)):
+            uris = [file["_uri"] for file in portion]
+            session = _whole_file_session(self._spark, max(file["_bytes"] for file in portion))
+            rows = _located(read_whole(session, uris, needed), prepare)
+            marked = _unpack_marks(rows, marks.where(F.col("_uri").between(uris[0], uris[-1])))
             same_names = {hashlib.sha256(uri.encode()).hexdigest(): uri for uri in uris}
-            self.replace_files(uris, change(mark(rows)).drop(MARKED), same_names)
+            self._replace(uris, change(marked).drop(MARKED), same_names)
+        release(marks)
+
+    def _replace(self, old: Iterable[str], rows: DataFrame, new: Mapping[str, str]) -> None:
+        """``replace_files`` for rows that already lie in one task for each value of ``FILE``."""
+        written = self._write(rows, [FILE])
+        placed = {new[path.split("/")[-2].removeprefix(f"{FILE}=")]: path for path in written}
+        if len(placed) < len(written):
+            raise RuntimeError("a file was written in several parts, so swapping it in would lose rows")
+        by_uri = dict.fromkeys(old) | placed
+        self.swaps.update({_below(self._root_path, _path_of(uri)): path for uri, path in by_uri.items()})
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
         folder = f"{self._draft}/{uuid.uuid4().hex}"
@@ -143,6 +171,59 @@ def read_whole(spark: SparkSession, uris: Sequence[str], needed: StructType, **o
     return spark.read.schema(StructType(list(fields.values()))).options(**options).parquet(*patterns)
 
 
+def _located(scanned: DataFrame, prepare: Change | None) -> DataFrame:
+    """The prepared rows, each with the ``_uri`` and ``_bytes`` of its file and its ``_block`` and ``_offset`` there."""
+    place = {
+        "_uri": F.col("_metadata.file_path"),
+        "_bytes": F.col("_metadata.file_size"),
+        "_block": F.expr(f"_metadata.row_index DIV {BLOCK_ROWS}"),
+        "_offset": (F.col("_metadata.row_index") % BLOCK_ROWS).cast("int"),
+    }
+    rows = scanned.withColumns(place)
+    return prepare(rows) if prepare else rows
+
+
+def _pack_marks(rows: DataFrame) -> DataFrame:
+    """One row for each block that has marked rows, whose ``_words`` have the bits of their offsets set."""
+    words = [f"bit_or(if(_offset DIV 64 = {word}, shiftleft(1L, _offset % 64), 0))" for word in range(BLOCK_ROWS // 64)]
+    return rows.where(MARKED).groupBy("_uri", "_bytes", "_block").agg(F.array(*map(F.expr, words)).alias("_words"))
+
+
+def _unpack_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Located ``rows`` with ``FILE`` and ``MARKED`` instead of their places."""
+    file = F.sha2("_uri", 256).alias(FILE)
+    joined = rows.select("*", file).join(F.broadcast(marks.select(file, "_block", "_words")), [FILE, "_block"], "left")
+    is_set = F.expr("bit_get(_words[int(_offset DIV 64)], _offset % 64) = 1")
+    return joined.withColumn(MARKED, is_set).drop("_uri", "_bytes", "_block", "_offset", "_words")
+
+
+def _portions(concerned: Sequence[Row]) -> Iterator[list[Row]]:
+    """Consecutive files whose ``blocks`` fit into one job."""
+    portion, blocks = [], 0
+    for file in concerned:
+        if portion and blocks + file.blocks > BLOCKS_PER_JOB:
+            yield portion
+            portion, blocks = [], 0
+        portion.append(file)
+        blocks += file.blocks
+    if portion:
+        yield portion
+
+
+def _whole_file_session(spark: SparkSession, largest_bytes: int) -> SparkSession:
+    """A copy of the session whose tasks read a few whole files each, and write as many without sorting their rows.
+
+    The settings are made on a copy so that jobs which run beside these keep theirs.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    task_bytes = max(largest_bytes, SHARED_TASK_BYTES)
+    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.files.openCostInBytes", task_bytes // FILES_PER_TASK)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2 * FILES_PER_TASK)
+    return session
+
+
 def _path_of(uri: str) -> str:
     return unquote(urlsplit(uri).path)
 
