@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, tuples
 from tests.llm.corpora import documents, odd_rows, stored_rows, text_of
@@ -68,6 +69,13 @@ def test_the_filters_lose_no_match(spark, threshold):
     assert expected and bag(found) == bag(expected)
 
 
+def test_words_are_found_without_slow_character_ranges(spark):
+    assert "-" not in licenses.WORD
+    # A made-up text with every ASCII character and some beyond.
+    text = "x".join([*map(chr, range(0xC0)), "é", "\u2003", "語", "\U0001f600"])
+    assert tuples(documents(spark, [(1, text)]).select(licenses.words(F.col("text")))) == [(words(text),)]
+
+
 def test_words_are_ordered_by_their_count_in_the_whole_corpus(spark):
     docs = documents(spark, [(1, "the mit the"), (2, "The license, a license")])
     assert licenses.rarest_first(docs, {"the", "mit", "license", "gnu"}) == ["gnu", "mit", "license", "the"]

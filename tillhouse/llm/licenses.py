@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,10 @@ from tillhouse.llm.expressions import matches, positions
 from tillhouse.llm.license_notices import PHRASES, TEMPLATES
 from tillhouse.sources.datasets import small_frame
 
+# Listed one by one: Java then finds a character in one table, whereas ranges cost it several calls per character.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if chr(code) not in ascii_lowercase + digits)
 # In lower-case text: ASCII letters and digits, and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = f"[^{SEPARATORS}]+"
 BLOCK_END = r"[.!?]\s|\n[\x20\t\r]*+\n"
 THRESHOLD = 0.9
 INDEX_SCHEMA = "word string, template int, label string, template_words array<string>, required int"
