@@ -20,6 +20,7 @@ from tillhouse.plans.lakehouse.erasure import erase_inactive_customers
 from tillhouse.plans.lakehouse.withdrawal import withdraw_deliveries
 from tillhouse.schemas import CUSTOMER, DELIVERED_TRANSACTION, FACT_ORDER, TRANSACTION
 from tillhouse.sources import files
+from tillhouse.sources.parquet import read_tree
 from tillhouse.sources.replay import deliver_parquet
 from tillhouse.tables.catalog import NULL_PARTITION
 
@@ -199,6 +200,20 @@ def test_a_withdrawal_takes_the_very_orders_and_keeps_them_out(spark, monkeypatc
     assert added[0] > last_id and costs == bag([("ABC-1", 20.0), ("ABC-2", None)])
 
 
+def test_a_withdrawal_gathers_no_file_in_one_task_by_a_shuffle(spark):
+    lake, times = Lakehouse.temporary(spark), [at("2024-11-30"), at("2024-12-01")] * 500
+    orders = bulky_orders("2024-11-05", ["Ada Lind"] * len(times))
+    size = land_in_one_file(lake, [row | {"landed_at": time} for row, time in zip(orders, times)])
+    run_lakehouse(lake, CLOCK)
+
+    with task_metrics(spark) as tasks:
+        assert withdraw_deliveries(lake, *DECEMBER) == 500
+    assert 0 < max(task.shuffleReadMetrics().localBytesRead() for task in tasks) < size / 10
+    landed = read_tree(spark, lake.landing_folder, DELIVERED_TRANSACTION)
+    assert bag(landed.select("source_file")) == bag([(row["source_file"],) for row in orders[::2]])
+    assert bag(lake.transactions.read().select("landed_at")) == {(times[0],): 500}
+
+
 def test_a_lasting_lakehouse_keeps_every_replaced_file_and_says_where(spark, tmp_path, capsys):
     lake = Lakehouse(spark, f"{tmp_path}/my lake", "lasting")
     landing = tmp_path / "my lake" / "landing"
