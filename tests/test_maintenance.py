@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 
 from tests.helpers import at, bag, duck, frame, settings, task_metrics, tuples
 from tillhouse.cli import main
@@ -22,6 +23,7 @@ from tillhouse.schemas import CUSTOMER, DELIVERED_TRANSACTION, FACT_ORDER, TRANS
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_tree
 from tillhouse.sources.replay import deliver_parquet
+from tillhouse.tables import rewrites
 from tillhouse.tables.catalog import NULL_PARTITION
 
 CLOCK, CUTOFF = at("2025-04-01"), at("2024-10-01")
@@ -67,6 +69,13 @@ def land_in_one_file(lake, orders):
     return len(content)
 
 
+def land_in_row_groups(lake, name, orders):
+    """Deliver orders that have their own landing times as one file that several tasks can read."""
+    path = Path(lake.landing_folder.removeprefix("file:"), name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(frame(lake.spark, orders, DELIVERED_TRANSACTION).toArrow(), path, row_group_size=200)
+
+
 def stop_while_swapping(monkeypatch, run):
     """Call ``run`` with a crash after every other file has been swapped."""
     swap_in = files.swap_in
@@ -214,6 +223,42 @@ def test_a_withdrawal_gathers_no_file_in_one_task_by_a_shuffle(spark):
     assert bag(lake.transactions.read().select("landed_at")) == {(times[0],): 500}
 
 
+def test_the_pieces_of_large_landed_files_are_ingested_exactly_once(spark, tmp_path, monkeypatch):
+    lake = Lakehouse(spark, f"{tmp_path}/my lake", "pieces")
+    times = [at("2024-10-01"), at("2024-11-01"), at("2024-12-01")]
+    orders = [order("2024-09-05", order_id=number, landed_at=times[number % 3]) for number in range(6000)]
+    land_in_row_groups(lake, "loaded [1] 100%.parquet", orders[:3000])
+    run_lakehouse(lake, CLOCK)
+    # The stream sees the second file, but stops before it has stored its rows.
+    land_in_row_groups(lake, "waiting.parquet", orders[3000:])
+    with pytest.raises(StreamingQueryException, match="no_such_column"):
+        lake.transactions.run(lake.landing_folder, screen=lambda rows: rows.select("no_such_column"))
+
+    monkeypatch.setattr(rewrites, "PIECE_BYTES", 8 << 10)
+    stop_while_swapping(monkeypatch, lambda: withdraw_deliveries(lake, *DECEMBER))
+    monkeypatch.setattr(rewrites, "PIECE_BYTES", 1 << 10)
+    assert withdraw_deliveries(lake, times[1], times[2]) == 1000
+    assert max(pq.read_metadata(path).num_rows for path in stored_files(lake.landing_folder)) < 500
+
+    for loader in (lake, Lakehouse.temporary(spark)):
+        loader.transactions.create().run(lake.landing_folder)
+        assert bag(loader.transactions.scan().select("order_id")) == bag([(row["order_id"],) for row in orders[::3]])
+
+
+def test_an_erasure_that_cuts_large_files_repeats_no_order_and_no_id(spark, monkeypatch):
+    lake, pair = Lakehouse.temporary(spark), [order("2024-04-01", "Bo Gone"), order("2024-11-01")]
+    land_in_row_groups(lake, "orders.parquet", [row | {"landed_at": at("2024-11-02")} for row in pair * 2000])
+    run_lakehouse(lake, CLOCK)
+    last_id = fact.last_order_id(lake.fact_order)
+
+    monkeypatch.setattr(rewrites, "PIECE_BYTES", 4 << 10)
+    assert erase_inactive_customers(lake, CUTOFF) == 1
+    assert len(stored_files(lake.landing_folder)) > 1 and files_naming(lake.root, "Gone") == []
+    assert run_lakehouse(lake, CLOCK) == []
+    assert bag(lake.transactions.read().select("full_name")) == {("Ada Lind",): 2000, (None,): 2000}
+    assert lake.fact_order.read().count() == 4000 and fact.last_order_id(lake.fact_order) == last_id
+
+
 def test_a_lasting_lakehouse_keeps_every_replaced_file_and_says_where(spark, tmp_path, capsys):
     lake = Lakehouse(spark, f"{tmp_path}/my lake", "lasting")
     landing = tmp_path / "my lake" / "landing"

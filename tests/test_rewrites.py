@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import settings
+from tests.helpers import bag, settings, task_metrics
 from tillhouse.schemas import BIGINT, columns
 from tillhouse.tables import rewrites
 
@@ -36,6 +36,18 @@ def test_files_of_many_row_groups_lose_just_the_marked_rows(spark, tmp_path, mon
     assert {path.name: pq.read_table(path).to_pydict() for path in folder.glob("*.parquet")} == expected
 
 
+@pytest.mark.parametrize("length", [10_000, 40_000])
+def test_what_one_task_reads_does_not_grow_with_the_file(spark, tmp_path, monkeypatch, length):
+    monkeypatch.setattr(rewrites, "PIECE_BYTES", 16 << 10)
+    folder = tmp_path / "table"
+    write_files(folder, {"a.parquet": [*range(length)]})
+    with settings(spark, SMALL_SPLITS), task_metrics(spark) as tasks:
+        with rewrites.Rewrites(spark, str(tmp_path)).begin() as rewrite:
+            rewrite.delete_rows(str(folder), columns(n=BIGINT), mark)
+    assert 0 < max(task.inputMetrics().recordsRead() for task in tasks) <= 2100
+    assert bag(pq.read_table(folder)) == bag([(n, str(n)) for n in range(length) if n < 1000 or n % 3])
+
+
 def test_a_file_that_was_written_in_parts_is_not_swapped_in(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(rewrites, "_whole_file_session", lambda session, _: session)
     folder = tmp_path / "table"

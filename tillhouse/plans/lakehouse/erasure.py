@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,6 +13,7 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.functions.logic import all_null
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import greatest_key
+from tillhouse.plans.lakehouse import fact
 from tillhouse.plans.lakehouse.barred import activity_time, customer_digest, erased_customers, mark_erased
 from tillhouse.plans.lakehouse.layout import Lakehouse
 from tillhouse.plans.lakehouse.run import between_loads
@@ -19,7 +21,7 @@ from tillhouse.schemas import BIGINT, CUSTOMER, LANDED_TRANSACTION, columns
 from tillhouse.sources.parquet import read_tree
 from tillhouse.sources.scratch import materialize, release
 from tillhouse.streaming.ingest import with_landing_time
-from tillhouse.tables.rewrites import MARKED, Rewrite
+from tillhouse.tables.rewrites import MARKED, BeforeCut, Rewrite
 
 
 def erase_inactive_customers(lake: Lakehouse, cutoff: datetime) -> int:
@@ -63,18 +65,24 @@ def _blank_transactions(rewrite: Rewrite, lake: Lakehouse, erased: DataFrame) ->
     def mark(rows: DataFrame) -> DataFrame:
         return mark_erased(rows.where(activity_time() < erased.agg(F.max("erased_before")).scalar()), erased)
 
-    def blank(folder: str) -> None:
-        rewrite.blank_columns(folder, LANDED_TRANSACTION, mark, CUSTOMER.attributes, with_landing_time)
+    def blank(folder: str, before_cut: BeforeCut | None = None) -> None:
+        rewrite.blank_columns(folder, LANDED_TRANSACTION, mark, CUSTOMER.attributes, with_landing_time, before_cut)
 
-    side_by_side(lake.spark, [partial(blank, lake.landing_folder), partial(blank, lake.transactions.folder)])
+    blank_landed = partial(blank, lake.landing_folder, lake.transactions.label_taken)
+    side_by_side(lake.spark, [blank_landed, partial(blank, lake.transactions.folder)])
 
 
 def _remove_keys(rewrite: Rewrite, lake: Lakehouse, keys: DataFrame) -> None:
     def mark(key: str, salt: str, rows: DataFrame) -> DataFrame:
         return lookup(rows, keys.toDF(key).withColumn(MARKED, F.lit(True)), [key], "left", salt_on=[salt])
 
+    def seal(_: Sequence[str]) -> dict[str, str]:
+        """A load's list of files would miss the new pieces, and with them its greatest order id."""
+        fact.seal_loads(lake.fact_order)
+        return {}
+
     in_fact, mark_facts = columns(order_id=BIGINT, customer_key=BIGINT), partial(mark, CUSTOMER.key, "order_id")
-    steps = [partial(rewrite.blank_columns, lake.fact_order.folder, in_fact, mark_facts, [CUSTOMER.key])]
+    steps = [partial(rewrite.blank_columns, lake.fact_order.folder, in_fact, mark_facts, [CUSTOMER.key], None, seal)]
     for table in (lake.extracts[CUSTOMER.name], lake.silver_customers, lake.dim_customers):
         (key,) = table.key
         steps.append(partial(rewrite.delete_rows, table.folder, table.schema, partial(mark, key, key)))

@@ -40,8 +40,9 @@ def withdraw_deliveries(lake: Lakehouse, start: datetime, end: datetime) -> int:
         withdrawn = lake.transactions.read().where(is_withdrawn)
         if count := withdrawn.count():
             fact.seal_loads(lake.fact_order)
+            label = lake.transactions.label_taken
             steps = [
-                partial(rewrite.delete_rows, lake.landing_folder, LANDED_TRANSACTION, mark, with_landing_time),
+                partial(rewrite.delete_rows, lake.landing_folder, LANDED_TRANSACTION, mark, with_landing_time, label),
                 partial(rewrite.delete_rows, lake.transactions.folder, LANDING_TIME, mark),
                 partial(rewrite.delete_rows, lake.fact_order.folder, LANDING_TIME, mark),
                 partial(rewrite.add_rows, withdrawn.select("landed_at").distinct(), lake.withdrawn_folder),

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,11 @@ def bare_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().getPath()
 
 
+def uri_path(uri: str) -> str:
+    """The ``bare_path`` of a file that Spark has named by its escaped URI."""
+    return unquote(urlsplit(uri).path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     file_system, located = _locate(spark, path)

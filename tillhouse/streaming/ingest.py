@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import posixpath
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import BIGINT, LANDED_TRANSACTION, columns, concat
+from tillhouse.schemas import BIGINT, LANDED_TRANSACTION, STRING, columns, concat
 from tillhouse.sources import files
 from tillhouse.streaming.runner import parquet_stream, run_batches
 from tillhouse.tables import PartitionedTable
 from tillhouse.tables.appended import LOAD_ID
 
 INGESTED_TRANSACTION = concat(LANDED_TRANSACTION, columns(**{LOAD_ID: BIGINT}))
+# An entry in a checkpoint's list of the files that its stream has seen.
+SEEN_FILE = columns(path=STRING, batchId=BIGINT)
 
 
 def with_landing_time(scanned: DataFrame) -> DataFrame:
@@ -68,9 +72,23 @@ class TransactionIngest:
             admitted = screen(batch) if screen else batch
             self._table.append(admitted.withColumn(LOAD_ID, F.lit(load_id).cast("bigint")), number)
 
-        run_batches(with_landing_time(parquet_stream(self.spark, landing, LANDED_TRANSACTION)), self.checkpoint, take)
+        arrivals = parquet_stream(self.spark, landing, LANDED_TRANSACTION)
+        if label := self._taken_label():
+            arrivals = arrivals.where(~F.col("_metadata.file_name").contains(label))
+        run_batches(with_landing_time(arrivals), self.checkpoint, take)
         return load_id
 
+    def label_taken(self, uris: Sequence[str]) -> dict[str, str]:
+        """A label for each of these landed files that has been taken. ``run`` passes over files named with it.
+
+        The rows of such a file can thus move into new files without being ingested twice.
+        """
+        label = self._taken_label()
+        if not label:
+            return {}
+        taken = self._taken_paths()
+        return {uri: label for uri in uris if files.uri_path(uri) in taken or label in posixpath.basename(uri)}
+
     def read(self) -> DataFrame:
         """All ingested transactions, each with its ``landed_at`` and ``load_id``."""
         return self._table.read()
@@ -83,6 +101,22 @@ class TransactionIngest:
         """The transactions of one run. The files of the others are not opened."""
         return self.read().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
+    def _taken_label(self) -> str | None:
+        """It holds the stream's id, so that an ingest with another checkpoint takes every file. None before any run."""
+        path = f"{self.checkpoint}/metadata"
+        if not files.exists(self.spark, path):
+            return None
+        return f"-taken-by-{json.loads(files.read_text(self.spark, path))['id']}"
+
+    def _taken_paths(self) -> set[str]:
+        """The files of the stored batches. Those of a batch that stopped before it was written are still to come."""
+        stored = max(self._table.load_ids(), default=0)
+        if not stored:
+            return set()
+        offset = json.loads(files.read_text(self.spark, f"{self.checkpoint}/offsets/{stored - 1}").splitlines()[-1])
+        seen = self.spark.read.schema(SEEN_FILE).json(f"{self.checkpoint}/sources/0")
+        return {files.uri_path(file.path) for file in seen.where(F.col("batchId") <= offset["logOffset"]).collect()}
+
     @property
     def _table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.folder, INGESTED_TRANSACTION, LOAD_ID, self.name)

@@ -4,19 +4,22 @@ New files are written aside with a list of their places. One rename then commits
 it spans, and the files are swapped in. A stop before that rename changes nothing; ``finish`` completes the rest.
 
 Deleting and blanking shuffle no whole row. The rows are found from the few columns that decide, and noted as one bit
-each. Every file concerned then streams through a task that has those bits.
+each. Every file concerned then streams through a task that has those bits; a large one is cut into pieces, each with
+a task and a new file of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import math
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +39,15 @@ BLOCK_ROWS = 1024
 BLOCKS_PER_JOB = 1 << 17
 # Small files share a task, up to about this many files and bytes.
 FILES_PER_TASK, SHARED_TASK_BYTES = 8, 1 << 20
+# A file of more bytes than this is cut, between its row groups, into pieces of about this size.
+PIECE_BYTES = 128 << 20
 
 # Adds the column ``MARKED`` to rows. Null counts as false, and rows that are not marked may be dropped.
 Marker = Callable[[DataFrame], DataFrame]
 # Changes or drops rows one by one, without a shuffle.
 Change = Callable[[DataFrame], DataFrame]
+# Is told the URIs of the files about to be cut, and may give each a label for the names of its new pieces.
+BeforeCut = Callable[[Sequence[str]], Mapping[str, str]]
 
 
 @dataclass(frozen=True)
@@ -103,18 +110,32 @@ class Rewrite:
         # For each path below the root, the file of the draft that goes there, or None if the place is vacated.
         self.swaps: dict[str, str | None] = {}
 
-    def delete_rows(self, folder: str, needed: StructType, mark: Marker, prepare: Change | None = None) -> None:
+    def delete_rows(
+        self,
+        folder: str,
+        needed: StructType,
+        mark: Marker,
+        prepare: Change | None = None,
+        before_cut: BeforeCut | None = None,
+    ) -> None:
         """Delete the marked rows of all files below ``folder``. ``mark`` reads the columns ``needed``.
 
         ``prepare`` is applied to the scanned rows, both before they are marked and before they are written again.
+        ``before_cut`` is needed wherever something knows the files of ``folder`` by name, as a stream does.
         """
-        self._edit(folder, needed, mark, prepare, lambda rows: rows.where(f"{MARKED} IS NOT TRUE"))
+        self._edit(folder, needed, mark, prepare, before_cut, lambda rows: rows.where(f"{MARKED} IS NOT TRUE"))
 
     def blank_columns(
-        self, folder: str, needed: StructType, mark: Marker, names: Sequence[str], prepare: Change | None = None
+        self,
+        folder: str,
+        needed: StructType,
+        mark: Marker,
+        names: Sequence[str],
+        prepare: Change | None = None,
+        before_cut: BeforeCut | None = None,
     ) -> None:
         """Set the named columns to null in the rows that ``delete_rows`` would delete."""
-        self._edit(folder, needed, mark, prepare, lambda rows: blank_marked(rows, names))
+        self._edit(folder, needed, mark, prepare, before_cut, lambda rows: blank_marked(rows, names))
 
     def add_rows(self, rows: DataFrame, folder: str) -> None:
         """Add ``rows`` to ``folder`` in new files."""
@@ -129,17 +150,26 @@ class Rewrite:
         """
         self._replace(old, rows.repartition(FILE).sortWithinPartitions(FILE), new)
 
-    def _edit(self, folder: str, needed: StructType, mark: Marker, prepare: Change | None, change: Change) -> None:
-        """Each file keeps its name, so a stream that has read it does not take it for a new one."""
+    def _edit(
+        self,
+        folder: str,
+        needed: StructType,
+        mark: Marker,
+        prepare: Change | None,
+        before_cut: BeforeCut | None,
+        change: Change,
+    ) -> None:
+        """A file, or its first piece, keeps its name, so a stream that has read it does not take it for a new one."""
         marks = materialize(_pack_marks(mark(_located(read_tree(self._spark, folder, needed), prepare))))
         concerned = marks.groupBy("_uri", "_bytes").agg(F.count("*").alias("blocks")).collect()
+        large = [file["_uri"] for file in concerned if file["_bytes"] > PIECE_BYTES]
+        labels = before_cut(large) if before_cut and large else {}
         for portion in _portions(sorted(concerned)):
             uris = [file["_uri"] for file in portion]
             session = _whole_file_session(self._spark, max(file["_bytes"] for file in portion))
             rows = _located(read_whole(session, uris, needed), prepare)
             marked = _unpack_marks(rows, marks.where(F.col("_uri").between(uris[0], uris[-1])))
-            same_names = {hashlib.sha256(uri.encode()).hexdigest(): uri for uri in uris}
-            self._replace(uris, change(marked).drop(MARKED), same_names)
+            self._replace(uris, change(marked).drop(MARKED), dict(_piece_places(portion, labels)))
         release(marks)
 
     def _replace(self, old: Iterable[str], rows: DataFrame, new: Mapping[str, str]) -> None:
@@ -149,13 +179,13 @@ class Rewrite:
         if len(placed) < len(written):
             raise RuntimeError("a file was written in several parts, so swapping it in would lose rows")
         by_uri = dict.fromkeys(old) | placed
-        self.swaps.update({_below(self._root_path, _path_of(uri)): path for uri, path in by_uri.items()})
+        self.swaps.update({_below(self._root_path, files.uri_path(uri)): path for uri, path in by_uri.items()})
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
         folder = f"{self._draft}/{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", 0).parquet(folder, partitionBy=list(partition_by))
         written = read_tree(self._spark, folder, rows.schema).inputFiles()
-        return [_below(self._draft_path, _path_of(uri)) for uri in written]
+        return [_below(self._draft_path, files.uri_path(uri)) for uri in written]
 
 
 def blank_marked(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -172,10 +202,11 @@ def read_whole(spark: SparkSession, uris: Sequence[str], needed: StructType, **o
 
 
 def _located(scanned: DataFrame, prepare: Change | None) -> DataFrame:
-    """The prepared rows, each with the ``_uri`` and ``_bytes`` of its file and its ``_block`` and ``_offset`` there."""
+    """The prepared rows with their file's ``_uri`` and ``_bytes``, and their ``_piece``, ``_block`` and ``_offset``."""
     place = {
         "_uri": F.col("_metadata.file_path"),
         "_bytes": F.col("_metadata.file_size"),
+        "_piece": F.expr(f"_metadata.file_block_start DIV {PIECE_BYTES}"),
         "_block": F.expr(f"_metadata.row_index DIV {BLOCK_ROWS}"),
         "_offset": (F.col("_metadata.row_index") % BLOCK_ROWS).cast("int"),
     }
@@ -194,7 +225,17 @@ def _unpack_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     file = F.sha2("_uri", 256).alias(FILE)
     joined = rows.select("*", file).join(F.broadcast(marks.select(file, "_block", "_words")), [FILE, "_block"], "left")
     is_set = F.expr("bit_get(_words[int(_offset DIV 64)], _offset % 64) = 1")
-    return joined.withColumn(MARKED, is_set).drop("_uri", "_bytes", "_block", "_offset", "_words")
+    marked = joined.withColumns({FILE: F.concat_ws("-", FILE, "_piece"), MARKED: is_set})
+    return marked.drop("_uri", "_bytes", "_piece", "_block", "_offset", "_words")
+
+
+def _piece_places(portion: Sequence[Row], labels: Mapping[str, str]) -> Iterator[tuple[str, str]]:
+    """The value of ``FILE`` and the URI for every piece. Those after a file's first get new names beside it."""
+    for file in portion:
+        uri, write_id = file["_uri"], uuid.uuid4().hex
+        digest, ending = hashlib.sha256(uri.encode()).hexdigest(), f"{write_id}{labels.get(uri, '')}.parquet"
+        for piece in range(math.ceil(file["_bytes"] / PIECE_BYTES)):
+            yield f"{digest}-{piece}", f"{posixpath.dirname(uri)}/part-{piece:05}-{ending}" if piece else uri
 
 
 def _portions(concerned: Sequence[Row]) -> Iterator[list[Row]]:
@@ -213,10 +254,11 @@ def _portions(concerned: Sequence[Row]) -> Iterator[list[Row]]:
 def _whole_file_session(spark: SparkSession, largest_bytes: int) -> SparkSession:
     """A copy of the session whose tasks read a few whole files each, and write as many without sorting their rows.
 
-    The settings are made on a copy so that jobs which run beside these keep theirs.
+    Each piece of a large file counts as a file. The settings are made on a copy so that jobs which run beside these
+    keep theirs.
     """
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    task_bytes = max(largest_bytes, SHARED_TASK_BYTES)
+    task_bytes = min(max(largest_bytes, SHARED_TASK_BYTES), PIECE_BYTES)
     session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
     session.conf.set("spark.sql.files.minPartitionNum", 1)
     session.conf.set("spark.sql.files.openCostInBytes", task_bytes // FILES_PER_TASK)
@@ -224,10 +266,6 @@ def _whole_file_session(spark: SparkSession, largest_bytes: int) -> SparkSession
     return session
 
 
-def _path_of(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
-
-
 def _below(folder: str, path: str) -> str:
     prefix = folder.rstrip("/") + "/"
     if not path.startswith(prefix):
